@@ -1,0 +1,194 @@
+"""Commands that run once: table upkeep, publishing, training and reports."""
+
+from argparse import Namespace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodwire import schemas
+from moodwire.cli.options import (
+    INPUT,
+    LEXICON,
+    OUTPUT,
+    POSTS,
+    RESULT,
+    SCORER,
+    TABLE,
+    Commands,
+    day,
+    option,
+    posts_of,
+    required,
+    scorer_of,
+    terms_of,
+    topic_of,
+)
+from moodwire.functions.times import today
+from moodwire.models import registry, segments, topics
+from moodwire.models.classifier import SentimentModel
+from moodwire.operators import authors, latency, maintenance, quality, reports, terms, trends
+from moodwire.operators.lexicon import Lexicon, read_lexicon_file, update_lexicon
+from moodwire.operators.parsing import encode_posts
+from moodwire.operators.scoring import lexicon_scorer
+from moodwire.plans.catalog import QUERIES
+from moodwire.sources.generator import as_messages, generate_posts
+from moodwire.sources.tables import RETENTION_DAYS, DayTable, read_table, superseded_folders
+
+COMMANDS = Commands()
+
+DAYS = required("--first", "the first day", type=day) | required("--last", "the last day", type=day)
+LABELS = required("--labels", "Parquet files of labelled posts")
+
+# The reports that need nothing but scored posts.
+REPORTS = {
+    "summary": reports.summarize,
+    "distribution": reports.sentiment_distribution,
+    "gauge": reports.polarity_gauge,
+    "histogram": reports.score_histogram,
+    "polar-posts": reports.most_polar_posts,
+    "trend": trends.hourly_sentiment_trend,
+    "spikes": trends.negative_spikes,
+    "drift": trends.sentiment_drift,
+    "latest-lag": latency.latest_lag,
+    "service-levels": latency.service_levels,
+    "hourly-latency": latency.hourly_latency,
+    "daily-latency": latency.approx_latency_percentiles,
+    "batches": latency.micro_batch_throughput,
+    "stalls": latency.processing_stalls,
+    "availability": latency.daily_availability,
+    "watermark-sizing": latency.watermark_delay_sizing,
+    "quality": quality.table_quality_checks,
+    "authors": authors.user_sentiment_profile,
+    "author-history": authors.user_history_features,
+    "active-authors": authors.approx_active_users,
+    "segments": segments.segment_users,
+    "hashtags": terms.hashtag_sentiment,
+    "frequent-terms": terms.frequent_terms,
+    "rising-terms": terms.rising_complaint_terms,
+    "complaint-topics": topics.complaint_topics,
+}
+
+
+@COMMANDS.taking(POSTS | TABLE)
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Make a warehouse table hold exactly these posts."""
+    DayTable(spark, args.table).replace(posts_of(spark, args))
+
+
+@COMMANDS.taking(INPUT | TABLE | DAYS | SCORER)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a range of event days from what a topic retains."""
+    messages, table = topic_of(spark, args.input, args.option).read(), DayTable(spark, args.table)
+    maintenance.backfill_days(messages, scorer_of(spark, args), table, args.first, args.last)
+
+
+@COMMANDS.taking(
+    TABLE
+    | option("--as-of", "the day to count back from (default: today)", type=day)
+    | option("--days", "the retention", type=int, default=RETENTION_DAYS)
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the days that are past retention out of a warehouse table, and list them."""
+    for expired in DayTable(spark, args.table).expire(args.as_of or today(), args.days):
+        print(expired)
+
+
+@COMMANDS.taking(TABLE | DAYS)
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite days that were written in many batches as few sorted files, and list them."""
+    for rewritten in DayTable(spark, args.table).consolidate(args.first, args.last):
+        print(rewritten)
+
+
+@COMMANDS.taking(required("--table", "the folder of a table"))
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a table that no new query reads, and whose space can be reclaimed."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
+@COMMANDS.taking(POSTS | TABLE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a table with only the latest version of each post."""
+    table = DayTable(spark, args.table, maintenance.COMPACTED_POST)
+    table.replace(maintenance.latest_versions(posts_of(spark, args)))
+
+
+@COMMANDS.taking(POSTS | TABLE | SCORER)
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Write a table with the posts scored again, keeping their former scores."""
+    table = DayTable(spark, args.table, maintenance.RESCORED_POST)
+    table.replace(maintenance.rescore(posts_of(spark, args), scorer_of(spark, args)))
+
+
+@COMMANDS.taking(
+    LEXICON
+    | required("--file", "lines of a term, a tab and a weight")
+    | required("--into", "the folder for the tables terms and rejected_lines")
+)
+def merge_lexicon(spark: SparkSession, args: Namespace) -> None:
+    """Merge a file of new and changed valences into a lexicon."""
+    update_lexicon(terms_of(spark, args), read_lexicon_file(spark, args.file), args.into)
+
+
+@COMMANDS.taking(POSTS | OUTPUT)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Replay stored posts to an input topic."""
+    topic_of(spark, args.output, args.output_option).append(encode_posts(posts_of(spark, args)))
+
+
+@COMMANDS.taking(
+    OUTPUT
+    | required("--count", "how many posts", type=int)
+    | option("--seed", "the same seed makes the same posts", type=int, default=0)
+)
+def generate(spark: SparkSession, args: Namespace) -> None:
+    """Publish synthetic posts to an input topic."""
+    posts = generate_posts(spark.range(args.count).toDF("seq"), args.seed)
+    topic_of(spark, args.output, args.output_option).append(as_messages(posts))
+
+
+@COMMANDS.taking(LABELS | required("--model", "the new folder for the model"))
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn a sentiment model from labelled posts."""
+    SentimentModel.train(read_table(spark, args.labels, schemas.LABELED_POST)).save(args.model)
+
+
+@COMMANDS.taking(
+    LABELS
+    | required("--registry", "the folder of the model registry")
+    | option("--since", "skip the months that start before this day", type=day, default=date.min)
+    | LEXICON
+    | RESULT
+)
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a model for each month, and promote those that beat the lexicon."""
+    labeled = read_table(spark, args.labels, schemas.LABELED_POST)
+    scorer = lexicon_scorer(Lexicon(terms_of(spark, args)))
+    models = registry.ModelRegistry(spark, args.registry)
+    registry.retrain_and_promote(labeled, scorer, models, args.since)
+    return models.versions.read()
+
+
+@COMMANDS.taking(
+    option("name", "the report", choices=REPORTS)
+    | POSTS
+    | option("--day", "only the posts of this event day, or of 'today'", type=day)
+    | RESULT
+)
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on scored posts."""
+    if args.day is None:
+        return REPORTS[args.name](posts_of(spark, args))
+    posts = read_table(spark, args.posts, schemas.STORED_POST, [args.day])
+    return REPORTS[args.name](reports.filter_day(posts, args.day))
+
+
+@COMMANDS.taking(
+    option("name", f"one of {', '.join(QUERIES)}", choices=QUERIES, metavar="NAME")
+    | required("--data", "a folder with one Parquet table per name")
+    | RESULT
+)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query over a folder of tables."""
+    return QUERIES[args.name](spark, args.data)

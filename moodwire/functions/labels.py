@@ -18,18 +18,22 @@ FEED_TAGS = {"positive": "🟢 POSITIVO", "negative": "🔴 NEGATIVO", "neutral"
 _NAME_WIDTH = 15
 
 
-def is_positive(score: Column | str = "sentiment_score", threshold: float = NEUTRAL_BAND) -> Column:
+def is_positive(
+    score: Column | str = "sentiment_score", threshold: Column | float = NEUTRAL_BAND
+) -> Column:
     """Whether the score is above the neutral band. NaN, which Spark ranks highest, is not."""
     return F.nanvl(score, F.lit(0.0)) > threshold
 
 
-def is_negative(score: Column | str = "sentiment_score", threshold: float = NEUTRAL_BAND) -> Column:
+def is_negative(
+    score: Column | str = "sentiment_score", threshold: Column | float = NEUTRAL_BAND
+) -> Column:
     """Whether the score is below the neutral band."""
     return (F.col(score) if isinstance(score, str) else score) < -threshold
 
 
 def sentiment_label(
-    score: Column | str = "sentiment_score", threshold: float = NEUTRAL_BAND
+    score: Column | str = "sentiment_score", threshold: Column | float = NEUTRAL_BAND
 ) -> Column:
     """``positive``, ``negative`` or ``neutral``; null, NaN and the band's edges are neutral."""
     return (

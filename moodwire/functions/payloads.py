@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.expressions import let
 from moodwire.functions.times import from_epoch_millis
 
+# A unit's length in milliseconds, as a fraction so that no multiplier is inexact.
 MILLIS_PER_UNIT = {"s": (1000, 1), "ms": (1, 1), "us": (1, 1000)}
 
 _DAMAGE = "_unparsed"
@@ -44,11 +45,12 @@ def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
 
     def typed(parsed: Column) -> Column:
         readable = parsed.isNotNull() & parsed[_DAMAGE].isNull()
-        values = (
-            F.when(readable, json_number(parsed[key]) if kind == "DOUBLE" else parsed[key]).alias(key)
-            for key, kind in fields.items()
-        )
-        return F.struct(readable.alias("readable"), *values)
+
+        def field(key: str) -> Column:
+            value = json_number(parsed[key]) if fields[key] == "DOUBLE" else parsed[key]
+            return F.when(readable, value).alias(key)
+
+        return F.struct(readable.alias("readable"), *map(field, fields))
 
     return let(F.from_json(json, schema, _STRICT_JSON), typed)
 
@@ -77,7 +79,10 @@ def json_key_types(json: Column) -> Column:
         return F.struct(field.alias("field"), position.alias("position"), kind.alias("json_type"))
 
     def last_of_each(keys: Column) -> Column:
-        return F.filter(keys, lambda key, at: ~key["field"].eqNullSafe(F.get(keys, at + 1)["field"]))
+        def is_last(key: Column, at: Column) -> Column:
+            return ~key["field"].eqNullSafe(F.get(keys, at + 1)["field"])
+
+        return F.filter(keys, is_last)
 
     return let(F.sort_array(F.transform(entries, describe)), last_of_each)
 

@@ -41,14 +41,17 @@ class Passage:
     def read(cls, written: Column, body: Callable[["Passage"], Column]) -> Column:
         """Evaluate ``body`` on an array of tokens, working out each shared fact once."""
 
-        def with_words(bound: Column, words: Column) -> Column:
+        def with_written(as_written: Column) -> Column:
+            return let(lower_each(as_written), lambda words: with_words(as_written, words))
+
+        def with_words(as_written: Column, words: Column) -> Column:
             facts = F.struct(
-                (~F.forall(bound, is_capitals)).alias("mixed_case"),
+                (~F.forall(as_written, is_capitals)).alias("mixed_case"),
                 (F.array_position(words, "but") - 1).alias("but_at"),
             )
-            return let(facts, lambda known: body(cls(bound, words, known)))
+            return let(facts, lambda known: body(cls(as_written, words, known)))
 
-        return let(written, lambda bound: let(lower_each(bound), lambda low: with_words(bound, low)))
+        return let(written, with_written)
 
     def word(self, at: Column) -> Column:
         """The lower-case token at a position, or null outside the text."""

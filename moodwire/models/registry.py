@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS, sentiment_label
-from moodwire.functions.times import utc_date
+from moodwire.functions.times import date_literal, utc_date
 from moodwire.models.classifier import SentimentModel
 from moodwire.models.evaluation import usable
 from moodwire.operators.ordered import latest_per_key
@@ -85,14 +85,16 @@ def retrain_and_promote(
     A model is promoted only if it labels more of the month's posts rightly than the lexicon.
     The baseline is always guessing the commonest training label.
     """
-    month = F.col("month")
-    dated = usable(labeled).select("text", "label", F.trunc(utc_date("timestamp"), "month").alias("month"))
+    month = F.trunc(utc_date("timestamp"), "month").alias("month")
+    dated = usable(labeled).select("text", "label", month)
 
     def run(trial: _Trial) -> DataFrame:
-        model = SentimentModel.train(dated.where(month < trial.month_start))
+        month_start = date_literal(trial.month_start)
+        model = SentimentModel.train(dated.where(F.col("month") < month_start))
         accuracy = F.count_if(F.col("predicted") == F.col("label")) / trial.test_rows
-        return model.predict(dated.where(month == trial.month_start)).agg(
-            *(F.lit(value).alias(name) for name, value in vars(trial).items()),
+        known = vars(trial) | {"month_start": month_start}
+        return model.predict(dated.where(F.col("month") == month_start)).agg(
+            *(F.lit(value).alias(name) for name, value in known.items()),
             accuracy.alias("model_accuracy"),
             (accuracy > trial.lexicon_accuracy).alias("promoted"),
             F.lit(registry.save(model, trial.month_start)).alias("model"),
@@ -110,12 +112,14 @@ def _trials(scored: DataFrame) -> Iterator[_Trial]:
     agreed = F.count_if(sentiment_label() == F.col("label"))
     labels: dict[date, Counter] = defaultdict(Counter)
     lexicon_right: Counter = Counter()
-    for month, label, posts, right in scored.groupBy("month", "label").agg(F.count("*"), agreed).collect():
+    tallies = scored.groupBy("month", "label").agg(F.count("*"), agreed)
+    for month, label, posts, right in tallies.collect():
         labels[month][label] = posts
         lexicon_right[month] += right
     past: Counter = Counter()
     for month, counts in sorted(labels.items()):
         if len(past) == len(LABELS):
             guess, tests = max(sorted(past), key=past.get), counts.total()
-            yield _Trial(month, past.total(), tests, counts[guess] / tests, lexicon_right[month] / tests)
+            accuracies = counts[guess] / tests, lexicon_right[month] / tests
+            yield _Trial(month, past.total(), tests, *accuracies)
         past += counts

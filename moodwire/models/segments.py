@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import is_negative, is_positive
-from moodwire.workspace import cached, cut_lineage
+from moodwire.workspace import cut_lineage
 
 _SHARES = ("positive_share", "negative_share")
-_SETTLED_MOVE = 0.002
+# A division is settled when every centre is this close to the mean of its members.
+_SETTLED = 0.005
 _MOST_STEPS = 300
 _MOST_ATTEMPTS = 20
 
+Point = tuple[float, float]
+
 
 def segment_users(posts: DataFrame, segments: int = 4) -> DataFrame:
     """Each author's shares of positive and negative posts, with a k-means segment and its centre.
@@ -26,8 +29,26 @@ def segment_users(posts: DataFrame, segments: int = 4) -> DataFrame:
             (F.count_if(is_negative()) / F.count("*")).alias("negative_share"),
         )
     )
-    centres = sorted(_find_centres(authors, segments), key=lambda centre: centre[0] - centre[1])
+    # Most authors share a few simple fractions, so each point is clustered once, with a weight.
+    points = cut_lineage(authors.groupBy(*_SHARES).count().sortWithinPartitions(*_SHARES))
+    return _assign(authors, _find_centres(points, segments))
+
+
+def _find_centres(points: DataFrame, segments: int) -> list[Point]:
+    some = [tuple(row) for row in points.select(*_SHARES).limit(segments + 1).collect()]
+    if len(some) <= segments:
+        return some or [(0.0, 0.0)]
+    vectors = points.withColumn("features", array_to_vector(F.array(*_SHARES)))
+    means = KMeans(k=segments, weightCol="count", tol=_SETTLED / 2, maxIter=_MOST_STEPS)
+    for seed in range(_MOST_ATTEMPTS):
+        found = means.setSeed(seed).fit(vectors).clusterCenters()
+        centres = [tuple(centre.tolist()) for centre in found]
+        if _settled_segments(_assign(points, centres)) == segments:
+            return centres
+    raise ArithmeticError(f"found no settled division into {segments} segments")
 
+
+def _assign(rows: DataFrame, centres: list[Point]) -> DataFrame:
     def option(segment: int, positive: float, negative: float) -> Column:
         distance = F.hypot(F.col("positive_share") - positive, F.col("negative_share") - negative)
         return F.struct(
@@ -37,22 +58,15 @@ def segment_users(posts: DataFrame, segments: int = 4) -> DataFrame:
             F.lit(negative).alias("centre_negative"),
         )
 
-    nearest = F.array_min(F.array(*(option(number, *at) for number, at in enumerate(centres))))
-    assigned = authors.withColumn("nearest", nearest)
-    return assigned.select(*authors.columns, "nearest.*").drop("distance")
+    numbered = enumerate(sorted(centres, key=lambda centre: (centre[0] - centre[1], centre)))
+    nearest = F.array_min(F.array(*(option(number, *centre) for number, centre in numbered)))
+    return rows.withColumn("nearest", nearest).select(*rows.columns, "nearest.*").drop("distance")
 
 
-def _find_centres(authors: DataFrame, segments: int) -> list[tuple[float, float]]:
-    # Most authors share a few simple fractions, so each point is clustered once, with a weight.
-    with cached(authors.groupBy(*_SHARES).count()) as points:
-        some = [tuple(row) for row in points.select(*_SHARES).limit(segments + 1).collect()]
-        if len(some) <= segments:
-            return some or [(0.0, 0.0)]
-        vectors = points.withColumn("features", array_to_vector(F.array(*_SHARES)))
-        for seed in range(_MOST_ATTEMPTS):
-            means = KMeans(k=segments, weightCol="count", tol=_SETTLED_MOVE, maxIter=_MOST_STEPS)
-            model = means.setSeed(seed).fit(vectors)
-            filled = sum(size > 0 for size in model.summary.clusterSizes)
-            if filled == segments and model.summary.numIter < _MOST_STEPS:
-                return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    raise ArithmeticError(f"found no settled division into {segments} segments")
+def _settled_segments(points: DataFrame) -> int:
+    def offset(side: str) -> Column:
+        deviation = F.col(f"{side}_share") - F.col(f"centre_{side}")
+        return F.sum(deviation * F.col("count")) / F.sum("count")
+
+    is_settled = F.hypot(offset("positive"), offset("negative")) <= _SETTLED
+    return points.groupBy("segment").agg(is_settled.alias("settled")).where("settled").count()

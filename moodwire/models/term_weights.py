@@ -37,11 +37,13 @@ def learn_term_weights(
             .agg(F.sum("copies").alias("posts"), F.sum("targets").alias("targets"))
             .where(F.col("posts") >= min_posts)
         )
-        guess = _first_guess(examples, vocabulary, penalty)
+        guess = _first_guess(examples, vocabulary, penalty, tolerance)
         return _refine(graph, guess, penalty, tolerance).select("term", "posts", "weight")
 
 
-def _first_guess(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+def _first_guess(
+    examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
     """MLlib's solution where it can give one, which leaves little to refine; otherwise zeros."""
     terms = [row.term for row in vocabulary.select("term").limit(DENSE_TERMS + 1).collect()]
     count, deviation = examples.agg(F.count("*"), F.stddev("target")).head()
@@ -55,7 +57,8 @@ def _first_guess(examples: DataFrame, vocabulary: DataFrame, penalty: float) ->
         # MLlib averages the errors and divides its penalty by the targets' deviation.
         regParam=penalty * deviation / count,
         solver="l-bfgs",
-        tol=1e-10,
+        # It stops by the change in the mean error, which is about the square of the gradient.
+        tol=(tolerance * penalty / count) ** 2,
         maxIter=_MOST_STEPS,
     )
     fitted = regression.fit(counter.transform(examples.withColumn("words", words("text"))))

@@ -59,8 +59,8 @@ def user_history_features(posts: DataFrame) -> DataFrame:
     )
     sums = {"posts_7d": "posts", "negative_7d": "negative", "sum_7d": "score_sum"}
     recent = with_trailing_sums(batches, ["user"], "micros", 7 * DAY * MICROS, "week", **sums)
-    history = with_preceding(recent, ["user"], "week", ["micros"], previous=greatest("processed_at"))
-    return history.select(
+    previous = greatest("processed_at")
+    return with_preceding(recent, ["user"], "week", ["micros"], previous=previous).select(
         "user",
         "processed_at",
         "posts_7d",
@@ -136,9 +136,9 @@ def negative_streaks(posts: DataFrame) -> DataFrame:
     blocks = in_even_blocks(posts, ["user", *STREAK_ORDER], "block")
     interruptions = total((~is_negative()).cast("int"))
     runs = with_preceding(blocks, ["user"], "block", STREAK_ORDER, run=interruptions)
-    openings = first_per_group(runs.where(is_negative()), ["user", "run"], STREAK_ORDER, STREAK_LENGTH)
     return (
-        openings.groupBy("user", "run")
+        first_per_group(runs.where(is_negative()), ["user", "run"], STREAK_ORDER, STREAK_LENGTH)
+        .groupBy("user", "run")
         .agg(
             F.count("*").alias("length"),
             F.max_by(F.struct(*posts.columns), "position").alias("last"),

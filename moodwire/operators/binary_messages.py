@@ -41,6 +41,9 @@ POST_SCHEMA = (
     Field(5, "timestamp", "instant", required=True),
 )
 
+# In this edition a field knows whether it was set, and strings are checked to be UTF-8.
+_EDITION = "EDITION_2023"
+
 # Each field type on the wire and in Spark.
 _TYPES = {
     "string": ("TYPE_STRING", "string"),
@@ -107,7 +110,8 @@ def validate_binary_messages(
     schema: Sequence[Field] = POST_SCHEMA,
 ) -> None:
     """Write each delivered message once: to ``posts`` if it conforms, else to the quarantine."""
-    with cached(check_binary_messages(deliveries.dropDuplicates(["message_id"]), schema)) as checked:
+    messages = deliveries.dropDuplicates(["message_id"])
+    with cached(check_binary_messages(messages, schema)) as checked:
         quarantine.append(rejected(checked))
         posts.append(accepted(checked))
 
@@ -116,11 +120,10 @@ def _class_loader(schema: Sequence[Field]) -> Callable[[], type]:
     """A function that tasks call for the message class, which itself cannot be pickled."""
     if descriptor_pb2 is None:
         raise ImportError("binary messages need the protobuf package")
-    # In this edition a field knows whether it was set, and strings are checked to be UTF-8.
-    file = descriptor_pb2.FileDescriptorProto(name="post.proto", syntax="editions", edition="EDITION_2023")
+    file = descriptor_pb2.FileDescriptorProto(name="post", syntax="editions", edition=_EDITION)
     post = file.message_type.add(name="Post")
     for field in schema:
-        post.field.add(name=field.name, number=field.number, type=_TYPES[field.type][0], label="LABEL_OPTIONAL")
+        post.field.add(name=field.name, number=field.number, type=_TYPES[field.type][0])
     descriptor = file.SerializeToString()
 
     def load_class() -> type:

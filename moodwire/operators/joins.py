@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -27,9 +27,8 @@ def join_lookup(
     by :func:`join_skewed` otherwise. A caller that joins the same rows many times can pass
     ``find_hot`` to remember their :func:`hot_keys`.
     """
-    measured = Observation()
-    table = cut_lineage(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
-    if (measured.get.get("bytes") or 0) <= BROADCAST_BYTES:
+    table = cut_lineage(table)
+    if (table.agg(F.sum(_row_bytes(table))).head()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return join_skewed(rows, table, find_hot() if find_hot else hot_keys(rows, on), how)
 

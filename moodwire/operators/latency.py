@@ -95,7 +95,8 @@ def hourly_latency(posts: DataFrame) -> DataFrame:
 
 def approx_latency_percentiles(posts: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Lag percentiles per day of processing and platform, from mergeable sketches in one pass."""
-    estimates = F.percentile_approx(lag_seconds(), list(_PERCENTILES.values()), round(1 / rank_error))
+    quantiles = list(_PERCENTILES.values())
+    estimates = F.percentile_approx(lag_seconds(), quantiles, round(1 / rank_error))
     return posts.groupBy(utc_date("processed_at").alias("report_date"), "platform").agg(
         F.count("*").alias("posts"),
         *(estimates[index].cast("double").alias(name) for index, name in enumerate(_PERCENTILES)),

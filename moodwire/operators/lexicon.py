@@ -80,7 +80,7 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line`` of a hand-edited file, or of each part in a folder."""
     content = F.regexp_replace("value", r"\A\x{FEFF}|\n\z", "")
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(content, "\n")))
-    return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
+    return lines.select(F.col("pos").cast("bigint") + 1, "col").toDF("line_no", "line")
 
 
 def write_lexicon_file(weights: DataFrame, path: str) -> None:
@@ -118,7 +118,7 @@ def merge_lexicon(terms: DataFrame, checked_lines: DataFrame) -> DataFrame:
     )
     edited = F.col("new_weight").isNotNull()
     differs = (F.col("kind") != "valence") | (F.col("weight") != F.col("new_weight"))
-    change = F.when(F.col("kind").isNull(), "added").when(edited & differs, "changed").otherwise("kept")
+    change = F.when(F.isnull("kind"), "added").when(edited & differs, "changed").otherwise("kept")
     return terms.join(edits, "term", "full").select(
         "term",
         F.when(edited, "valence").otherwise(F.col("kind")).alias("kind"),

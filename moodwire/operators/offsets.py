@@ -100,7 +100,8 @@ def _with_end_offset(progress: DataFrame, messages: DataFrame) -> DataFrame:
 def _first_unread(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For each committed position, when the first message at or beyond it was published."""
     positions = commits.select(*_PARTITION, "next_offset").distinct()
-    places = messages.select(*_PARTITION, F.col("topic_offset").alias("next_offset"), "published_at")
+    offset = F.col("topic_offset").alias("next_offset")
+    places = messages.select(*_PARTITION, offset, "published_at")
     # Walking down the offsets, the nearest message passed is the first one at or beyond.
     descent = -F.col("next_offset")
     ladder = positions.unionByName(places, allowMissingColumns=True).withColumn(

@@ -50,14 +50,12 @@ def with_preceding(
     The column ``block`` must never decrease along ``order``. A task holds one block's rows,
     or one summary row for each block of a key.
     """
-
-    def earlier(partition: Sequence[str], by: Sequence[Column | str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-
     summaries = rows.groupBy(*keys, block).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
-    over_blocks, in_block = earlier(keys, [block]), earlier([*keys, block], order)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    over_blocks = earlier.partitionBy(*keys).orderBy(block)
+    in_block = earlier.partitionBy(*keys, block).orderBy(*order)
     carried = F.struct(
         *(fold.aggregate(name).over(over_blocks).alias(name) for name, fold in folds.items())
     )
@@ -144,7 +142,9 @@ def exact_percentiles(
     ``histogram`` has one row per non-null keys and ``value``, which occurs ``weight`` times.
     Spark's own ``percentile`` would hold all of a group's values in the memory of one task.
     """
-    blocked = histogram.withColumn("_block", F.floor(F.col(value) / _VALUES_PER_BLOCK))
+    # A join key that cannot be null gets no filter, so both sides share one histogram.
+    block = F.zeroifnull(F.floor(F.col(value) / _VALUES_PER_BLOCK))
+    blocked = histogram.withColumn("_block", block)
     group = Window.partitionBy(*keys)
     blocks = (
         blocked.groupBy(*keys, "_block")

@@ -27,10 +27,7 @@ SCORED_POST_FIELDS = {**POST_FIELDS, "sentiment_score": "DOUBLE", "processed_at"
 
 def read_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``readable`` and a column for each of these keys of the JSON object in ``value``."""
-    parsed = parse_json(decode_payload(F.col("value")), fields)
-    # Behind a generator the payload is parsed once. In a plain projection, Spark would copy
-    # the parse into every later filter on one of its fields.
-    return messages.select("*", F.inline(F.array(parsed)))
+    return _with_fields(messages, parse_json(decode_payload(F.col("value")), fields))
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
@@ -44,19 +41,20 @@ def normalize_event_time(messages: DataFrame, unit: str = "ms") -> DataFrame:
     An epoch in ``unit``, quoted or not, is preferred over ``created_at``. The unit is never
     guessed, and a message with no usable time gets null and the source ``none``.
     """
-    times = read_fields(messages, TIMED_POST_FIELDS).withColumns(
-        {
-            "timestamp": epoch_time(F.col("timestamp"), unit),
-            "created_at": creation_time(F.col("created_at")),
-        }
+    candidates = F.struct(
+        epoch_time(F.col("timestamp"), unit).alias("_epoch"),
+        creation_time(F.col("created_at")).alias("_created"),
     )
     source = (
-        F.when(F.col("timestamp").isNotNull(), "epoch")
-        .when(F.col("created_at").isNotNull(), "created_at")
+        F.when(F.isnotnull("_epoch"), "epoch")
+        .when(F.isnotnull("_created"), "created_at")
         .otherwise("none")
     )
-    chosen = {"timestamp": F.coalesce("timestamp", "created_at"), "time_source": source}
-    return times.withColumns(chosen).drop("created_at")
+    return (
+        _with_fields(read_fields(messages, TIMED_POST_FIELDS), candidates)
+        .withColumns({"timestamp": F.coalesce("_epoch", "_created"), "time_source": source})
+        .drop("created_at", "_epoch", "_created")
+    )
 
 
 def parse_scored_posts(messages: DataFrame) -> DataFrame:
@@ -85,3 +83,12 @@ def encode_scored_posts(posts: DataFrame) -> DataFrame:
     epoch = F.unix_millis("timestamp").alias("timestamp")
     payload = encode_json(*_STRINGS, epoch, "sentiment_score", "processed_at")
     return posts.select(payload.alias("value"))
+
+
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns.
+
+    Behind a generator it is computed once. From a plain projection, Spark would copy it into
+    every later filter on one of its fields.
+    """
+    return rows.select("*", F.inline(F.array(struct)))

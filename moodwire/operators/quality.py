@@ -76,13 +76,15 @@ def table_quality_checks(posts: DataFrame) -> DataFrame:
         "no_platform": is_blank("platform"),
         "future_dated": F.col("timestamp") > F.col("processed_at"),
     }
-    distinct_rows = with_event_date(posts.groupBy(*STORED_COLUMNS).count())
+    # Texts are compared by their SHA-256 digests, which are all that has to be shuffled.
+    flagged = with_event_date(posts).withColumns({**faults, "text": F.unhex(F.sha2("text", 256))})
+    distinct_rows = flagged.groupBy("event_date", *STORED_COLUMNS, *faults).count()
     records = F.sum("count")
     return distinct_rows.groupBy("event_date").agg(
         records.alias("total_records"),
         (records - F.count("*")).alias("repeated_rows"),
         (records - F.count_distinct("id")).alias("repeated_ids"),
-        *(F.sum(fault.cast("int") * F.col("count")).alias(name) for name, fault in faults.items()),
+        *(F.sum(F.col(fault).cast("int") * F.col("count")).alias(fault) for fault in faults),
     )
 
 

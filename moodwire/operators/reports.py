@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import is_negative, is_positive, sentiment_label
 from moodwire.functions.text import text_preview
 from moodwire.functions.times import midnight, today, utc_date
+from moodwire.operators.joins import join_lookup
 from moodwire.operators.ordered import first_per_group
 
 HISTOGRAM_BINS = 20
 
+_HEATS_PER_PLACE = 4
+
 
 def with_event_date(posts: DataFrame) -> DataFrame:
     """Add the UTC date of ``timestamp``, unless the table is already partitioned by it."""
@@ -99,13 +102,29 @@ def score_histogram(posts: DataFrame, by: Sequence[str] = ("platform",)) -> Data
 
 def most_polar_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     """Each day's most positive and most negative posts; repeats and edits take one place."""
-    polar = with_event_date(posts.where(is_positive() | is_negative()))
-    weakness = (-F.abs("sentiment_score")).alias("weakness")
+    group = ["event_date", "label"]
+    polar = with_event_date(posts.where(is_positive() | is_negative())).withColumns(
+        {"label": sentiment_label(), "weakness": -F.abs("sentiment_score")}
+    )
     strongest_per_id = (
-        polar.groupBy("event_date", sentiment_label().alias("label"), "id")
-        .agg(F.min(F.struct(weakness, "text", "user", "sentiment_score")).alias("post"))
-        .select("event_date", "label", "id", "post.*")
+        _contenders(polar, group, count)
+        .groupBy(*group, "id")
+        .agg(F.min(F.struct("weakness", "text", "user", "sentiment_score")).alias("post"))
+        .select(*group, "id", "post.*")
     )
-    ranked = first_per_group(strongest_per_id, ["event_date", "label"], ["weakness", "id"], count)
+    ranked = first_per_group(strongest_per_id, group, ["weakness", "id"], count)
     preview = text_preview("text").alias("preview")
-    return ranked.select("event_date", "label", "position", "id", "user", "sentiment_score", preview)
+    return ranked.select(*group, "position", "id", "user", "sentiment_score", preview)
+
+
+def _contenders(polar: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """Leave out the rows that cannot place, so that their texts are never shuffled.
+
+    Ids are hashed into heats. The winners of the ``count`` best heats are that many different
+    ids, so no weaker row can place. A group with fewer heats keeps all its rows.
+    """
+    heat = F.pmod(F.xxhash64("id"), F.lit(_HEATS_PER_PLACE * count))
+    winners = polar.groupBy(*group, heat).agg(F.min("weakness").alias("bar"))
+    last_places = first_per_group(winners, group, ["bar"], count).where(F.col("position") == count)
+    barred = join_lookup(polar, last_places.select(*group, "bar"), group, "left")
+    return barred.where(F.isnull("bar") | (F.col("weakness") <= F.col("bar")))

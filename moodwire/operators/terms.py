@@ -38,7 +38,8 @@ def rising_complaint_terms(posts: DataFrame, count: int = 10) -> DataFrame:
     week_before = Window.partitionBy("term").orderBy(F.unix_date("event_date")).rangeBetween(-7, -1)
     compared = daily.withColumn("prior_posts", F.zeroifnull(F.sum("posts").over(week_before)))
     rises = compared.withColumn("rise", 7 * (F.col("posts") + 1) / (F.col("prior_posts") + 7))
-    steepest = first_per_group(rises, ["event_date"], [F.desc("rise"), F.desc("posts"), "term"], count)
+    order = [F.desc("rise"), F.desc("posts"), "term"]
+    steepest = first_per_group(rises, ["event_date"], order, count)
     return steepest.select("event_date", "position", "term", "posts", "prior_posts", "rise")
 
 

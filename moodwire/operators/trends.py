@@ -64,8 +64,10 @@ def sentiment_drift(posts: DataFrame) -> DataFrame:
     def previous(name: str) -> Column:
         return F.when(adjacent, F.lag(name).over(by_week))
 
-    shifts = [(F.col(name) - previous(name)) * F.ln(F.col(name) / previous(name)) for name in LABELS]
-    changes = {"previous_mean": previous("mean_score"), "stability_index": sum(shifts)}
+    def shift(label: str) -> Column:
+        return (F.col(label) - previous(label)) * F.ln(F.col(label) / previous(label))
+
+    changes = {"previous_mean": previous("mean_score"), "stability_index": sum(map(shift, LABELS))}
     return weeks.withColumns(changes).drop(*LABELS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.models import segments
 from moodwire.operators import authors
 from moodwire.plans import sql
-from moodwire.plans.run import Run
+from moodwire.plans.run import STATE_PER_ROW, Run
 from moodwire.sources.datasets import stored_posts
 from moodwire.streaming import authors as followers
 
@@ -62,7 +62,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts into each author's sittings, showing how the mood moved in each."""
     run = Run(spark, data_dir)
     table = followers.sessions_table(spark, run.path("sessions"))
-    return run.replay_posts(followers.user_sessions, table)
+    return run.replay_posts(followers.user_sessions, table, ["user", "sentiment_score"])
 
 
 STREAM_USER_SESSIONS_SQL = f"""
@@ -85,7 +85,8 @@ STREAM_USER_SESSIONS_SQL = f"""
 def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts, alerting on each author's third negative post in a row."""
     run = Run(spark, data_dir)
-    return run.replay_posts(followers.streak_alerts, run.table("alerts", followers.STREAK_ALERT))
+    alerts, columns = run.table("alerts", followers.STREAK_ALERT), ["user", "id", "sentiment_score"]
+    return run.replay_posts(followers.streak_alerts, alerts, columns, STATE_PER_ROW)
 
 
 STREAM_NEGATIVE_STREAKS_SQL = f"""

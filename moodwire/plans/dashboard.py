@@ -77,8 +77,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_HISTOGRAM_SQL = """
     WITH placed AS (
-        SELECT platform, least((round(sentiment_score * 10000)::INTEGER + 10000) // 1000, 19) AS home,
-               unnest(range(20))::INTEGER AS bin
+        SELECT platform, unnest(range(20))::INTEGER AS bin,
+               least((round(sentiment_score * 10000)::INTEGER + 10000) // 1000, 19) AS home
         FROM stored_posts)
     SELECT platform, bin, count(*) FILTER (home = bin) AS posts,
            count(*) FILTER (home <= bin) / count(*) AS cumulative_share
@@ -178,7 +178,7 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the stored posts, batch by batch, into a table of daily figures per platform."""
     run = Run(spark, data_dir)
     table = windows.daily_rollup_table(spark, run.path("rollup"))
-    return run.replay_posts(windows.daily_rollup, table)
+    return run.replay_posts(windows.daily_rollup, table, ["platform", "sentiment_score"])
 
 
 INCREMENTAL_DAILY_ROLLUP_SQL = f"""
@@ -193,7 +193,7 @@ def stream_sliding_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts into a one-hour gauge per platform that moves every 15 minutes."""
     run = Run(spark, data_dir)
     table = windows.sliding_polarity_table(spark, run.path("gauges"))
-    return run.replay_posts(windows.sliding_polarity, table)
+    return run.replay_posts(windows.sliding_polarity, table, ["platform", "sentiment_score"])
 
 
 STREAM_SLIDING_POLARITY_SQL = f"""
@@ -212,4 +212,4 @@ def watermarked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts into final counts per 30 seconds, waiting 10 for late posts."""
     run = Run(spark, data_dir)
     table = run.table("windows", windows.WINDOW_SUMMARY)
-    return run.replay_posts(windows.watermarked_summary, table)
+    return run.replay_posts(windows.watermarked_summary, table, ["sentiment_score"])

@@ -15,8 +15,10 @@ from moodwire.schemas import (
     POST,
     SCORED_MESSAGE,
     STORED_COLUMNS,
+    TRACED_MESSAGE,
 )
 from moodwire.sources.replay import deliver, in_arrival_order, replay
+from moodwire.sources.tables import Connector
 from moodwire.sources.transports import FolderTopic, Subscription, open_transport
 from moodwire.streaming import ingest, scoring
 
@@ -36,6 +38,23 @@ STREAM_SCORE_TO_TABLE_SQL = f"""
 """
 
 
+def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job through a Spark connector, as for an external warehouse; here the file sink."""
+    run = Run(spark, data_dir)
+    topic, target = run.data.topic("raw_messages"), run.path("results")
+    sink = Connector("parquet", {"path": target})
+    scoring.score_to_table(topic, run.scorer, sink, run.drain(), traced=True).awaitTermination()
+    return spark.read.schema(TRACED_MESSAGE).parquet(target)
+
+
+APPEND_TABLE_SQL = f"""
+    WITH {sql.PARSED_TOPIC_SQL}, {sql.MESSAGE_SCORES_SQL}
+    SELECT topic_partition, topic_offset, id, "user", text, platform, time_number AS "timestamp",
+           score AS sentiment_score
+    FROM parsed {sql.JOIN_SCORES_SQL}
+"""
+
+
 def stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed an empty warehouse table from the topic, setting invalid messages aside."""
     run = Run(spark, data_dir)
@@ -66,9 +85,11 @@ TOPIC_TO_DAILY_SUMMARY_SQL = f"""
 def queue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed an empty warehouse table from the subscription, storing each message once."""
     run = Run(spark, data_dir)
-    table, settings = run.warehouse(DELIVERED_POST), run.drain("queue_deliveries")
+    table = run.warehouse(DELIVERED_POST)
+    settings = run.drain(run.state_partitions("queue_deliveries"))
     source = open_transport(spark, f"queue:{run.data.location('queue_deliveries')}")
-    ingest.ingest_validated(source, run.scorer, table, run.quarantine(), settings).awaitTermination()
+    query = ingest.ingest_validated(source, run.scorer, table, run.quarantine(), settings)
+    query.awaitTermination()
     return table.read().drop("event_date")
 
 
@@ -86,14 +107,17 @@ def stream_score_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_scored_posts(output.read()).select(*STORED_COLUMNS)
 
 
-STREAM_SCORE_TO_TOPIC_SQL = f"SELECT * EXCLUDE (event_date) FROM ({STREAM_INGEST_VALIDATED_SQL})"
+STREAM_SCORE_TO_TOPIC_SQL = f"""
+    SELECT * EXCLUDE (event_date) REPLACE (date_trunc('millisecond', "timestamp") AS "timestamp")
+    FROM ({STREAM_INGEST_VALIDATED_SQL})
+"""
 
 
 def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in several batches, dropping producers' retries and keeping edits."""
     run = Run(spark, data_dir)
     topic, table = FolderTopic(spark, run.path("topic")), run.table("posts", POST)
-    settings = run.drain("raw_messages")
+    settings = run.drain(run.state_partitions("raw_messages"))
     batches = in_arrival_order(run.data.table("raw_messages"), "published_at")
     replay(batches, topic.path, lambda: ingest.deduplicate_posts(topic, table, settings))
     return table.read()

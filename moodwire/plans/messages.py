@@ -42,6 +42,19 @@ DECODE_PAYLOAD_SQL = f"""
 """
 
 
+def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every queue delivery, read against the shape that its producers send."""
+    fields = dict.fromkeys(("id", "text", "created_at", "user", "lang"), "STRING")
+    deliveries = Dataset(spark, data_dir).table("queue_deliveries")
+    return parsing.read_fields(deliveries, fields).select("message_id", "readable", *fields)
+
+
+PARSE_JSON_SQL = f"""
+    WITH messages AS (SELECT * FROM queue_deliveries), {sql.PARSED_MESSAGES_SQL}
+    SELECT message_id, readable, id, text, created_at, "user", lang FROM parsed
+"""
+
+
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five fixed fields of every topic message; an unreadable one gives five nulls."""
     messages = Dataset(spark, data_dir).table("raw_messages")
@@ -127,7 +140,8 @@ def generate_posts(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFra
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many messages on each transport are unreadable or incomplete."""
     data = Dataset(spark, data_dir)
-    return quality.message_quality_report(data.table("raw_messages"), data.table("queue_deliveries"))
+    messages, deliveries = data.spread_table("raw_messages"), data.table("queue_deliveries")
+    return quality.message_quality_report(messages, deliveries)
 
 
 MESSAGE_QUALITY_REPORT_SQL = f"""

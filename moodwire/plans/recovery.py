@@ -102,7 +102,8 @@ def replay_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFram
     run = Run(spark, data_dir)
     topic, table = run.data.topic("raw_messages"), run.warehouse()
     table.append(run.data.table("stored_posts"), load="history")
-    ingest.replay_missing(topic, run.scorer, table, run.quarantine(), run.drain()).awaitTermination()
+    query = ingest.replay_missing(topic, run.scorer, table, run.quarantine(), run.drain())
+    query.awaitTermination()
     inserted = (F.col("load") != "history").alias("inserted")
     return table.read(with_load=True).select(*POST_COLUMNS, "sentiment_score", inserted)
 

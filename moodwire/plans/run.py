@@ -1,6 +1,6 @@
 """What a named query needs to run a job from start to finish."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from moodwire.sources.transports import stream_files
 from moodwire.streaming.runner import StreamSettings
 from moodwire.workspace import new_work_folder
 
-# Every partition of a stream's state is saved in every batch, however little it holds.
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
+# Every partition of a stream's state is saved in every batch, however little it holds. These are
+# the bytes of input that justify one, for a state that has an entry per row or per time window.
+STATE_PER_ROW = 512 << 10
+STATE_PER_WINDOW = 16 << 20
 
 
 class Run:
@@ -63,20 +65,34 @@ class Run:
         table.replace(self.data.table("stored_posts"))
         return table
 
-    def drain(self, stateful_over: str | None = None) -> StreamSettings:
-        """Settings to read a whole input and stop, with state sized for the named table."""
-        partitions = None
-        if stateful_over:
-            needed = self.data.size(stateful_over) // _INPUT_BYTES_PER_STATE_PARTITION + 1
-            partitions = min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return StreamSettings(self.path("checkpoint"), "earliest", True, state_partitions=partitions)
+    def drain(self, state_partitions: int | None = None) -> StreamSettings:
+        """Settings to read a whole input and stop."""
+        checkpoint = self.path("checkpoint")
+        return StreamSettings(checkpoint, "earliest", drain=True, state_partitions=state_partitions)
+
+    def state_partitions(self, table: str, bytes_each: int = STATE_PER_ROW) -> int:
+        """How many partitions the state of a stream over the named table deserves."""
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(most, self.data.size(table) // bytes_each + 1)
+
+    def replay_posts(
+        self,
+        job: Callable[[DataFrame, Table, StreamSettings], StreamingQuery],
+        table: Table,
+        columns: Sequence[str],
+        state: int = STATE_PER_WINDOW,
+    ) -> DataFrame:
+        """Stream the stored posts through ``job`` into ``table``, and read that back.
+
+        They arrive in several batches in the order in which they were processed, with their two
+        times and these further ``columns``.
+        """
+        inbox = self.path("inbox")
+        settings = self.drain(self.state_partitions("stored_posts", state))
+        posts = self.data.table("stored_posts").select("timestamp", "processed_at", *columns)
 
-    def replay_posts(self, job: Callable[..., StreamingQuery], table: Table) -> DataFrame:
-        """Stream the stored posts through ``job(posts, table, settings)`` and read the table.
+        def drain() -> StreamingQuery:
+            return job(stream_files(self.spark, inbox, posts.schema.toDDL()), table, settings)
 
-        They arrive in several batches, in the order in which they were processed.
-        """
-        inbox, settings = self.path("inbox"), self.drain("stored_posts")
-        batches = in_arrival_order(self.data.table("stored_posts"), "processed_at")
-        replay(batches, inbox, lambda: job(stream_files(self.spark, inbox, STORED_POST), table, settings))
+        replay(in_arrival_order(posts, "processed_at"), inbox, drain)
         return table.read()

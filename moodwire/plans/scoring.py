@@ -15,7 +15,8 @@ from moodwire.sources.datasets import Dataset
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored text from -1 to 1 with the lexicon and its rules."""
     run = Run(spark, data_dir)
-    return scoring.score_sentiment(run.data.spread_table("stored_posts").select("id", "text"), run.lexicon)
+    texts = run.data.spread_table("stored_posts").select("id", "text")
+    return scoring.score_sentiment(texts, run.lexicon)
 
 
 SCORE_SENTIMENT_SQL = f"""

@@ -160,7 +160,8 @@ WATERMARK_DELAY_SIZING_SQL = """
 def stream_latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts, alerting on every five minutes that missed the objective."""
     run = Run(spark, data_dir)
-    return run.replay_posts(monitors.latency_alerts, run.table("alerts", monitors.LATENCY_ALERT))
+    alerts = run.table("alerts", monitors.LATENCY_ALERT)
+    return run.replay_posts(monitors.latency_alerts, alerts, [])
 
 
 STREAM_LATENCY_ALERTS_SQL = f"""
@@ -176,7 +177,8 @@ def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     inputs, outputs = run.data.topic("raw_messages"), run.data.topic("scored_messages")
     table = run.table("pairs", monitors.MATCHED_PAIR)
-    monitors.end_to_end_latency(inputs, outputs, table, run.drain("raw_messages")).awaitTermination()
+    settings = run.drain(run.state_partitions("raw_messages"))
+    monitors.end_to_end_latency(inputs, outputs, table, settings).awaitTermination()
     return table.read()
 
 

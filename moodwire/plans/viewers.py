@@ -1,13 +1,15 @@
-"""Queries on the scored topic, as its viewers and downstream jobs see it."""
+"""Queries on scored posts as viewers and downstream jobs see them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodwire.functions import labels, text
 from moodwire.operators import feed
 from moodwire.operators.parsing import parse_scored_posts
 from moodwire.plans import sql
 from moodwire.plans.run import Run
 from moodwire.schemas import PLACE_COLUMNS
-from moodwire.sources.datasets import Dataset
+from moodwire.sources.datasets import Dataset, stored_posts
 from moodwire.streaming import viewers
 from moodwire.streaming.runner import append_stream
 
@@ -33,6 +35,36 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_DEFAULTS_SQL = f"WITH {sql.DECODED_SCORED_TOPIC_SQL} SELECT * FROM viewed"
 
 
+def text_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored post as lists show it: its first 50 characters, and how long it really is."""
+    preview, length = text.text_preview("text").alias("preview"), F.length("text").alias("length")
+    return stored_posts(spark, data_dir).select("id", preview, length)
+
+
+TEXT_PREVIEW_SQL = f"""
+    SELECT id, {sql.PREVIEW_SQL} AS preview, length(text)::INTEGER AS length FROM stored_posts
+"""
+
+
+def feed_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer's line for every stored post, for scrolling back through history."""
+    line = labels.feed_line("sentiment_score", "user", "text").alias("line")
+    return stored_posts(spark, data_dir).select("id", "processed_at", line)
+
+
+_LINE_SQL = f"""
+    CASE label WHEN 'positive' THEN '🟢 POSITIVO' WHEN 'negative' THEN '🔴 NEGATIVO'
+               ELSE '⚪ NEUTRO  ' END
+        || ' | Score: ' || printf('%7.4f', sentiment_score)
+        || ' | User: ' || "user" || repeat(' ', 15 - length("user"))
+        || ' | ' || {sql.PREVIEW_SQL}
+"""
+
+FEED_LINE_SQL = f"""
+    WITH {sql.STORED_POSTS_SQL} SELECT id, processed_at, {_LINE_SQL} AS line FROM posts
+"""
+
+
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the scored topic and write the line that a viewer shows for each message."""
     run = Run(spark, data_dir)
@@ -44,12 +76,7 @@ def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_FEED_SQL = f"""
     WITH {sql.DECODED_SCORED_TOPIC_SQL}
     SELECT topic_partition, topic_offset, "user", sentiment_score, {sql.LABEL_SQL} AS label,
-           {sql.PREVIEW_SQL} AS preview,
-           CASE label WHEN 'positive' THEN '🟢 POSITIVO' WHEN 'negative' THEN '🔴 NEGATIVO'
-                      ELSE '⚪ NEUTRO  ' END
-               || ' | Score: ' || printf('%7.4f', sentiment_score)
-               || ' | User: ' || "user" || repeat(' ', 15 - length("user"))
-               || ' | ' || preview AS line
+           {sql.PREVIEW_SQL} AS preview, {_LINE_SQL} AS line
     FROM viewed
 """
 

@@ -11,6 +11,7 @@ from moodwire.plans import sql
 from moodwire.plans.ingestion import STREAM_INGEST_VALIDATED_SQL
 from moodwire.plans.run import Run
 from moodwire.sources.datasets import Dataset
+from moodwire.sources.replay import in_arrival_order
 
 RETENTION_AS_OF = date(2025, 6, 11)
 
@@ -25,7 +26,9 @@ WRITE_PARTITIONED_TABLE_SQL = f"""
 """
 
 
-def retain_partitions(spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS_OF) -> DataFrame:
+def retain_partitions(
+    spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS_OF
+) -> DataFrame:
     """The stored posts whose event day is within the 90-day retention."""
     return maintenance.retain_partitions(Dataset(spark, data_dir).table("stored_posts"), as_of)
 
@@ -36,7 +39,9 @@ RETAIN_PARTITIONS_SQL = f"""
 """
 
 
-def expire_partitions(spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS_OF) -> DataFrame:
+def expire_partitions(
+    spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS_OF
+) -> DataFrame:
     """Apply the 90-day retention, and count each day's rows before and after."""
     table = Run(spark, data_dir).loaded_warehouse()
 
@@ -100,6 +105,26 @@ COMPACT_STORED_POSTS_SQL = f"""
 """
 
 
+def consolidate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored posts batch by batch, then rewrite the days that several batches wrote to.
+
+    Returns each day's rows and its number of loads before and after.
+    """
+    run = Run(spark, data_dir)
+    table = run.warehouse()
+    for batch in in_arrival_order(run.data.table("stored_posts"), "processed_at"):
+        table.append(batch)
+
+    def census(moment: str) -> DataFrame:
+        rows, loads = F.count("*"), F.count_distinct("load")
+        days = table.read(with_load=True).groupBy("event_date")
+        return days.agg(rows.alias(f"rows_{moment}"), loads.alias(f"loads_{moment}"))
+
+    before = census("before")
+    table.consolidate()
+    return before.join(census("after"), "event_date")
+
+
 def table_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeats, blank fields and impossible times."""
     return quality.table_quality_checks(Dataset(spark, data_dir).table("stored_posts"))

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    # A job that runs for months must not keep every intermediate result that it ever saved.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression doubles the time to build a scorer.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the deployment has not chosen a value. No result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +21,8 @@ SQL_DEFAULTS = {
 
 def build_session(name: str = "moodwire", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; the master and resources come from ``spark-submit`` or ``conf``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(conf or {})).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(conf or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

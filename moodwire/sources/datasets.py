@@ -55,7 +55,9 @@ class Dataset:
     def _tasks_if_small(self, name: str) -> int:
         """Zero once the scan itself keeps every core busy, so large tables are never shuffled."""
         size, cores = self.size(name), self.spark.sparkContext.defaultParallelism
-        return min(cores, size // _WORTH_A_TASK_BYTES) if size < cores * _SMALLEST_SPLIT_BYTES else 0
+        if size >= cores * _SMALLEST_SPLIT_BYTES:
+            return 0
+        return min(cores, size // _WORTH_A_TASK_BYTES)
 
 
 def stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:

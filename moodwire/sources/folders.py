@@ -37,11 +37,8 @@ class Folder:
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly inside."""
-        if not self.exists():
-            return []
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        entries = self._files.globStatus(self._parse(f"{self.path}/{column}=*"))
+        return sorted(entry.getPath().getName().partition("=")[2] for entry in entries)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

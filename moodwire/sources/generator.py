@@ -12,9 +12,9 @@ from moodwire.functions.times import midnight, utc_text
 from moodwire.sources.transports import Start, envelope
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfklmnprstvz" for vowel in "aeiou"]
-# Words have at most six letters, which keeps a text within 200 characters.
-_FEWEST_WORDS, _MOST_WORDS = 3, 28
-_AUTHORS = 1_000_000
+_WORDS = [first + second for first in _SYLLABLES for second in _SYLLABLES]
+# Forty words of four letters keep a text within 200 characters.
+_FEWEST_WORDS, _MOST_WORDS = 3, 40
 
 
 def generate_posts(numbers: DataFrame, seed: int, year: int = 2025) -> DataFrame:
@@ -27,18 +27,18 @@ def generate_posts(numbers: DataFrame, seed: int, year: int = 2025) -> DataFrame
         return F.pmod(F.xxhash64(F.lit(f"{seed}/{purpose}"), "seq", *more), F.lit(choices))
 
     def word(position: Column) -> Column:
-        return _invented_word(draw("word", 2 * len(_SYLLABLES) ** 3, position))
+        return _invented_word(draw("word", len(_WORDS), position))
 
     length = draw("length", _MOST_WORDS - _FEWEST_WORDS + 1) + _FEWEST_WORDS
     text = F.array_join(F.transform(F.sequence(F.lit(1), length), word), " ")
     opens, closes = (int(midnight(date(each, 1, 1)).timestamp()) for each in (year, year + 1))
-    author = draw("author", _AUTHORS)
+    author = F.concat(_invented_word(draw("name", len(_WORDS))), draw("suffix", 100).cast("string"))
     return numbers.select(F.col("seq").cast("bigint")).select(
         "seq",
         _uuid4(F.md5(F.concat(F.lit(f"{seed}/"), F.col("seq").cast("string")))).alias("id"),
         text.alias("text"),
         utc_text(F.timestamp_seconds(draw("time", closes - opens) + opens)).alias("created_at"),
-        F.concat(_invented_word(author), (author % 97).cast("string")).alias("user"),
+        author.alias("user"),
         F.lit("en").alias("lang"),
     )
 
@@ -72,13 +72,9 @@ class GeneratedTopic:
 
 
 def _invented_word(number: Column) -> Column:
-    """Two syllables for an even number and three for an odd one."""
-    letters, count = F.lit("".join(_SYLLABLES)), len(_SYLLABLES)
-    syllables = [
-        F.substr(letters, (F.floor(number / (2 * count**place)) % count * 2 + 1).cast("int"), F.lit(2))
-        for place in range(3)
-    ]
-    return F.concat(*syllables[:2], F.when(number % 2 == 1, syllables[2]).otherwise(""))
+    """One word for each number below the count of all two-syllable words."""
+    vocabulary = F.split(F.lit(" ".join(_WORDS)), " ")
+    return vocabulary[number.cast("int")]
 
 
 def _uuid4(digest: Column) -> Column:

@@ -4,7 +4,6 @@ This is how a stateful job is primed with history, or tried out before it goes l
 """
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 REPLAY_BATCHES = 3
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Cut all rows into consecutive spans of the time column ``arrival``, of similar size.
+def in_arrival_order(
+    rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
+) -> list[DataFrame]:
+    """Cut all rows into consecutive spans of the non-null time ``arrival``, of similar size.
 
     Rows that arrived together stay together, so some spans may be empty.
     """
-    shares = [step / batches for step in range(1, batches)]
-    quantiles = F.percentile_approx(F.unix_micros(arrival), shares, 100) if shares else F.array()
-    cuts = rows.select(quantiles).head()
-    edges = [F.timestamp_micros(F.lit(cut)) for cut in (cuts and cuts[0]) or [0] * len(shares)]
-
-    def span(after, through) -> DataFrame:
-        time = F.col(arrival)
-        started = rows if after is None else rows.where(time > after)
-        return started if through is None else started.where(time.isNull() | (time <= through))
-
-    return [span(after, through) for after, through in pairwise([None, *edges, None])]
+    shares = [step / batches for step in range(1, batches + 1)]
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).head()[0]
+    spans = []
+    for micros in (quantiles or [0] * batches)[:-1]:
+        has_arrived = F.col(arrival) <= F.timestamp_micros(F.lit(micros))
+        spans.append(rows.where(has_arrived))
+        rows = rows.where(~has_arrived)
+    return [*spans, rows]
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:

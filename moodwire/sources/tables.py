@@ -8,7 +8,7 @@ rows starts a new *version* beside the old one, and readers take the highest::
     posts/event_date=2025-06-10/version=0/load=<name>/part-*.parquet
 
 Published files are never changed or removed, so running queries keep their input;
-``superseded`` lists the folders that are safe to reclaim. A table expects one writer at a time
+:func:`superseded_folders` lists what can be reclaimed. A table expects one writer at a time
 and, as streaming checkpoints do, a file system that renames folders atomically.
 """
 
@@ -79,10 +79,6 @@ class Table:
         """The names of the loads that make up the current rows."""
         return self._versions.loads()
 
-    def superseded(self) -> list[str]:
-        """The folders that no new query reads."""
-        return [version.path for version in self._versions.all()[:-1]]
-
     def _write(self, rows: DataFrame, load: str, replace: bool) -> None:
         # A repeated load is still computed, because a stateful stream saves its state that way.
         with self._folder.staging() as staging:
@@ -98,8 +94,8 @@ class MergeTable(Table):
     the same result however its input was folded before.
     """
 
-    REWRITE_BYTES = 64 << 20
-    MOST_PENDING_LOADS = 240
+    REWRITE_BYTES = 16 << 20
+    LOADS_BETWEEN_CHECKS = 64
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
@@ -115,16 +111,24 @@ class MergeTable(Table):
     def upsert(self, changes: DataFrame, load: str | None = None) -> None:
         """Fold the changes into the table, unless a load of this name was published before.
 
-        A small table is rewritten at once. A large one only receives the changes, so a batch
-        costs what it holds, and is rewritten when many such loads have gathered.
+        A small table is rewritten at once. A large one only receives the changes, and is
+        rewritten when they have doubled it, so that over time a batch costs what it holds.
         """
-        small = self._versions.size() < self.REWRITE_BYTES
-        if small or len(self.loads()) > self.MOST_PENDING_LOADS:
-            everything = super().read().unionByName(changes.select(*self.schema.names))
-            self.replace(self._merge(everything), load)
+        changes = changes.select(*self.schema.names)
+        if self._is_rewrite_due():
+            self.replace(self._merge(super().read().unionByName(changes)), load)
         else:
             self.append(self._merge(changes), load)
 
+    def _is_rewrite_due(self) -> bool:
+        loads = self.loads()
+        if len(loads) <= 1:
+            return sum(map(self._versions.size_of, loads)) < self.REWRITE_BYTES
+        if len(loads) % self.LOADS_BETWEEN_CHECKS:
+            return False
+        sizes = list(map(self._versions.size_of, loads))
+        return sum(sizes) >= 2 * max(sizes)
+
 
 class DayTable:
     """The warehouse table: one partition per UTC date of ``timestamp``, sorted within files.
@@ -156,13 +160,12 @@ class DayTable:
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows to every day that does not hold a load of this name yet."""
-        self._write(rows, _load_name(load), replace=False)
+        self._write(_conform(rows, self.schema), _load_name(load), replace=False)
 
     def replace(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Make the days from ``first`` through ``last`` hold exactly their share of ``rows``."""
         in_range = utc_date("timestamp").between(date_literal(first), date_literal(last))
-        # A row without a time is kept, so that the write refuses it instead of losing it.
-        wanted = rows.where(in_range | F.col("timestamp").isNull())
+        wanted = _conform(rows, self.schema).where(in_range)
         written = self._write(wanted, _load_name(None), replace=True)
         for day in set(self._days(first, last)).difference(written):
             self._day(day).clear()
@@ -172,9 +175,17 @@ class DayTable:
         aged = self._days(date.min, as_of - timedelta(days))
         return [date.fromisoformat(day) for day in aged if self._day(day).clear()]
 
-    def superseded(self) -> list[str]:
-        """The folders that no new query reads: expired and replaced days."""
-        return [version.path for day in self._days() for version in self._day(day).all()[:-1]]
+    def consolidate(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """Rewrite each of these days that has several loads as one; return the days rewritten.
+
+        A stream leaves a day thousands of small files, which slow down every reader.
+        """
+        scattered = [day for day in self._days(first, last) if len(self._day(day).loads()) > 1]
+        if scattered:
+            # The files' own schema, so that no column is lost that this object was not told of.
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            self._write(reader.parquet(*self._folders(scattered)), _load_name(None), replace=True)
+        return list(map(date.fromisoformat, scattered))
 
     def _days(self, first: date = date.min, last: date = date.max) -> list[str]:
         days = self._folder.partition_values("event_date")
@@ -183,17 +194,21 @@ class DayTable:
     def _day(self, day: str) -> "_Versions":
         return _Versions(self._folder / f"event_date={day}")
 
+    def _folders(self, days: Iterable[str]) -> list[str]:
+        return [version.path for day in days for version in self._day(day).all()[-1:]]
+
     def _read(self, days: Iterable[str]) -> DataFrame:
-        folders = [version.path for day in days for version in self._day(day).all()[-1:]]
+        folders = self._folders(days)
         schema = StructType([*self.schema, _EVENT_DATE, _LOAD])
-        options = {"basePath": self._folder.path} if folders else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self._folder.path)
+        return reader.parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, load: str, replace: bool) -> list[str]:
         # Rebalancing gathers quiet days into one task and splits a busy day over many.
         clustered = (
-            _conform(rows, self.schema)
-            .withColumn("event_date", utc_date("timestamp"))
+            rows.withColumn("event_date", utc_date("timestamp"))
             .hint("rebalance", "event_date")
             .withColumn("load", F.lit(load))
             .sortWithinPartitions("event_date", "load", *self._cluster_by)
@@ -211,6 +226,30 @@ class DayTable:
         return days
 
 
+def read_table(
+    spark: SparkSession, path: str, schema: str, days: Iterable[date] | None = None
+) -> DataFrame:
+    """Read a :class:`Table`, a :class:`DayTable` or plain Parquet, whichever is at ``path``.
+
+    Of a :class:`DayTable`, only the given ``days`` are listed.
+    """
+    folder = Folder(spark, path)
+    if folder.partition_values("version"):
+        return Table(spark, path, schema).read()
+    some_day = folder.partition_values("event_date")[:1]
+    if any((folder / f"event_date={day}").partition_values("version") for day in some_day):
+        table = DayTable(spark, path, schema)
+        return table.read() if days is None else table.read_days(days)
+    return spark.read.schema(schema).parquet(path)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The replaced and expired parts of a table, which no new query reads."""
+    table = Folder(spark, path)
+    parts = [table, *(table / f"event_date={day}" for day in table.partition_values("event_date"))]
+    return [version.path for part in parts for version in _Versions(part).all()[:-1]]
+
+
 class _Versions:
     """The numbered versions inside one folder."""
 
@@ -224,8 +263,8 @@ class _Versions:
     def loads(self) -> list[str]:
         return self._current().partition_values("load")
 
-    def size(self) -> int:
-        return self._current().size()
+    def size_of(self, load: str) -> int:
+        return (self._current() / f"load={load}").size()
 
     def publish(self, staged: Folder, load: str, replace: bool) -> None:
         """Publish the load inside ``staged``, in the current version or as the next one."""
@@ -266,11 +305,14 @@ def _load_name(load: str | None) -> str:
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's columns in its types; a null where it allows none fails the write."""
+    # Spark would take an absent column `user` to mean the name of whoever runs the job.
+    if absent := [name for name in schema.names if name not in rows.columns]:
+        raise ValueError(f"the rows lack the table's columns {absent}")
 
-    def column(target: StructField) -> Column:
-        value = rows[target.name].cast(target.dataType)
+    def column(target: StructField) -> str:
+        value = f"CAST(`{target.name}` AS {target.dataType.simpleString()})"
         if not target.nullable:
-            value = F.coalesce(value, F.raise_error(f"column {target.name} must not be null"))
-        return value.alias(target.name)
+            value = f"coalesce({value}, raise_error('column {target.name} must not be null'))"
+        return f"{value} AS `{target.name}`"
 
-    return rows.select(*map(column, schema))
+    return rows.selectExpr(*map(column, schema))

@@ -23,6 +23,8 @@ from moodwire.sources.tables import Table
 # Where a stream with a new checkpoint begins: at either end, or at an offset per partition.
 Start = Literal["latest", "earliest"] | Mapping[int, int]
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 _ENVELOPE = {
     "topic_partition": "bigint",
     "topic_offset": "bigint",
@@ -100,8 +102,12 @@ class FolderTopic:
         return envelope(spread(reader.parquet(self.path), self.min_partitions), "topic")
 
     def follow(self, start: Start, checkpoint: str) -> DataFrame:
-        """The folder as a stream. A partition that ``start`` does not name is read whole."""
-        messages = stream_files(self.spark, self.path, TOPIC_MESSAGE, self.options)
+        """The folder as a stream. A partition that ``start`` does not name is read whole.
+
+        As with a broker, messages that retention removed before they were read are passed over.
+        """
+        options = bounded_batches(self.spark, {"ignoreMissingFiles": "true", **self.options})
+        messages = stream_files(self.spark, self.path, TOPIC_MESSAGE, options)
         if start == "latest":
             start = self._ends_at_first_start(checkpoint)
         if start != "earliest":
@@ -135,6 +141,9 @@ class FolderTopic:
         return dict(pinned.read().collect())
 
 
+Topic = KafkaTopic | FolderTopic
+
+
 @dataclass(frozen=True)
 class Subscription:
     """A queue that may deliver a message many times, always under the same ``message_id``.
@@ -147,7 +156,6 @@ class Subscription:
     spark: SparkSession
     address: str
     options: Mapping[str, str] = field(default_factory=dict)
-    min_partitions: int = 0
     format: str = "parquet"
     columns: Mapping[str, str] = field(default_factory=dict)
     redelivers: ClassVar[bool] = True
@@ -155,17 +163,18 @@ class Subscription:
     def follow(self, start: Start, checkpoint: str) -> DataFrame:
         """Everything that waits in the subscription; it has no position to start from."""
         if self.format == "parquet":
-            deliveries = stream_files(self.spark, self.address, QUEUE_DELIVERY, self.options)
+            options = bounded_batches(self.spark, self.options)
+            deliveries = stream_files(self.spark, self.address, QUEUE_DELIVERY, options)
         else:
             reader = self.spark.readStream.format(self.format)
             deliveries = reader.options(subscription=self.address, **self.options).load()
         renamed = {name: F.expr(expression) for name, expression in self.columns.items()}
-        return envelope(spread(deliveries, self.min_partitions), "queue", **renamed)
+        return envelope(deliveries, "queue", **renamed)
 
 
 def open_transport(
     spark: SparkSession, address: str, options: Mapping[str, str] | None = None
-) -> KafkaTopic | FolderTopic | Subscription:
+) -> Topic | Subscription:
     """Choose a topic or a subscription by its address.
 
     ``kafka://host:9092/name``     a Kafka topic
@@ -186,7 +195,7 @@ def open_transport(
     if kind == "queue" and location:
         renames = [key for key in options if key.startswith("column.")]
         columns = {key.removeprefix("column."): options.pop(key) for key in renames}
-        return Subscription(spark, location, options, format=connector or "parquet", columns=columns)
+        return Subscription(spark, location, options, connector or "parquet", columns)
     return FolderTopic(spark, address, options)
 
 
@@ -221,6 +230,14 @@ def stream_files(
     return reader.options(**(options or {})).parquet(path)
 
 
+def bounded_batches(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """File source options under which a backlog is worked off in batches that the cluster holds."""
+    if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & options.keys():
+        return dict(options)
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(limit), **options}
+
+
 def spread(rows: DataFrame, partitions: int) -> DataFrame:
     """Deal the rows out to that many tasks; below two, leave them where they are."""
     return rows.repartition(partitions) if partitions > 1 else rows

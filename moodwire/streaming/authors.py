@@ -18,7 +18,7 @@ from moodwire.operators.authors import (
 from moodwire.operators.ordered import first_per_group
 from moodwire.sources.tables import Appendable, MergeTable
 from moodwire.streaming.runner import StreamSettings, for_each_batch
-from moodwire.workspace import cut_lineage
+from moodwire.workspace import cached
 
 SESSION = """
     user STRING, session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, mean_score DOUBLE,
@@ -51,14 +51,14 @@ def streak_alerts(posts: DataFrame, alerts: Appendable, settings: StreamSettings
     spark = posts.sparkSession
     recent = MergeTable(spark, f"{settings.checkpoint}/recent_posts", _RECENT_POST, _last_few)
 
-    def write(batch: DataFrame, load: str) -> None:
-        fresh = cut_lineage(batch)
-        earlier = recent.read().join(fresh.select("user").distinct(), "user", "semi")
-        marked = fresh.withColumn("is_fresh", F.lit(True))
-        streaks = negative_streaks(marked.unionByName(earlier, allowMissingColumns=True))
-        # Alerts go first: until they are published, a repeat must find the same earlier posts.
-        alerts.append(streaks.where("is_fresh"), load)
-        recent.upsert(fresh, load)
+    def write(fresh: DataFrame, load: str) -> None:
+        with cached(fresh):
+            earlier = recent.read().join(fresh.select("user").distinct(), "user", "semi")
+            marked = fresh.withColumn("is_fresh", F.lit(True))
+            streaks = negative_streaks(marked.unionByName(earlier, allowMissingColumns=True))
+            # Alerts go first: until they are published, a repeat must find the same earlier posts.
+            alerts.append(streaks.where("is_fresh"), load)
+            recent.upsert(fresh, load)
 
     return for_each_batch(_first_sightings(posts), write, settings, "update")
 

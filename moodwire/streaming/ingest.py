@@ -20,7 +20,7 @@ from moodwire.operators.validation import accepted, check_messages, rejected, va
 from moodwire.schemas import PLACE_COLUMNS, POST, POST_COLUMNS
 from moodwire.sources.tables import Appendable, DayTable, MergeTable, Sink, Table
 from moodwire.sources.transports import MessageSource
-from moodwire.streaming.runner import StreamSettings, append_stream, follow, for_each_batch
+from moodwire.streaming.runner import Step, StreamSettings, append_stream, follow, for_each_batch
 from moodwire.workspace import cached
 
 CURRENT_POST = f"""
@@ -39,8 +39,12 @@ def ingest_validated(
     table: Appendable,
     quarantine: Appendable,
     settings: StreamSettings,
+    check: Step = check_messages,
 ) -> StreamingQuery:
-    """Append every complete post, however late. A redelivered message is handled only once."""
+    """Append every complete post, however late. A redelivered message is handled only once.
+
+    ``check`` decodes and validates the payloads; the default reads JSON.
+    """
     messages = follow(source, settings)
     if source.redelivers:
         messages = first_copies(messages, "message_id")
@@ -49,7 +53,7 @@ def ingest_validated(
         quarantine.append(rejects, load)
         table.append(scorer(posts), load)
 
-    return _for_each_checked_batch(messages, store, settings)
+    return _for_each_checked_batch(check(messages), store, settings)
 
 
 def replay_missing(
@@ -72,7 +76,7 @@ def replay_missing(
         table.append(scorer(missing), load)
 
     settings = replace(settings, start="earliest")
-    return _for_each_checked_batch(follow(source, settings), store, settings)
+    return _for_each_checked_batch(check_messages(follow(source, settings)), store, settings)
 
 
 def current_posts_table(spark: SparkSession, path: str) -> MergeTable:
@@ -97,10 +101,13 @@ def upsert_current_posts(
         table.upsert(scorer(posts), load)
 
     streams = [follow(source, settings, f"input-{index}") for index, source in enumerate(sources)]
-    return _for_each_checked_batch(reduce(DataFrame.unionByName, streams), store, settings)
+    messages = reduce(DataFrame.unionByName, streams)
+    return _for_each_checked_batch(check_messages(messages), store, settings)
 
 
-def deduplicate_posts(source: MessageSource, sink: Sink, settings: StreamSettings) -> StreamingQuery:
+def deduplicate_posts(
+    source: MessageSource, sink: Sink, settings: StreamSettings
+) -> StreamingQuery:
     """Append each post when it is first seen. Retries are dropped and edits pass.
 
     The state holds a SHA-256 digest of each post instead of its text.
@@ -122,16 +129,16 @@ def first_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _for_each_checked_batch(
-    messages: DataFrame,
+    checked: DataFrame,
     store: Callable[[DataFrame, DataFrame, str], None],
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Parse each batch once and call ``store(posts, rejects, load)``."""
+    """Call ``store(posts, rejects, load)`` for every batch, which is read and parsed once."""
     only_if_rejected = F.when(F.col("missing_fields") != "", F.col("value"))
-    checked = stamp_processed_at(check_messages(messages)).withColumn("value", only_if_rejected)
+    stamped = stamp_processed_at(checked).withColumn("value", only_if_rejected)
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch):
             store(accepted(batch), rejected(batch), load)
 
-    return for_each_batch(checked, write, settings)
+    return for_each_batch(stamped, write, settings)

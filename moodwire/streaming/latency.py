@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.times import MINUTE, lag_seconds, period_number, period_start, seconds_between
+from moodwire.functions.times import (
+    HOUR,
+    MINUTE,
+    lag_seconds,
+    period_number,
+    period_start,
+    seconds_between,
+)
 from moodwire.operators.latency import LATENCY_SECONDS
 from moodwire.operators.parsing import read_fields
 from moodwire.sources.tables import Sink, Table
@@ -55,21 +62,18 @@ def end_to_end_latency(
     By default no pair is ever lost, and so no message leaves the state. A ``max_delay`` such as
     ``"1 hour"`` bounds the state by giving up on messages that are read that much out of order.
     """
-    # Joining on the time slot too spreads an id that is sent all day over many tasks, and
+    # Joining on the hour too spreads an id that is sent all day over many tasks, and
     # compares a message only with those close to it.
-    slot = period_number("in_at", MATCH_SECONDS)
-    sent = _publications(follow(inputs, settings, "in"), "in", max_delay).withColumn(
-        "slot", F.explode(F.array(slot, slot + 1))
-    )
-    scored = _publications(follow(outputs, settings, "out"), "out", max_delay).withColumn(
-        "slot", period_number("out_at", MATCH_SECONDS)
-    )
     deadline = F.col("in_at") + F.lit(timedelta(seconds=MATCH_SECONDS))
-    latency = seconds_between("in_at", "out_at")
+    hours = F.sequence(period_number("in_at", HOUR), period_number(deadline, HOUR))
+    sent = _publications(follow(inputs, settings, "in"), "in", max_delay)
+    scored = _publications(follow(outputs, settings, "out"), "out", max_delay)
     pairs = (
-        sent.join(scored, ["id", "slot"])
+        sent.withColumn("hour", F.explode(hours))
+        .join(scored.withColumn("hour", period_number("out_at", HOUR)), ["id", "hour"])
         .where((F.col("out_at") >= F.col("in_at")) & (F.col("out_at") <= deadline))
-        .select("in_partition", "in_offset", "out_partition", "out_offset", "id", latency.alias("latency_s"))
+        .withColumn("latency_s", seconds_between("in_at", "out_at"))
+        .select("in_partition", "in_offset", "out_partition", "out_offset", "id", "latency_s")
         .withColumn("on_time", F.col("latency_s") < LATENCY_SECONDS)
     )
     return append_stream(pairs, sink, settings)

@@ -1,5 +1,6 @@
 """Starting a stream: its trigger, its checkpoint, its state store and its sink."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,16 +16,19 @@ from moodwire.sources.transports import MessageSource, Start
 BATCH_INTERVAL = "15 seconds"
 
 # State that is never dropped outgrows the heap, so it lives in RocksDB unless the session has
-# chosen a store. A batch then uploads only its changes.
+# chosen a store. A batch then uploads only its changes, and writes without reading first.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Step = Callable[[DataFrame], DataFrame]
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -84,10 +88,13 @@ def for_each_batch(
         rehomed = spark.read.schema(batch.schema).parquet().unionByName(batch)
         write(rehomed, f"{stream}-{number:09d}")
 
-    return _start(spark, rows.writeStream.foreachBatch(write_batch).outputMode(output_mode), settings)
+    writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
+    return _start(spark, writer, settings)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:
@@ -96,7 +103,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettin
     if settings.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings as it starts.
-    with _session_conf(spark, conf):
+    with _STARTING, _session_conf(spark, conf):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 

@@ -13,7 +13,7 @@ from moodwire.operators.scoring import Scorer
 from moodwire.operators.validation import valid_posts
 from moodwire.schemas import PLACE_COLUMNS, POST_COLUMNS, STORED_COLUMNS, TRACED_MESSAGE
 from moodwire.sources.tables import Appendable, Sink, Table
-from moodwire.sources.transports import FolderTopic, KafkaTopic, MessageSource
+from moodwire.sources.transports import MessageSource, Topic
 from moodwire.streaming.runner import StreamSettings, append_stream, follow
 
 TAKEN_OVER_MESSAGE = f"{TRACED_MESSAGE}, resumed BOOLEAN NOT NULL"
@@ -44,7 +44,7 @@ def score_to_topic(
 
 
 def take_over(
-    topic: KafkaTopic | FolderTopic,
+    topic: Topic,
     commits: DataFrame,
     group: str,
     at: datetime,
@@ -61,8 +61,8 @@ def take_over(
     if not pinned.loads():
         pinned.append(starting_offsets(commits, topic.read(), group, at))
     partitions = pinned.read().collect()
-    settings = replace(settings, start={row.topic_partition: row.start_offset for row in partitions})
-    resumed = F.col("topic_partition").isin([row.topic_partition for row in partitions if row.resumed])
+    settings = replace(settings, start={number: offset for number, offset, _ in partitions})
+    resumed = F.col("topic_partition").isin([number for number, _, was in partitions if was])
     posts = _stamped_posts(follow(topic, settings)).withColumn("resumed", resumed)
     return append_stream(posts, table, settings, scorer)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.feed import feed_lines, viewable_posts
 from moodwire.operators.parsing import parse_scored_posts
-from moodwire.schemas import PLACE_COLUMNS, STORED_COLUMNS
+from moodwire.schemas import PLACE_COLUMNS, REQUIRED_COLUMNS, STORED_COLUMNS
 from moodwire.sources.tables import Sink, Table
 from moodwire.sources.transports import MessageSource
 from moodwire.streaming.runner import StreamSettings, append_stream, follow, for_each_batch
@@ -38,10 +38,18 @@ def read_scored(source: MessageSource, settings: StreamSettings) -> DataFrame:
     return posts.select(*PLACE_COLUMNS, "readable", *STORED_COLUMNS)
 
 
-def live_feed(source: MessageSource, sink: Sink, settings: StreamSettings) -> StreamingQuery:
+def read_complete(source: MessageSource, settings: StreamSettings) -> DataFrame:
+    """The scored topic's posts that have every field the warehouse table requires."""
+    required = [*REQUIRED_COLUMNS, "sentiment_score", "processed_at"]
+    return read_scored(source, settings).dropna(subset=required).select(*STORED_COLUMNS)
+
+
+def live_feed(
+    source: MessageSource, sink: Sink, settings: StreamSettings, lines_only: bool = False
+) -> StreamingQuery:
     """Write out a labelled, aligned line for every readable message as it arrives."""
-    lines = feed_lines(follow(source, settings))
-    entries = lines.select(*PLACE_COLUMNS, "user", "sentiment_score", "label", "preview", "line")
+    parts = [] if lines_only else [*PLACE_COLUMNS, "user", "sentiment_score", "label", "preview"]
+    entries = feed_lines(follow(source, settings)).select(*parts, "line")
     return append_stream(entries, sink, settings)
 
 
@@ -61,6 +69,7 @@ def live_dashboard(source: MessageSource, table: Table, settings: StreamSettings
         ).select(F.inline("labels"), "total_posts", "mean_score")
         table.replace(snapshot.withColumn("share", F.col("posts") / F.col("total_posts")), load)
 
+    interval = settings.interval or DASHBOARD_INTERVAL
     # The state is three rows, summed within each task before they reach it.
-    settings = replace(settings, interval=settings.interval or DASHBOARD_INTERVAL, state_partitions=1)
+    settings = replace(settings, interval=interval, state_partitions=1)
     return for_each_batch(totals, publish, settings, "complete")

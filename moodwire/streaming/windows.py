@@ -41,7 +41,8 @@ def watermarked_summary(
     processing are ignored, since one wrong clock would otherwise close hours of windows.
     """
     plausible = posts.where(F.col("timestamp") <= F.col("processed_at"))
-    windows = summarize(plausible.withWatermark("timestamp", delay), [F.window("timestamp", window)])
+    timely = plausible.withWatermark("timestamp", delay)
+    windows = summarize(timely, [F.window("timestamp", window)])
     return append_stream(_with_bounds(windows).drop("mean_score"), sink, settings)
 
 
