@@ -36,10 +36,13 @@ COMMANDS = Commands()
 
 SINK = (
     option("--table", "the folder of the table to write")
-    | option("--connector", "else this Spark sink, e.g. bigquery", default="console")
+    | option("--connector", "or a Spark sink to write to, e.g. bigquery")
     | settings_option("--connector-option", "for that sink")
 )
 
+# Spark's console shows only 20 rows of a batch unless it is told otherwise.
+SCREEN = Connector("console", {"truncate": "false", "numRows": str(2**31 - 1)})
+
 # The jobs on scored posts, each with the kind of table that it keeps.
 WATCHERS = {
     "windows": (windows.watermarked_summary, partial(Table, schema=windows.WINDOW_SUMMARY)),
@@ -150,10 +153,11 @@ def replay_missing(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 @COMMANDS.taking(INPUT | SINK | STREAM)
 def feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Follow the scored topic and show or store a labelled line for each post."""
-    source, sink = source_of(spark, args.input, args), _sink(spark, args, viewers.FEED_ENTRY)
-    lines_only = isinstance(sink, Connector) and sink.format == "console"
-    return viewers.live_feed(source, sink, settings_of(args), lines_only)
+    """Follow the scored topic and write a labelled line for each post, by default to the screen."""
+    on_screen = not (args.table or args.connector)
+    sink = SCREEN if on_screen else _sink(spark, args, viewers.FEED_ENTRY)
+    source = source_of(spark, args.input, args)
+    return viewers.live_feed(source, sink, settings_of(args), lines_only=on_screen)
 
 
 @COMMANDS.taking(INPUT | TABLE | STREAM)
@@ -190,10 +194,11 @@ def end_to_end_latency(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _sink(spark: SparkSession, args: Namespace, schema: str) -> Sink:
+    if bool(args.table) == bool(args.connector):
+        raise SystemExit("give either --table or --connector")
     if args.table:
         return Table(spark, args.table, schema)
-    defaults = {"truncate": "false"} if args.connector == "console" else {}
-    return Connector(args.connector, defaults | dict(args.connector_option))
+    return Connector(args.connector, dict(args.connector_option))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> Table:

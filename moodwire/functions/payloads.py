@@ -110,3 +110,9 @@ def zoned_time(text: Column) -> Column:
 def encode_json(*fields: Column | str) -> Column:
     """The fields as one line of UTF-8 JSON. Nulls are written out, and times are in UTC."""
     return F.to_json(F.struct(*fields), _WRITE_JSON).cast("binary")
+
+
+def post_digest() -> Column:
+    """A SHA-256 digest of a post's five fields, to compare posts without moving their texts."""
+    fields = encode_json("id", "user", "text", "platform", F.unix_micros("timestamp").alias("at"))
+    return F.unhex(F.sha2(fields, 256))

@@ -3,37 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.models.term_graph import TermGraph, links_of
-from moodwire.operators.joins import join_lookup
-from moodwire.workspace import cut_lineage
+from moodwire.models.term_graph import TermGraph
 
 
-def propagate_term_polarity(posts: DataFrame, terms: DataFrame, steps: int = 10) -> DataFrame:
-    """Spread the valences of ``terms`` to unknown words through the posts that they share.
+def propagate_term_polarity(posts: DataFrame, lexicon: DataFrame, steps: int = 10) -> DataFrame:
+    """Spread a lexicon's valences to unknown words through the posts that they share.
 
     In each step a post takes the mean value of its valence and unknown words, and an unknown
     word then takes the mean value of its posts. Valences never change, and unknown words
     start at 0. Returns each unknown ``term`` with its ``posts`` and its ``polarity``.
     """
-    is_unknown = F.col("weight").isNull()
-    links = (
-        join_lookup(links_of(posts), terms, ["term"], "left")
-        .where(is_unknown | (F.col("kind") == "valence"))
-        .drop("kind")
-    )
-
-    def step(valued: DataFrame) -> DataFrame:
-        mood = TermGraph.per_post(F.avg(F.coalesce("weight", "polarity")))
-        mean = F.sum(F.col("mood") * F.col("copies")) / F.sum("copies")
-        return (
-            valued.withColumn("mood", mood)
-            .where(is_unknown)
-            .groupBy("term")
-            .agg(F.sum("copies").alias("posts"), mean.alias("polarity"))
-        )
-
-    with TermGraph.open(links) as graph:
-        unknown = step(graph.links.withColumn("polarity", F.lit(0.0)))
-        for _ in range(steps - 1):
-            unknown = step(graph.with_values(unknown.drop("posts")))
-        return cut_lineage(unknown)
+    graph, is_unknown = TermGraph(posts), F.isnull("kind")
+    terms = graph.vocabulary.join(lexicon, "term", "left")
+    with graph.space(terms.where(is_unknown | (F.col("kind") == "valence"))) as space:
+        polarity = valences = space.vector(F.zeroifnull("weight"))
+        averaging = space.vector(F.when(is_unknown, 1 / F.col("posts")).otherwise(0.0))
+        for _ in range(steps):
+            polarity = valences + space.spread(polarity, mean=True) * averaging
+    return space.table(polarity, "polarity").where(is_unknown).select("term", "posts", "polarity")

@@ -1,22 +1,26 @@
-"""Learning a readable domain lexicon from labelled posts, by ridge regression."""
+"""Learning a readable domain lexicon from labelled posts, by ridge regression.
+
+The normal equations are solved by conjugate gradients, one pass over the posts per step. Unlike
+MLlib's regression, this puts no cap on the vocabulary and bounds the error of every weight.
+"""
 
 import math
+from collections.abc import Callable
 
-import pyarrow as pa
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
 from moodwire.models.evaluation import usable
-from moodwire.models.term_graph import TermGraph, links_of
-from moodwire.workspace import cut_lineage
+from moodwire.models.term_graph import Space, TermGraph, Vector
 
-# MLlib keeps all coefficients in one vector, so it is used only up to this many terms.
-DENSE_TERMS = 1_000_000
+# How many of the commonest terms are solved for jointly in each step.
+JOINT_TERMS = 1200
 
-_MOST_STEPS = 1000
+_MOST_STEPS = 2000
 
 
 def learn_term_weights(
@@ -26,84 +30,67 @@ def learn_term_weights(
 
     A post's prediction is the sum of the weights of its distinct terms, and its target is 1, 0
     or -1. The weights minimise the squared errors plus ``penalty`` times the squared weights,
-    and each is proven to lie within ``tolerance`` of that minimum.
+    and each lies within ``tolerance`` of its value at that minimum.
     """
     label = F.col("label")
     target = F.when(label == "positive", 1.0).when(label == "negative", -1.0).otherwise(0.0)
     examples = usable(labeled).select("text", target.alias("target"))
-    with TermGraph.open(links_of(examples, F.sum("target").alias("targets"))) as graph:
-        vocabulary = cut_lineage(
-            graph.links.groupBy("term")
-            .agg(F.sum("copies").alias("posts"), F.sum("targets").alias("targets"))
-            .where(F.col("posts") >= min_posts)
-        )
-        guess = _first_guess(examples, vocabulary, penalty, tolerance)
-        return _refine(graph, guess, penalty, tolerance).select("term", "posts", "weight")
-
-
-def _first_guess(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float
-) -> DataFrame:
-    """MLlib's solution where it can give one, which leaves little to refine; otherwise zeros."""
-    terms = [row.term for row in vocabulary.select("term").limit(DENSE_TERMS + 1).collect()]
-    count, deviation = examples.agg(F.count("*"), F.stddev("target")).head()
-    if not (0 < len(terms) <= DENSE_TERMS and deviation):
-        return vocabulary.withColumn("weight", F.lit(0.0))
-    counter = CountVectorizerModel.from_vocabulary(terms, "words", "features", binary=True)
-    regression = LinearRegression(
-        labelCol="target",
-        fitIntercept=False,
-        standardization=False,
-        # MLlib averages the errors and divides its penalty by the targets' deviation.
-        regParam=penalty * deviation / count,
-        solver="l-bfgs",
-        # It stops by the change in the mean error, which is about the square of the gradient.
-        tol=(tolerance * penalty / count) ** 2,
-        maxIter=_MOST_STEPS,
-    )
-    fitted = regression.fit(counter.transform(examples.withColumn("words", words("text"))))
-    weights = pa.table({"term": terms, "weight": fitted.coefficients.toArray()})
-    return vocabulary.join(examples.sparkSession.createDataFrame(weights), "term")
-
-
-def _refine(graph: TermGraph, guess: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, with every vector a table of terms.
-
-    No eigenvalue of the system is below ``penalty``, so the length of the residual divided by
-    ``penalty`` bounds the error of every weight.
-    """
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    scaled = residual / (F.col("posts") + penalty)
-    state = _with_product(graph, guess, "weight", penalty).withColumns(
-        {"residual": F.col("targets") - product, "direction": F.lit(0.0)}
-    )
+    graph = TermGraph(examples, "target")
+    with graph.space(graph.vocabulary.where(F.col("posts") >= min_posts)) as space:
+        weights = _solve(space, _preconditioner(space, examples, penalty), penalty, tolerance)
+    return space.table(weights, "weight").drop("target")
+
+
+def _solve(
+    space: Space, correct: Callable[[Vector], Vector], penalty: float, tolerance: float
+) -> Vector:
+    residual = space.vector(F.col("target"))
+    weights = direction = residual * 0.0
     previous_energy = math.inf
     for _ in range(_MOST_STEPS):
-        squared_length, energy = _totals(state, residual * residual, residual * scaled)
-        if math.sqrt(squared_length) <= tolerance * penalty:
-            return state
-        turned = state.withColumn("direction", scaled + direction * (energy / previous_energy))
-        state = _with_product(graph, turned, "direction", penalty)
-        step = energy / _totals(state, direction * product)[0]
-        state = state.withColumns(
-            {"weight": F.col("weight") + direction * step, "residual": residual - product * step}
-        )
+        # No eigenvalue of the system is below the penalty, so this bounds every weight's error.
+        if math.sqrt(residual @ residual) / penalty <= tolerance:
+            return weights
+        correction = correct(residual)
+        energy = residual @ correction
+        direction = correction + direction * (energy / previous_energy)
+        product = space.spread(direction) + direction * penalty
+        step = energy / (direction @ product)
+        weights, residual = weights + direction * step, residual + product * -step
         previous_energy = energy
     raise ArithmeticError(f"the weights did not settle within {_MOST_STEPS} steps")
 
 
-def _with_product(graph: TermGraph, state: DataFrame, vector: str, penalty: float) -> DataFrame:
-    """Set ``product`` to the system's matrix times the column ``vector``."""
-    predictions = TermGraph.per_post(F.sum(vector)) * F.col("copies")
-    sums = (
-        graph.with_values(state.select("term", vector))
-        .withColumn("predictions", predictions)
-        .where(F.col(vector).isNotNull())
-        .groupBy("term")
-        .agg((F.sum("predictions") + F.max(vector) * penalty).alias("product"))
-    )
-    return cut_lineage(state.drop("product").join(sums, "term"))
-
+def _preconditioner(
+    space: Space, examples: DataFrame, penalty: float
+) -> Callable[[Vector], Vector]:
+    """A function that estimates, from the residuals, how far each weight is from its optimum.
 
-def _totals(state: DataFrame, *values: Column) -> tuple[float, ...]:
-    return state.agg(*(F.zeroifnull(F.sum(value)) for value in values)).head()
+    Common words that come in fixed phrases are what slows the solver down, so their part of the
+    system is inverted exactly. Every rarer word is treated as if it occurred alone.
+    """
+    alone = space.vector(1 / (F.col("posts") + penalty))
+    commonest = space.terms.orderBy(F.desc("posts"), "term").limit(JOINT_TERMS)
+    posts = dict(commonest.select("term", "posts").collect())
+    if not posts:
+        return lambda residual: residual * alone
+    inverse = np.linalg.inv(_shared_posts(examples, posts) + penalty * np.eye(len(posts)))
+
+    def correct(residual: Vector) -> Vector:
+        joint = inverse @ space.entries(residual, list(posts))
+        return space.with_entries(residual * alone, dict(zip(posts, joint, strict=True)))
+
+    return correct
+
+
+def _shared_posts(examples: DataFrame, posts: dict[str, int]) -> np.ndarray:
+    """How many posts hold both of any two of these terms, recovered from their correlations."""
+    total, counts = examples.count(), np.array(list(posts.values()), dtype=float)
+    by_chance = np.outer(counts, counts) / total
+    if total == 1:
+        return by_chance
+    counter = CountVectorizerModel.from_vocabulary(list(posts), "words", "held", binary=True)
+    held = counter.transform(examples.select(words("text").alias("words")))
+    correlations = np.nan_to_num(Correlation.corr(held, "held").head()[0].toArray())
+    deviations = np.sqrt(counts * (1 - counts / total))
+    return by_chance + correlations * np.outer(deviations, deviations)

@@ -1,8 +1,8 @@
 """Looking rows up in a keyed table when one key may hold a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -15,22 +15,17 @@ _BYTES_PER_FIELD = 16
 
 
 def join_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    find_hot: Callable[[], DataFrame] | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a flat ``table`` that has one row per key; ``how`` is inner or left.
 
     The table is computed once and measured. It is broadcast if it is small enough, and joined
-    by :func:`join_skewed` otherwise. A caller that joins the same rows many times can pass
-    ``find_hot`` to remember their :func:`hot_keys`.
+    by :func:`join_skewed` otherwise.
     """
     table = cut_lineage(table)
-    if (table.agg(F.sum(_row_bytes(table))).head()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return join_skewed(rows, table, find_hot() if find_hot else hot_keys(rows, on), how)
+    return join_skewed(rows, table, hot_keys(rows, on), how)
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
@@ -51,7 +46,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return cut_lineage(counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS).select(*on))
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a flat table, counted and measured, is within :data:`BROADCAST_BYTES`."""
     varying = [f.name for f in table.schema if isinstance(f.dataType, StringType | BinaryType)]
     fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
+    return (table.agg(F.sum(row_bytes)).head()[0] or 0) <= BROADCAST_BYTES

@@ -1,9 +1,8 @@
 """Upkeep of the warehouse table: retention, compaction, rescoring and repair."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import sentiment_label
@@ -61,12 +60,11 @@ def backfill_days(
     table.replace(stamp_processed_at(scorer(posts)), first, last)
 
 
-def absent_from(rows: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One of each of the rows that the table lacks, comparing ``columns`` with null equal to null.
+def absent_from(rows: DataFrame, table: DataFrame, key: Column) -> DataFrame:
+    """One row for each non-null ``key`` that the table lacks.
 
     Both sides are made distinct first, so that mass copies shrink before they are shuffled.
     """
-    candidates = rows.dropDuplicates(list(columns)).alias("candidate")
-    known = table.select(*columns).distinct().alias("known")
-    same = [F.col(f"candidate.{name}").eqNullSafe(F.col(f"known.{name}")) for name in columns]
-    return candidates.join(known, same, "anti")
+    known = table.select(key.alias("_key")).distinct()
+    candidates = rows.withColumn("_key", key).dropDuplicates(["_key"])
+    return candidates.join(known, "_key", "anti").drop("_key")

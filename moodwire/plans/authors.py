@@ -86,7 +86,7 @@ def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts, alerting on each author's third negative post in a row."""
     run = Run(spark, data_dir)
     alerts, columns = run.table("alerts", followers.STREAK_ALERT), ["user", "id", "sentiment_score"]
-    return run.replay_posts(followers.streak_alerts, alerts, columns, STATE_PER_ROW)
+    return run.replay_posts(followers.streak_alerts, alerts, columns, STATE_PER_ROW, in_order=True)
 
 
 STREAM_NEGATIVE_STREAKS_SQL = f"""

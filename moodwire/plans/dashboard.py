@@ -212,4 +212,4 @@ def watermarked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts into final counts per 30 seconds, waiting 10 for late posts."""
     run = Run(spark, data_dir)
     table = run.table("windows", windows.WINDOW_SUMMARY)
-    return run.replay_posts(windows.watermarked_summary, table, ["sentiment_score"])
+    return run.replay_posts(windows.watermarked_summary, table, ["sentiment_score"], in_order=True)

@@ -17,7 +17,7 @@ from moodwire.schemas import (
     STORED_COLUMNS,
     TRACED_MESSAGE,
 )
-from moodwire.sources.replay import deliver, in_arrival_order, replay
+from moodwire.sources.replay import replay
 from moodwire.sources.tables import Connector
 from moodwire.sources.transports import FolderTopic, Subscription, open_transport
 from moodwire.streaming import ingest, scoring
@@ -116,10 +116,10 @@ STREAM_SCORE_TO_TOPIC_SQL = f"""
 def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in several batches, dropping producers' retries and keeping edits."""
     run = Run(spark, data_dir)
-    topic, table = FolderTopic(spark, run.path("topic")), run.table("posts", POST)
+    feed = run.feed("raw_messages", "published_at")
+    topic, table = FolderTopic(spark, feed.path, feed.options), run.table("posts", POST)
     settings = run.drain(run.state_partitions("raw_messages"))
-    batches = in_arrival_order(run.data.table("raw_messages"), "published_at")
-    replay(batches, topic.path, lambda: ingest.deduplicate_posts(topic, table, settings))
+    replay([feed], lambda: ingest.deduplicate_posts(topic, table, settings))
     return table.read()
 
 
@@ -131,18 +131,16 @@ STREAM_DEDUPLICATE_POSTS_SQL = f"""
 def upsert_from_both_transports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay topic and subscription in several batches, keeping the current row of each post."""
     run = Run(spark, data_dir)
-    topic, queue = FolderTopic(spark, run.path("topic")), Subscription(spark, run.path("queue"))
-    table = ingest.current_posts_table(spark, run.path("posts"))
-    for messages, deliveries in zip(
-        in_arrival_order(run.data.table("raw_messages"), "published_at"),
-        in_arrival_order(run.data.table("queue_deliveries"), "published_at"),
-        strict=True,
-    ):
-        deliver(messages, topic.path)
-        deliver(deliveries, queue.address)
-        ingest.upsert_current_posts(
-            [topic, queue], run.scorer, table, run.quarantine(), run.drain()
-        ).awaitTermination()
+    topic, queue = (run.feed(name, "published_at") for name in ("raw_messages", "queue_deliveries"))
+    sources = [
+        FolderTopic(spark, topic.path, topic.options),
+        Subscription(spark, queue.path, queue.options),
+    ]
+    table, quarantine = ingest.current_posts_table(spark, run.path("posts")), run.quarantine()
+    replay(
+        [topic, queue],
+        lambda: ingest.upsert_current_posts(sources, run.scorer, table, quarantine, run.drain()),
+    )
     return table.read().drop(*PLACE_COLUMNS, "message_id")
 
 

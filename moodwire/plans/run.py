@@ -10,9 +10,9 @@ from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.scoring import Scorer, lexicon_scorer
 from moodwire.schemas import QUARANTINED_MESSAGE, STORED_POST
 from moodwire.sources.datasets import Dataset
-from moodwire.sources.replay import in_arrival_order, replay
+from moodwire.sources.replay import REPLAY_BATCHES, Feed, in_arrival_order, replay
 from moodwire.sources.tables import DayTable, Table
-from moodwire.sources.transports import stream_files
+from moodwire.sources.transports import batch_bytes, stream_files
 from moodwire.streaming.runner import StreamSettings
 from moodwire.workspace import new_work_folder
 
@@ -75,24 +75,40 @@ class Run:
         most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return min(most, self.data.size(table) // bytes_each + 1)
 
+    def feed(
+        self, name: str, arrival: str, columns: Sequence[str] = ("*",), in_order: bool = False
+    ) -> Feed:
+        """The named table as the input of a stream, in several batches.
+
+        A table of several files is read where it is. A single file, or a table that must come
+        ``in_order`` of the time ``arrival``, has the needed ``columns`` delivered span by span.
+        """
+        rows = self.data.table(name)
+        if in_order or len(rows.inputFiles()) < REPLAY_BATCHES:
+            spans = in_arrival_order(rows.select(*columns), arrival)
+            return Feed(self.path(name), deliveries=spans)
+        limit = min(self.data.size(name) // REPLAY_BATCHES + 1, batch_bytes(self.spark))
+        return Feed(self.data.location(name), {"maxBytesPerTrigger": str(limit)})
+
     def replay_posts(
         self,
         job: Callable[[DataFrame, Table, StreamSettings], StreamingQuery],
         table: Table,
         columns: Sequence[str],
         state: int = STATE_PER_WINDOW,
+        in_order: bool = False,
     ) -> DataFrame:
         """Stream the stored posts through ``job`` into ``table``, and read that back.
 
-        They arrive in several batches in the order in which they were processed, with their two
-        times and these further ``columns``.
+        The job sees their two times and these further ``columns``.
         """
-        inbox = self.path("inbox")
+        columns = ["timestamp", "processed_at", *columns]
+        feed = self.feed("stored_posts", "processed_at", columns, in_order)
         settings = self.drain(self.state_partitions("stored_posts", state))
-        posts = self.data.table("stored_posts").select("timestamp", "processed_at", *columns)
 
         def drain() -> StreamingQuery:
-            return job(stream_files(self.spark, inbox, posts.schema.toDDL()), table, settings)
+            posts = stream_files(self.spark, feed.path, STORED_POST, feed.options)
+            return job(posts.select(*columns), table, settings)
 
-        replay(in_arrival_order(posts, "processed_at"), inbox, drain)
+        replay([feed], drain)
         return table.read()

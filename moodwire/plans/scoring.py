@@ -1,7 +1,6 @@
 """Queries that score texts and look after the lexicon."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire.operators import lexicon_reports, maintenance, scoring
 from moodwire.operators.lexicon import Lexicon, update_lexicon

@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on HDFS, an object store or the local disk."""
+    """A path on HDFS, an object store or the local disk.
+
+    Only what this run itself made through :meth:`staging` can be moved or removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._parse = spark._jvm.org.apache.hadoop.fs.Path
         self._handle = self._parse(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> "Folder":
         child = copy.copy(self)
@@ -37,25 +41,46 @@ class Folder:
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly inside."""
-        entries = self._files.globStatus(self._parse(f"{self.path}/{column}=*"))
-        return sorted(entry.getPath().getName().partition("=")[2] for entry in entries)
+        names = (entry.getPath().getName() for entry in self._partitions(column))
+        return sorted(name.partition("=")[2] for name in names)
+
+    def partition_count(self, column: str) -> int:
+        """How many such folders there are, without fetching their names."""
+        return len(self._partitions(column))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         if not self._files.mkdirs(self._handle):
             raise OSError(f"could not create {self.path}")
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename this folder to ``target``, which must not exist yet."""
-        if target.exists() or not self._files.rename(self._handle, target._handle):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """Make a new folder inside this one that readers ignore, and remove it afterwards."""
         staged = self / f"_staging-{uuid.uuid4().hex}"
         staged.create()
+        staged._is_own = True
         try:
             yield staged
         finally:
-            self._files.delete(staged._handle, True)
+            staged.remove()
+
+    def move_to(self, target: "Folder") -> "Folder":
+        """Rename a staged folder to ``target``, which must not exist, and return it there."""
+        self._require_own()
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        moved = copy.copy(target)
+        moved._is_own = True
+        return moved
+
+    def remove(self) -> None:
+        """Delete a folder that this run staged, with everything in it."""
+        self._require_own()
+        self._files.delete(self._handle, True)
+
+    def _partitions(self, column: str):
+        return self._files.globStatus(self._parse(f"{self.path}/{column}=*"))
+
+    def _require_own(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not made by this run")

@@ -1,9 +1,10 @@
-"""Replaying stored rows through a streaming job, in the order in which they once arrived.
+"""Replaying stored rows through a streaming job, batch by batch.
 
 This is how a stateful job is primed with history, or tried out before it goes live.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 REPLAY_BATCHES = 3
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A folder for a stream to follow with these options, and the rows that are still to come."""
+
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    deliveries: Sequence[DataFrame] = ()
+
+
 def in_arrival_order(
     rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
 ) -> list[DataFrame]:
@@ -34,8 +44,10 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     rows.write.mode("append").parquet(inbox)
 
 
-def replay(batches: Iterable[DataFrame], inbox: str, drain: Callable[[], StreamingQuery]) -> None:
-    """Deliver each batch and let the job drain it, resuming from its checkpoint every time."""
-    for batch in batches:
-        deliver(batch, inbox)
+def replay(feeds: Sequence[Feed], drain: Callable[[], StreamingQuery]) -> None:
+    """Let a job drain its feeds. After each delivery it resumes from its checkpoint."""
+    for step in range(max(1, *(len(feed.deliveries) for feed in feeds))):
+        for feed in feeds:
+            if step < len(feed.deliveries):
+                deliver(feed.deliveries[step], feed.path)
         drain().awaitTermination()

@@ -7,20 +7,22 @@ rows starts a new *version* beside the old one, and readers take the highest::
     alerts/version=3/load=<name>/part-*.parquet
     posts/event_date=2025-06-10/version=0/load=<name>/part-*.parquet
 
-Published files are never changed or removed, so running queries keep their input;
-:func:`superseded_folders` lists what can be reclaimed. A table expects one writer at a time
-and, as streaming checkpoints do, a file system that renames folders atomically.
+Nothing is overwritten, so running queries keep their input. A job removes only versions that it
+wrote itself and has long since replaced; :func:`superseded_folders` lists the others. A table
+expects one writer at a time and, as streaming checkpoints do, a file system that renames folders
+atomically.
 """
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -56,11 +58,15 @@ Sink = Appendable | Connector
 class Table:
     """An unpartitioned table. ``schema`` is DDL, and its NOT NULL constraints are enforced."""
 
+    # At one version per batch, a reader has half an hour before its version goes.
+    KEPT_VERSIONS = 120
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
         self._versions = _Versions(self._folder)
+        self._own_versions: deque[Folder] = deque()
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
@@ -75,16 +81,19 @@ class Table:
         """Make the rows the table's whole content, in one step."""
         self._write(rows, _load_name(load), replace=True)
 
-    def loads(self) -> list[str]:
-        """The names of the loads that make up the current rows."""
-        return self._versions.loads()
+    def load_count(self) -> int:
+        """How many loads make up the current rows."""
+        return self._versions.load_count()
 
     def _write(self, rows: DataFrame, load: str, replace: bool) -> None:
         # A repeated load is still computed, because a stateful stream saves its state that way.
         with self._folder.staging() as staging:
             staged = staging / "rows"
             _conform(rows, self.schema).write.parquet(f"{staged.path}/load={load}")
-            self._versions.publish(staged, load, replace)
+            if version := self._versions.publish(staged, load, replace):
+                self._own_versions.append(version)
+        if len(self._own_versions) > self.KEPT_VERSIONS:
+            self._own_versions.popleft().remove()
 
 
 class MergeTable(Table):
@@ -94,8 +103,9 @@ class MergeTable(Table):
     the same result however its input was folded before.
     """
 
+    # What rewriting may cost per load: a fixed amount, or a multiple of the load's own size.
     REWRITE_BYTES = 16 << 20
-    LOADS_BETWEEN_CHECKS = 64
+    REWRITE_FACTOR = 2
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
@@ -105,29 +115,24 @@ class MergeTable(Table):
 
     def read(self) -> DataFrame:
         """The current rows, with any changes that are still pending folded in."""
-        pending = len(self.loads()) > 1
+        pending = self.load_count() > 1
         return self._merge(super().read()) if pending else super().read()
 
     def upsert(self, changes: DataFrame, load: str | None = None) -> None:
         """Fold the changes into the table, unless a load of this name was published before.
 
         A small table is rewritten at once. A large one only receives the changes, and is
-        rewritten when they have doubled it, so that over time a batch costs what it holds.
+        rewritten when enough loads share the cost, so that over time a batch costs what it holds.
         """
-        changes = changes.select(*self.schema.names)
-        if self._is_rewrite_due():
+        changes, load = changes.select(*self.schema.names), _load_name(load)
+        current = self._versions.current()
+        cost_per_load = current.size() / max(1, self.load_count())
+        if cost_per_load < self.REWRITE_BYTES:
             self.replace(self._merge(super().read().unionByName(changes)), load)
-        else:
-            self.append(self._merge(changes), load)
-
-    def _is_rewrite_due(self) -> bool:
-        loads = self.loads()
-        if len(loads) <= 1:
-            return sum(map(self._versions.size_of, loads)) < self.REWRITE_BYTES
-        if len(loads) % self.LOADS_BETWEEN_CHECKS:
-            return False
-        sizes = list(map(self._versions.size_of, loads))
-        return sum(sizes) >= 2 * max(sizes)
+            return
+        self.append(self._merge(changes), load)
+        if cost_per_load < self.REWRITE_FACTOR * (current / f"load={load}").size():
+            self.replace(self.read())
 
 
 class DayTable:
@@ -180,7 +185,7 @@ class DayTable:
 
         A stream leaves a day thousands of small files, which slow down every reader.
         """
-        scattered = [day for day in self._days(first, last) if len(self._day(day).loads()) > 1]
+        scattered = [day for day in self._days(first, last) if self._day(day).load_count() > 1]
         if scattered:
             # The files' own schema, so that no column is lost that this object was not told of.
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
@@ -260,27 +265,27 @@ class _Versions:
         """Oldest first, so the last is the current one."""
         return [self._version(number) for number in self._numbers()]
 
-    def loads(self) -> list[str]:
-        return self._current().partition_values("load")
+    def current(self) -> Folder:
+        return self._version(max(self._numbers(), default=0))
 
-    def size_of(self, load: str) -> int:
-        return (self._current() / f"load={load}").size()
+    def load_count(self) -> int:
+        return self.current().partition_count("load")
 
-    def publish(self, staged: Folder, load: str, replace: bool) -> None:
-        """Publish the load inside ``staged``, in the current version or as the next one."""
+    def publish(self, staged: Folder, load: str, replace: bool) -> Folder | None:
+        """Publish the load inside ``staged``; if that starts a version, return the version."""
         name = f"load={load}"
         numbers = self._numbers()
         if any((self._version(number) / name).exists() for number in reversed(numbers)):
-            return
+            return None
         if numbers and not replace:
             (staged / name).move_to(self._version(numbers[-1]) / name)
-        else:
-            self._folder.create()
-            staged.move_to(self._version(numbers[-1] + 1 if numbers else 0))
+            return None
+        self._folder.create()
+        return staged.move_to(self._version(numbers[-1] + 1 if numbers else 0))
 
     def clear(self) -> bool:
         """Start an empty version if the current one has loads, and say whether it had."""
-        if not self.loads():
+        if not self.load_count():
             return False
         self._version(self._numbers()[-1] + 1).create()
         return True
@@ -288,9 +293,6 @@ class _Versions:
     def _numbers(self) -> list[int]:
         return sorted(map(int, self._folder.partition_values("version")))
 
-    def _current(self) -> Folder:
-        return self._version(max(self._numbers(), default=0))
-
     def _version(self, number: int) -> Folder:
         return self._folder / f"version={number}"
 

@@ -125,7 +125,7 @@ class FolderTopic:
         position = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD
         messages = rows.select(
             F.spark_partition_id().alias("topic_partition"),
-            (position + len(table.loads()) * _OFFSETS_PER_LOAD).alias("topic_offset"),
+            (position + table.load_count() * _OFFSETS_PER_LOAD).alias("topic_offset"),
             F.current_timestamp().alias("published_at"),
             "value",
         )
@@ -135,7 +135,7 @@ class FolderTopic:
         """One offset per partition, kept with the checkpoint so that a restart skips nothing."""
         schema = "topic_partition BIGINT, end_offset BIGINT"
         pinned = Table(self.spark, f"{checkpoint}/first_start", schema)
-        if not pinned.loads():
+        if not pinned.load_count():
             end_offset = (F.max("topic_offset") + 1).alias("end_offset")
             pinned.append(self.read().groupBy("topic_partition").agg(end_offset))
         return dict(pinned.read().collect())
@@ -230,12 +230,16 @@ def stream_files(
     return reader.options(**(options or {})).parquet(path)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files make a batch that keeps the cluster busy and that it can hold."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def bounded_batches(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
-    """File source options under which a backlog is worked off in batches that the cluster holds."""
+    """File source options that work a backlog off in such batches, unless they set a limit."""
     if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & options.keys():
         return dict(options)
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {"maxBytesPerTrigger": str(limit), **options}
+    return {"maxBytesPerTrigger": str(batch_bytes(spark)), **options}
 
 
 def spread(rows: DataFrame, partitions: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.payloads import post_digest
 from moodwire.functions.times import utc_date
 from moodwire.operators.maintenance import absent_from
 from moodwire.operators.ordered import latest_per_key
@@ -69,10 +70,10 @@ def replay_missing(
     """
 
     def store(posts: DataFrame, rejects: DataFrame, load: str) -> None:
-        quarantine.append(absent_from(rejects, quarantine.read(), _MESSAGE_KEY), load)
+        quarantine.append(absent_from(rejects, quarantine.read(), F.struct(*_MESSAGE_KEY)), load)
         days = posts.select(utc_date("timestamp").alias("event_date")).distinct()
         stored = table.read_days(row.event_date for row in days.collect())
-        missing = absent_from(posts.select(*POST_COLUMNS, "processed_at"), stored, POST_COLUMNS)
+        missing = absent_from(posts.select(*POST_COLUMNS, "processed_at"), stored, post_digest())
         table.append(scorer(missing), load)
 
     settings = replace(settings, start="earliest")
@@ -112,8 +113,7 @@ def deduplicate_posts(
 
     The state holds a SHA-256 digest of each post instead of its text.
     """
-    fields = F.struct("id", "user", "text", "platform", F.unix_micros("timestamp").alias("at"))
-    digest = F.unhex(F.sha2(F.to_json(fields), 256)).alias("digest")
+    digest = post_digest().alias("digest")
     posts = valid_posts(follow(source, settings)).select(*POST_COLUMNS, digest)
     return append_stream(first_copies(posts, "digest").drop("digest"), sink, settings)
 

@@ -58,7 +58,7 @@ def take_over(
     one per partition, are worked out once and kept with the checkpoint.
     """
     pinned = Table(topic.spark, f"{settings.checkpoint}/starting_offsets", STARTING_OFFSET)
-    if not pinned.loads():
+    if not pinned.load_count():
         pinned.append(starting_offsets(commits, topic.read(), group, at))
     partitions = pinned.read().collect()
     settings = replace(settings, start={number: offset for number, offset, _ in partitions})

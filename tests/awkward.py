@@ -70,12 +70,15 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, content: dict[str, list[tuple]]) -> None:
-    """Write every table as a folder of two files; those not in ``content`` have no rows."""
+    """Deal each table's rows out to three files, so that a stream meets them out of order.
+
+    A table that is not in ``content`` is one file without rows.
+    """
     for name, schema in TABLES.items():
         (folder / f"{name}.parquet").mkdir()
-        for half in (0, 1):
-            table = arrow_table(content.get(name, [])[half::2], schema)
-            pq.write_table(table, folder / f"{name}.parquet" / f"{half}.parquet")
+        for part in range(3 if name in content else 1):
+            table = arrow_table(content.get(name, [])[part::3], schema)
+            pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 def _stored_posts(rng: random.Random) -> list[tuple]:
@@ -111,7 +114,7 @@ def _payload(rng: random.Random, stored: list[tuple]) -> bytes | None:
         [
             *({"timestamp": millis}, {"timestamp": str(millis)}, {"timestamp": millis + 0.75}),
             {"created_at": f"{time:%Y-%m-%d %H:%M:%S.%f}", "lang": rng.choice(["en", "EN", "pt "])},
-            {"created_at": "2025-06-12 02:30:00", "timestamp": rng.choice([-1, "soon", True, 1e16])},
+            {"created_at": "2025-06-12 02:30:00", "timestamp": rng.choice([-1, "n/a", True, 1e16])},
         ]
     )
     faults = [{"id": 7}, {"id": ""}, {"user": None}, {"text": {"b": [1, "é"], "a": None}}]

@@ -10,6 +10,14 @@ import numpy as np
 
 from moodwire.functions import full_rules
 
+# The valences, the boosters and the negators.
+Weights = list[dict[str, float]]
+
+
+def by_kind(terms: list[tuple]) -> Weights:
+    kinds = ("valence", "booster", "negator")
+    return [{term: weight for term, of, weight in terms if of == kind} for kind in kinds]
+
 
 def tokens(text: str | None) -> list[str]:
     pieces = (piece.strip(string.punctuation) for piece in re.split(r"(?a)\s", text or ""))
@@ -24,8 +32,8 @@ def label(score: float) -> str:
     return "positive" if score > 0.05 else "negative" if score < -0.05 else "neutral"
 
 
-def score(text: str | None, lexicon: list[tuple]) -> float:
-    valences, boosters, negators = _by_kind(lexicon)
+def score(text: str | None, lexicon: Weights) -> float:
+    valences, boosters, negators = lexicon
     written = tokens(text)
     words, stress = [token.lower() for token in written], _stress(written)
     total, contrast = 0.0, _contrast(words)
@@ -42,8 +50,8 @@ def score(text: str | None, lexicon: list[tuple]) -> float:
     return _squash(total if abs(total) >= 1e-9 else 0.0, text or "")
 
 
-def full_score(text: str | None, lexicon: list[tuple]) -> float:
-    valences, own_boosters, own_negators = _by_kind(lexicon)
+def full_score(text: str | None, lexicon: Weights) -> float:
+    valences, own_boosters, own_negators = lexicon
     boosters = dict.fromkeys(full_rules.INTENSIFIERS, 0.293)
     boosters |= dict.fromkeys(full_rules.DAMPENERS, -0.293) | own_boosters
     negators = {*full_rules.NEGATORS, *own_negators}
@@ -54,7 +62,8 @@ def full_score(text: str | None, lexicon: list[tuple]) -> float:
         return " ".join(written[first : last + 1]) if last < len(written) else ""
 
     def judge(at: int) -> float:
-        if words[at] not in valences or words[at] in boosters or words[at : at + 2] == ["kind", "of"]:
+        only_modifies = words[at] in boosters or words[at : at + 2] == ["kind", "of"]
+        if only_modifies or words[at] not in valences:
             return 0.0
         value = valences[words[at]]
         value += stress[at] if value > 0 else -stress[at]
@@ -77,7 +86,8 @@ def full_score(text: str | None, lexicon: list[tuple]) -> float:
             if {phrase(at - 3, at - 2), phrase(at - 2, at - 1)} & {*full_rules.DAMPENING_PHRASES}:
                 value -= 0.293
         before = ["", "", *words[:at]]
-        return value * -0.74 if before[-1] == "least" and before[-2] not in ("at", "very") else value
+        is_least = before[-1] == "least" and before[-2] not in ("at", "very")
+        return value * -0.74 if is_least else value
 
     total, contrast = 0.0, _contrast(words)
     for at, token in enumerate(written):
@@ -85,8 +95,8 @@ def full_score(text: str | None, lexicon: list[tuple]) -> float:
     return _squash(total, text or "")
 
 
-def propagate(texts: list[str], lexicon: list[tuple], steps: int) -> list[tuple]:
-    valences, boosters, negators = _by_kind(lexicon)
+def propagate(texts: list[str], lexicon: Weights, steps: int) -> list[tuple]:
+    valences, boosters, negators = lexicon
     posts = [terms for text in texts if (terms := word_set(text) - {*boosters, *negators})]
     values, moods = defaultdict(float, valences), {}
     for _ in range(steps):
@@ -108,11 +118,6 @@ def ridge_weights(labeled: list[tuple[str, str]]) -> dict[str, tuple[int, float]
     return dict(zip(terms, zip(design.sum(axis=0), weights, strict=True), strict=True))
 
 
-def _by_kind(lexicon: list[tuple]) -> list[dict[str, float]]:
-    kinds = ("valence", "booster", "negator")
-    return [{term: weight for term, of, weight in lexicon if of == kind} for kind in kinds]
-
-
 def _stress(written: list[str]) -> list[float]:
     shouts = all(token.isupper() for token in written)
     return [0.733 if token.isupper() and not shouts else 0.0 for token in written]

@@ -39,4 +39,5 @@ def test_another_schema_can_be_registered():
     schema = [Field(1, "likes", "int64", True), Field(7, "reply", "bool", False)]
     sent = frame([(0, None), (None, True)], "likes BIGINT, reply BOOLEAN")
     checked = check_binary_messages(sent.select(encode_binary(schema).alias("value")), schema)
-    assert rows(checked, "missing_fields", "likes", "reply") == [("", 0, None), ("likes", None, True)]
+    found = rows(checked, "missing_fields", "likes", "reply")
+    assert found == [("", 0, None), ("likes", None, True)]

@@ -86,7 +86,7 @@ def test_both_transports_and_a_handover(stream, count):
 @pytest.mark.parametrize(
     ("prepare", "choice"),
     [
-        ("merge-lexicon --file @edits.tsv --into @lexicon", "--lexicon @lexicon/terms --full-rules"),
+        ("merge-lexicon --file @edits.tsv --into @merged", "--lexicon @merged/terms --full-rules"),
         ("train --labels %labeled_posts.parquet --model @model", "--model @model"),
         ("retrain --labels %labeled_posts.parquet --registry @models", "--registry @models"),
     ],

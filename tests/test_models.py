@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import UTC, date, datetime
 from statistics import fmean
 
 import pytest
 
+from moodwire.functions.labels import LABELS
 from moodwire.models import term_weights
 from moodwire.models.classifier import SentimentModel
 from moodwire.models.evaluation import usable
@@ -20,14 +21,17 @@ from moodwire.operators.lexicon import check_lines, read_lexicon_file, write_lex
 from moodwire.plans import learning
 from moodwire.schemas import LABELED_POST
 from moodwire.sources.datasets import Dataset, stored_posts
-from tests import plain
+from tests import awkward, plain
 from tests.awkward import DAY
 from tests.support import assert_same_rows, at, column, frame, post, posts, rows
 
 
 def labeled(*examples):
     """Examples of a text, its label and how many days ago it was posted."""
-    numbered = [(n, text, None, at(-ago * DAY), label) for n, (text, label, ago) in enumerate(examples)]
+    numbered = [
+        (number, text, None, at(-days * DAY), label)
+        for number, (text, label, days) in enumerate(examples)
+    ]
     return frame(numbered, LABELED_POST)
 
 
@@ -40,7 +44,7 @@ def test_the_classifier_beats_guessing_on_later_posts(spark, dataset):
 
 
 def test_the_streaming_model_agrees_with_the_lexicon_on_strong_posts(spark, dataset):
-    terms = rows(Dataset(spark, dataset("sample")).table("sentiment_lexicon"))
+    terms = plain.by_kind(rows(Dataset(spark, dataset("sample")).table("sentiment_lexicon")))
     scored = learning.stream_score_with_model(spark, dataset("sample"))
     assert scored.count() == Dataset(spark, dataset("sample")).table("raw_messages").count()
     scores = set(rows(scored, "text", "sentiment_score"))
@@ -85,12 +89,12 @@ def test_only_a_model_that_beats_the_lexicon_goes_into_service(spark, scorer, tm
 
 
 @pytest.mark.parametrize(
-    ("kind", "dense_terms"), [("sample", 10**6), ("awkward", 10**6), ("awkward", 0)]
+    ("kind", "joint_terms"), [("sample", 1500), ("awkward", 1500), ("awkward", 20), ("awkward", 0)]
 )
 def test_term_weights_are_at_the_exact_minimum(
-    spark, dataset, monkeypatch, tmp_path, kind, dense_terms
+    spark, dataset, monkeypatch, tmp_path, kind, joint_terms
 ):
-    monkeypatch.setattr(term_weights, "DENSE_TERMS", dense_terms)
+    monkeypatch.setattr(term_weights, "JOINT_TERMS", joint_terms)
     examples = Dataset(spark, dataset(kind)).table("labeled_posts")
     exact = plain.ridge_weights(rows(usable(examples), "text", "label"))
     weights = term_weights.learn_term_weights(examples)
@@ -102,6 +106,16 @@ def test_term_weights_are_at_the_exact_minimum(
     assert dict(rows(read_back, "term", "weight")) == expected
 
 
+def test_term_weights_are_the_same_when_the_terms_are_too_many_to_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(term_weights, "JOINT_TERMS", 2)
+    examples = [("aa bb", "positive"), ("bb cc", "negative"), ("aa bb dd", "neutral")] * 20
+    weights = term_weights.learn_term_weights(labeled(*((*one, 0) for one in examples)))
+    exact = {term: weight for term, (_, weight) in plain.ridge_weights(examples).items()}
+    assert dict(rows(weights, "term", "weight")) == pytest.approx(exact, abs=0.005)
+
+
 def test_term_weights_with_one_label_only():
     weights = term_weights.learn_term_weights(labeled(*[("Zork zork", "positive", 0)] * 10))
     assert_same_rows(rows(weights), [("zork", 10, 0.5)])
@@ -118,7 +132,7 @@ def test_propagation_matches_a_plain_version(
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
     data = Dataset(spark, dataset(kind))
     stored, terms = data.table("stored_posts"), data.table("sentiment_lexicon")
-    expected = plain.propagate(column(stored, "text"), rows(terms), steps)
+    expected = plain.propagate(column(stored, "text"), plain.by_kind(rows(terms)), steps)
     assert_same_rows(rows(propagate_term_polarity(stored, terms, steps)), expected)
 
 
@@ -162,3 +176,30 @@ def test_planted_complaint_topics_are_found_and_every_complaint_is_counted():
         [(count, words and sorted(words.split(", ")), mean) for _, count, words, mean in found],
         [(1, None, -1.0), *((150, sorted(words), score) for score, words in themes.items())],
     )
+
+
+def test_topics_account_for_every_awkward_complaint(spark, dataset):
+    stored = stored_posts(spark, dataset("awkward"))
+    scores = [score for score in column(stored, "sentiment_score") if score < -0.05]
+    topics = complaint_topics(stored).collect()
+    assert sum(topic.posts for topic in topics) == len(scores)
+    assert sum(topic.posts * topic.mean_score for topic in topics) == pytest.approx(sum(scores))
+
+
+def test_test_labels_have_no_influence_and_odd_rows_are_left_out(spark, dataset, tmp_path):
+    content = awkward.tables()
+    cut = datetime(2025, 5, 20, tzinfo=UTC)
+    is_tested = {
+        number: text is not None and label in LABELS and time >= cut
+        for number, text, _, time, label in content["labeled_posts"]
+    }
+    content["labeled_posts"] = [
+        (*row[:-1], "neutral") if is_tested[row[0]] else row for row in content["labeled_posts"]
+    ]
+    awkward.write_tables(tmp_path, content)
+    given, relabeled = (
+        rows(learning.train_sentiment_classifier(spark, folder).drop("label"))
+        for folder in (dataset("awkward"), str(tmp_path))
+    )
+    assert [row[0] for row in given] == [number for number in is_tested if is_tested[number]]
+    assert_same_rows(given, relabeled)

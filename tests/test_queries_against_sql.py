@@ -1,5 +1,6 @@
 """Every named query that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -24,10 +25,23 @@ def compare(spark, name: str, data_dir: str) -> int:
     return actual.num_rows
 
 
-@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, dataset, name, kind):
-    assert compare(spark, name, dataset(kind)) > 0 or kind == "empty"
+class TestEveryQuery:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, dataset):
+        """Starts the selected comparisons a few at a time, as a small query mostly waits."""
+        cases = [item.callspec.params for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(4) as pool:
+            yield {
+                (name, kind): pool.submit(compare, spark, name, dataset(kind))
+                for name, kind in ((case["name"], case["kind"]) for case in cases)
+            }
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+    @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+    def test_matches_its_sql(self, comparisons, name, kind):
+        assert comparisons[name, kind].result() > 0 or kind == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
@@ -58,4 +72,5 @@ def test_result_is_the_same_when_a_lookup_is_too_large_to_broadcast(
 )
 def test_result_is_the_same_when_a_table_is_too_large_to_rewrite(spark, dataset, monkeypatch, name):
     monkeypatch.setattr(MergeTable, "REWRITE_BYTES", 0)
+    monkeypatch.setattr(MergeTable, "REWRITE_FACTOR", 0)
     compare(spark, name, dataset("awkward"))

@@ -83,7 +83,7 @@ def test_a_busy_day_is_written_by_several_tasks(spark, data, tmp_path):
 
 def test_running_and_trailing_sums_cross_block_boundaries():
     rng = random.Random(2)
-    series = [(position, rng.randrange(9)) for position in sorted(rng.sample(range(-200, 200), 120))]
+    series = [(at, rng.randrange(9)) for at in sorted(rng.sample(range(-200, 200), 120))]
     table = frame(series, "at BIGINT, value BIGINT")
     trailing = ordered.with_trailing_sums(table, [], "at", 7, recent="value")
     folds = {"before": ordered.total("value"), "previous": ordered.greatest("at")}
@@ -115,5 +115,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://nn/shared/"})
-    assert shared_folder(named) == "hdfs://nn/shared"
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"

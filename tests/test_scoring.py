@@ -15,11 +15,15 @@ from moodwire.functions.text import hashtags, text_preview, tokens
 from moodwire.operators import scoring
 from moodwire.operators.lexicon import REJECTED_LINE, Lexicon, read_lexicon_file, update_lexicon
 from moodwire.operators.lexicon_reports import sentiment_drivers
+from moodwire.plans.scoring import score_with_full_rules
+from moodwire.sources.datasets import Dataset
 from moodwire.sources.english import english_terms
 from moodwire.sources.tables import Table
 from tests import awkward, plain
 from tests.support import assert_same_rows, column, frame, post, posts, rows
 
+WEIGHTS = plain.by_kind(awkward.LEXICON)
+
 # Worked out by hand from the rules and the tests' lexicon.
 HAND_SCORES = {
     "I love this stream! It is amazing and fast.": 0.8687,
@@ -63,7 +67,7 @@ def test_scores_worked_out_by_hand(scorer):
 
 def test_scores_match_a_plain_version(scorer):
     cases = [*random_texts(3000), "very GOOD not bad " * 10_000 + "but hate"]
-    expected = [(text, plain.score(text, awkward.LEXICON)) for text in cases]
+    expected = [(text, plain.score(text, WEIGHTS)) for text in cases]
     assert_same_rows(rows(scorer(texts(cases))), expected)
 
 
@@ -96,10 +100,19 @@ def test_full_rules_worked_out_by_hand(lexicon):
 
 def test_full_rules_match_a_plain_version(lexicon):
     cases = [*random_texts(4000), None]
-    expected = [(text, plain.full_score(text, awkward.LEXICON)) for text in cases]
+    expected = [(text, plain.full_score(text, WEIGHTS)) for text in cases]
     assert_same_rows(rows(scoring.full_rules_scorer(lexicon)(texts(cases))), expected)
 
 
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_full_rules_score_every_message_of_the_topic(spark, dataset, kind):
+    data = Dataset(spark, dataset(kind))
+    terms = plain.by_kind(rows(data.table("sentiment_lexicon")))
+    found = rows(score_with_full_rules(spark, dataset(kind)), "text", "sentiment_score")
+    assert len(found) == data.table("raw_messages").count()
+    assert_same_rows(found, [(text, plain.full_score(text, terms)) for text, _ in found])
+
+
 @pytest.mark.parametrize(
     "apply",
     [

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from moodwire.operators import maintenance
 from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.scoring import score_with
+from moodwire.plans.warehouse import consolidate_days
 from moodwire.schemas import DELIVERED_POST, STORED_COLUMNS, STORED_POST
+from moodwire.sources.datasets import stored_posts
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import DayTable, MergeTable, Table, read_table, superseded_folders
 from tests.awkward import DAY
-from tests.support import column, frame, messages, payload, post, posts, rows
+from tests.support import assert_same_rows, column, frame, messages, payload, post, posts, rows
 
 JUNE_10, JUNE_11, JUNE_12 = (date(2025, 6, day) for day in (10, 11, 12))
 
@@ -88,11 +90,11 @@ def test_an_absent_column_and_an_unsafe_load_name_are_refused(table):
 
 
 def test_files_are_sorted_and_a_day_is_read_from_its_own_partition(spark, table, tmp_path, dataset):
-    table.replace(spark.read.parquet(f"{dataset('awkward')}/stored_posts.parquet"))
+    table.replace(stored_posts(spark, dataset("awkward")))
     for file in files(tmp_path):
-        stored = pq.ParquetFile(file).read().to_pylist()
-        order = [(row["platform"] is not None, row["platform"] or "", row["user"]) for row in stored]
-        assert order == sorted(order)
+        stored = pq.ParquetFile(file).read()
+        order = [("platform", "ascending"), ("user", "ascending")]
+        assert stored == stored.sort_by(order, null_placement="at_start")
     touched = table.read_days([JUNE_10]).inputFiles()
     assert touched and all("/event_date=2025-06-10/" in file for file in touched)
 
@@ -119,7 +121,8 @@ def test_expiry_hides_whole_days_and_touches_no_file(spark, table, tmp_path):
     assert table.expire(JUNE_12, days=2) == []
     assert column(DayTable(spark, str(tmp_path)).read(), "id") == column(kept, "id") == ["1", "2"]
     assert files(tmp_path) == before
-    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/event_date={JUNE_10}/version=0"]
+    expired = tmp_path / f"event_date={JUNE_10}" / "version=0"
+    assert superseded_folders(spark, str(tmp_path)) == [str(expired)]
 
 
 def test_a_backfill_replaces_just_its_days_even_with_nothing(table, scorer):
@@ -143,7 +146,7 @@ def test_consolidation_keeps_every_row_and_column(spark, table, tmp_path):
 
 
 def test_compacting_again_keeps_the_same_posts(spark, dataset):
-    stored = spark.read.parquet(f"{dataset('awkward')}/stored_posts.parquet")
+    stored = stored_posts(spark, dataset("awkward"))
     once = maintenance.latest_versions(stored)
     assert rows(maintenance.latest_versions(once), *STORED_COLUMNS) == rows(once, *STORED_COLUMNS)
 
@@ -152,11 +155,31 @@ def test_a_large_merge_table_takes_changes_and_is_rewritten_only_now_and_then(sp
     schema = "key INT, version INT"
     newest = partial(latest_per_key, keys=["key"], order=["version"])
     table = MergeTable(spark, str(tmp_path), schema, newest)
-    table.REWRITE_BYTES, table.LOADS_BETWEEN_CHECKS = 0, 3
+    table.REWRITE_BYTES = 1
+    table.upsert(frame([(key, 1) for key in range(1000)], schema))
     loads = []
-    for number, version in enumerate([2, 3, 1, 0]):
-        table.upsert(frame([(None, version), (number, 0)], schema), f"batch-{number}")
-        loads.append(len(table.loads()))
-        assert table.read().count() == number + 2
-    assert loads == [1, 2, 3, 1]
-    assert dict(rows(table.read()))[None] == 3
+    for number in range(8):
+        for _ in range(2):
+            table.upsert(frame([(None, -number), (number, 2)], schema), f"batch-{number}")
+        loads.append(table.load_count())
+        changed = dict.fromkeys(range(number + 1), 2) | {None: 0}
+        assert_same_rows(rows(table.read()), (dict.fromkeys(range(1000), 1) | changed).items())
+    assert loads[:2] == [2, 3] and 1 in loads
+
+
+def test_a_job_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+    Table(spark, str(tmp_path), STORED_POST).replace(three_days())
+    table = Table(spark, str(tmp_path), STORED_POST)
+    table.KEPT_VERSIONS = 2
+    for _ in range(4):
+        table.replace(three_days())
+    assert {path.name for path in tmp_path.iterdir()} == {"version=0", "version=3", "version=4"}
+    with pytest.raises(PermissionError, match="not made by this run"):
+        (Folder(spark, str(tmp_path)) / "version=0").remove()
+
+
+def test_consolidating_a_table_loaded_in_batches_leaves_one_load_per_day(spark, dataset):
+    days = consolidate_days(spark, dataset("awkward")).collect()
+    assert sum(day.rows_after for day in days) == stored_posts(spark, dataset("awkward")).count()
+    assert all((day.rows_after, day.loads_after) == (day.rows_before, 1) for day in days)
+    assert any(day.loads_before > 1 for day in days)

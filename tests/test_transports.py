@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators.validation import valid_posts
+from moodwire.plans import messages
+from moodwire.sources.datasets import Dataset
 from moodwire.sources.generator import as_messages, generate_posts
 from moodwire.sources.replay import in_arrival_order
 from moodwire.sources.transports import FolderTopic, from_kafka_records, open_transport
@@ -77,4 +79,10 @@ def test_a_generated_post_depends_only_on_seed_and_number_and_is_valid(spark):
 
     assert rows(made(7, 1)) == rows(made(7, 3))
     assert not set(column(made(7, 1), "id")) & set(column(made(8, 1), "id"))
-    assert rows(valid_posts(as_messages(made(7, 2))), "id", "text") == rows(made(7, 2), "id", "text")
+    received = valid_posts(as_messages(made(7, 2)))
+    assert rows(received, "id", "text") == rows(made(7, 2), "id", "text")
+
+
+def test_a_repeated_event_id_makes_one_post(spark, dataset):
+    events = column(Dataset(spark, dataset("awkward")).table("events"), "event_id")
+    assert column(messages.generate_posts(spark, dataset("awkward")), "seq") == sorted(set(events))
