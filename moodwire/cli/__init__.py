@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.cli import batch, streams
+from moodwire.cli import reports, scorers, streams, upkeep
 from moodwire.session import build_session
 
+COMMANDS = streams.COMMANDS | upkeep.COMMANDS | scorers.COMMANDS | reports.COMMANDS
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for every command. A command's help is its function's docstring."""
     parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, (job, options) in (streams.COMMANDS | batch.COMMANDS).items():
+    for name, (job, options) in COMMANDS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)

@@ -13,7 +13,7 @@ from moodwire.models.classifier import SentimentModel
 from moodwire.models.registry import ModelRegistry
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.scoring import Scorer, custom_scorer, full_rules_scorer, lexicon_scorer
-from moodwire.schemas import LEXICON_TERM, STORED_POST
+from moodwire.schemas import LEXICON_TERM, OFFSET_COMMIT, STORED_POST
 from moodwire.sources.english import english_terms
 from moodwire.sources.generator import GeneratedTopic
 from moodwire.sources.tables import read_table
@@ -77,6 +77,7 @@ OUTPUT = required("--output", "kafka://SERVERS/TOPIC or a folder") | settings_op
     "--output-option", "for the output topic's writer"
 )
 POSTS = required("--posts", "a warehouse table, or Parquet files of scored posts")
+COMMITS = required("--commits", "Parquet files of the readers' offset commits")
 TABLE = required("--table", "the folder of the table to write")
 QUARANTINE = required("--quarantine", "the folder of the table for rejected messages")
 LEXICON = option("--lexicon", "a table of term, kind and weight (default: a small English one)")
@@ -122,6 +123,16 @@ def settings_of(args: Namespace) -> StreamSettings:
     )
 
 
+def messages_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """All messages that the input topic retains."""
+    return topic_of(spark, args.input, args.option).read()
+
+
+def commits_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The readers' offset commits."""
+    return read_table(spark, args.commits, OFFSET_COMMIT)
+
+
 def posts_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """The scored posts to read."""
     return read_table(spark, args.posts, STORED_POST)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire import schemas
 from moodwire.cli.options import (
     ADDRESS,
+    COMMITS,
     INPUT,
     OUTPUT,
     QUARANTINE,
@@ -17,6 +18,7 @@ from moodwire.cli.options import (
     TABLE,
     TRANSPORT,
     Commands,
+    commits_of,
     instant,
     option,
     required,
@@ -28,7 +30,7 @@ from moodwire.cli.options import (
 )
 from moodwire.operators.binary_messages import check_binary_messages
 from moodwire.operators.validation import check_messages
-from moodwire.sources.tables import Connector, DayTable, Sink, Table, read_table
+from moodwire.sources.tables import Connector, DayTable, Sink, Table
 from moodwire.streaming import authors, latency, scoring, viewers, windows
 from moodwire.streaming import ingest as ingestion
 
@@ -119,7 +121,7 @@ def upsert(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 @COMMANDS.taking(
     INPUT
-    | required("--commits", "Parquet files of the readers' offset commits")
+    | COMMITS
     | required("--group", "the consumer group to take over")
     | required("--at", "the time of the handover", type=instant)
     | SINK
@@ -130,7 +132,7 @@ def take_over(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score a topic from where a stopped consumer group left off."""
     return scoring.take_over(
         topic_of(spark, args.input, args.option),
-        read_table(spark, args.commits, schemas.OFFSET_COMMIT),
+        commits_of(spark, args),
         args.group,
         args.at,
         scorer_of(spark, args),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.expressions import dictionary, let
 from moodwire.functions.rules import NEGATION_FACTOR, Passage, WeightOf, look_back, squash
-from moodwire.functions.text import PUNCTUATION
+from moodwire.functions.text import PUNCTUATION, SPACE
 
 # The rule set's own English word lists. A lexicon's boosters and negators add to them.
 BOOSTER_STRENGTH = 0.293
@@ -50,19 +50,24 @@ NEAR_STRESS, FAR_STRESS = 1.5, 1.25
 
 # Where an idiom may lie around a word, as first and last offset, strongest claim first.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+_PHRASE_ENDS = sorted({phrase.split()[-1] for phrase in (*IDIOMS, *DAMPENING_PHRASES)})
 
-_UNICODE_SPACE = r"[\p{IsWhite_Space}\x1C\x1D\x1E\x1F]+"
-_MARK = "|".join(re.escape(mark) for mark in DETACHABLE_MARKS)
-_MARKED_WORD = rf"\A(?:(?:{_MARK})([^{PUNCTUATION}]{{2,}}+)|([^{PUNCTUATION}]{{2,}}+)(?:{_MARK}))\z"
+_ASCII_SPACE = rf"{SPACE}\x1C\x1D\x1E\x1F"
+_OTHER_SPACE = r"[^\x00-\x7F](?<=\p{IsWhite_Space})"
+_MARK = f"(?:{'|'.join(map(re.escape, DETACHABLE_MARKS))})"
+_WORD = f"[^{_ASCII_SPACE}{PUNCTUATION}]{{2,}}+"
+_VISIBLE = f"[^{_ASCII_SPACE}]"
+# A piece of two or more characters, less its mark if it is one word with a mark on one side.
+_TOKEN = (
+    f"(?:{_MARK}(?={_WORD}(?!{_VISIBLE})))?"
+    f"({_WORD}(?={_MARK}(?!{_VISIBLE}))|{_VISIBLE}{{2,}}+){_VISIBLE}*+"
+)
 
 
 def words_and_emoticons(text: Column) -> Column:
     """Split on any white space and detach marks from words, leaving emoticons whole."""
-    pieces = F.split(F.coalesce(text, F.lit("")), _UNICODE_SPACE)
-    return F.transform(
-        F.filter(pieces, lambda piece: F.length(piece) > 1),
-        lambda piece: F.regexp_replace(piece, _MARKED_WORD, "$1$2"),
-    )
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _OTHER_SPACE, " ")
+    return F.regexp_extract_all(spaced, F.lit(_TOKEN), 1)
 
 
 def full_compound_score(text: Column, weight_of: WeightOf) -> Column:
@@ -124,7 +129,11 @@ class _Reading:
         idioms = [self._idiom(self._phrase(at, *span)) for span in _IDIOM_SPANS]
         hedges = [self._phrase(at, first, first + 1).isin(*DAMPENING_PHRASES) for first in (-3, -2)]
         hedge = F.when(hedges[0] | hedges[1], BOOSTER_STRENGTH).otherwise(0.0)
-        return F.when(self._is_plain(at - 3), F.coalesce(*idioms, value) - hedge).otherwise(value)
+        # Spelling out the spans is slow, and needless unless the end of some phrase is near.
+        nearby = F.slice(self._passage.written, F.greatest(at - 1, F.lit(1)), 5)
+        is_near = F.exists(nearby, lambda token: token.isin(_PHRASE_ENDS))
+        phrased = F.coalesce(*idioms, value) - hedge
+        return F.when(is_near & self._is_plain(at - 3), phrased).otherwise(value)
 
     def _least_factor(self, at: Column) -> Column:
         word = self._passage.word

@@ -5,12 +5,13 @@ A term is a ``valence`` (it carries sentiment), a ``booster`` or a ``negator``.
 
 from collections.abc import Mapping
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.expressions import dictionary
 from moodwire.functions.text import strip_space
-from moodwire.operators.joins import join_lookup
+from moodwire.operators.joins import fits_broadcast, join_lookup
 from moodwire.schemas import LEXICON_LINE, LEXICON_TERM
 from moodwire.sources.tables import Table
 from moodwire.workspace import cut_lineage
@@ -36,16 +37,12 @@ class Lexicon:
 
     def __init__(self, terms: DataFrame, inline_limit: int = INLINE_TERMS):
         self.terms = terms.select("term", "kind", "weight")
-        self._entries = self.terms.limit(inline_limit + 1).collect()
-        self.is_inline = len(self._entries) <= inline_limit
-        inlined = KINDS if self.is_inline else ()
-        self._by_kind = {kind: dictionary(self.weights(kind), "DOUBLE") for kind in inlined}
-
-    def weights(self, kind: str) -> dict[str, float]:
-        """The terms of one kind, for a scorer written in Python."""
-        if not self.is_inline:
-            raise ValueError("the lexicon is too large to hold in memory; raise inline_limit")
-        return {term: weight for term, of_kind, weight in self._entries if of_kind == kind}
+        entries = self.terms.limit(inline_limit + 1).collect()
+        self.is_inline = len(entries) <= inline_limit
+        self._by_kind = {
+            kind: dictionary({term: weight for term, of, weight in entries if of == kind}, "DOUBLE")
+            for kind in (KINDS if self.is_inline else ())
+        }
 
     def weight_of(self, kind: str, word: Column) -> Column:
         """The word's weight as a term of this kind, or null. Use it in :meth:`with_columns`."""
@@ -76,6 +73,14 @@ def _maps_by_kind() -> Column:
     return F.struct(*map(of_kind, KINDS)).alias("_terms")
 
 
+def broadcast_valences(terms: DataFrame) -> Broadcast[dict[str, float]]:
+    """A lexicon's valences for a scorer written in Python, which must hold them in memory."""
+    valences = terms.where(F.col("kind") == "valence").select("term", "weight")
+    if not fits_broadcast(valences):
+        raise ValueError("the lexicon is too large for a Python scorer; use the lexicon scorer")
+    return terms.sparkSession.sparkContext.broadcast(dict(valences.collect()))
+
+
 def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line`` of a hand-edited file, or of each part in a folder."""
     content = F.regexp_replace("value", r"\A\x{FEFF}|\n\z", "")

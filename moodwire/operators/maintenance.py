@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import sentiment_label
-from moodwire.functions.times import midnight
+from moodwire.functions.times import midnight, seconds_between
 from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.parsing import stamp_processed_at
+from moodwire.operators.repair import recover_posts
 from moodwire.operators.reports import with_event_date
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.validation import valid_posts
-from moodwire.schemas import STORED_COLUMNS, STORED_POST
+from moodwire.schemas import POST, STORED_COLUMNS, STORED_POST
 from moodwire.sources.tables import RETENTION_DAYS, DayTable
 
 COMPACTED_POST = f"{STORED_POST}, copies BIGINT NOT NULL"
 
-RESCORED_POST = """
-    id STRING NOT NULL, user STRING NOT NULL, text STRING NOT NULL, platform STRING,
-    timestamp TIMESTAMP NOT NULL, processed_at TIMESTAMP NOT NULL, previous_score DOUBLE NOT NULL,
+RECOVERED_POST = f"""
+    topic_partition BIGINT, topic_offset BIGINT, message_id BIGINT, {STORED_POST},
+    repairs STRING NOT NULL
+"""
+
+RESCORED_POST = f"""
+    {POST}, processed_at TIMESTAMP NOT NULL, previous_score DOUBLE NOT NULL,
     sentiment_score DOUBLE NOT NULL, label_changed BOOLEAN NOT NULL
 """
 
@@ -40,6 +45,23 @@ def latest_versions(posts: DataFrame) -> DataFrame:
     return latest_per_key(posts.select(*STORED_COLUMNS), ["id"], _RECENCY, copies)
 
 
+def edited_posts(posts: DataFrame) -> DataFrame:
+    """The ids stored with several texts, and how the last version's score differs from the first.
+
+    This is the history that :func:`latest_versions` discards.
+    """
+    version = F.struct("processed_at", "timestamp", "sentiment_score")
+    first, last = F.min(version), F.max(version)
+    histories = posts.groupBy("id").agg(
+        F.count_distinct(F.unhex(F.sha2("text", 256))).alias("versions"),
+        seconds_between(first["processed_at"], last["processed_at"]).alias("span_s"),
+        first["sentiment_score"].alias("first_score"),
+        last["sentiment_score"].alias("last_score"),
+    )
+    changed = sentiment_label("first_score") != sentiment_label("last_score")
+    return histories.where(F.col("versions") > 1).withColumn("label_changed", changed)
+
+
 def rescore(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Score stored posts again, keeping the ``previous_score`` and whether the label changed."""
     rescored = scorer(posts.withColumn("previous_score", F.col("sentiment_score")))
@@ -60,6 +82,14 @@ def backfill_days(
     table.replace(stamp_processed_at(scorer(posts)), first, last)
 
 
+def release_quarantine(rejected: DataFrame, scorer: Scorer, table: DayTable) -> None:
+    """Make ``table`` hold the posts that can be recovered from a quarantine, scored and stamped.
+
+    It is a table of its own, so that guessed times never mix with stated ones unnoticed.
+    """
+    table.replace(stamp_processed_at(scorer(recover_posts(rejected))))
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: Column) -> DataFrame:
     """One row for each non-null ``key`` that the table lacks.
 

@@ -25,9 +25,18 @@ TIMED_POST_FIELDS = {**_STRINGS, "timestamp": "VARIANT", "created_at": "STRING"}
 SCORED_POST_FIELDS = {**POST_FIELDS, "sentiment_score": "DOUBLE", "processed_at": "STRING"}
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns.
+
+    Behind a generator it is computed once. From a plain projection, Spark would copy it into
+    every later filter on one of its fields.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
+
+
 def read_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``readable`` and a column for each of these keys of the JSON object in ``value``."""
-    return _with_fields(messages, parse_json(decode_payload(F.col("value")), fields))
+    return with_fields(messages, parse_json(decode_payload(F.col("value")), fields))
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def normalize_event_time(messages: DataFrame, unit: str = "ms") -> DataFrame:
         .otherwise("none")
     )
     return (
-        _with_fields(read_fields(messages, TIMED_POST_FIELDS), candidates)
+        with_fields(read_fields(messages, TIMED_POST_FIELDS), candidates)
         .withColumns({"timestamp": F.coalesce("_epoch", "_created"), "time_source": source})
         .drop("created_at", "_epoch", "_created")
     )
@@ -83,12 +92,3 @@ def encode_scored_posts(posts: DataFrame) -> DataFrame:
     epoch = F.unix_millis("timestamp").alias("timestamp")
     payload = encode_json(*_STRINGS, epoch, "sentiment_score", "processed_at")
     return posts.select(payload.alias("value"))
-
-
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns.
-
-    Behind a generator it is computed once. From a plain projection, Spark would copy it into
-    every later filter on one of its fields.
-    """
-    return rows.select("*", F.inline(F.array(struct)))

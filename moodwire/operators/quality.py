@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.payloads import decode_payload, json_key_types
 from moodwire.functions.text import is_blank
-from moodwire.functions.times import HOUR, period_start
+from moodwire.functions.times import HOUR, period_start, seconds_between
 from moodwire.operators.parsing import POST_FIELDS, normalize_event_time, read_fields
 from moodwire.operators.reports import with_event_date
 from moodwire.operators.validation import valid_posts
@@ -113,6 +113,35 @@ def reconcile_topic_and_table(messages: DataFrame, posts: DataFrame) -> DataFram
     return sent.join(kept, "id", "left").fillna({"stored_rows": 0}).withColumn("status", status)
 
 
+def transport_overlap(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per hour, the new posts that only one transport carried, and which led when both did.
+
+    This is what retiring either transport would lose. Posts are matched by id, as the two carry
+    different fields, and belong to the hour of their first publication. ``mean_topic_lead_s`` is
+    negative where the queue tends to be ahead.
+    """
+
+    def sightings(transport: DataFrame, time: str) -> DataFrame:
+        return valid_posts(transport).select("id", F.col("published_at").alias(time))
+
+    first_seen = (
+        sightings(messages, "on_topic")
+        .unionByName(sightings(deliveries, "on_queue"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("on_topic").alias("on_topic"), F.min("on_queue").alias("on_queue"))
+    )
+    hour_start = period_start(F.least("on_topic", "on_queue"), HOUR).alias("hour_start")
+    lead = seconds_between("on_topic", "on_queue")
+    return first_seen.groupBy(hour_start).agg(
+        F.count_if(F.isnull("on_queue")).alias("topic_only"),
+        F.count_if(F.isnull("on_topic")).alias("queue_only"),
+        F.count(lead).alias("on_both"),
+        F.count_if(lead > 0).alias("topic_first"),
+        F.count_if(lead < 0).alias("queue_first"),
+        F.avg(lead).alias("mean_topic_lead_s"),
+    )
+
+
 def _message_faults(messages: DataFrame, source: str, *keep: Column | str) -> DataFrame:
     return normalize_event_time(messages).select(
         *keep,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import is_negative, is_positive, sentiment_label
-from moodwire.functions.text import hashtags, words
+from moodwire.functions.text import hashtags, tokens, words
 from moodwire.operators.ordered import first_per_group
 from moodwire.operators.reports import with_event_date
 
@@ -53,7 +53,8 @@ def frequent_terms(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
     buckets = round(_BUCKETS_PER_HEAVY_TERM / min_share)
     uses = (
         posts.select(sentiment_label().alias("label"), "text")
-        .select("label", F.explode(words("text")).alias("term"))
+        .select("label", F.explode(tokens("text")).alias("term"))
+        .withColumn("term", F.lower("term"))
         .withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
     )
     is_frequent = F.col("occurrences") / F.col("total_tokens") >= min_share

@@ -159,6 +159,28 @@ MESSAGE_QUALITY_REPORT_SQL = f"""
 """
 
 
+def transport_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, which posts came by topic, by subscription or by both, and which was first."""
+    data = Dataset(spark, data_dir)
+    messages, deliveries = data.spread_table("raw_messages"), data.table("queue_deliveries")
+    return quality.transport_overlap(messages, deliveries)
+
+
+TRANSPORT_OVERLAP_SQL = f"""
+    WITH {sql.PARSED_TRANSPORTS_SQL},
+    firsts AS (
+        SELECT date_trunc('hour', min(published_at)) AS hour_start,
+               epoch_us(min(published_at) FILTER (source = 'topic')) AS topic,
+               epoch_us(min(published_at) FILTER (source = 'queue')) AS queue
+        FROM valid GROUP BY id)
+    SELECT hour_start, count(*) - count(queue) AS topic_only, count(*) - count(topic) AS queue_only,
+           count(queue - topic) AS on_both, count(*) FILTER (topic < queue) AS topic_first,
+           count(*) FILTER (queue < topic) AS queue_first,
+           avg(queue - topic) / 1e6 AS mean_topic_lead_s
+    FROM firsts GROUP BY ALL
+"""
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the topic's payloads, and when each was first and last seen."""
     return quality.message_schema_drift(Dataset(spark, data_dir).spread_table("raw_messages"))

@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators import offsets, quality
+from moodwire.operators import maintenance, offsets, quality
+from moodwire.operators.validation import check_messages, rejected
 from moodwire.plans import sql
 from moodwire.plans.run import Run
 from moodwire.schemas import PLACE_COLUMNS, POST_COLUMNS, TRACED_MESSAGE
@@ -116,6 +117,46 @@ REPLAY_AFTER_CHECKPOINT_LOSS_SQL = f"""
 """
 
 
+def recover_quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the posts of quarantined messages that were only wrongly packed, and score them."""
+    run = Run(spark, data_dir)
+    quarantine, table = run.quarantine(), run.warehouse(maintenance.RECOVERED_POST)
+    quarantine.append(rejected(check_messages(run.data.topic("raw_messages").read())))
+    maintenance.release_quarantine(quarantine.read(), run.scorer, table)
+    return table.read().select(*PLACE_COLUMNS, *POST_COLUMNS, "sentiment_score", "repairs")
+
+
+# Mends each payload's text and parses it a second time.
+RECOVER_QUARANTINED_POSTS_SQL = f"""
+    WITH unwrapped AS (
+        SELECT topic_partition, topic_offset, published_at, payload AS sent,
+               CASE WHEN try(json_type(payload)) = 'VARCHAR' THEN try(payload ->> '$')
+                    WHEN try(json_array_length(payload)) = 1 THEN try(payload ->> 0)
+                    ELSE payload END AS opened
+        FROM (WITH {sql.PARSED_TOPIC_SQL} SELECT * FROM parsed WHERE missing_fields <> '')),
+    messages AS (
+        SELECT *, encode(list_reduce(
+                      [opened, 'id', 'user', 'text', 'platform', 'timestamp', 'created_at'],
+                      lambda json, key: replace(json, '"' || upper(key) || '":', '"' || key || '":')
+                  )) AS value
+        FROM unwrapped),
+    {sql.PARSED_MESSAGES_SQL}, {sql.MESSAGE_SCORES_SQL},
+    retimed AS (
+        SELECT *, if(millis >= 0 AND millis < 253402300800000000,
+                     epoch_ms(floor(millis / 1000)::BIGINT), NULL) AS finer
+        FROM parsed WHERE missing_fields IN ('', 'timestamp'))
+    SELECT topic_partition, topic_offset, id, "user", text, platform,
+           coalesce(retimed."timestamp", finer, published_at) AS "timestamp",
+           score AS sentiment_score,
+           concat_ws(',', if(opened <> sent, 'unwrapped', NULL),
+                     if(payload <> opened, 'capitals', NULL),
+                     CASE WHEN missing_fields = '' THEN NULL
+                          WHEN finer IS NULL THEN 'publication_time' ELSE 'microseconds' END)
+               AS repairs
+    FROM retimed {sql.JOIN_SCORES_SQL}
+"""
+
+
 def reconcile_topic_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit exactly-once delivery: which posts were lost, stored too often or are still waiting."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import lexicon_reports, maintenance, scoring
-from moodwire.operators.lexicon import Lexicon, update_lexicon
+from moodwire.operators.lexicon import Lexicon, broadcast_valences, update_lexicon
 from moodwire.operators.parsing import parse_posts
 from moodwire.plans import sql
 from moodwire.plans.run import Run
@@ -36,15 +36,15 @@ def score_with_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The function weighs positive against negative words, and divides by zero without either.
     """
-    run = Run(spark, data_dir)
-    valences = spark.sparkContext.broadcast(run.lexicon.weights("valence"))
+    data = Dataset(spark, data_dir)
+    valences = broadcast_valences(data.table("sentiment_lexicon"))
 
     def word_balance(text: str) -> float:
         weights = [valences.value.get(piece, 0) for piece in text.lower().split(" ")]
         positive, negative = sum(w > 0 for w in weights), sum(w < 0 for w in weights)
         return (positive - negative) / (positive + negative)
 
-    posts = parse_posts(run.data.table("raw_messages")).select(*PLACE_COLUMNS, "text")
+    posts = parse_posts(data.spread_table("raw_messages")).select(*PLACE_COLUMNS, "text")
     return scoring.score_with(posts, lambda: word_balance).drop("text")
 
 

@@ -10,7 +10,7 @@ from moodwire.operators import maintenance, quality, reports
 from moodwire.plans import sql
 from moodwire.plans.ingestion import STREAM_INGEST_VALIDATED_SQL
 from moodwire.plans.run import Run
-from moodwire.sources.datasets import Dataset
+from moodwire.sources.datasets import stored_posts
 from moodwire.sources.replay import in_arrival_order
 
 RETENTION_AS_OF = date(2025, 6, 11)
@@ -30,7 +30,7 @@ def retain_partitions(
     spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS_OF
 ) -> DataFrame:
     """The stored posts whose event day is within the 90-day retention."""
-    return maintenance.retain_partitions(Dataset(spark, data_dir).table("stored_posts"), as_of)
+    return maintenance.retain_partitions(stored_posts(spark, data_dir), as_of)
 
 
 RETAIN_PARTITIONS_SQL = f"""
@@ -105,6 +105,24 @@ COMPACT_STORED_POSTS_SQL = f"""
 """
 
 
+def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that were edited, and whether the edits changed their label."""
+    return maintenance.edited_posts(stored_posts(spark, data_dir))
+
+
+EDITED_POSTS_SQL = f"""
+    WITH {sql.STORED_POSTS_SQL}
+    SELECT id, count(DISTINCT text) AS versions,
+           (epoch_us(max(processed_at)) - epoch_us(min(processed_at))) / 1e6 AS span_s,
+           first(sentiment_score ORDER BY processed_at, "timestamp", sentiment_score)
+               AS first_score,
+           last(sentiment_score ORDER BY processed_at, "timestamp", sentiment_score) AS last_score,
+           {sql.LABEL_OF_SQL.format("first_score")} <> {sql.LABEL_OF_SQL.format("last_score")}
+               AS label_changed
+    FROM posts GROUP BY id HAVING versions > 1
+"""
+
+
 def consolidate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored posts batch by batch, then rewrite the days that several batches wrote to.
 
@@ -127,7 +145,7 @@ def consolidate_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeats, blank fields and impossible times."""
-    return quality.table_quality_checks(Dataset(spark, data_dir).table("stored_posts"))
+    return quality.table_quality_checks(stored_posts(spark, data_dir))
 
 
 TABLE_QUALITY_CHECKS_SQL = f"""

@@ -53,6 +53,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    format: ClassVar[str] = "kafka"
     redelivers: ClassVar[bool] = False
 
     def reader_options(self, start: Start) -> dict[str, str]:
@@ -69,18 +70,18 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the topic retains."""
-        reader = self.spark.read.format("kafka").options(**self.reader_options("earliest"))
+        reader = self.spark.read.format(self.format).options(**self.reader_options("earliest"))
         return from_kafka_records(reader.load())
 
     def follow(self, start: Start, checkpoint: str) -> DataFrame:
         """The topic as a stream."""
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
+        reader = self.spark.readStream.format(self.format).options(**self.reader_options(start))
         return from_kafka_records(reader.load())
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Publish each row's ``value`` without a key. A repeated load is published again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        rows.select("value").write.format("kafka").options(**options).save()
+        rows.select("value").write.format(self.format).options(**options).mode("append").save()
 
 
 @dataclass(frozen=True)

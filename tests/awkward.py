@@ -41,6 +41,8 @@ _PAUSES = [15, 15, 15, 30, 60, 61, 300, 1800, 1800.000001, 3600, DAY]
 _DAMAGED = [
     *(None, b"", b" ", b"{}", b"null", b"17", b'"text"', b"junk", b"\x00\xff\x88", b"{"),
     *(b'[{"id": "a"}]', b'{"id": "a", "text":', b'{"id": "a", "text": "cut', b'{"ID": "a"}'),
+    b'[{"ID": "a", "USER": "u", "TEXT": "good", "TIMESTAMP": 1749513605000123}]',
+    json.dumps('{"id": "a", "user": "u", "text": "bad", "timestamp": "5"}').encode(),
     b'{"id": "bytes", "user": "u", "text": "z\xe9l \xe2\x82 good", "timestamp": 5}',
 ]
 
@@ -148,4 +150,5 @@ def _commit(rng: random.Random) -> tuple:
 def _labeled_post(rng: random.Random, number: int) -> tuple:
     label = rng.choice(["positive", "negative", "neutral"] * 3 + ["unsure", "Positive", None])
     content = rng.choice([text(rng)] * 8 + ["good good", None])
-    return number * 3, content, None, at(-rng.randrange(70) * DAY), label
+    days = 30 if content == "good good" else rng.randrange(70)
+    return number * 3, content, None, at(-days * DAY), label

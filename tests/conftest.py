@@ -14,6 +14,16 @@ from moodwire.streaming.runner import StreamSettings
 from tests import awkward
 from tests.support import frame
 
+# Without its native library, Hadoop starts a process for nearly every local file it touches.
+FEWER_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -21,7 +31,7 @@ def spark(tmp_path_factory):
         "moodwire tests",
         {
             # Two attempts per task, so that a test can fail one.
-            "spark.master": "local[4, 2]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -29,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Half an hour off, with daylight saving: anything that uses local time will show.
             "spark.sql.session.timeZone": "America/St_Johns",
+            **FEWER_LOCAL_FILES,
         },
     )
     session.sparkContext.setLogLevel("OFF")

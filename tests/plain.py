@@ -24,6 +24,10 @@ def tokens(text: str | None) -> list[str]:
     return [piece for piece in pieces if len(piece) >= 2]
 
 
+def words_and_emoticons(text: str | None) -> list[str]:
+    return [_without_mark(piece) for piece in (text or "").split() if len(piece) > 1]
+
+
 def word_set(text: str) -> set[str]:
     return {token.lower() for token in tokens(text)}
 
@@ -55,7 +59,7 @@ def full_score(text: str | None, lexicon: Weights) -> float:
     boosters = dict.fromkeys(full_rules.INTENSIFIERS, 0.293)
     boosters |= dict.fromkeys(full_rules.DAMPENERS, -0.293) | own_boosters
     negators = {*full_rules.NEGATORS, *own_negators}
-    written = [_without_mark(piece) for piece in (text or "").split() if len(piece) > 1]
+    written = words_and_emoticons(text)
     words, stress = [token.lower() for token in written], _stress(written)
 
     def phrase(first: int, last: int) -> str:

@@ -1,12 +1,16 @@
 """The command line, used as an operator would."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from moodwire import schemas
-from moodwire.cli import batch, build_parser, main, streams
+from moodwire.cli import COMMANDS, build_parser, main
+from moodwire.plans.catalog import QUERIES
 from moodwire.sources.tables import read_table
+from tests import awkward
 from tests.support import column, rows
 
 
@@ -32,13 +36,19 @@ def count(spark, tmp_path):
     return lambda name: read_table(spark, str(tmp_path / name), "id STRING").count()
 
 
-@pytest.mark.parametrize("command", [*streams.COMMANDS, *batch.COMMANDS])
+@pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
         build_parser().parse_args([command, "--help"])
     assert stop.value.code == 0 and command in capsys.readouterr().out
 
 
+def test_the_documentation_names_every_command_and_query():
+    top = Path(__file__).parents[1]
+    assert set(COMMANDS) <= set(re.findall(r"`([\w-]+)`", (top / "README.md").read_text("utf-8")))
+    assert set(QUERIES) <= set(re.findall(r"`(\w+)`", (top / "docs/queries.md").read_text("utf-8")))
+
+
 def test_from_generated_posts_to_the_dashboard(spark, run, stream, count, tmp_path):
     run("generate --count 30 --output @input")
     stream("score-to-topic --input @input --output @scored")
@@ -73,10 +83,12 @@ def test_the_life_of_a_warehouse_table(spark, run, stream, count, dataset, tmp_p
     assert 0 < count("latest") < history
 
 
-def test_both_transports_and_a_handover(stream, count):
+def test_both_transports_and_a_handover(run, stream, count):
     topic, queue = "--input %raw_messages.parquet", "--input queue:%queue_deliveries.parquet"
     stream(f"ingest {queue} --table @posts --quarantine @rejects")
     assert count("posts") + count("rejects") == 80
+    run("recover --quarantine @rejects --table @recovered")
+    assert 0 < count("recovered") < count("rejects")
     stream(f"upsert {topic} {queue} --table @current --quarantine @rejects")
     handover = "--commits %offset_commits.parquet --group nobody --at 2020-01-01"
     stream(f"take-over {topic} {handover} --table @taken")
@@ -99,5 +111,33 @@ def test_each_kind_of_scorer_can_be_chosen(spark, run, tmp_path, prepare, choice
     assert len(set(column(rescored, "sentiment_score"))) > 20
 
 
-def test_a_named_query_is_shown(run):
-    assert "lag_seconds" in run("query latest_lag --data %")
+def test_a_learnt_lexicon_can_be_merged(run, count):
+    run("learn-lexicon --labels %labeled_posts.parquet --file @learnt")
+    run("merge-lexicon --lexicon %sentiment_lexicon.parquet --file @learnt --into @merged")
+    assert count("merged/terms") > len(awkward.LEXICON) and count("merged/rejected_lines") == 0
+
+
+def test_the_main_job_needs_one_sink(spark, stream, tmp_path):
+    with pytest.raises(SystemExit, match="either --table or --connector"):
+        stream("score --input generated:5")
+    stream("score --input generated:5 --connector json --connector-option path=@results")
+    assert spark.read.json(f"{tmp_path}/results").count() == 5
+
+
+@pytest.mark.parametrize(
+    ("line", "heading"),
+    [
+        ("query latest_lag --data %", "lag_seconds"),
+        ("reconcile --input %raw_messages.parquet --posts %stored_posts.parquet", "status"),
+        ("consumer-lag --input %raw_messages.parquet --commits %offset_commits.parquet", "oldest"),
+        ("offset-gaps --input %raw_messages.parquet", "first_missing"),
+        ("schema-drift --input %raw_messages.parquet", "json_type"),
+        ("suggest-terms --posts %stored_posts.parquet", "polarity"),
+        ("explain-scores --posts %stored_posts.parquet", "reversed"),
+        ("compare-scorer --posts %stored_posts.parquet", "new_label"),
+        ("tune-threshold --labels %labeled_posts.parquet", "macro_f1"),
+    ],
+)
+def test_an_answer_is_shown(run, line, heading):
+    shown = run(f"{line} --rows 1")
+    assert heading in shown and "only showing top 1 row" in shown

@@ -2,7 +2,6 @@
 
 import math
 import random
-import string
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from moodwire.functions.full_rules import words_and_emoticons
 from moodwire.functions.labels import feed_line, sentiment_label
 from moodwire.functions.text import hashtags, text_preview, tokens
 from moodwire.operators import scoring
@@ -75,11 +75,12 @@ def test_the_last_word_of_a_long_text_counts(scorer):
     assert column(scorer(texts(["word " * 200_000 + "good"])), "sentiment_score") == [0.4588]
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(string.printable + "é😀İ\xa0́\x85", max_size=12), min_size=40))
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("aBé😀!?.'(_ \t\x0b\x1c\x85\xa0\u0301\u2003", max_size=12), min_size=40))
 def test_tokens_match_a_plain_version(cases):
-    found = texts(cases).select(tokens("text")).collect()
-    assert [row[0] for row in found] == [plain.tokens(text) for text in cases]
+    cases = [*cases, "!!ab ab!! !ab! ab!!!! ?!?ab a! !a ab!? 😀😀. -ab ab-cd. !!"]
+    found = texts(cases).select(tokens("text"), words_and_emoticons(F.col("text"))).collect()
+    assert found == [(plain.tokens(text), plain.words_and_emoticons(text)) for text in cases]
 
 
 def test_full_rules_worked_out_by_hand(lexicon):
