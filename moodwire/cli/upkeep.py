@@ -74,7 +74,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write a table with only the latest version of each post."""
     table = DayTable(spark, args.table, maintenance.COMPACTED_POST)
-    table.replace(maintenance.latest_versions(posts_of(spark, args)))
+    maintenance.compact(posts_of(spark, args), table)
 
 
 @COMMANDS.taking(POSTS | TABLE | SCORER)

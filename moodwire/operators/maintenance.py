@@ -45,6 +45,11 @@ def latest_versions(posts: DataFrame) -> DataFrame:
     return latest_per_key(posts.select(*STORED_COLUMNS), ["id"], _RECENCY, copies)
 
 
+def compact(posts: DataFrame, table: DayTable) -> None:
+    """Make a table of the schema :data:`COMPACTED_POST` hold the posts' latest versions."""
+    table.replace(latest_versions(posts), dated_like=posts)
+
+
 def edited_posts(posts: DataFrame) -> DataFrame:
     """The ids stored with several texts, and how the last version's score differs from the first.
 
@@ -79,7 +84,8 @@ def backfill_days(
     if first > last:
         raise ValueError(f"the first day, {first}, is after the last, {last}")
     posts = with_event_date(valid_posts(messages)).where(F.col("event_date").between(first, last))
-    table.replace(stamp_processed_at(scorer(posts)), first, last)
+    publications = messages.select(F.col("published_at").alias("timestamp"))
+    table.replace(stamp_processed_at(scorer(posts)), first, last, dated_like=publications)
 
 
 def release_quarantine(rejected: DataFrame, scorer: Scorer, table: DayTable) -> None:

@@ -91,7 +91,7 @@ def compact_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table with only the latest version of each post, and read it back."""
     run = Run(spark, data_dir)
     table = run.warehouse(maintenance.COMPACTED_POST)
-    table.replace(maintenance.latest_versions(run.data.table("stored_posts")))
+    maintenance.compact(run.data.table("stored_posts"), table)
     return table.read().drop("event_date")
 
 

@@ -41,12 +41,16 @@ class Folder:
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly inside."""
-        names = (entry.getPath().getName() for entry in self._partitions(column))
-        return sorted(name.partition("=")[2] for name in names)
+        return sorted(name.partition("=")[2] for name in self._names(f"{column}=*"))
 
     def partition_count(self, column: str) -> int:
         """How many such folders there are, without fetching their names."""
-        return len(self._partitions(column))
+        return len(self._matching(f"{column}=*"))
+
+    def require_only(self, column: str) -> None:
+        """Fail if the folder holds anything that readers see but ``column=value`` folders."""
+        if not all(name.startswith(f"{column}=") for name in self._names("[^_.]*")):
+            raise ValueError(f"{self.path} holds data in another layout")
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -78,8 +82,11 @@ class Folder:
         self._require_own()
         self._files.delete(self._handle, True)
 
-    def _partitions(self, column: str):
-        return self._files.globStatus(self._parse(f"{self.path}/{column}=*"))
+    def _names(self, pattern: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
+
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._parse(f"{self.path}/{pattern}"))
 
     def _require_own(self) -> None:
         if not self._is_own:

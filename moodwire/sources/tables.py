@@ -22,19 +22,24 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from moodwire.functions.expressions import dictionary
 from moodwire.functions.times import date_literal, utc_date
 from moodwire.schemas import STORED_POST
 from moodwire.sources.folders import Folder
 
 RETENTION_DAYS = 90
 
+# A day with more than this share of a write's rows is dealt out to several tasks.
+BUSY_DAY_SHARE = 0.1
+
 _LOAD = StructField("load", StringType())
 _EVENT_DATE = StructField("event_date", DateType())
 _FILE_SYSTEM_THREADS = 8
+_ROWS_PER_LANE, _MOST_LANES = 2000, 32
 
 
 class Appendable(Protocol):
@@ -65,6 +70,7 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
+        self._folder.require_only("version")
         self._versions = _Versions(self._folder)
         self._own_versions: deque[Folder] = deque()
 
@@ -140,6 +146,9 @@ class DayTable:
 
     Every day has its own versions, so it is replaced or expired in one step without touching
     the others, and reading a day lists no other day's files.
+
+    A write first counts its rows per day. Where they are costly to compute, ``dated_like`` gives
+    cheaper rows with much the same ``timestamp`` to count instead; it affects only the speed.
     """
 
     def __init__(
@@ -153,6 +162,9 @@ class DayTable:
         self.schema = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
         self._cluster_by = cluster_by
+        self._folder.require_only("event_date")
+        for day in self._days()[:1]:
+            (self._folder / f"event_date={day}").require_only("version")
 
     def read(self, with_load: bool = False) -> DataFrame:
         """The current rows with their ``event_date``, and on request the name of their ``load``."""
@@ -163,15 +175,24 @@ class DayTable:
         """The current rows of just these days."""
         return self._read(day.isoformat() for day in days).drop("load")
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, load: str | None = None, dated_like: DataFrame | None = None
+    ) -> None:
         """Add the rows to every day that does not hold a load of this name yet."""
-        self._write(_conform(rows, self.schema), _load_name(load), replace=False)
+        self._write(_conform(rows, self.schema), dated_like, _load_name(load), replace=False)
 
-    def replace(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        first: date = date.min,
+        last: date = date.max,
+        dated_like: DataFrame | None = None,
+    ) -> None:
         """Make the days from ``first`` through ``last`` hold exactly their share of ``rows``."""
         in_range = utc_date("timestamp").between(date_literal(first), date_literal(last))
         wanted = _conform(rows, self.schema).where(in_range)
-        written = self._write(wanted, _load_name(None), replace=True)
+        dated_like = None if dated_like is None else dated_like.where(in_range)
+        written = self._write(wanted, dated_like, _load_name(None), replace=True)
         for day in set(self._days(first, last)).difference(written):
             self._day(day).clear()
 
@@ -189,7 +210,8 @@ class DayTable:
         if scattered:
             # The files' own schema, so that no column is lost that this object was not told of.
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            self._write(reader.parquet(*self._folders(scattered)), _load_name(None), replace=True)
+            rows = reader.parquet(*self._folders(scattered))
+            self._write(rows, None, _load_name(None), replace=True)
         return list(map(date.fromisoformat, scattered))
 
     def _days(self, first: date = date.min, last: date = date.max) -> list[str]:
@@ -210,11 +232,15 @@ class DayTable:
             reader = reader.option("basePath", self._folder.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _write(self, rows: DataFrame, load: str, replace: bool) -> list[str]:
-        # Rebalancing gathers quiet days into one task and splits a busy day over many.
+    def _write(
+        self, rows: DataFrame, dated_like: DataFrame | None, load: str, replace: bool
+    ) -> list[str]:
+        lane = _lane(rows if dated_like is None else dated_like)
+        # Rebalancing gathers quiet days into one task, and splits any day or lane that is large.
         clustered = (
-            rows.withColumn("event_date", utc_date("timestamp"))
-            .hint("rebalance", "event_date")
+            rows.withColumns({"event_date": utc_date("timestamp"), "_lane": lane})
+            .hint("rebalance", "event_date", "_lane")
+            .drop("_lane")
             .withColumn("load", F.lit(load))
             .sortWithinPartitions("event_date", "load", *self._cluster_by)
         )
@@ -297,6 +323,21 @@ class _Versions:
         return self._folder / f"version={number}"
 
 
+def _lane(dated: DataFrame) -> Column:
+    """A salt that deals out each day that dominates a write, as today does in a stream."""
+    day = utc_date("timestamp").cast("string")
+    counts = dict(dated.groupBy(day).count().collect())
+    busy = BUSY_DAY_SHARE * sum(counts.values())
+    lanes = {
+        name: min(_MOST_LANES, count // _ROWS_PER_LANE + 1)
+        for name, count in counts.items()
+        if count > busy
+    }
+    # The task's number tells identical rows apart, and is the same when the task is run again.
+    scatter = F.xxhash64("timestamp", F.spark_partition_id())
+    return F.pmod(scatter, F.coalesce(dictionary(lanes, "INT")(day), F.lit(1)))
+
+
 def _load_name(load: str | None) -> str:
     if load is None:
         return f"run-{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +110,8 @@ class FolderTopic:
         """
         options = bounded_batches(self.spark, {"ignoreMissingFiles": "true", **self.options})
         messages = stream_files(self.spark, self.path, TOPIC_MESSAGE, options)
-        if start == "latest":
-            start = self._ends_at_first_start(checkpoint)
-        if start != "earliest":
-            first_offset = dictionary({str(key): value for key, value in start.items()}, "BIGINT")
+        if offsets := self._first_offsets(start, checkpoint):
+            first_offset = dictionary({str(key): value for key, value in offsets.items()}, "BIGINT")
             skipped = F.col("topic_offset") < first_offset(F.col("topic_partition").cast("string"))
             messages = messages.where(~skipped.eqNullSafe(True))
         return envelope(spread(messages, self.min_partitions), "topic")
@@ -132,14 +131,20 @@ class FolderTopic:
         )
         table.append(messages, load)
 
-    def _ends_at_first_start(self, checkpoint: str) -> dict[int, int]:
-        """One offset per partition, kept with the checkpoint so that a restart skips nothing."""
-        schema = "topic_partition BIGINT, end_offset BIGINT"
-        pinned = Table(self.spark, f"{checkpoint}/first_start", schema)
-        if not pinned.load_count():
-            end_offset = (F.max("topic_offset") + 1).alias("end_offset")
-            pinned.append(self.read().groupBy("topic_partition").agg(end_offset))
-        return dict(pinned.read().collect())
+    def _first_offsets(self, start: Start, checkpoint: str) -> dict[int, int]:
+        """One offset per partition, as the first run chose them, so a restart skips nothing."""
+        schema = "topic_partition BIGINT, first_offset BIGINT"
+        pinned = Table(self.spark, f"{checkpoint}/first_offsets", schema)
+        started = Folder(self.spark, f"{checkpoint}/started")
+        if not started.exists():
+            if start == "latest":
+                end = (F.max("topic_offset") + 1).alias("first_offset")
+                pinned.replace(self.read().groupBy("topic_partition").agg(end))
+            elif start and start != "earliest":
+                given = pa.table([list(start), list(start.values())], pinned.schema.names)
+                pinned.replace(self.spark.createDataFrame(given))
+            started.create()
+        return dict(pinned.read().collect()) if pinned.load_count() else {}
 
 
 Topic = KafkaTopic | FolderTopic

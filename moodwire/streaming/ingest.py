@@ -74,7 +74,7 @@ def replay_missing(
         days = posts.select(utc_date("timestamp").alias("event_date")).distinct()
         stored = table.read_days(row.event_date for row in days.collect())
         missing = absent_from(posts.select(*POST_COLUMNS, "processed_at"), stored, post_digest())
-        table.append(scorer(missing), load)
+        table.append(scorer(missing), load, dated_like=posts)
 
     settings = replace(settings, start="earliest")
     return _for_each_checked_batch(check_messages(follow(source, settings)), store, settings)

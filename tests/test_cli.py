@@ -8,10 +8,11 @@ import pytest
 
 from moodwire import schemas
 from moodwire.cli import COMMANDS, build_parser, main
+from moodwire.operators.binary_messages import encode_binary
 from moodwire.plans.catalog import QUERIES
 from moodwire.sources.tables import read_table
 from tests import awkward
-from tests.support import column, rows
+from tests.support import column, messages, post, posts, rows
 
 
 @pytest.fixture
@@ -117,6 +118,17 @@ def test_a_learnt_lexicon_can_be_merged(run, count):
     assert count("merged/terms") > len(awkward.LEXICON) and count("merged/rejected_lines") == 0
 
 
+def test_binary_messages_are_ingested_with_the_callers_scorer(spark, stream, count, tmp_path):
+    pytest.importorskip("google.protobuf")
+    encoded = column(posts(post()).select(encode_binary().alias("value")), "value")
+    messages(*encoded, None).write.parquet(f"{tmp_path}/input")
+    # A mock is a factory that every task can import, and its answer to any text counts as 1.
+    scorer = "--scorer unittest.mock:MagicMock"
+    stream(f"ingest --protobuf --input @input --table @posts --quarantine @rejects {scorer}")
+    stored = read_table(spark, f"{tmp_path}/posts", schemas.STORED_POST)
+    assert column(stored, "sentiment_score") == [1.0] and count("rejects") == 1
+
+
 def test_the_main_job_needs_one_sink(spark, stream, tmp_path):
     with pytest.raises(SystemExit, match="either --table or --connector"):
         stream("score --input generated:5")

@@ -69,6 +69,16 @@ def test_a_new_job_starts_at_the_latest_position_and_then_misses_nothing(
     assert column(table.read(), "id") == ["new partition", "while down"]
 
 
+@pytest.mark.parametrize(("start", "read"), [("earliest", ["a", "b", "c"]), ({0: 2}, ["c"])])
+def test_only_the_first_run_chooses_where_to_start(topic, scorer, table_of, drain, start, read):
+    table = table_of(schemas.SCORED_MESSAGE)
+    send(topic, 0, payload("a"))
+    scoring.score_to_table(topic, scorer, table, replace(drain, start=start)).awaitTermination()
+    send(topic, 1, payload("b"), payload("c"))
+    scoring.score_to_table(topic, scorer, table, replace(drain, start="latest")).awaitTermination()
+    assert column(table.read(), "id") == read
+
+
 def test_a_job_runs_until_stopped_and_stamps_each_batch_once(topic, scorer, table_of, drain):
     table = table_of(schemas.SCORED_MESSAGE)
     send(topic, 0, payload("a"), payload("a"))

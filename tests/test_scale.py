@@ -13,9 +13,11 @@ from moodwire.operators import joins, ordered
 from moodwire.operators.scoring import score_with
 from moodwire.operators.validation import valid_posts
 from moodwire.plans.catalog import QUERIES
+from moodwire.sources import tables
 from moodwire.sources.datasets import Dataset
 from moodwire.sources.tables import DayTable
 from moodwire.workspace import cut_lineage, shared_folder
+from tests.awkward import DAY
 from tests.support import assert_same_rows, frame, plan, rows
 
 
@@ -65,7 +67,28 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(monkeypatch, limit, operator)
     assert_same_rows(rows(joined), [(key, {1: "one", 2: "two"}.get(key)) for key in keys])
 
 
-def test_a_busy_day_is_written_by_several_tasks(spark, data, tmp_path):
+def test_a_busy_day_is_dealt_out_and_a_quiet_day_is_one_file(spark, data, tmp_path):
+    one_post = data.table("stored_posts").head().asDict()
+    copies = spark.range(90_000, numPartitions=16).withColumns(
+        {name: F.lit(value) for name, value in one_post.items() if name != "id"}
+    )
+    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20 + 1)
+    table = DayTable(spark, str(tmp_path))
+    dated = copies.withColumns({"timestamp": F.timestamp_seconds(day * DAY), "id": F.lit("p")})
+    # Copies compress so well that Spark would otherwise merge all of this into one small task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.append(dated)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = table.read().groupBy(F.unix_date("event_date"), F.input_file_name()).count().collect()
+    assert sum(count for _, _, count in files) == 90_000
+    assert sorted(number for number, _, _ in files if number > 0) == list(range(1, 21))
+    assert max(count for number, _, count in files if number == 0) < 20_000
+
+
+def test_a_large_day_is_split_by_size_even_without_a_salt(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUSY_DAY_SHARE", 1)
     one_post = data.table("stored_posts").head().asDict()
     copies = spark.range(40_000, numPartitions=4).withColumns(
         {name: F.lit(value) for name, value in one_post.items()}

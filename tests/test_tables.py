@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import maintenance
 from moodwire.operators.ordered import latest_per_key
+from moodwire.operators.reports import with_event_date
 from moodwire.operators.scoring import score_with
 from moodwire.plans.warehouse import consolidate_days
 from moodwire.schemas import DELIVERED_POST, STORED_COLUMNS, STORED_POST
@@ -89,6 +90,18 @@ def test_an_absent_column_and_an_unsafe_load_name_are_refused(table):
         table.append(three_days(), "../elsewhere")
 
 
+@pytest.mark.parametrize("kind", [Table, DayTable])
+@pytest.mark.parametrize("partitions", [[], ["event_date"]])
+def test_a_folder_of_other_data_is_not_mistaken_for_an_empty_table(
+    spark, tmp_path, kind, partitions
+):
+    path = str(tmp_path / "plain")
+    with_event_date(three_days()).write.partitionBy(partitions).parquet(path)
+    with pytest.raises(ValueError, match="another layout"):
+        kind(spark, path, STORED_POST)
+    assert read_table(spark, path, STORED_POST).count() == 3
+
+
 def test_files_are_sorted_and_a_day_is_read_from_its_own_partition(spark, table, tmp_path, dataset):
     table.replace(stored_posts(spark, dataset("awkward")))
     for file in files(tmp_path):
