@@ -39,7 +39,7 @@ def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
     does not fit is null and leaves the others intact. If ``json`` is anything but one whole
     object, ``readable`` is false and every field is null.
     """
-    # With no type that can refuse a value, a parse error always means damaged JSON.
+    # These types take any value but a variant with a repeated key, so an error means damage.
     lenient = [f"`{key}` {'VARIANT' if kind == 'DOUBLE' else kind}" for key, kind in fields.items()]
     schema = ", ".join([*lenient, f"{_DAMAGE} STRING"])
 

@@ -52,9 +52,10 @@ def lag_seconds(
     return F.call_function("div", elapsed, F.lit(MICROS))
 
 
-def from_epoch_millis(millis: Column) -> Column:
-    """The instant, fraction dropped, if it falls in the years 1970 to 9999; otherwise null."""
-    in_range = (millis >= 0) & (millis < _YEAR_10000_MILLIS)
+def from_epoch_millis(millis: Column, first_year: int = 1970) -> Column:
+    """The instant, fraction dropped, if it falls from ``first_year`` to 9999; otherwise null."""
+    earliest = int(midnight(date(first_year, 1, 1)).timestamp()) * 1000
+    in_range = (millis >= earliest) & (millis < _YEAR_10000_MILLIS)
     return F.timestamp_millis(F.when(in_range, millis).cast("bigint"))
 
 

@@ -98,7 +98,11 @@ def check_binary_messages(messages: DataFrame, schema: Sequence[Field] = POST_SC
         for payloads in batches:
             yield pa.array([read(payload) for payload in payloads.to_pylist()], arrow_type)
 
-    instants = {f.name: from_epoch_millis(F.col(f.name)) for f in schema if f.type == "instant"}
+    instants = {
+        field.name: from_epoch_millis(F.col(field.name), first_year=1)
+        for field in schema
+        if field.type == "instant"
+    }
     posts = messages.select("*", F.inline(F.array(decode("value")))).withColumns(instants)
     return check_required(posts, [field.name for field in schema if field.required])
 

@@ -107,8 +107,10 @@ def stream_score_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_scored_posts(output.read()).select(*STORED_COLUMNS)
 
 
+# The topic carries whole milliseconds, and its readers take no time before 1970.
 STREAM_SCORE_TO_TOPIC_SQL = f"""
-    SELECT * EXCLUDE (event_date) REPLACE (date_trunc('millisecond', "timestamp") AS "timestamp")
+    SELECT * EXCLUDE (event_date) REPLACE (
+        if(year(event_date) >= 1970, date_trunc('millisecond', "timestamp"), NULL) AS "timestamp")
     FROM ({STREAM_INGEST_VALIDATED_SQL})
 """
 

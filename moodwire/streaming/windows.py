@@ -39,6 +39,7 @@ def watermarked_summary(
 
     Later posts are dropped and closed windows leave the state. Posts dated after their
     processing are ignored, since one wrong clock would otherwise close hours of windows.
+    Spark's watermark starts in 1970, so anything dated earlier is late from the outset.
     """
     plausible = posts.where(F.col("timestamp") <= F.col("processed_at"))
     timely = plausible.withWatermark("timestamp", delay)

@@ -121,7 +121,9 @@ def _payload(rng: random.Random, stored: list[tuple]) -> bytes | None:
     )
     faults = [{"id": 7}, {"id": ""}, {"user": None}, {"text": {"b": [1, "é"], "a": None}}]
     faults += [{"timestamp": None, "created_at": "2025-02-30 10:00:00"}, {"timestamp": 1749600000}]
-    faults += [{"likes": 3, "reply": False, "media": [], "client": {"id": 1}}, *[{}] * 14]
+    faults += [{"likes": 3, "reply": False, "media": [], "client": {"id": 1}}]
+    faults += [{"timestamp": None, "created_at": "0001-01-01 00:00:00"}]
+    faults += [{"timestamp": 253402300799999}, *[{}] * 12]
     spelling = {"indent": rng.choice([None, 1]), "ensure_ascii": rng.random() < 0.5}
     return json.dumps(fields | rng.choice(faults), **spelling).encode()
 
