@@ -40,9 +40,9 @@ def join_skewed(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str = "i
     return common.unionByName(rows.join(hot, keys, "anti").join(table, keys, how))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The :data:`HOT_KEYS` commonest keys."""
-    counts = rows.groupBy(*on).count()
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The :data:`HOT_KEYS` commonest keys; rows that are already counted name their ``weight``."""
+    counts = rows.withColumn("count", F.col(weight)) if weight else rows.groupBy(*on).count()
     return cut_lineage(counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS).select(*on))
 
 
