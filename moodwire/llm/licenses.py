@@ -7,6 +7,7 @@ the template laid over the text and its key phrases checked. The corpus is read
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -87,27 +88,25 @@ class LicenseIndex:
         """Each text's number of words and its matches."""
         words = _words(texts)
         tokens = self._vocabulary.get(words.hashes)
-        found: list[tuple[int, int, int, float]] = []
+        found: list[_Match] = []
         for text, number, start in self._candidates(words, tokens):
-            pattern = self._patterns[number]
-            score = pattern.verify(tokens[words.offsets[text] : words.offsets[text + 1]], start)
-            if not score:
+            pattern, own = self._patterns[number], slice(*words.offsets[text : text + 2])
+            match = _Match(text, max(start, 0), number, *pattern.verify(tokens[own], start))
+            if not match.score:
                 continue
-            match = (text, max(start, 0), number, score)
-            # A notice with words added or left out fits at several starts, of which one stays.
-            if found and found[-1][::2] == match[::2] and match[1] - found[-1][1] <= pattern.reach:
-                found[-1] = max(found[-1], match, key=lambda other: other[3])
-            else:
-                found.append(match)
+            # With slack a notice fits at several starts, of which the best stays.
+            if found and match.follows(found[-1], 2 * pattern.slack):
+                match = max(found.pop(), match, key=lambda one: (one.score, one.exactly_placed))
+            found.append(match)
 
         found.sort()
-        templates = [self._patterns[number].template for _, _, number, _ in found]
+        templates = [self._patterns[match.template].template for match in found]
         matches = struct_lists(
-            np.searchsorted([match[0] for match in found], np.arange(len(texts) + 1)),
+            np.searchsorted([match.text for match in found], np.arange(len(texts) + 1)),
             label=pa.array([template.label for template in templates], pa.string()),
             template=pa.array([template.name for template in templates], pa.string()),
-            first_word=pa.array([match[1] for match in found], pa.int64()),
-            score=pa.array([match[3] for match in found], pa.float64()),
+            first_word=pa.array([match.first_word for match in found], pa.int64()),
+            score=pa.array([match.score for match in found], pa.float64()),
         )
         return {"n_words": words.counts, "license_matches": matches}
 
@@ -135,6 +134,19 @@ class LicenseIndex:
         return [tokens[start:end] for start, end in pairwise(words.offsets)]
 
 
+class _Match(NamedTuple):
+    text: int
+    first_word: int
+    template: int
+    score: float
+    exactly_placed: int
+
+    def follows(self, other: "_Match", reach: int) -> bool:
+        """Whether this is the other's template in the same text, at most ``reach`` words on."""
+        same = (self.text, self.template) == (other.text, other.template)
+        return same and self.first_word - other.first_word <= reach
+
+
 class _Pattern:
     """One template as word numbers, with what a match of it takes."""
 
@@ -144,7 +156,6 @@ class _Pattern:
         self.template, self.tokens, self.weights = template, tokens, idf / idf.sum()
         self._phrases = phrases
         self._min_score, self.slack = (min_score, slack) if phrases else (1.0, 0)
-        self.reach = 2 * self.slack
 
         # A match lacks at most 1 - min_score of the weight, so it has the rest of what is indexed.
         rarest = np.argsort(-self.weights, kind="stable")
@@ -153,14 +164,14 @@ class _Pattern:
         self.rare_places = rarest[: max(np.searchsorted(through, enough) + 1, 2)]
         self.least_votes = self.weights[self.rare_places].sum() - (1 - self._min_score)
 
-    def verify(self, text: np.ndarray, start: int) -> float:
-        """The score of the template laid over the text from ``start``, or 0 if it is no match."""
+    def verify(self, text: np.ndarray, start: int) -> tuple[float, int]:
+        """The template's score from ``start``, 0 if it fails, and its words exactly in place."""
         places = np.arange(start - self.slack, start + len(self.tokens) + self.slack)
         region = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), -1)
-        present = (sliding_window_view(region, len(self.tokens)) == self.tokens).any(axis=0)
-        score = round(float(self.weights[present].sum()), 6)
+        by_shift = sliding_window_view(region, len(self.tokens)) == self.tokens
+        score = round(float(self.weights[by_shift.any(axis=0)].sum()), 6)
         complete = all(_contains(region, phrase) for phrase in self._phrases)
-        return score if complete and score >= self._min_score else 0.0
+        return score if complete and score >= self._min_score else 0.0, by_shift[self.slack].sum()
 
 
 def _words(texts: Texts) -> Words:
