@@ -18,12 +18,15 @@ from moodwire.llm.frames import Batches, text_function, tree_summary, with_field
 from moodwire.llm.texts import NOT_SPACE, Texts, Words, byte_classes, byte_sizes, slices
 from moodwire.workspace import cut_lineage
 
-BUCKET_BITS = 20
+BUCKET_BITS = 14
 MAX_LABELS = 200_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _HELD_OUT_ONE_IN = 3
+_MOST_COPIED_TEXTS = 100_000
+# Weights are whole numbers, so that their sums do not depend on the partitioning.
+_FULL_WEIGHT = 1 << 16
 _PRIOR_COUNT = 4
 _FALSE_REJECTION_COST = 4
 
@@ -59,25 +62,36 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what the documents that ``labels`` (``doc_id``, ``trusted``) trusts look like.
 
-    The raw multinomial counts all of ``docs``. At most ``max_labels`` labelled ids are used,
-    chosen by hash, which bounds their broadcast. Null labels are ignored, and an id with several
-    labels is trusted if all agree. A third of the trusted texts is held out of the target, and the
-    threshold is the cut that best separates them from the distrusted ones. If either kind is
-    missing, nothing is known to be bad and the model rejects nothing.
+    The raw multinomial counts all of ``docs``. The rows of a much-copied text share the weight of
+    one, or a good text would look bad merely for being popular. At most ``max_labels`` labelled ids
+    are used, chosen by hash, which bounds their broadcast. Null labels are ignored, and an id with
+    several labels is trusted if all agree.
+
+    A third of the trusted texts is held out of the target. The threshold is the cut that best
+    separates them from the distrusted ones, among those that pass the default base rules. If either
+    kind is missing, nothing is known to be bad and the model rejects nothing.
     """
     labels = labels.select("doc_id", "trusted").dropna()
     labels = labels.groupBy("doc_id").agg(F.bool_and("trusted").alias("trusted"))
     labels = cut_lineage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    # Copies of a text are held out together, or the held-out scores would be too high.
-    held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    docs = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id", "left")
-    docs = docs.withColumn("in_target", F.coalesce(F.col("trusted") & ~held_out, F.lit(False)))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    copies = docs.groupBy("text_hash").count().where("count > 1")
+    copies = cut_lineage(copies.orderBy(F.desc("count"), "text_hash").limit(_MOST_COPIED_TEXTS))
+    docs = docs.join(F.broadcast(labels), "doc_id", "left")
+    docs = docs.join(F.broadcast(copies), "text_hash", "left")
+    held_out = F.pmod("text_hash", F.lit(_HELD_OUT_ONE_IN)) == 0
+    docs = docs.select(
+        "text",
+        "trusted",
+        F.coalesce(F.col("trusted") & ~held_out, F.lit(False)).alias("in_target"),
+        F.floor(_FULL_WEIGHT / F.coalesce("count", F.lit(1))).alias("weight"),
+    )
 
-    raw, target = _count_ngrams(docs.select("text", "in_target"), 1 << bucket_bits)
+    raw, target = _count_ngrams(docs, 1 << bucket_bits)
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    model = QualityModel(np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)).astype("f4"))
-    judged = docs.where(F.col("trusted").isNotNull() & ~F.col("in_target"))
-    return replace(model, threshold=_best_threshold(judged, model))
+    model = QualityModel(np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)))
+    judged = assess_quality(docs.where("trusted IS NOT NULL AND NOT in_target"), model)
+    return replace(model, threshold=_best_threshold(judged.where("NOT base_failed")))
 
 
 def assess_quality(
@@ -137,10 +151,11 @@ def _count_ngrams(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray
         raw, target = np.zeros((2, buckets), np.int64)
         for batch in batches:
             in_target = batch["in_target"].to_numpy(zero_copy_only=False)
+            weights = batch["weight"].to_numpy()
             for part in slices(byte_sizes(batch["text"])):
                 text, bucket = _ngrams(Texts.of(batch["text"][part]), buckets)
-                np.add.at(raw, bucket, 1)
-                np.add.at(target, bucket[in_target[part][text]], 1)
+                np.add.at(raw, bucket, weights[part][text])
+                np.add.at(target, bucket, (weights * in_target)[part][text])
         return pa.table({"raw": raw, "target": target})
 
     def add(tables: Iterator[pa.Table]) -> pa.Table:
@@ -151,18 +166,15 @@ def _count_ngrams(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray
         return pa.table({"raw": raw, "target": target})
 
     counts = tree_summary(docs, count, add)
-    return counts["raw"].to_numpy(), counts["target"].to_numpy()
+    return counts["raw"].to_numpy() / _FULL_WEIGHT, counts["target"].to_numpy() / _FULL_WEIGHT
 
 
-def _best_threshold(judged: DataFrame, model: QualityModel) -> float:
+def _best_threshold(judged: DataFrame) -> float:
     """The cut with the least weighted error; scores are rounded so that few are collected."""
-    spark = judged.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    score = text_function(spark, lambda texts: {"score": shared.value.score(texts)}, "score DOUBLE")
+    weights = (F.when(F.col("trusted") == kind, F.col("weight")) for kind in (True, False))
     histogram = (
-        judged.select("trusted", F.round(score("text")["score"], 3).alias("score"))
-        .groupBy("score")
-        .agg(F.count_if("trusted").alias("good"), F.count_if(~F.col("trusted")).alias("bad"))
+        judged.groupBy(F.round("quality_score", 3).alias("score"))
+        .agg(*(F.zeroifnull(F.sum(weight)) for weight in weights))
         .toArrow()
         .sort_by("score")
     )

@@ -149,8 +149,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trust_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A document is trusted if it is labelled good, and distrusted if labelled bad or toxic."""
-    trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    """Good documents are trusted and bad ones are not; a good but toxic one is no example."""
+    good = F.col("quality") == 1
+    trusted = F.when(~good | ~F.col("toxic").eqNullSafe(1), good)
     return corpus_table(spark, data_dir, "labels").select("doc_id", trusted.alias("trusted"))
 
 
