@@ -73,7 +73,8 @@ def remove_repeated_substrings(
     """
     if min_bytes < 8 or not 0 < hot_anchor < np.iinfo(_TALLY["count"]).max:
         raise ValueError("min_bytes must be 8 or more, and hot_anchor from 1 to 65,534")
-    docs = docs.drop("n_bytes", "n_removed", "removed_spans", "kept_bytes")
+    docs = docs.drop("n_bytes", "n_removed", "removed_spans", "kept_bytes", "kept_text")
+    docs = docs.select(F.struct("*").alias("row"))
     blocks = _save_blocks(docs, block_bytes)
     full_blocks = (blocks.agg(F.sum("n_bytes")).head()[0] or 1) / block_bytes
     settings = _Settings(
@@ -97,14 +98,14 @@ def remove_repeated_substrings(
     blocks = blocks.join(_by_block(repeats, "repeats"), "block", "left")
 
     cut = each_block(blocks, _Block.without_repeats, f"{docs.schema.toNullable().toDDL()}, {_ADDED}")
-    kept_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
-    return cut.withColumn("kept_text", F.when(F.col("text").isNotNull(), kept_text))
+    kept_text = F.when(F.isnotnull("row.text"), F.make_valid_utf8(cut["kept_bytes"].cast("string")))
+    return cut.select("row.*", *cut.columns[1:], kept_text.alias("kept_text"))
 
 
 def _save_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def in_blocks(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            sizes = byte_sizes(batch["text"])
+            sizes = byte_sizes(batch["row"].field("text"))
             for part in slices(sizes, block_bytes):
                 yield {"n_bytes": [sizes[part].sum()], "docs": [pack(batch[part])]}
 
@@ -129,9 +130,9 @@ class _Block:
 
     def __init__(self, row: pa.StructScalar, settings: _Settings):
         self._row, self._settings, self._length = row, settings, settings.length
-        self._docs = unpack(row["docs"])
-        self._texts = Texts.of(self._docs["text"])
-        ranks = self._docs["doc_id"].cast(pa.int64()).fill_null(LAST_RANK).to_numpy()
+        self._docs = unpack(row["docs"])["row"].combine_chunks()
+        self._texts = Texts.of(self._docs.field("text"))
+        ranks = self._docs.field("doc_id").cast(pa.int64()).fill_null(LAST_RANK).to_numpy()
         self._segments = anchored_segments(self._texts, ranks, self._length)
         # A share and 32 bits within it. Anchors that collide only cause needless sorting.
         self._anchors = self._segments.keys % np.uint64(settings.census_shares << 32)
@@ -163,7 +164,8 @@ class _Block:
         spans = np.searchsorted(starts, offsets)
         base, removed_before = offsets[owners(np.diff(spans))], offsets_of(ends - starts)[spans]
         kept = np.frombuffer(texts.data, np.uint8)[~removed]
-        return {name: self._docs[name].combine_chunks() for name in self._docs.column_names} | {
+        return {
+            "row": self._docs,
             "n_bytes": texts.sizes,
             "n_removed": np.diff(removed_before),
             "removed_spans": struct_lists(spans, start=starts - base, end=ends - base),
