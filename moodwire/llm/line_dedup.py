@@ -27,11 +27,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier in the corpus.
 
-    A run has ``min_lines`` lines or more, or fewer with ``min_bytes`` between them; so with
-    ``min_lines=1`` every repeated line goes. Lines are compared without surrounding white space.
-    Blank lines are not counted, and go only from inside a deleted run. Earlier means higher up in
-    the same text, or in one with a smaller ``doc_id``; texts of one id are ordered by hash. Rows
-    with the same id and text do not count against each other.
+    A run has ``min_lines`` lines or more, or fewer with ``min_bytes`` between them. Lines are
+    compared without surrounding white space. Blank lines are not counted, and go only from inside a
+    deleted run; with ``min_lines=1`` each repeated line goes on its own, and blank lines all stay.
+    Earlier means higher up in the same text, or in one with a smaller ``doc_id``; texts of one id
+    are ordered by hash. Rows with the same id and text do not count against each other.
 
     Adds ``n_lines`` and ``n_removed_lines``. A null text has no lines and stays null, and a text
     that loses all its lines becomes empty.
