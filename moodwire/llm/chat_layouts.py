@@ -144,7 +144,7 @@ def canonical_turns(
         return {"schema_fingerprint": fingerprints, "layout": names}
 
     identified = text_function(
-        records.sparkSession, identify_all, "schema_fingerprint STRING, layout STRING"
+        records.sparkSession, identify_all, "schema_fingerprint STRING, layout STRING", once=False
     )
     parsed = spare_name()
     records = records.withColumn(parsed, F.try_parse_json(column))

@@ -75,6 +75,10 @@ class ChatTemplate:
                 turns.append((roles.get(mark, spelt_out), self.unescape(following)))
         return turns
 
+    def masked(self, formatted: str, spans: Iterable[Mapping[str, int]] | None) -> str:
+        """All text in the spans (``start``, ``end``), unescaped and with nothing between."""
+        return "".join(self.unescape(formatted[s["start"] : s["end"]]) for s in spans or ())
+
     def _marks(self, role: str) -> tuple[str, str]:
         if role in self.role_marks:
             return self.role_marks[role]
@@ -92,19 +96,6 @@ class ChatTemplate:
         return re.compile("|".join(starts))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row of ``conv_id`` and ``turns`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
-
-    Every row becomes a turn, repeated ones too. They are ordered by ``turn``, nulls last, and ties
-    by role and text. A null role or text becomes empty, and rows with a null ``conv_id`` are one
-    conversation. A conversation becomes one value, so like a document it must fit in a task.
-    """
-    turn = F.struct(*(F.nvl(F.col(name), F.lit("")).alias(name) for name in ("role", "text")))
-    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", turn.alias("said"))
-    entries = rows.select("conv_id", entry.alias("entry")).groupBy("conv_id")
-    return entries.agg(F.sort_array(F.collect_list("entry"))["said"].alias("turns"))
-
-
 def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """From ``turns``, add the ``formatted`` text and its ``loss_spans`` (``start``, ``end``).
 
@@ -122,7 +113,7 @@ def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> Data
 
     make_importable(chats.sparkSession)
     result = "formatted STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    return with_fields(chats, F.udf(render, result, useArrow=True).asNondeterministic()("turns"))
+    return with_fields(chats, F.udf(render, result, useArrow=True)("turns"))
 
 
 def read_back(chats: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -135,9 +126,8 @@ def read_back(chats: DataFrame, template: ChatTemplate | None = None) -> DataFra
     def parse(formatted, spans):
         if formatted is None:
             return None, None
-        masked = (template.unescape(formatted[span["start"] : span["end"]]) for span in spans or ())
-        return template.parse(formatted), "".join(masked)
+        return template.parse(formatted), template.masked(formatted, spans)
 
     make_importable(chats.sparkSession)
-    parsed = F.udf(parse, f"turns {TURNS}, loss_text STRING", useArrow=True).asNondeterministic()
+    parsed = F.udf(parse, f"turns {TURNS}, loss_text STRING", useArrow=True)
     return with_fields(chats, parsed("formatted", "loss_spans"))

@@ -77,9 +77,16 @@ def make_importable(spark: SparkSession) -> None:
 
 
 def text_function(
-    spark: SparkSession, measure: Callable[[Texts], Mapping[str, object]], ddl: str
+    spark: SparkSession,
+    measure: Callable[[Texts], Mapping[str, object]],
+    ddl: str,
+    once: bool = True,
 ) -> Callable[[Column | str], Column]:
-    """A Spark function from a text to a struct, from one that measures a slice of texts."""
+    """A Spark function from a text to a struct, from one that measures a slice of texts.
+
+    With ``once``, a later filter on the result does not call the function again. Without it, a
+    later filter on other columns is applied first.
+    """
     make_importable(spark)
     schema = arrow_schema(ddl)
 
@@ -87,8 +94,8 @@ def text_function(
         parts = (measure(Texts.of(texts[part])) for part in slices(byte_sizes(texts)))
         return pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
 
-    # Otherwise a filter on the result would have Spark call the function a second time.
-    return F.arrow_udf(measure_texts, StructType.fromDDL(ddl)).asNondeterministic()
+    function = F.arrow_udf(measure_texts, StructType.fromDDL(ddl))
+    return function.asNondeterministic() if once else function
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -1,15 +1,18 @@
 """Chat layouts worked out by hand, and the template's round trip. All turns are made up."""
 
+import hashlib
 import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns
-from moodwire.llm.chat_template import ChatTemplate, format_chats, gather_turns, read_back
+from moodwire.llm.chat_template import ChatTemplate, format_chats, read_back
+from moodwire.llm.conversations import digest_conversations, gather_turns
 from tests.llm.corpus import with_clashes
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows
 
+TURN_ROWS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [*TEMPLATE.controls, *"<>[]/\\\n🙂 s", "<<", "SYS>>", "INST]"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -39,10 +42,11 @@ def test_no_text_can_forge_a_turn(turns):
 
 def test_every_layout_gives_the_same_turns():
     nested = [{"author": {"role": role}, "body": {"text": text}} for role, text in EXCHANGE]
-    parts = [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": [{"text": "A"}]}]
+    parts = [{"role": r, "parts": [{"text": text}]} for r, text in [("user", "Q"), ("model", "A")]]
+    speakers = [{"from": "Human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     examples = {
         "messages": {"messages": MESSAGES, "meta": {"tags": [1]}},
-        "speakers": {"conversations": [{"from": "Human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "speakers": {"conversations": speakers},
         "contents": {"contents": parts},
         "dialogue": {"dialogue": {"turns": nested}},
         "instruction": {"instruction": "Q", "input": "", "output": "A"},
@@ -92,20 +96,22 @@ def test_a_layout_of_ones_own():
     assert said(result) == {0: EXCHANGE}
 
 
-def test_rows_are_gathered_in_order_with_ties_nulls_and_repeats():
-    turns = [
-        (1, None, "user", "last"),
-        (1, 1, "user", "b"),
-        (1, 1, "user", "a"),
-        (1, 1, "user", "a"),
-        (1, 0, None, None),
-        (None, 0, "user", "alone"),
-    ]
-    table = frame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
-    assert said(gather_turns(with_clashes(table, "turns", "entry")), "conv_id") == {
-        1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],
-        None: [("user", "alone")],
-    }
+def test_a_hot_conversation_is_formatted_in_parts_and_reads_back_in_order():
+    hot = [(1, n, ("user", "assistant")[n % 2], f"é{n}</s>") for n in range(3000)]
+    odd = [(2, 0, None, None), *[(2, 1, "user", "a")] * 2, (2, 1, "user", "b"), (2, None, "x", "y")]
+    chats = {1: hot, 2: odd, None: [(None, 0, "assistant", "alone")]}
+    table = frame([row for turns in chats.values() for row in reversed(turns)], TURN_ROWS)
+    parts = gather_turns(with_clashes(table, "turns", "part", "count"), part_turns=100)
+    assert max(size for (size,) in rows(parts.selectExpr("size(turns)"))) == 100
+
+    expected = []
+    for conv_id, turns in chats.items():
+        lines = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in turns)
+        loss = "".join(text for *_, role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
+    found = digest_conversations(format_chats(parts)).drop("formatted_chars")
+    assert_same_rows(rows(found), expected)
 
 
 def test_formatted_text_reads_back():
@@ -122,3 +128,4 @@ def test_formatted_text_reads_back():
 
 def test_an_empty_table():
     assert rows(read_back(format_chats(canonical_turns(records())))) == []
+    assert rows(digest_conversations(format_chats(gather_turns(frame([], TURN_ROWS))))) == []
