@@ -43,8 +43,10 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTAMINATION_SQL = f"""
-WITH docs AS (SELECT row_number() OVER () AS doc, doc_id, {_WORDS_SQL} AS words FROM documents),
-items AS (
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_WORDS_SQL} AS words FROM documents
+),
+items AS MATERIALIZED (
     SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words, least(len(words), 13) AS size
     FROM benchmark
 ),
@@ -52,10 +54,14 @@ windows AS (
     SELECT item, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS w
     FROM items WHERE size > 0
 ),
+stretches AS (
+    SELECT doc, start,
+        list(word) OVER (PARTITION BY doc ORDER BY start ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+            AS ahead
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
+),
 places AS (
-    SELECT doc, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS w
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT doc, start, ahead[1:size] AS w FROM stretches, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
     SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
@@ -161,13 +167,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATES_SQL = rf"""
-WITH RECURSIVE docs AS MATERIALIZED (
+WITH RECURSIVE split AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id,
-        regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words,
         CASE WHEN len(words) < 2 THEN words
-             ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+             ELSE list_distinct([pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:])])
         END AS shingles
-    FROM documents
+    FROM split
 ),
 entries AS (SELECT doc, len(shingles) AS size, unnest(shingles) AS shingle FROM docs),
 links AS MATERIALIZED (
