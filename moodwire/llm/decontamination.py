@@ -152,7 +152,8 @@ class ItemIndex:
             counts = self._first_window[states + 1] - self._first_window[states]
             place, window = owners(counts), ranges(self._first_window[states], counts)
             size, item = self._window_sizes[window], self._window_items[window]
-            found.append(np.stack([at[place], size, item, matched[place]])[:, size <= matched[place]])
+            fits = size <= matched[place]
+            found.append(np.stack([at[place], size, item, matched[place]])[:, fits])
             states = self._window_link[states]
             at, matched, states = at[states > 0], matched[states > 0], states[states > 0]
         return np.concatenate(found, axis=1)

@@ -27,7 +27,8 @@ _INDEXED_WEIGHT = 0.6
 _ROUNDING = 1e-6
 _FOUND = """
     n_words BIGINT,
-    license_matches ARRAY<STRUCT<label: STRING, template: STRING, first_word: BIGINT, score: DOUBLE>>
+    license_matches
+        ARRAY<STRUCT<label: STRING, template: STRING, first_word: BIGINT, score: DOUBLE>>
 """
 
 

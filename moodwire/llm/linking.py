@@ -41,7 +41,8 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = join_lookup(members, pivots.agg(F.min("node").alias("pivot")), ["group"], "left")
 
     chunks, is_pivot = F.coalesce("chunks", F.lit(1)), F.col("node").eqNullSafe(F.col("pivot"))
-    own_chunks = F.when(is_pivot, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_among(chunks)))
+    every_chunk = F.sequence(F.lit(0), chunks - 1)
+    own_chunks = F.when(is_pivot, every_chunk).otherwise(F.array(_among(chunks)))
     chunked = members.withColumn("chunk", F.explode(own_chunks)).withColumns(
         {"tile": F.xxhash64("group", "chunk"), "root": F.col("node"), "side": F.col("node")}
     )

@@ -82,7 +82,9 @@ def pack_documents(
     return map_batches(queued.drop("range", "place"), partial(_cut_ranges, cut=cut), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0
+) -> DataFrame:
     """One row per window: ``sequence_id``, ``n_tokens``, ``piece_offsets`` and padded ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     windows = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)

@@ -1,4 +1,4 @@
-"""Removing byte strings that an earlier document has too, by suffix arrays (after Lee et al., 2022).
+"""Removing byte strings that an earlier document has too, by suffix arrays (Lee et al., 2022).
 
 No machine can sort the suffixes of a whole corpus, so they are divided by anchor (see
 :mod:`moodwire.llm.segments`) into shares that can be sorted on their own:
@@ -97,7 +97,8 @@ def remove_repeated_substrings(
     repeats = map_groups(segments, "share", partial(_find_repeats, length=min_bytes), mail)
     blocks = blocks.join(_by_block(repeats, "repeats"), "block", "left")
 
-    cut = each_block(blocks, _Block.without_repeats, f"{docs.schema.toNullable().toDDL()}, {_ADDED}")
+    columns = f"{docs.schema.toNullable().toDDL()}, {_ADDED}"
+    cut = each_block(blocks, _Block.without_repeats, columns)
     kept_text = F.when(F.isnotnull("row.text"), F.make_valid_utf8(cut["kept_bytes"].cast("string")))
     return cut.select("row.*", *cut.columns[1:], kept_text.alias("kept_text"))
 

@@ -163,7 +163,8 @@ class Encoder:
             return _OTHER
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         samples = {"a": _LETTER, "1": _NUMBER, ".": _OTHER}
-        return next((kind for s, kind in samples.items() if len(split(s + chr(point))) == 1), _SPACE)
+        joined = (kind for sample, kind in samples.items() if len(split(sample + chr(point))) == 1)
+        return next(joined, _SPACE)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -18,7 +18,8 @@ def plain_removal(docs, min_lines, min_bytes):
         for first in range(len(filled)):
             for last in range(first, len(filled) if min_lines > 1 else first + 1):
                 run = tuple(line for _, line in filled[first : last + 1])
-                if run in seen and (len(run) >= min_lines or len("".join(run).encode()) >= min_bytes):
+                counts = len(run) >= min_lines or len("".join(run).encode()) >= min_bytes
+                if counts and run in seen:
                     removed |= set(range(filled[first][0], filled[last][0] + 1))
                 seen.add(run)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in removed)

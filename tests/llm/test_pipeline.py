@@ -24,7 +24,8 @@ TEXTS = {
 
 def write_tables(folder, docs):
     frame(docs, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    frame([(1, QUESTION)], "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    items = frame([(1, QUESTION)], "item_id BIGINT, text STRING")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     labels = frame([(1, 1, None), (3, None, 0)], "doc_id BIGINT, quality INT, toxic INT")
     labels.write.parquet(f"{folder}/labels.parquet")
 
