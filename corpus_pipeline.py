@@ -2,10 +2,12 @@
 
 ``sf_dir`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every
 stage works on all that the one before kept, and all but the last return the columns of
-``documents``.
+``documents``, extra ones included, with ``n_chars`` kept true to the text. A null id ranks last,
+repeated rows become one at the near-duplicate stage, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.llm.decontamination import decontaminate
 from moodwire.llm.frames import corpus_table, save
@@ -24,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that came before, and documents that consisted of nothing else."""
-    return drop_repeated_lines(docs)
+    return _recounted(drop_repeated_lines(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are 5% benchmark text or more, and cut it out of the others."""
-    return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return _recounted(decontaminate(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
