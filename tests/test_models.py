@@ -178,6 +178,12 @@ def test_planted_complaint_topics_are_found_and_every_complaint_is_counted():
     )
 
 
+def test_no_complaint_lacks_a_topic_however_large_the_vocabulary(spark):
+    stored = spark.range(75_000).selectExpr("'w' || id % 25000 AS text", "-1D AS sentiment_score")
+    found = rows(complaint_topics(stored, topics=2), "topic", "posts")
+    assert None not in dict(found) and sum(count for _, count in found) == 75_000
+
+
 def test_topics_account_for_every_awkward_complaint(spark, dataset):
     stored = stored_posts(spark, dataset("awkward"))
     scores = [score for score in column(stored, "sentiment_score") if score < -0.05]
