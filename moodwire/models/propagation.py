@@ -13,11 +13,12 @@ def propagate_term_polarity(posts: DataFrame, lexicon: DataFrame, steps: int = 1
     word then takes the mean value of its posts. Valences never change, and unknown words
     start at 0. Returns each unknown ``term`` with its ``posts`` and its ``polarity``.
     """
-    graph, is_unknown = TermGraph(posts), F.isnull("kind")
+    graph, is_unknown = TermGraph(posts), F.isnull("weight")
     terms = graph.vocabulary.join(lexicon, "term", "left")
-    with graph.space(terms.where(is_unknown | (F.col("kind") == "valence"))) as space:
-        polarity = valences = space.vector(F.zeroifnull("weight"))
-        averaging = space.vector(F.when(is_unknown, 1 / F.col("posts")).otherwise(0.0))
+    terms = terms.where(is_unknown | (F.col("kind") == "valence")).select("term", "posts", "weight")
+    with graph.among(terms) as linked:
+        terms = linked.terms.withColumn("polarity", F.zeroifnull("weight"))
         for _ in range(steps):
-            polarity = valences + space.spread(polarity, mean=True) * averaging
-    return space.table(polarity, "polarity").where(is_unknown).select("term", "posts", "polarity")
+            polarity = F.coalesce("weight", F.col("received") / F.col("posts"))
+            terms = linked.spread(terms, "polarity", mean=True).withColumn("polarity", polarity)
+    return terms.where(is_unknown).select("term", "posts", "polarity")

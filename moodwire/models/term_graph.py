@@ -1,20 +1,15 @@
 """The links between posts and their words, for algorithms that cross them many times.
 
-Such an algorithm works on vectors with one value per term, which support ``+``, ``*`` and ``@``.
-The posts always stay on their executors. The vectors are arrays while the terms are few enough
-to broadcast, and tables beyond that.
+Such an algorithm keeps its vectors as columns of one table with a row per term. Arithmetic on them
+is then a projection, and the table is saved once for each pass over the posts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.expressions import dictionary
 from moodwire.functions.text import words
 from moodwire.operators.joins import fits_broadcast, hot_keys, join_skewed
 from moodwire.workspace import cached, cut_lineage
@@ -38,134 +33,38 @@ class TermGraph:
         self.vocabulary = by_term.agg(F.sum("copies").alias("posts"), *sums)
 
     @contextmanager
-    def space(self, terms: DataFrame) -> Iterator["Space"]:
-        """Vectors over some rows of the vocabulary; the links of other terms are ignored."""
-        terms = cut_lineage(terms)
-        space = (ArraySpace if fits_broadcast(terms) else TableSpace)(self._posts, terms)
-        with cached(space.posts):
-            yield space
+    def among(self, terms: DataFrame) -> Iterator["Subgraph"]:
+        """The graph of some rows of the vocabulary; the links of other terms are ignored."""
+        tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        posts = self._posts.select("post", "terms", "copies").repartition(tasks, "post")
+        with cached(posts.sortWithinPartitions("post")) as in_place:
+            yield Subgraph(in_place, cut_lineage(terms))
 
 
-class ArraySpace:
-    """Vectors as arrays that go to every task. A pass over the posts shuffles only its sums."""
+class Subgraph:
+    """Posts that stay on their executors, and the ``terms`` whose values travel to them."""
 
     def __init__(self, posts: DataFrame, terms: DataFrame):
-        self.terms = terms
-        self._names = names = terms.select("term").toArrow()["term"].combine_chunks()
-
-        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                positions = pc.index_in(batch["terms"].values, names)
-                lists = pa.ListArray.from_arrays(batch["terms"].offsets, positions)
-                yield pa.record_batch({"positions": lists, "copies": batch["copies"]})
-
-        schema = "positions ARRAY<INT>, copies BIGINT"
-        numbered = posts.select("terms", "copies").mapInArrow(number, schema)
-        self.posts = numbered.withColumn("positions", F.array_compact("positions"))
-
-    def vector(self, value: Column) -> np.ndarray:
-        """The vector of an expression over the terms' columns."""
-        table = self.terms.select("term", value.cast("double").alias("value")).toArrow()
-        return table["value"].take(pc.index_in(self._names, table["term"])).to_numpy()
-
-    def spread(self, vector: np.ndarray, mean: bool = False) -> np.ndarray:
-        """Give each post the sum, or mean, of its terms; then each term the sum of its posts."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            received = np.zeros(len(vector))
-            for batch in batches:
-                term = batch["positions"].flatten().to_numpy()
-                post = pc.list_parent_indices(batch["positions"]).to_numpy()
-                sent = np.bincount(post, vector[term], len(batch)) * batch["copies"].to_numpy()
-                shares = sent[post] / np.bincount(post)[post] if mean else sent[post]
-                received += np.bincount(term, shares, len(vector))
-            reached = np.flatnonzero(received)
-            yield pa.record_batch({"position": reached, "value": received[reached]})
-
-        partial = self.posts.mapInArrow(add_up, "position BIGINT, value DOUBLE")
-        sums = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-        return np.bincount(sums["position"].to_numpy(), sums["value"].to_numpy(), len(vector))
-
-    def entries(self, vector: np.ndarray, terms: Sequence[str]) -> np.ndarray:
-        """The values of a few terms."""
-        return vector[self._positions(terms)]
-
-    def with_entries(self, vector: np.ndarray, entries: dict[str, float]) -> np.ndarray:
-        """The vector with other values for a few terms."""
-        changed = vector.copy()
-        changed[self._positions(list(entries))] = list(entries.values())
-        return changed
-
-    def table(self, vector: np.ndarray, name: str) -> DataFrame:
-        """The terms with the vector as a further column."""
-        values = pa.table({"term": self._names, name: pa.array(vector, pa.float64())})
-        return self.terms.join(self.terms.sparkSession.createDataFrame(values), "term")
-
-    def _positions(self, terms: Sequence[str]) -> np.ndarray:
-        return pc.index_in(pa.array(terms, self._names.type), self._names).to_numpy()
-
-
-class TableVector:
-    """A vector as a table with one ``value`` for every ``term``."""
-
-    def __init__(self, values: DataFrame):
-        self.values = values
-
-    def __add__(self, other: "TableVector") -> "TableVector":
-        return TableVector(cut_lineage(self._combined(other, F.sum)))
-
-    def __mul__(self, other: "TableVector | float") -> "TableVector":
-        if isinstance(other, TableVector):
-            return TableVector(cut_lineage(self._combined(other, F.product)))
-        return TableVector(self.values.withColumn("value", F.col("value") * other))
-
-    def __matmul__(self, other: "TableVector") -> float:
-        return self._combined(other, F.product).agg(F.sum("value")).head()[0] or 0.0
-
-    def _combined(self, other: "TableVector", aggregate: Callable[[str], Column]) -> DataFrame:
-        # Not a join, across which Spark would square its size estimate at every step.
-        both = self.values.unionByName(other.values)
-        return both.groupBy("term").agg(aggregate("value").alias("value"))
-
-
-class TableSpace:
-    """Vectors as tables. A pass over the posts shuffles its sums and the links of rare terms."""
-
-    def __init__(self, posts: DataFrame, terms: DataFrame):
-        self.terms = terms
-        self.posts = posts.repartition("post").sortWithinPartitions("post")
-        self._common_terms = hot_keys(_links(posts), ["term"])
-
-    def vector(self, value: Column) -> TableVector:
-        """The vector of an expression over the terms' columns."""
-        return TableVector(self.terms.select("term", value.cast("double").alias("value")))
-
-    def spread(self, vector: TableVector, mean: bool = False) -> TableVector:
-        """Give each post the sum, or mean, of its terms; then each term the sum of its posts."""
-        valued = join_skewed(_links(self.posts), vector.values, self._common_terms)
-        sent = valued.groupBy("post").agg((F.avg if mean else F.sum)("value").alias("sent"))
-        shares = _links(self.posts.join(sent.hint("merge"), "post"))
-        received = F.sum(F.col("sent") * F.col("copies")).alias("value")
-        sums = shares.groupBy("term").agg(received)
-        return TableVector(cut_lineage(sums.join(self.terms, "term", "semi")))
-
-    def entries(self, vector: TableVector, terms: Sequence[str]) -> np.ndarray:
-        """The values of a few terms."""
-        found = dict(vector.values.where(F.col("term").isin(list(terms))).collect())
-        return np.array([found[term] for term in terms])
-
-    def with_entries(self, vector: TableVector, entries: dict[str, float]) -> TableVector:
-        """The vector with other values for a few terms."""
-        value = F.coalesce(dictionary(entries, "DOUBLE")(F.col("term")), "value")
-        return TableVector(vector.values.withColumn("value", value))
-
-    def table(self, vector: TableVector, name: str) -> DataFrame:
-        """The terms with the vector as a further column."""
-        return self.terms.join(vector.values.withColumnRenamed("value", name), "term")
-
-
-Space = ArraySpace | TableSpace
-Vector = np.ndarray | TableVector
+        self.terms, self._posts = terms, posts
+        self._hot_terms = None if fits_broadcast(terms) else hot_keys(terms, ["term"], "posts")
+
+    def spread(self, terms: DataFrame, value: str, mean: bool = False) -> DataFrame:
+        """Pass a column of the terms to their posts and back, and save them with the result.
+
+        A post takes the sum, or mean, of its terms; ``received`` is the sum over a term's posts.
+        """
+        links, values = _links(self._posts), terms.select("term", value)
+        if self._hot_terms is None:
+            valued = links.join(F.broadcast(values), "term")
+        else:
+            valued = join_skewed(links, values, self._hot_terms)
+        sent = valued.groupBy("post").agg((F.avg if mean else F.sum)(value).alias("sent"))
+        shares = _links(self._posts.join(sent.hint("merge"), "post"))
+        sums = shares.groupBy("term").agg(F.sum(F.col("sent") * F.col("copies")).alias("received"))
+        # Not a join, across which Spark would multiply its size estimates at every pass.
+        both = terms.drop("received").unionByName(sums, allowMissingColumns=True)
+        merged = both.groupBy("term").agg(*(F.max(c).alias(c) for c in both.drop("term").columns))
+        return cut_lineage(merged.where(F.col("posts").isNotNull()))
 
 
 def _links(posts: DataFrame) -> DataFrame:

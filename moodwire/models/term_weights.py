@@ -5,7 +5,6 @@ MLlib's regression, this puts no cap on the vocabulary and bounds the error of e
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
@@ -13,9 +12,10 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.expressions import dictionary
 from moodwire.functions.text import words
 from moodwire.models.evaluation import usable
-from moodwire.models.term_graph import Space, TermGraph, Vector
+from moodwire.models.term_graph import Subgraph, TermGraph
 
 # How many of the commonest terms are solved for jointly in each step.
 JOINT_TERMS = 1200
@@ -36,58 +36,54 @@ def learn_term_weights(
     target = F.when(label == "positive", 1.0).when(label == "negative", -1.0).otherwise(0.0)
     examples = usable(labeled).select("text", target.alias("target"))
     graph = TermGraph(examples, "target")
-    with graph.space(graph.vocabulary.where(F.col("posts") >= min_posts)) as space:
-        weights = _solve(space, _preconditioner(space, examples, penalty), penalty, tolerance)
-    return space.table(weights, "weight").drop("target")
+    with graph.among(graph.vocabulary.where(F.col("posts") >= min_posts)) as linked:
+        commonest = linked.terms.orderBy(F.desc("posts"), "term").limit(JOINT_TERMS)
+        joint = dict(commonest.select("term", "posts").collect())
+        inverse = np.linalg.inv(_shared_posts(examples, joint) + penalty * np.eye(len(joint)))
+        return _solve(linked, list(joint), inverse, penalty, tolerance)
 
 
 def _solve(
-    space: Space, correct: Callable[[Vector], Vector], penalty: float, tolerance: float
-) -> Vector:
-    residual = space.vector(F.col("target"))
-    weights = direction = residual * 0.0
+    graph: Subgraph, joint: list[str], inverse: np.ndarray, penalty: float, tolerance: float
+) -> DataFrame:
+    """Conjugate gradients with a preconditioner that estimates each weight's remaining error.
+
+    Common words that come in fixed phrases are what slows the solver down, so for the ``joint``
+    terms it is the exact ``inverse`` of their part. Rarer words are treated as if they came alone.
+    """
+    weight, residual, direction = map(F.col, ("weight", "residual", "direction"))
+    place = dictionary({term: at for at, term in enumerate(joint)}, "INT")(F.col("term"))
+    start = {"weight": F.lit(0.0), "direction": F.lit(0.0), "place": place}
+    terms = graph.terms.withColumnRenamed("target", "residual").withColumns(start)
+    alone, is_joint = residual / (F.col("posts") + penalty), F.isnotnull("place")
+    joint_entry = F.when(is_joint, F.struct("place", "residual"))
     previous_energy = math.inf
     for _ in range(_MOST_STEPS):
+        squares, energy, entries = terms.agg(
+            F.zeroifnull(F.sum(residual * residual)),
+            F.zeroifnull(F.sum(F.when(~is_joint, residual * alone))),
+            F.sort_array(F.collect_list(joint_entry))["residual"],
+        ).head()
         # No eigenvalue of the system is below the penalty, so this bounds every weight's error.
-        if math.sqrt(residual @ residual) / penalty <= tolerance:
-            return weights
-        correction = correct(residual)
-        energy = residual @ correction
-        direction = correction + direction * (energy / previous_energy)
-        product = space.spread(direction) + direction * penalty
-        step = energy / (direction @ product)
-        weights, residual = weights + direction * step, residual + product * -step
-        previous_energy = energy
+        if math.sqrt(squares) / penalty <= tolerance:
+            return terms.select("term", "posts", "weight")
+        together = inverse @ entries
+        energy += float(together @ entries)
+        correction = dictionary(dict(zip(joint, together, strict=True)), "DOUBLE")(F.col("term"))
+        turned = F.coalesce(correction, alone) + direction * (energy / previous_energy)
+        terms = graph.spread(terms.withColumn("direction", turned), "direction")
+        product = F.col("received") + direction * penalty
+        step = energy / terms.agg(F.sum(direction * product)).head()[0]
+        moved = {"weight": weight + direction * step, "residual": residual - product * step}
+        terms, previous_energy = terms.withColumns(moved), energy
     raise ArithmeticError(f"the weights did not settle within {_MOST_STEPS} steps")
 
 
-def _preconditioner(
-    space: Space, examples: DataFrame, penalty: float
-) -> Callable[[Vector], Vector]:
-    """A function that estimates, from the residuals, how far each weight is from its optimum.
-
-    Common words that come in fixed phrases are what slows the solver down, so their part of the
-    system is inverted exactly. Every rarer word is treated as if it occurred alone.
-    """
-    alone = space.vector(1 / (F.col("posts") + penalty))
-    commonest = space.terms.orderBy(F.desc("posts"), "term").limit(JOINT_TERMS)
-    posts = dict(commonest.select("term", "posts").collect())
-    if not posts:
-        return lambda residual: residual * alone
-    inverse = np.linalg.inv(_shared_posts(examples, posts) + penalty * np.eye(len(posts)))
-
-    def correct(residual: Vector) -> Vector:
-        joint = inverse @ space.entries(residual, list(posts))
-        return space.with_entries(residual * alone, dict(zip(posts, joint, strict=True)))
-
-    return correct
-
-
 def _shared_posts(examples: DataFrame, posts: dict[str, int]) -> np.ndarray:
     """How many posts hold both of any two of these terms, recovered from their correlations."""
     total, counts = examples.count(), np.array(list(posts.values()), dtype=float)
     by_chance = np.outer(counts, counts) / total
-    if total == 1:
+    if total == 1 or not posts:
         return by_chance
     counter = CountVectorizerModel.from_vocabulary(list(posts), "words", "held", binary=True)
     held = counter.transform(examples.select(words("text").alias("words")))
