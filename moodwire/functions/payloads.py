@@ -1,6 +1,8 @@
 """Reading and writing the JSON payload of a message. No payload makes these fail."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _WRITE_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
 }
+_RESPELT = r"\A(?s:-?(?:\d+\.\d+(?:E-?\d+)?|Infinity)\z|[\[{].*(?:\d\.\d|Infinity))"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(\.\d{1,6})?"
 
@@ -34,25 +38,62 @@ def decode_payload(value: Column) -> Column:
 def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
     """Read top-level keys of a JSON object into a struct that also has a ``readable`` flag.
 
-    ``fields`` maps each key to a type. STRING takes any value, as compact JSON unless it is a
-    string; DOUBLE takes numbers only; VARIANT keeps the value with its JSON type. A value that
-    does not fit is null and leaves the others intact. If ``json`` is anything but one whole
-    object, ``readable`` is false and every field is null.
+    ``fields`` maps each key to a type. STRING takes any value, as compact JSON with its numbers as
+    they were sent unless it is a string; DOUBLE takes numbers only; VARIANT keeps numbers apart
+    from other values. A value that does not fit is null and leaves the others intact. If ``json``
+    is anything but one whole object, ``readable`` is false and every field is null.
     """
-    # These types take any value but a variant with a repeated key, so an error means damage.
-    lenient = [f"`{key}` {'VARIANT' if kind == 'DOUBLE' else kind}" for key, kind in fields.items()]
-    schema = ", ".join([*lenient, f"{_DAMAGE} STRING"])
-
-    def typed(parsed: Column) -> Column:
-        readable = parsed.isNotNull() & parsed[_DAMAGE].isNull()
 
+    def typed(readable: Column, values: Mapping[str, Column]) -> Column:
         def field(key: str) -> Column:
-            value = json_number(parsed[key]) if fields[key] == "DOUBLE" else parsed[key]
+            value = json_number(values[key]) if fields[key] == "DOUBLE" else values[key]
             return F.when(readable, value).alias(key)
 
         return F.struct(readable.alias("readable"), *map(field, fields))
 
-    return let(F.from_json(json, schema, _STRICT_JSON), typed)
+    def second_reading(readable: Column) -> Column:
+        verbatim = F.when(readable, _with_own_digits(json, fields))
+        return let(verbatim, lambda parsed: typed(readable, {key: parsed[key] for key in fields}))
+
+    def checked(parsed: Column) -> Column:
+        # One reading does for all but rare payloads: Spark rejects a variant that has a repeated
+        # key, and writes a fraction that it reads as a string in a notation of its own.
+        strings = (parsed[key] for key, kind in fields.items() if kind == "STRING")
+        doubtful = reduce(or_, (text.rlike(_RESPELT) for text in strings), ~_is_whole(parsed))
+        again = let(_is_whole(_read_object(json, {"_any": "STRING"})), second_reading)
+        return F.when(doubtful, again).otherwise(typed(F.lit(True), {k: parsed[k] for k in fields}))
+
+    lenient = {key: "VARIANT" if kind == "DOUBLE" else kind for key, kind in fields.items()}
+    return let(_read_object(json, lenient), checked)
+
+
+def _read_object(json: Column, fields: Mapping[str, str]) -> Column:
+    columns = [f"`{key}` {kind}" for key, kind in {**fields, _DAMAGE: "STRING"}.items()]
+    return F.from_json(json, ", ".join(columns), _STRICT_JSON)
+
+
+def _is_whole(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed[_DAMAGE].isNull()
+
+
+def _with_own_digits(json: Column, fields: Mapping[str, str]) -> Column:
+    """Read a sound object with its numbers in quotes, behind a mark that it cannot contain."""
+
+    def read(mark: Column) -> Column:
+        quoted = F.regexp_replace(json, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        marked = F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?'))
+
+        def field(parsed: Column, key: str) -> Column:
+            text = F.regexp_replace(parsed[key], marked, "$1")
+            if fields[key] == "STRING":
+                return text.alias(key)
+            number = F.when(parsed[key].startswith(mark), F.try_parse_json(text))
+            return number.otherwise(text.cast("variant")).alias(key)
+
+        as_strings = _read_object(quoted, dict.fromkeys(fields, "STRING"))
+        return let(as_strings, lambda parsed: F.struct(*(field(parsed, key) for key in fields)))
+
+    return let(F.md5(json), read)
 
 
 def json_number(value: Column) -> Column:
@@ -87,12 +128,15 @@ def json_key_types(json: Column) -> Column:
     return let(F.sort_array(F.transform(entries, describe)), last_of_each)
 
 
-def epoch_time(value: Column, unit: str = "ms") -> Column:
-    """The instant in a variant that holds an epoch, as a number or as quoted digits."""
+def epoch_time(value: Column, unit: str = "ms", quoted: bool = True) -> Column:
+    """The instant in a variant that holds an epoch, as a number or else as ``quoted`` digits."""
     multiplier, divisor = MILLIS_PER_UNIT[unit]
-    text = value.try_cast("string")
-    epoch = F.when(text.rlike(r"\A\d+\z"), text.try_cast("double")).otherwise(json_number(value))
-    return from_epoch_millis(epoch * multiplier / divisor)
+    text, number = value.try_cast("string"), json_number(value)
+    usable = number.isNotNull() | (F.lit(quoted) & text.rlike(r"\A\d+\z"))
+    # The digits are cut as text, because a double would round a long fraction up.
+    digits = F.regexp_extract(text, r"\A(\d++(?:\.\d{1,3})?)\d*+\z", 1).try_cast("decimal(22, 3)")
+    millis = F.coalesce(F.floor(digits * multiplier / divisor), number * multiplier / divisor)
+    return from_epoch_millis(F.when(usable, millis))
 
 
 def creation_time(text: Column) -> Column:

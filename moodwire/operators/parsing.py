@@ -16,13 +16,17 @@ from moodwire.functions.payloads import (
     parse_json,
     zoned_time,
 )
-from moodwire.functions.times import from_epoch_millis
 
 _STRINGS = {"id": "STRING", "user": "STRING", "text": "STRING", "platform": "STRING"}
 
 POST_FIELDS = {**_STRINGS, "timestamp": "DOUBLE"}
 TIMED_POST_FIELDS = {**_STRINGS, "timestamp": "VARIANT", "created_at": "STRING"}
-SCORED_POST_FIELDS = {**POST_FIELDS, "sentiment_score": "DOUBLE", "processed_at": "STRING"}
+SCORED_POST_FIELDS = {
+    **_STRINGS,
+    "timestamp": "VARIANT",
+    "sentiment_score": "DOUBLE",
+    "processed_at": "STRING",
+}
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -70,7 +74,7 @@ def parse_scored_posts(messages: DataFrame) -> DataFrame:
     """Read messages of the scored topic into typed posts. No defaults are filled in."""
     return read_fields(messages, SCORED_POST_FIELDS).withColumns(
         {
-            "timestamp": from_epoch_millis(F.col("timestamp")),
+            "timestamp": epoch_time(F.col("timestamp"), quoted=False),
             "processed_at": zoned_time(F.col("processed_at")),
         }
     )

@@ -31,6 +31,36 @@ def test_a_bad_field_leaves_the_others_and_a_bad_payload_leaves_the_row():
     assert in_order(parsing.parse_posts(messages(*cases)), *POST_COLUMNS) == list(cases.values())
 
 
+def test_an_object_with_a_repeated_key_spoils_only_its_own_field():
+    sent = messages(
+        b'{"id":"a","user":"u","text":"t","timestamp":{"x":1,"x":2},"sentiment_score":0.5,'
+        b'"created_at":"2025-06-10 10:00:00"}',
+        b'{"id":"b","timestamp":1749513600000,"sentiment_score":[{"x":1,"x":2}]}',
+    )
+    assert in_order(parsing.parse_posts(sent), *POST_COLUMNS)[0] == ("a", "u", "t", None, None)
+    timed = in_order(parsing.normalize_event_time(sent), "timestamp", "time_source")
+    assert timed[0] == (at(36_000), "created_at")
+    scored = in_order(parsing.parse_scored_posts(sent), "readable", "timestamp", "sentiment_score")
+    assert scored == [(True, None, 0.5), (True, at(0), None)]
+
+
+def test_a_number_in_a_string_field_keeps_its_digits():
+    nested = r'{"a":[-1.50,2E3],"\"7":"0.5"}'
+    cases = {
+        b'{"id":12345678.5,"user":0.0001,"timestamp":5}': ("12345678.5", "0.0001", None, None, 5.0),
+        rb'{"id": {"a": [-1.50, 2E3], "\"7": "0.5"}, "timestamp": "5"}': (nested, *NOTHING[1:]),
+        b'{"id":"1.0E7","user":"[2.50]","text":1e999}': ("1.0E7", "[2.50]", "1e999", None, None),
+        b'{"id":1.5,2:3}': NOTHING,
+    }
+    assert in_order(parsing.parse_posts(messages(*cases)), *POST_COLUMNS) == list(cases.values())
+
+
+def test_the_fraction_of_an_epoch_is_dropped_and_never_rounded_up():
+    sent = messages(b'{"timestamp":1749513600000.99999}', b'{"timestamp":1.7495136e12}')
+    assert column(parsing.normalize_event_time(sent), "timestamp") == [at(0)] * 2
+    assert column(parsing.parse_scored_posts(sent), "timestamp") == [at(0)] * 2
+
+
 def test_event_time_prefers_a_usable_epoch_and_guesses_no_unit():
     noon = "2025-03-09 02:30:00"
     sent, created = datetime(2025, 12, 7, 14, 7, 59, 0, UTC), datetime(2025, 3, 9, 2, 30, 0, 0, UTC)

@@ -34,7 +34,9 @@ def plan_of(spark, dataset):
 def test_parsing_and_scoring_need_no_shuffle_no_python_and_one_parse(data, scorer):
     shown = plan(scorer(valid_posts(data.table("raw_messages"))).where("platform = 'chat'"))
     assert not re.search("Exchange|Join|Python", shown)
-    assert shown.count("from_json") == 1
+    # The one typed parse, and the two of the second reading that only doubtful payloads get.
+    assert shown.count("from_json") == 3
+    assert len(re.findall(r"CASE WHEN .*from_json.*from_json.* ELSE ", shown)) == 1
 
 
 def test_a_filter_does_not_call_a_custom_scorer_twice(data):
