@@ -5,16 +5,18 @@ A term is a ``valence`` (it carries sentiment), a ``booster`` or a ``negator``.
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodwire.functions.expressions import dictionary
 from moodwire.functions.text import strip_space
-from moodwire.operators.joins import fits_broadcast, join_lookup
+from moodwire.operators.joins import fits_broadcast
 from moodwire.schemas import LEXICON_LINE, LEXICON_TERM
 from moodwire.sources.tables import Table
-from moodwire.workspace import cut_lineage
 
 KINDS = ("valence", "booster", "negator")
 
@@ -24,6 +26,7 @@ INLINE_TERMS = 50_000
 MERGED_TERM = f"{LEXICON_TERM}, change STRING NOT NULL"
 REJECTED_LINE = f"{LEXICON_LINE}, problem STRING NOT NULL"
 
+_CHUNKS_PER_TASK = 64
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
 
@@ -31,8 +34,8 @@ class Lexicon:
     """A table of unique terms, made ready for expressions to look words up in.
 
     A lexicon of the usual size becomes a constant of the plan: scoring is then a projection
-    with no join, shuffle or Python, and runs on streams too. A larger one is joined to the
-    words of each text instead, which gives the same results on tables and micro-batches.
+    with no join, shuffle or Python. A larger one is joined to the words of each text instead.
+    Both give the same results, on tables and on streams to any sink.
     """
 
     def __init__(self, terms: DataFrame, inline_limit: int = INLINE_TERMS):
@@ -56,21 +59,42 @@ class Lexicon:
         """Add columns that call :meth:`weight_of` on members of each row's array ``words``."""
         if self.is_inline:
             return rows.withColumns(dict(columns))
-        if rows.isStreaming:
-            raise ValueError("a lexicon this large needs a sink that is written batch by batch")
-        # Posts have no unique key, and a generated one is only stable once it is saved.
-        keyed = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
-        used = keyed.select("_row", F.explode(F.array_distinct(words)).alias("term"))
-        found = join_lookup(used, self.terms, ["term"]).groupBy("_row").agg(_maps_by_kind())
-        return keyed.join(found, "_row", "left").withColumns(dict(columns)).drop("_row", "_terms")
+        return _with_known_terms(rows, words, self.terms).withColumns(dict(columns)).drop("_terms")
 
 
-def _maps_by_kind() -> Column:
+def _with_known_terms(rows: DataFrame, words: Column, terms: DataFrame) -> DataFrame:
+    """Add ``_terms``: for each kind, a map of those of the row's words that are such terms.
+
+    Rows and their words pass through the join side by side, and meet again by chunk, which is a
+    fixed share of the task that read them. So the input is read once and needs no key, and since
+    nothing is aggregated, a stream keeps no state.
+    """
+    carried = rows.select(F.struct("*").alias("row"), F.array_distinct(words).alias("words"))
+    share = F.pmod(F.xxhash64("words"), F.lit(_CHUNKS_PER_TASK))
+    chunked = carried.withColumn("chunk", F.concat_ws("/", F.spark_partition_id(), share))
+
+    def entry(term: Column, cargo: Column) -> Column:
+        return F.struct(term.alias("term"), cargo.cast(carried.schema.toNullable()).alias("cargo"))
+
+    questions = F.transform("words", lambda word: entry(word, F.lit(None)))
+    entries = F.array_append(questions, entry(F.col("chunk"), F.struct("row", "words")))
+    known = terms.select("term", F.struct("term", "kind", "weight").alias("known"))
+    answered = chunked.select("chunk", F.inline(entries)).join(known, "term", "left")
+    answered = answered.where("cargo IS NOT NULL OR known IS NOT NULL")
+    schema = answered.select("cargo.row", F.array("known").alias("found")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def attach(chunk: pa.Table) -> pa.Table:
+        row, asked = chunk["cargo"].drop_null().combine_chunks().flatten()
+        found = chunk["known"].take(pc.index_in(asked.values, chunk["term"])).combine_chunks()
+        return pa.table([row, pa.ListArray.from_arrays(asked.offsets, found)], schema=arrow_schema)
+
     def of_kind(kind: str) -> Column:
-        entry = F.when(F.col("kind") == kind, F.struct("term", "weight"))
-        return F.map_from_entries(F.collect_list(entry)).alias(kind)
+        found = F.filter("found", lambda term: term["kind"] == kind)
+        return F.map_from_arrays(found["term"], found["weight"]).alias(kind)
 
-    return F.struct(*map(of_kind, KINDS)).alias("_terms")
+    regrouped = answered.groupBy("chunk").applyInArrow(attach, schema)
+    return regrouped.select("row.*", F.struct(*map(of_kind, KINDS)).alias("_terms"))
 
 
 def broadcast_valences(terms: DataFrame) -> Broadcast[dict[str, float]]:
