@@ -4,8 +4,10 @@ Needs the ``protobuf`` package on every machine.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from operator import attrgetter, methodcaller
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,17 +88,23 @@ def check_binary_messages(messages: DataFrame, schema: Sequence[Field] = POST_SC
     @F.arrow_udf(decoded_type)
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         message = load_class()
+        blank = message()
 
-        def read(payload: bytes | None) -> dict:
+        def read(payload: bytes | None):
             try:
-                fields = message.FromString(payload)
+                return message.FromString(payload)
             except (DecodeError, TypeError):
-                return {"readable": False}
-            present = {name: getattr(fields, name) for name in names if fields.HasField(name)}
-            return {"readable": True, **present}
+                return blank
+
+        def column(posts: list, name: str) -> pa.Array:
+            absent = ~np.fromiter(map(methodcaller("HasField", name), posts), bool, len(posts))
+            return pa.array(list(map(attrgetter(name), posts)), arrow_type[name].type, mask=absent)
 
         for payloads in batches:
-            yield pa.array([read(payload) for payload in payloads.to_pylist()], arrow_type)
+            posts = list(map(read, payloads.to_numpy(zero_copy_only=False)))
+            readable = pa.array([post is not blank for post in posts], pa.bool_())
+            fields = [readable, *(column(posts, name) for name in names)]
+            yield pa.StructArray.from_arrays(fields, type=arrow_type)
 
     instants = {
         field.name: from_epoch_millis(F.col(field.name), first_year=1)
