@@ -16,7 +16,6 @@ from moodwire.functions.labels import LABELS, sentiment_label
 from moodwire.functions.times import date_literal, utc_date
 from moodwire.models.classifier import SentimentModel
 from moodwire.models.evaluation import usable
-from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.tables import MergeTable, Table
 from moodwire.workspace import cached
@@ -35,11 +34,8 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self.versions = MergeTable(
-            spark,
-            f"{path}/versions",
-            MODEL_VERSION,
-            lambda rows: latest_per_key(rows, ["month_start"], ["trained_at"]),
+        self.versions = MergeTable.of_latest(
+            spark, f"{path}/versions", MODEL_VERSION, ["month_start"], ["trained_at"]
         )
         self.current = Table(spark, f"{path}/current", "scorer STRING, model STRING")
 

@@ -10,7 +10,7 @@ from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.scoring import Scorer, lexicon_scorer
 from moodwire.schemas import QUARANTINED_MESSAGE, STORED_POST
 from moodwire.sources.datasets import Dataset
-from moodwire.sources.replay import REPLAY_BATCHES, Feed, in_arrival_order, replay
+from moodwire.sources.replay import REPLAY_BATCHES, Feed, replay
 from moodwire.sources.tables import DayTable, Table
 from moodwire.sources.transports import batch_bytes, stream_files
 from moodwire.streaming.runner import StreamSettings
@@ -55,9 +55,13 @@ class Run:
         """The run's table of rejected messages."""
         return self.table("quarantine", QUARANTINED_MESSAGE)
 
-    def warehouse(self, schema: str = STORED_POST) -> DayTable:
-        """An empty warehouse table in the work folder."""
-        return DayTable(self.spark, self.path("posts"), schema)
+    def catalog_name(self) -> str:
+        """A table name that no other run uses."""
+        return self._folder.rpartition("/")[2].replace("-", "_")
+
+    def warehouse(self, schema: str = STORED_POST, name: str | None = None) -> DayTable:
+        """An empty warehouse table in the work folder, published if it is given a ``name``."""
+        return DayTable(self.spark, self.path("posts"), schema, name=name)
 
     def loaded_warehouse(self) -> DayTable:
         """A warehouse table that holds a copy of the stored posts."""
@@ -75,20 +79,13 @@ class Run:
         most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return min(most, self.data.size(table) // bytes_each + 1)
 
-    def feed(
-        self, name: str, arrival: str, columns: Sequence[str] = ("*",), in_order: bool = False
-    ) -> Feed:
-        """The named table as the input of a stream, in several batches.
+    def feed(self, name: str, arrival: str, columns: Sequence[str] = ("*",)) -> Feed:
+        """The needed ``columns`` of the named table as the input of a stream.
 
-        A table of several files is read where it is. A single file, or a table that must come
-        ``in_order`` of the time ``arrival``, has the needed ``columns`` delivered span by span.
+        They come in order of the time ``arrival``, in several spans of one batch's bytes at most.
         """
-        rows = self.data.table(name)
-        if in_order or len(rows.inputFiles()) < REPLAY_BATCHES:
-            spans = in_arrival_order(rows.select(*columns), arrival)
-            return Feed(self.path(name), deliveries=spans)
-        limit = min(self.data.size(name) // REPLAY_BATCHES + 1, batch_bytes(self.spark))
-        return Feed(self.data.location(name), {"maxBytesPerTrigger": str(limit)})
+        spans = REPLAY_BATCHES + self.data.size(name) // batch_bytes(self.spark)
+        return Feed(self.path(name), self.data.table(name).select(*columns), arrival, spans)
 
     def replay_posts(
         self,
@@ -96,18 +93,17 @@ class Run:
         table: Table,
         columns: Sequence[str],
         state: int = STATE_PER_WINDOW,
-        in_order: bool = False,
     ) -> DataFrame:
         """Stream the stored posts through ``job`` into ``table``, and read that back.
 
         The job sees their two times and these further ``columns``.
         """
         columns = ["timestamp", "processed_at", *columns]
-        feed = self.feed("stored_posts", "processed_at", columns, in_order)
+        feed = self.feed("stored_posts", "processed_at", columns)
         settings = self.drain(self.state_partitions("stored_posts", state))
 
         def drain() -> StreamingQuery:
-            posts = stream_files(self.spark, feed.path, STORED_POST, feed.options)
+            posts = stream_files(self.spark, feed.path, STORED_POST)
             return job(posts.select(*columns), table, settings)
 
         replay([feed], drain)

@@ -27,6 +27,17 @@ class Folder:
         child._handle = self._parse(child.path)
         return child
 
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        parent = copy.copy(self)
+        parent.path, parent._is_own = self.path.rpartition("/")[0], False
+        parent._handle = self._parse(parent.path)
+        return parent
+
+    def uri(self) -> str:
+        """The path in full, as other applications need it."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._handle)

@@ -3,40 +3,45 @@
 This is how a stateful job is primed with history, or tried out before it goes live.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.sources.folders import Folder
+
 REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder for a stream to follow with these options, and the rows that are still to come."""
+    """Rows that are to reach the folder ``path`` in so many spans of their time of ``arrival``."""
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
-    deliveries: Sequence[DataFrame] = ()
+    rows: DataFrame
+    arrival: str
+    spans: int = REPLAY_BATCHES
 
 
-def in_arrival_order(
-    rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
-) -> list[DataFrame]:
-    """Cut all rows into consecutive spans of the non-null time ``arrival``, of similar size.
+def arrival_span(rows: DataFrame, arrival: str, spans: int) -> Column:
+    """Each row's span, from 0, among spans of similar size along the non-null time ``arrival``.
 
     Rows that arrived together stay together, so some spans may be empty.
     """
-    shares = [step / batches for step in range(1, batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).head()[0]
-    spans = []
-    for micros in (quantiles or [0] * batches)[:-1]:
-        has_arrived = F.col(arrival) <= F.timestamp_micros(F.lit(micros))
-        spans.append(rows.where(has_arrived))
-        rows = rows.where(~has_arrived)
-    return [*spans, rows]
+    shares, micros = [step / spans for step in range(1, spans + 1)], F.unix_micros(arrival)
+    ends = rows.agg(F.percentile_approx(micros, shares, 100 * spans)).head()[0] or [0]
+    return F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < micros))
+
+
+def in_arrival_order(
+    rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
+) -> list[DataFrame]:
+    """The rows of each :func:`arrival_span`, for callers that need only a few."""
+    span = arrival_span(rows, arrival, batches)
+    return [rows.where(span == number) for number in range(batches)]
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
@@ -45,9 +50,20 @@ def deliver(rows: DataFrame, inbox: str) -> None:
 
 
 def replay(feeds: Sequence[Feed], drain: Callable[[], StreamingQuery]) -> None:
-    """Let a job drain its feeds. After each delivery it resumes from its checkpoint."""
-    for step in range(max(1, *(len(feed.deliveries) for feed in feeds))):
+    """Let a job drain its feeds. After each span it resumes from its checkpoint.
+
+    A feed is written once, out of the job's sight, and its spans are then moved into view.
+    """
+    with ExitStack() as stack:
+        deliveries = []
         for feed in feeds:
-            if step < len(feed.deliveries):
-                deliver(feed.deliveries[step], feed.path)
-        drain().awaitTermination()
+            inbox = Folder(feed.rows.sparkSession, feed.path)
+            staged = stack.enter_context(inbox.staging()) / "spans"
+            span = arrival_span(feed.rows, feed.arrival, feed.spans)
+            feed.rows.withColumn("span", span).write.partitionBy("span").parquet(staged.path)
+            deliveries.append((staged, inbox))
+        for number in range(max(feed.spans for feed in feeds)):
+            for staged, inbox in deliveries:
+                if (due := staged / f"span={number}").exists():
+                    due.move_to(inbox / f"span-{number}")
+            drain().awaitTermination()

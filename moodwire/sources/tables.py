@@ -9,8 +9,8 @@ rows starts a new *version* beside the old one, and readers take the highest::
 
 Nothing is overwritten, so running queries keep their input. A job removes only versions that it
 wrote itself and has long since replaced; :func:`superseded_folders` lists the others. A table
-expects one writer at a time and, as streaming checkpoints do, a file system that renames folders
-atomically.
+may be appended to while it is consolidated, but takes one replacing writer at a time. It needs a
+file system that renames folders atomically; on any other, write through a :class:`Connector`.
 """
 
 import re
@@ -20,6 +20,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
+from itertools import compress
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,10 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from moodwire.functions.expressions import dictionary
 from moodwire.functions.times import date_literal, utc_date
+from moodwire.operators.joins import join_lookup
+from moodwire.operators.ordered import latest_per_key
 from moodwire.schemas import STORED_POST
+from moodwire.sources.catalog import CatalogEntry
 from moodwire.sources.folders import Folder
 
 RETENTION_DAYS = 90
@@ -51,11 +56,15 @@ class Appendable(Protocol):
 
 @dataclass(frozen=True)
 class Connector:
-    """One of Spark's own streaming sinks, such as ``parquet``, ``console`` or ``bigquery``."""
+    """A table or sink that a Spark data source keeps, such as ``parquet`` or ``bigquery``."""
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table where it lies, as any reader of its format sees it."""
+        return spark.read.format(self.format).options(**self.options).load()
+
 
 Sink = Appendable | Connector
 
@@ -76,8 +85,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        folders = [version.path for version in self._versions.all()[-1:]]
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        return self._read(self._versions.all()[-1:])
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one of the current loads."""
+        return self._read([self._versions.current() / f"load={load}"])
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows, unless a load of this name was published before."""
@@ -91,11 +103,15 @@ class Table:
         """How many loads make up the current rows."""
         return self._versions.load_count()
 
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
+
     def _write(self, rows: DataFrame, load: str, replace: bool) -> None:
         # A repeated load is still computed, because a stateful stream saves its state that way.
         with self._folder.staging() as staging:
             staged = staging / "rows"
-            _conform(rows, self.schema).write.parquet(f"{staged.path}/load={load}")
+            conform(rows, self.schema).write.parquet(f"{staged.path}/load={load}")
             if version := self._versions.publish(staged, load, replace):
                 self._own_versions.append(version)
         if len(self._own_versions) > self.KEPT_VERSIONS:
@@ -106,7 +122,7 @@ class MergeTable(Table):
     """A table that is updated in place, as far as its readers can tell.
 
     ``merge`` folds rows into their current form, for instance the newest per key. It must give
-    the same result however its input was folded before.
+    the same result however its input was folded before, and fold only rows with equal ``keys``.
     """
 
     # What rewriting may cost per load: a fixed amount, or a multiple of the load's own size.
@@ -114,15 +130,38 @@ class MergeTable(Table):
     REWRITE_FACTOR = 2
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
     ):
         super().__init__(spark, path, schema)
-        self._merge = merge
+        self._merge, self._key = merge, F.xxhash64(*keys).alias("_key")
+
+    @classmethod
+    def of_latest(
+        cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]
+    ) -> "MergeTable":
+        """A table with one row per key: the greatest by ``order``."""
+        return cls(spark, path, schema, partial(latest_per_key, keys=keys, order=order), keys)
 
     def read(self) -> DataFrame:
-        """The current rows, with any changes that are still pending folded in."""
-        pending = self.load_count() > 1
-        return self._merge(super().read()) if pending else super().read()
+        """The current rows. Only the keys that have pending changes are folded."""
+        if self.load_count() <= 1:
+            return super().read()
+        *pending, bulk = sorted(self._versions.loads().values(), key=Folder.size)
+        changes, stored = self._read(pending), self._read([bulk])
+        stored = self._marked(stored, changes)
+        touched, settled = (
+            stored.where(test).select(*self.schema.names) for test in ("_hit", "_hit IS NULL")
+        )
+        return settled.unionByName(self._merge(touched.unionByName(changes)))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``; the others are dropped before folding."""
+        return self._merge(self._marked(super().read(), wanted).where("_hit").drop("_key", "_hit"))
 
     def upsert(self, changes: DataFrame, load: str | None = None) -> None:
         """Fold the changes into the table, unless a load of this name was published before.
@@ -140,6 +179,10 @@ class MergeTable(Table):
         if cost_per_load < self.REWRITE_FACTOR * (current / f"load={load}").size():
             self.replace(self.read())
 
+    def _marked(self, stored: DataFrame, others: DataFrame) -> DataFrame:
+        keys = others.select(self._key).distinct().withColumn("_hit", F.lit(True))
+        return join_lookup(stored.select("*", self._key), keys, ["_key"], "left")
+
 
 class DayTable:
     """The warehouse table: one partition per UTC date of ``timestamp``, sorted within files.
@@ -149,6 +192,9 @@ class DayTable:
 
     A write first counts its rows per day. Where they are costly to compute, ``dated_like`` gives
     cheaper rows with much the same ``timestamp`` to count instead; it affects only the speed.
+
+    With a ``name``, the table is published in the session's catalog, where every write keeps it
+    current. Plain SQL then sees no replaced or expired rows, as a reader of the folder would.
     """
 
     def __init__(
@@ -157,6 +203,7 @@ class DayTable:
         path: str,
         schema: str = STORED_POST,
         cluster_by: Sequence[str] = ("platform", "user"),
+        name: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
@@ -165,6 +212,8 @@ class DayTable:
         self._folder.require_only("event_date")
         for day in self._days()[:1]:
             (self._folder / f"event_date={day}").require_only("version")
+        self._entry = name and CatalogEntry(spark, name, self.schema, self._folder.uri())
+        self._refresh_entry()
 
     def read(self, with_load: bool = False) -> DataFrame:
         """The current rows with their ``event_date``, and on request the name of their ``load``."""
@@ -179,7 +228,11 @@ class DayTable:
         self, rows: DataFrame, load: str | None = None, dated_like: DataFrame | None = None
     ) -> None:
         """Add the rows to every day that does not hold a load of this name yet."""
-        self._write(_conform(rows, self.schema), dated_like, _load_name(load), replace=False)
+        load = _load_name(load)
+        days = self._write(conform(rows, self.schema), dated_like, load, replace=False)
+        if self._entry:
+            folders = {(day, load): self._day(day).current() / f"load={load}" for day in days}
+            self._entry.add({key: place.uri() for key, place in folders.items() if place.exists()})
 
     def replace(
         self,
@@ -190,29 +243,57 @@ class DayTable:
     ) -> None:
         """Make the days from ``first`` through ``last`` hold exactly their share of ``rows``."""
         in_range = utc_date("timestamp").between(date_literal(first), date_literal(last))
-        wanted = _conform(rows, self.schema).where(in_range)
+        wanted = conform(rows, self.schema).where(in_range)
         dated_like = None if dated_like is None else dated_like.where(in_range)
         written = self._write(wanted, dated_like, _load_name(None), replace=True)
         for day in set(self._days(first, last)).difference(written):
             self._day(day).clear()
+        self._refresh_entry()
 
     def expire(self, as_of: date, days: int = RETENTION_DAYS) -> list[date]:
         """Empty every day that is ``days`` or more before ``as_of``; return those that had rows."""
         aged = self._days(date.min, as_of - timedelta(days))
-        return [date.fromisoformat(day) for day in aged if self._day(day).clear()]
+        emptied = [date.fromisoformat(day) for day in aged if self._day(day).clear()]
+        self._refresh_entry()
+        return emptied
 
     def consolidate(self, first: date = date.min, last: date = date.max) -> list[date]:
         """Rewrite each of these days that has several loads as one; return the days rewritten.
 
-        A stream leaves a day thousands of small files, which slow down every reader.
+        A stream leaves a day thousands of small files, which slow down every reader. It may keep
+        running: a day that receives a load in the meantime is left as it is, for a later run.
         """
-        scattered = [day for day in self._days(first, last) if self._day(day).load_count() > 1]
-        if scattered:
-            # The files' own schema, so that no column is lost that this object was not told of.
-            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            rows = reader.parquet(*self._folders(scattered))
-            self._write(rows, None, _load_name(None), replace=True)
-        return list(map(date.fromisoformat, scattered))
+        loads = {day: self._day(day).loads() for day in self._days(first, last)}
+        loads = {day: found for day, found in loads.items() if len(found) > 1}
+        if not loads:
+            return []
+        versions = {day: next(iter(found.values())).parent() for day, found in loads.items()}
+
+        def arrivals(day: str) -> set[str]:
+            return set(versions[day].partition_values("load")) - loads[day].keys()
+
+        def unchanged(day: str) -> bool:
+            return self._day(day).current().path == versions[day].path and not arrivals(day)
+
+        # The files' own schema, so that no column is lost that this object was not told of.
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        rows = reader.parquet(*(load.path for found in loads.values() for load in found.values()))
+        rewritten = self._write(rows, None, _load_name(None), replace=True, only_if=unchanged)
+        for day in rewritten:
+            for load in arrivals(day):
+                slipped_in = reader.parquet(f"{versions[day].path}/load={load}")
+                self._write(slipped_in, None, _carried(load), replace=False)
+        self._refresh_entry()
+        return list(map(date.fromisoformat, rewritten))
+
+    def _refresh_entry(self) -> None:
+        if self._entry:
+            current = {
+                (day, load): folder.uri()
+                for day in self._days()
+                for load, folder in self._day(day).loads().items()
+            }
+            self._entry.show_only(current)
 
     def _days(self, first: date = date.min, last: date = date.max) -> list[str]:
         days = self._folder.partition_values("event_date")
@@ -233,7 +314,12 @@ class DayTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, dated_like: DataFrame | None, load: str, replace: bool
+        self,
+        rows: DataFrame,
+        dated_like: DataFrame | None,
+        load: str,
+        replace: bool,
+        only_if: Callable[[str], bool] = lambda day: True,
     ) -> list[str]:
         lane = _lane(rows if dated_like is None else dated_like)
         # Rebalancing gathers quiet days into one task, and splits any day or lane that is large.
@@ -249,12 +335,13 @@ class DayTable:
             clustered.write.partitionBy("event_date", "load").parquet(staged.path)
             days = staged.partition_values("event_date")
 
-            def publish(day: str) -> None:
-                self._day(day).publish(staged / f"event_date={day}", load, replace)
+            def publish(day: str) -> bool:
+                if allowed := only_if(day):
+                    self._day(day).publish(staged / f"event_date={day}", load, replace)
+                return allowed
 
             with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
-                list(pool.map(publish, days))
-        return days
+                return list(compress(days, pool.map(publish, days)))
 
 
 def read_table(
@@ -297,6 +384,10 @@ class _Versions:
     def load_count(self) -> int:
         return self.current().partition_count("load")
 
+    def loads(self) -> dict[str, Folder]:
+        version = self.current()
+        return {load: version / f"load={load}" for load in version.partition_values("load")}
+
     def publish(self, staged: Folder, load: str, replace: bool) -> Folder | None:
         """Publish the load inside ``staged``; if that starts a version, return the version."""
         name = f"load={load}"
@@ -304,7 +395,12 @@ class _Versions:
         if any((self._version(number) / name).exists() for number in reversed(numbers)):
             return None
         if numbers and not replace:
-            (staged / name).move_to(self._version(numbers[-1]) / name)
+            added = (staged / name).move_to(self._version(numbers[-1]) / name)
+            if self._version(numbers[-1] + 1).exists():
+                # The version was superseded just now, so the load follows into the new one.
+                carried = self.current() / f"load={_carried(load)}"
+                if not carried.exists():
+                    added.move_to(carried)
             return None
         self._folder.create()
         return staged.move_to(self._version(numbers[-1] + 1 if numbers else 0))
@@ -326,8 +422,11 @@ class _Versions:
 def _lane(dated: DataFrame) -> Column:
     """A salt that deals out each day that dominates a write, as today does in a stream."""
     day = utc_date("timestamp").cast("string")
-    counts = dict(dated.groupBy(day).count().collect())
-    busy = BUSY_DAY_SHARE * sum(counts.values())
+    # The total comes first, and only so many days can have that share of it.
+    busiest = dated.select(day.alias("day")).dropna().groupBy("day").count().rollup("day")
+    busiest = busiest.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "day")
+    counts = dict(busiest.take(1 + int(1 / BUSY_DAY_SHARE)))
+    busy = BUSY_DAY_SHARE * (counts.pop(None, None) or 0)
     lanes = {
         name: min(_MOST_LANES, count // _ROWS_PER_LANE + 1)
         for name, count in counts.items()
@@ -338,6 +437,11 @@ def _lane(dated: DataFrame) -> Column:
     return F.pmod(scatter, F.coalesce(dictionary(lanes, "INT")(day), F.lit(1)))
 
 
+def _carried(load: str) -> str:
+    """The name under which a load that just missed a new version is added to it, once."""
+    return f"{load}-carried"
+
+
 def _load_name(load: str | None) -> str:
     if load is None:
         return f"run-{uuid.uuid4().hex}"
@@ -346,8 +450,9 @@ def _load_name(load: str | None) -> str:
     return load
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """The table's columns in its types; a null where it allows none fails the write."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     # Spark would take an absent column `user` to mean the name of whoever runs the job.
     if absent := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"the rows lack the table's columns {absent}")

@@ -8,6 +8,7 @@ Every transport yields the same envelope, so a job does not care which one feeds
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal, Protocol
@@ -24,7 +25,9 @@ from moodwire.sources.tables import Table
 # Where a stream with a new checkpoint begins: at either end, or at an offset per partition.
 Start = Literal["latest", "earliest"] | Mapping[int, int]
 
+# What a batch takes of a backlog, unless the options say otherwise. The rest waits for the next.
 BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_MESSAGES_PER_CORE = 500_000
 
 _ENVELOPE = {
     "topic_partition": "bigint",
@@ -34,7 +37,9 @@ _ENVELOPE = {
     "value": "binary",
 }
 # Spark numbers the rows of a task in the low 33 bits of a generated id.
-_OFFSETS_PER_LOAD = 1 << 33
+_ROWS_PER_TASK = 1 << 33
+# Spark would pass over a file that is a week older than the newest, as a restored one is.
+_ANY_FILE_AGE = "365000d"
 
 
 class MessageSource(Protocol):
@@ -61,11 +66,13 @@ class KafkaTopic:
         """The connector's options. Offsets that the broker has dropped are passed over."""
         if not isinstance(start, str):
             start = json.dumps({self.name: {str(key): value for key, value in start.items()}})
+        batch_messages = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(batch_messages),
             **self.options,
         }
 
@@ -85,6 +92,19 @@ class KafkaTopic:
         rows.select("value").write.format(self.format).options(**options).mode("append").save()
 
 
+@dataclass
+class _TopicEnds:
+    """The next offset of each partition, as it was when the topic had so many loads."""
+
+    loads: int = 0
+    offsets: dict[str, int] = field(default_factory=dict)
+
+    def advance(self, messages: DataFrame, loads: int) -> None:
+        by_partition = messages.groupBy(F.col("topic_partition").cast("string"))
+        self.offsets.update(by_partition.agg(F.max("topic_offset") + 1).collect())
+        self.loads = loads
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """Parquet files of topic messages: an archived topic, or a stand-in for a broker.
@@ -96,6 +116,7 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
     min_partitions: int = 0
+    _ends: _TopicEnds = field(default_factory=_TopicEnds, init=False, repr=False, compare=False)
     redelivers: ClassVar[bool] = False
 
     def read(self) -> DataFrame:
@@ -119,17 +140,21 @@ class FolderTopic:
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Publish each row's ``value``, unless a load of this name was published before.
 
-        Each task writes one partition. Offsets rise within it and jump between loads.
+        Each task writes one partition, and continues it from its last offset.
         """
-        table = Table(self.spark, self.path, TOPIC_MESSAGE)
-        position = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD
-        messages = rows.select(
-            F.spark_partition_id().alias("topic_partition"),
-            (position + table.load_count() * _OFFSETS_PER_LOAD).alias("topic_offset"),
-            F.current_timestamp().alias("published_at"),
-            "value",
+        table, ends = Table(self.spark, self.path, TOPIC_MESSAGE), self._ends
+        if (loads := table.load_count()) != ends.loads:
+            ends.advance(table.read(), loads)
+        first = dictionary(ends.offsets, "BIGINT")(F.col("topic_partition").cast("string"))
+        position = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        placed = rows.select("value", F.spark_partition_id().alias("topic_partition"))
+        messages = placed.withColumns(
+            {"topic_offset": F.zeroifnull(first) + position, "published_at": F.current_timestamp()}
         )
+        load = load or f"run-{uuid.uuid4().hex}"
         table.append(messages, load)
+        if table.load_count() == loads + 1:
+            ends.advance(table.read_load(load), loads + 1)
 
     def _first_offsets(self, start: Start, checkpoint: str) -> dict[int, int]:
         """One offset per partition, as the first run chose them, so a restart skips nothing."""
@@ -232,7 +257,8 @@ def stream_files(
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader.options(**(options or {})).parquet(path)
 
 

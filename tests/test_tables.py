@@ -1,7 +1,6 @@
 """Tables: loads, versions, partitions and their upkeep."""
 
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +9,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodwire.operators import maintenance
-from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.reports import with_event_date
 from moodwire.operators.scoring import score_with
 from moodwire.plans.warehouse import consolidate_days
@@ -19,7 +17,17 @@ from moodwire.sources.datasets import stored_posts
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import DayTable, MergeTable, Table, read_table, superseded_folders
 from tests.awkward import DAY
-from tests.support import assert_same_rows, column, frame, messages, payload, post, posts, rows
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    messages,
+    payload,
+    plan,
+    post,
+    posts,
+    rows,
+)
 
 JUNE_10, JUNE_11, JUNE_12 = (date(2025, 6, day) for day in (10, 11, 12))
 
@@ -158,6 +166,59 @@ def test_consolidation_keeps_every_row_and_column(spark, table, tmp_path):
     assert rows(wider.read()) == before and len(wider.read().inputFiles()) == 3
 
 
+@pytest.mark.parametrize("moment", ["staging", "move_to"])
+def test_a_load_during_consolidation_is_kept(spark, table, tmp_path, monkeypatch, moment):
+    for prefix in "ab":
+        table.append(three_days(prefix))
+    step = getattr(Folder, moment)
+
+    def after_another_load(folder, *target):
+        monkeypatch.setattr(Folder, moment, step)
+        DayTable(spark, str(tmp_path)).append(posts(post(id="meanwhile")), "batch")
+        return step(folder, *target)
+
+    monkeypatch.setattr(Folder, moment, after_another_load)
+    assert table.consolidate(JUNE_10, JUNE_10) == ([JUNE_10] if moment == "move_to" else [])
+    table.append(posts(post(id="meanwhile")), "batch")
+    assert column(table.read_days([JUNE_10]), "id") == ["a0", "b0", "meanwhile"]
+
+
+def test_a_load_follows_a_consolidation_that_overtook_it(spark, table, tmp_path, monkeypatch):
+    for prefix in "ab":
+        table.append(posts(post(id=prefix)))
+    move = Folder.move_to
+
+    def after_consolidation(folder, target):
+        monkeypatch.setattr(Folder, "move_to", move)
+        assert DayTable(spark, str(tmp_path)).consolidate() == [JUNE_10]
+        return move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", after_consolidation)
+    table.append(posts(post(id="c")))
+    assert column(table.read(), "id") == ["a", "b", "c"]
+
+
+def test_plain_sql_sees_only_the_current_rows_of_a_published_table(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path / "it's here"), name="served")
+
+    def served(condition="true"):
+        return spark.sql(f"SELECT id FROM served WHERE {condition}")
+
+    for prefix in "ab":
+        table.replace(three_days(prefix))
+    assert column(served(), "id") == ["b0", "b1", "b2"]
+    for _ in range(2):
+        table.append(posts(post(id="c", time=DAY)), "batch")
+        assert column(served("event_date = '2025-06-11'"), "id") == ["b1", "c"]
+        table.consolidate()
+    before = files(tmp_path)
+    table.expire(JUNE_12, days=2)
+    assert column(served(), "id") == ["b1", "b2", "c"] and files(tmp_path) == before
+    assert "InMemoryFileIndex(1 paths)" in plan(served("event_date = '2025-06-12'"))
+    with pytest.raises(ValueError, match="another table"):
+        DayTable(spark, str(tmp_path / "other"), name="served")
+
+
 def test_compacting_again_keeps_the_same_posts(spark, dataset):
     stored = stored_posts(spark, dataset("awkward"))
     once = maintenance.latest_versions(stored)
@@ -166,8 +227,7 @@ def test_compacting_again_keeps_the_same_posts(spark, dataset):
 
 def test_a_large_merge_table_takes_changes_and_is_rewritten_only_now_and_then(spark, tmp_path):
     schema = "key INT, version INT"
-    newest = partial(latest_per_key, keys=["key"], order=["version"])
-    table = MergeTable(spark, str(tmp_path), schema, newest)
+    table = MergeTable.of_latest(spark, str(tmp_path), schema, ["key"], ["version"])
     table.REWRITE_BYTES = 1
     table.upsert(frame([(key, 1) for key in range(1000)], schema))
     loads = []

@@ -8,8 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.operators.offsets import offset_gaps
 from moodwire.operators.validation import valid_posts
 from moodwire.plans import messages
+from moodwire.plans.run import Run
+from moodwire.sources import transports
 from moodwire.sources.datasets import Dataset
 from moodwire.sources.generator import as_messages, generate_posts
 from moodwire.sources.replay import in_arrival_order
@@ -32,6 +35,19 @@ def test_a_kafka_address_becomes_the_connectors_options(spark):
         open_transport(spark, "kafka://a:9092")
 
 
+def test_a_backlog_in_kafka_is_read_in_bounded_batches(spark):
+    options = open_transport(spark, "kafka://a:9092/posts").reader_options("earliest")
+    assert int(options["maxOffsetsPerTrigger"]) == 500_000 * spark.sparkContext.defaultParallelism
+
+
+def test_a_larger_table_is_replayed_in_more_spans(spark, dataset, monkeypatch):
+    run = Run(spark, dataset("sample"))
+    assert run.feed("stored_posts", "processed_at").spans == 3
+    tenth = run.data.size("stored_posts") // (10 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(transports, "BATCH_BYTES_PER_CORE", tenth)
+    assert run.feed("stored_posts", "processed_at").spans == 13
+
+
 def test_kafka_records_get_the_common_envelope():
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = frame([(None, b"{}", 3, 9, at(1))], schema)
@@ -48,8 +64,11 @@ def test_a_folder_topic_gives_each_message_a_new_place_and_ignores_a_repeated_lo
     for load in ("a", "b", "b"):
         topic.append(spark.range(6, numPartitions=2).select(F.lit(load).alias("value")), load)
     places = rows(topic.read().where("topic_partition = 1"), "topic_offset", "value")
-    assert len(dict(places)) == 6
-    assert [value for _, value in places] == [b"a"] * 3 + [b"b"] * 3
+    assert places == list(enumerate([b"a"] * 3 + [b"b"] * 3))
+    FolderTopic(spark, str(tmp_path)).append(topic.read())
+    topic.append(topic.read())
+    assert len(set(rows(topic.read(), "topic_partition", "topic_offset"))) == 48
+    assert rows(offset_gaps(topic.read())) == []
 
 
 @pytest.mark.parametrize("batches", [1, 3, 9])
