@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.cli import reports, scorers, streams, upkeep
 from moodwire.session import build_session
+from moodwire.streaming.runner import StreamGroup
 
 COMMANDS = streams.COMMANDS | upkeep.COMMANDS | scorers.COMMANDS | reports.COMMANDS
 
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command: wait for its stream to end, or show or save its report."""
     args = build_parser().parse_args(argv)
     outcome = args.job(build_session(f"moodwire {args.command}"), args)
-    if isinstance(outcome, StreamingQuery):
+    if isinstance(outcome, StreamingQuery | StreamGroup):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame) and args.save:
         outcome.write.parquet(args.save)

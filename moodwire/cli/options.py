@@ -16,7 +16,7 @@ from moodwire.operators.scoring import Scorer, custom_scorer, full_rules_scorer,
 from moodwire.schemas import LEXICON_TERM, OFFSET_COMMIT, STORED_POST
 from moodwire.sources.english import english_terms
 from moodwire.sources.generator import GeneratedTopic
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import Connector, DayTable, read_table
 from moodwire.sources.transports import MessageSource, Subscription, Topic, open_transport
 from moodwire.streaming.runner import StreamSettings
 
@@ -76,9 +76,13 @@ INPUT = required("--input", ADDRESS) | TRANSPORT
 OUTPUT = required("--output", "kafka://SERVERS/TOPIC or a folder") | settings_option(
     "--output-option", "for the output topic's writer"
 )
-POSTS = required("--posts", "a warehouse table, or Parquet files of scored posts")
+POSTS = required(
+    "--posts", "a warehouse table, Parquet files of scored posts, table:NAME or connector:FORMAT"
+) | settings_option("--posts-option", "for that connector")
 COMMITS = required("--commits", "Parquet files of the readers' offset commits")
 TABLE = required("--table", "the folder of the table to write")
+WAREHOUSE_NAME = option("--name", "keep the warehouse table published under this catalog name")
+WAREHOUSE = TABLE | WAREHOUSE_NAME
 QUARANTINE = required("--quarantine", "the folder of the table for rejected messages")
 LEXICON = option("--lexicon", "a table of term, kind and weight (default: a small English one)")
 RESULT = option("--save", "write the result to this new Parquet folder") | option(
@@ -133,9 +137,19 @@ def commits_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.commits, OFFSET_COMMIT)
 
 
-def posts_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The scored posts to read."""
-    return read_table(spark, args.posts, STORED_POST)
+def posts_of(spark: SparkSession, args: Namespace, days: list[date] | None = None) -> DataFrame:
+    """The scored posts to read. Of a warehouse table's folder, only these ``days`` are listed."""
+    scheme, _, name = args.posts.partition(":")
+    if scheme == "table":
+        return spark.table(name)
+    if scheme == "connector":
+        return Connector(name, dict(args.posts_option)).read(spark)
+    return read_table(spark, args.posts, STORED_POST, days)
+
+
+def warehouse_of(spark: SparkSession, args: Namespace, schema: str = STORED_POST) -> DayTable:
+    """The warehouse table to write."""
+    return DayTable(spark, args.table, schema, name=args.name)
 
 
 def terms_of(spark: SparkSession, args: Namespace) -> DataFrame:

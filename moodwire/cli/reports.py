@@ -4,12 +4,12 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire import schemas
 from moodwire.cli.options import (
     COMMITS,
     INPUT,
     POSTS,
     RESULT,
+    SCORER,
     Commands,
     commits_of,
     day,
@@ -17,11 +17,13 @@ from moodwire.cli.options import (
     option,
     posts_of,
     required,
+    scorer_of,
 )
 from moodwire.models import segments, topics
 from moodwire.operators import authors, latency, offsets, quality, reports, terms, trends
 from moodwire.plans.catalog import QUERIES
-from moodwire.sources.tables import read_table
+from moodwire.streaming.load_run import run_load
+from moodwire.workspace import new_work_folder
 
 COMMANDS = Commands()
 
@@ -65,8 +67,25 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on scored posts."""
     if args.day is None:
         return REPORTS[args.name](posts_of(spark, args))
-    posts = read_table(spark, args.posts, schemas.STORED_POST, [args.day])
-    return REPORTS[args.name](reports.filter_day(posts, args.day))
+    return REPORTS[args.name](reports.filter_day(posts_of(spark, args, [args.day]), args.day))
+
+
+@COMMANDS.taking(POSTS | option("--day", "the day to sum up (default: today)", type=day) | RESULT)
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a day's summary and the lag of the newest rows, without writing to the table."""
+    return latency.monitor(posts_of(spark, args), args.day)
+
+
+@COMMANDS.taking(
+    option("--count", "how many posts", type=int, default=1_000_000)
+    | option("--seed", "the same seed makes the same posts", type=int, default=0)
+    | SCORER
+    | RESULT
+)
+def load_test(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drive synthetic posts through the ingest, check that each is stored once, and time it."""
+    numbers, folder = spark.range(args.count).toDF("seq"), new_work_folder(spark, "load-test")
+    return run_load(numbers, args.seed, scorer_of(spark, args), folder)
 
 
 @COMMANDS.taking(INPUT | POSTS | RESULT)

@@ -17,6 +17,8 @@ from moodwire.cli.options import (
     STREAM,
     TABLE,
     TRANSPORT,
+    WAREHOUSE,
+    WAREHOUSE_NAME,
     Commands,
     commits_of,
     instant,
@@ -27,12 +29,14 @@ from moodwire.cli.options import (
     settings_option,
     source_of,
     topic_of,
+    warehouse_of,
 )
 from moodwire.operators.binary_messages import check_binary_messages
 from moodwire.operators.validation import check_messages
-from moodwire.sources.tables import Connector, DayTable, Sink, Table
+from moodwire.sources.tables import Connector, Sink, Table
 from moodwire.streaming import authors, latency, scoring, viewers, windows
 from moodwire.streaming import ingest as ingestion
+from moodwire.streaming.runner import StreamGroup
 
 COMMANDS = Commands()
 
@@ -52,7 +56,7 @@ WATCHERS = {
     "polarity": (windows.sliding_polarity, windows.sliding_polarity_table),
     "sessions": (authors.user_sessions, authors.sessions_table),
     "streaks": (authors.streak_alerts, partial(Table, schema=authors.STREAK_ALERT)),
-    "latency": (latency.latency_alerts, partial(Table, schema=latency.LATENCY_ALERT)),
+    "latency": (latency.latency_alerts, latency.AlertTable),
 }
 
 
@@ -66,23 +70,24 @@ def score(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @COMMANDS.taking(
     INPUT
     | option("--protobuf", "payloads are Protocol Buffers, not JSON", action="store_true")
-    | TABLE
+    | SINK
+    | WAREHOUSE_NAME
     | QUARANTINE
     | STREAM
     | SCORER
 )
-def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery | StreamGroup:
     """Feed the warehouse table with valid posts, and quarantine the other messages."""
-    source = source_of(spark, args.input, args)
+    _require_one_sink(args)
+    source, scorer = source_of(spark, args.input, args), scorer_of(spark, args)
+    how = settings_of(args), check_binary_messages if args.protobuf else check_messages
+    if args.connector:
+        target = Connector(args.connector, dict(args.connector_option))
+        rejects = Connector("parquet", {"path": args.quarantine})
+        return ingestion.ingest_to_connector(source, scorer, target, rejects, *how)
     schema = schemas.DELIVERED_POST if source.redelivers else schemas.STORED_POST
-    return ingestion.ingest_validated(
-        source,
-        scorer_of(spark, args),
-        DayTable(spark, args.table, schema),
-        _quarantine(spark, args),
-        settings_of(args),
-        check_binary_messages if args.protobuf else check_messages,
-    )
+    table = warehouse_of(spark, args, schema)
+    return ingestion.ingest_validated(source, scorer, table, _quarantine(spark, args), *how)
 
 
 @COMMANDS.taking(INPUT | OUTPUT | STREAM | SCORER)
@@ -141,13 +146,13 @@ def take_over(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@COMMANDS.taking(INPUT | TABLE | QUARANTINE | STREAM | SCORER)
+@COMMANDS.taking(INPUT | WAREHOUSE | QUARANTINE | STREAM | SCORER)
 def replay_missing(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """After losing a checkpoint, read a topic from its start and add what the table lacks."""
     return ingestion.replay_missing(
         topic_of(spark, args.input, args.option),
         scorer_of(spark, args),
-        DayTable(spark, args.table),
+        warehouse_of(spark, args),
         _quarantine(spark, args),
         settings_of(args),
     )
@@ -195,9 +200,13 @@ def end_to_end_latency(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-def _sink(spark: SparkSession, args: Namespace, schema: str) -> Sink:
+def _require_one_sink(args: Namespace) -> None:
     if bool(args.table) == bool(args.connector):
         raise SystemExit("give either --table or --connector")
+
+
+def _sink(spark: SparkSession, args: Namespace, schema: str) -> Sink:
+    _require_one_sink(args)
     if args.table:
         return Table(spark, args.table, schema)
     return Connector(args.connector, dict(args.connector_option))

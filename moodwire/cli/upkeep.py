@@ -10,7 +10,7 @@ from moodwire.cli.options import (
     POSTS,
     QUARANTINE,
     SCORER,
-    TABLE,
+    WAREHOUSE,
     Commands,
     day,
     messages_of,
@@ -19,47 +19,48 @@ from moodwire.cli.options import (
     required,
     scorer_of,
     topic_of,
+    warehouse_of,
 )
 from moodwire.functions.times import today
 from moodwire.operators import maintenance
 from moodwire.operators.parsing import encode_posts
 from moodwire.schemas import QUARANTINED_MESSAGE
 from moodwire.sources.generator import as_messages, generate_posts
-from moodwire.sources.tables import RETENTION_DAYS, DayTable, read_table, superseded_folders
+from moodwire.sources.tables import RETENTION_DAYS, read_table, superseded_folders
 
 COMMANDS = Commands()
 
 DAYS = required("--first", "the first day", type=day) | required("--last", "the last day", type=day)
 
 
-@COMMANDS.taking(POSTS | TABLE)
+@COMMANDS.taking(POSTS | WAREHOUSE)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Make a warehouse table hold exactly these posts."""
-    DayTable(spark, args.table).replace(posts_of(spark, args))
+    warehouse_of(spark, args).replace(posts_of(spark, args))
 
 
-@COMMANDS.taking(INPUT | TABLE | DAYS | SCORER)
+@COMMANDS.taking(INPUT | WAREHOUSE | DAYS | SCORER)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of event days from what a topic retains."""
-    messages, table = messages_of(spark, args), DayTable(spark, args.table)
+    messages, table = messages_of(spark, args), warehouse_of(spark, args)
     maintenance.backfill_days(messages, scorer_of(spark, args), table, args.first, args.last)
 
 
 @COMMANDS.taking(
-    TABLE
+    WAREHOUSE
     | option("--as-of", "the day to count back from (default: today)", type=day)
     | option("--days", "the retention", type=int, default=RETENTION_DAYS)
 )
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take the days that are past retention out of a warehouse table, and list them."""
-    for expired in DayTable(spark, args.table).expire(args.as_of or today(), args.days):
+    for expired in warehouse_of(spark, args).expire(args.as_of or today(), args.days):
         print(expired)
 
 
-@COMMANDS.taking(TABLE | DAYS)
+@COMMANDS.taking(WAREHOUSE | DAYS)
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite days that were written in many batches as few sorted files, and list them."""
-    for rewritten in DayTable(spark, args.table).consolidate(args.first, args.last):
+    for rewritten in warehouse_of(spark, args).consolidate(args.first, args.last):
         print(rewritten)
 
 
@@ -70,25 +71,25 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@COMMANDS.taking(POSTS | TABLE)
+@COMMANDS.taking(POSTS | WAREHOUSE)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write a table with only the latest version of each post."""
-    table = DayTable(spark, args.table, maintenance.COMPACTED_POST)
+    table = warehouse_of(spark, args, maintenance.COMPACTED_POST)
     maintenance.compact(posts_of(spark, args), table)
 
 
-@COMMANDS.taking(POSTS | TABLE | SCORER)
+@COMMANDS.taking(POSTS | WAREHOUSE | SCORER)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Write a table with the posts scored again, keeping their former scores."""
-    table = DayTable(spark, args.table, maintenance.RESCORED_POST)
+    table = warehouse_of(spark, args, maintenance.RESCORED_POST)
     table.replace(maintenance.rescore(posts_of(spark, args), scorer_of(spark, args)))
 
 
-@COMMANDS.taking(QUARANTINE | TABLE | SCORER)
+@COMMANDS.taking(QUARANTINE | WAREHOUSE | SCORER)
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Write a table of the posts that can be won back from quarantined messages."""
     rejected = read_table(spark, args.quarantine, QUARANTINED_MESSAGE)
-    table = DayTable(spark, args.table, maintenance.RECOVERED_POST)
+    table = warehouse_of(spark, args, maintenance.RECOVERED_POST)
     maintenance.release_quarantine(rejected, scorer_of(spark, args), table)
 
 

@@ -5,7 +5,7 @@ from its event time to then. Authors' clocks can run ahead, so lags can be negat
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from moodwire.operators.ordered import (
     total,
     with_preceding,
 )
+from moodwire.operators.reports import daily_summary
 from moodwire.workspace import cut_lineage
 
 # The objectives. 432 seconds of downtime a day leave 99.5% availability.
@@ -53,6 +54,13 @@ def latest_lag(posts: DataFrame, count: int = 10) -> DataFrame:
     return newest.select(position, "id", "processed_at", lag_seconds().alias("lag_seconds"))
 
 
+def monitor(posts: DataFrame, day: date | None = None) -> DataFrame:
+    """Both routine checks: the :func:`latest_lag` rows, each with the summary of one day."""
+    summary = daily_summary(posts, day).select(F.struct("*")).scalar()
+    lags = latest_lag(posts)
+    return lags.withColumn("summary", summary).select(*lags.columns, "summary.*")
+
+
 def service_levels(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row: exact 95th percentile lag, peak throughput and freshness, each with its verdict."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of)

@@ -3,6 +3,8 @@
 Their SQL leaves out the columns that hold the wall-clock time of the run.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.parsing import parse_scored_posts
@@ -15,12 +17,14 @@ from moodwire.schemas import (
     POST,
     SCORED_MESSAGE,
     STORED_COLUMNS,
+    STORED_POST,
     TRACED_MESSAGE,
 )
-from moodwire.sources.replay import replay
+from moodwire.sources.replay import Feed, replay
 from moodwire.sources.tables import Connector
 from moodwire.sources.transports import FolderTopic, Subscription, open_transport
 from moodwire.streaming import ingest, scoring
+from moodwire.streaming.load_run import run_load
 
 
 def stream_score_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,30 @@ STREAM_INGEST_VALIDATED_SQL = f"""
 """
 
 
+def ingest_to_external_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a table that a connector keeps, in three runs: some messages, the rest, and none."""
+    run = Run(spark, data_dir)
+    feed = Feed(run.path("topic"), run.data.spread_table("raw_messages"), "published_at", spans=2)
+    target, quarantine = (Connector("parquet", {"path": run.path(n)}) for n in ("posts", "rejects"))
+    topic = FolderTopic(spark, feed.path)
+    resume = partial(ingest.ingest_to_connector, topic, run.scorer, target, quarantine, run.drain())
+    replay([feed], resume)
+    resume().awaitTermination()
+    return spark.read.schema(STORED_POST).parquet(run.path("posts"))
+
+
+INGEST_TO_EXTERNAL_WAREHOUSE_SQL = (
+    f"SELECT * EXCLUDE (event_date) FROM ({STREAM_INGEST_VALIDATED_SQL})"
+)
+
+
+def synthetic_load_run(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Ingest one generated post per event, and report what arrived and how fast."""
+    run = Run(spark, data_dir)
+    numbers = run.data.table("events").withColumnRenamed("event_id", "seq")
+    return run_load(numbers, seed, run.scorer, run.path("load"))
+
+
 def topic_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: ingest the topic, then count each day's positive and negative posts."""
     return summarize(stream_ingest_validated(spark, data_dir), ["event_date"])
@@ -119,7 +147,7 @@ def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in several batches, dropping producers' retries and keeping edits."""
     run = Run(spark, data_dir)
     feed = run.feed("raw_messages", "published_at")
-    topic, table = FolderTopic(spark, feed.path, feed.options), run.table("posts", POST)
+    topic, table = FolderTopic(spark, feed.path), run.table("posts", POST)
     settings = run.drain(run.state_partitions("raw_messages"))
     replay([feed], lambda: ingest.deduplicate_posts(topic, table, settings))
     return table.read()
@@ -134,10 +162,7 @@ def upsert_from_both_transports(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay topic and subscription in several batches, keeping the current row of each post."""
     run = Run(spark, data_dir)
     topic, queue = (run.feed(name, "published_at") for name in ("raw_messages", "queue_deliveries"))
-    sources = [
-        FolderTopic(spark, topic.path, topic.options),
-        Subscription(spark, queue.path, queue.options),
-    ]
+    sources = [FolderTopic(spark, topic.path), Subscription(spark, queue.path)]
     table, quarantine = ingest.current_posts_table(spark, run.path("posts")), run.quarantine()
     replay(
         [topic, queue],

@@ -1,14 +1,17 @@
 """Queries that measure the service against its objectives for latency, pace and uptime."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.functions import times
 from moodwire.operators import latency
 from moodwire.plans import sql
+from moodwire.plans.dashboard import DAILY_SUMMARY_SQL, REPORT_DAY
 from moodwire.plans.run import Run
 from moodwire.sources.datasets import stored_posts
+from moodwire.sources.tables import Connector
 from moodwire.streaming import latency as monitors
 
 
@@ -36,6 +39,28 @@ LATEST_LAG_SQL = f"""
 """
 
 
+def monitor_external_warehouse(
+    spark: SparkSession, data_dir: str, day: date | None = REPORT_DAY
+) -> DataFrame:
+    """Both routine checks on plain copies of the stored posts, found by name and by connector."""
+    run = Run(spark, data_dir)
+    posts, name = run.data.table("stored_posts"), run.catalog_name()
+    connector = Connector("orc", {"path": run.path("by_connector")})
+    posts.write.saveAsTable(name, "parquet", path=run.path("by_name"))
+    posts.write.save(format=connector.format, **connector.options)
+
+    def checked(source: str, table: DataFrame) -> DataFrame:
+        return latency.monitor(table, day).select(F.lit(source).alias("source"), "*")
+
+    return checked("catalog", spark.table(name)).union(checked("connector", connector.read(spark)))
+
+
+MONITOR_EXTERNAL_WAREHOUSE_SQL = f"""
+    SELECT unnest(['catalog', 'connector']) AS source, lags.*, summary.*
+    FROM ({LATEST_LAG_SQL}) lags, ({DAILY_SUMMARY_SQL}) summary
+"""
+
+
 def service_levels(
     spark: SparkSession, data_dir: str, as_of: datetime | None = datetime(2025, 6, 11, tzinfo=UTC)
 ) -> DataFrame:
@@ -160,7 +185,7 @@ WATERMARK_DELAY_SIZING_SQL = """
 def stream_latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts, alerting on every five minutes that missed the objective."""
     run = Run(spark, data_dir)
-    alerts = run.table("alerts", monitors.LATENCY_ALERT)
+    alerts = monitors.AlertTable(spark, run.path("alerts"))
     return run.replay_posts(monitors.latency_alerts, alerts, [])
 
 

@@ -12,9 +12,19 @@ from moodwire.plans.ingestion import STREAM_INGEST_VALIDATED_SQL
 from moodwire.plans.run import Run
 from moodwire.sources.datasets import stored_posts
 from moodwire.sources.replay import in_arrival_order
+from moodwire.streaming.ingest import ingest_validated
+from moodwire.workspace import cut_lineage
 
 RETENTION_AS_OF = date(2025, 6, 11)
 
+# What a dashboard asks of a published table.
+_DAILY_FIGURES = """
+    SELECT :stage AS stage, event_date, count(*) AS total_records,
+           count_if(sentiment_score > 0) AS positive, count_if(sentiment_score < 0) AS negative,
+           avg(sentiment_score) AS mean_score
+    FROM IDENTIFIER(:name) GROUP BY event_date
+"""
+
 
 def write_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored posts into a table partitioned by day and clustered by platform and user."""
@@ -62,6 +72,40 @@ EXPIRE_PARTITIONS_SQL = f"""
 """
 
 
+def serve_warehouse_table(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 13)
+) -> DataFrame:
+    """What plain SQL sees under a table's name after a reload, a stream and the retention."""
+    run = Run(spark, data_dir)
+    name, topic = run.catalog_name(), run.data.topic("raw_messages")
+    table = run.warehouse(name=name)
+
+    def dashboard(stage: str) -> DataFrame:
+        return cut_lineage(spark.sql(_DAILY_FIGURES, {"stage": stage, "name": name}))
+
+    for _ in range(2):
+        table.replace(run.data.table("stored_posts"))
+    loaded = dashboard("loaded")
+    ingest_validated(topic, run.scorer, table, run.quarantine(), run.drain()).awaitTermination()
+    ingested = dashboard("ingested")
+    table.expire(as_of)
+    return loaded.union(ingested).union(dashboard("expired"))
+
+
+SERVE_WAREHOUSE_TABLE_SQL = f"""
+    WITH {sql.STORED_POSTS_SQL},
+    ingested AS (
+        SELECT event_date, sentiment_score FROM posts
+        UNION ALL SELECT event_date, sentiment_score FROM ({STREAM_INGEST_VALIDATED_SQL})),
+    stages AS (
+        SELECT 'loaded' AS stage, event_date, sentiment_score FROM posts
+        UNION ALL SELECT 'ingested', * FROM ingested
+        UNION ALL SELECT 'expired', * FROM ingested WHERE event_date > DATE '2025-06-13' - 90)
+    SELECT stage, event_date, {sql.SIGN_COUNTS_SQL}, avg(sentiment_score) AS mean_score
+    FROM stages GROUP BY ALL
+"""
+
+
 def backfill_days(
     spark: SparkSession,
     data_dir: str,

@@ -34,7 +34,7 @@ _RECENT_POST = """
 
 def sessions_table(spark: SparkSession, path: str) -> MergeTable:
     """A table with one row per author and sitting, open ones included."""
-    return MergeTable(spark, path, SESSION, merge_sessions)
+    return MergeTable(spark, path, SESSION, merge_sessions, ["user"])
 
 
 def user_sessions(posts: DataFrame, table: MergeTable, settings: StreamSettings) -> StreamingQuery:
@@ -48,12 +48,12 @@ def streak_alerts(posts: DataFrame, alerts: Appendable, settings: StreamSettings
     Posts must come in the order of ``processed_at``. Each author's last few posts are kept
     with the checkpoint and put in front of the next ones, which carries a run across batches.
     """
-    spark = posts.sparkSession
-    recent = MergeTable(spark, f"{settings.checkpoint}/recent_posts", _RECENT_POST, _last_few)
+    path = f"{settings.checkpoint}/recent_posts"
+    recent = MergeTable(posts.sparkSession, path, _RECENT_POST, _last_few, ["user"])
 
     def write(fresh: DataFrame, load: str) -> None:
         with cached(fresh):
-            earlier = recent.read().join(fresh.select("user").distinct(), "user", "semi")
+            earlier = recent.read_matching(fresh)
             marked = fresh.withColumn("is_fresh", F.lit(True))
             streaks = negative_streaks(marked.unionByName(earlier, allowMissingColumns=True))
             # Alerts go first: until they are published, a repeat must find the same earlier posts.

@@ -3,25 +3,42 @@
 Every message that is turned away goes to a quarantine table with its original bytes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.payloads import post_digest
 from moodwire.functions.times import utc_date
+from moodwire.operators.joins import join_lookup
 from moodwire.operators.maintenance import absent_from
-from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.parsing import stamp_processed_at
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.validation import accepted, check_messages, rejected, valid_posts
-from moodwire.schemas import PLACE_COLUMNS, POST, POST_COLUMNS
-from moodwire.sources.tables import Appendable, DayTable, MergeTable, Sink, Table
+from moodwire.schemas import PLACE_COLUMNS, POST, POST_COLUMNS, QUARANTINED_MESSAGE, STORED_POST
+from moodwire.sources.tables import (
+    Appendable,
+    Connector,
+    DayTable,
+    MergeTable,
+    Sink,
+    Table,
+    conform,
+)
 from moodwire.sources.transports import MessageSource
-from moodwire.streaming.runner import Step, StreamSettings, append_stream, follow, for_each_batch
+from moodwire.streaming.runner import (
+    Step,
+    StreamGroup,
+    StreamSettings,
+    append_stream,
+    follow,
+    for_each_batch,
+)
 from moodwire.workspace import cached
 
 CURRENT_POST = f"""
@@ -31,7 +48,7 @@ CURRENT_POST = f"""
 
 _MESSAGE_KEY = ("source", *PLACE_COLUMNS, "message_id")
 # At equal times "topic" sorts after "queue", and so wins.
-_newest_per_id = partial(latest_per_key, keys=["id"], order=["published_at", *_MESSAGE_KEY])
+_RECENCY = ("published_at", *_MESSAGE_KEY)
 
 
 def ingest_validated(
@@ -46,15 +63,32 @@ def ingest_validated(
 
     ``check`` decodes and validates the payloads; the default reads JSON.
     """
-    messages = follow(source, settings)
-    if source.redelivers:
-        messages = first_copies(messages, "message_id")
 
     def store(posts: DataFrame, rejects: DataFrame, load: str) -> None:
         quarantine.append(rejects, load)
         table.append(scorer(posts), load)
 
-    return _for_each_checked_batch(check(messages), store, settings)
+    return _for_each_checked_batch(check(_each_once(source, settings)), store, settings)
+
+
+def ingest_to_connector(
+    source: MessageSource,
+    scorer: Scorer,
+    target: Connector,
+    quarantine: Connector,
+    settings: StreamSettings,
+    check: Step = check_messages,
+) -> StreamGroup:
+    """As :func:`ingest_validated`, into an external warehouse or an object store.
+
+    The target gets exactly the warehouse table's seven columns. Target and quarantine are each
+    fed by a stream of their own, so that each keeps its connector's own guarantee for repeated
+    batches. For files that is exactly once, by a log and without renaming folders.
+    """
+    checked = check(_each_once(source, settings))
+    posts = conform(scorer(stamp_processed_at(accepted(checked))), STORED_POST)
+    rejects = conform(rejected(checked), QUARANTINED_MESSAGE)
+    return StreamGroup({"posts": (posts, target), "rejects": (rejects, quarantine)}, settings)
 
 
 def replay_missing(
@@ -66,13 +100,18 @@ def replay_missing(
 ) -> StreamingQuery:
     """After a checkpoint is lost, read the topic from its start and add only what is missing.
 
-    The table itself is the memory, and a batch is compared with just the days that it touches.
+    The table itself is the memory, and a batch is compared with just the stored posts that have
+    one of its ids at the same time, and the quarantined messages published in its span.
     """
 
     def store(posts: DataFrame, rejects: DataFrame, load: str) -> None:
-        quarantine.append(absent_from(rejects, quarantine.read(), F.struct(*_MESSAGE_KEY)), load)
+        set_aside = quarantine.read().where(_published_alongside(rejects))
+        quarantine.append(absent_from(rejects, set_aside, F.struct(*_MESSAGE_KEY)), load)
         days = posts.select(utc_date("timestamp").alias("event_date")).distinct()
         stored = table.read_days(row.event_date for row in days.collect())
+        identity = F.xxhash64("id", "timestamp").alias("identity")
+        identities = posts.select(identity).distinct()
+        stored = join_lookup(stored.select(*POST_COLUMNS, identity), identities, ["identity"])
         missing = absent_from(posts.select(*POST_COLUMNS, "processed_at"), stored, post_digest())
         table.append(scorer(missing), load, dated_like=posts)
 
@@ -82,7 +121,7 @@ def replay_missing(
 
 def current_posts_table(spark: SparkSession, path: str) -> MergeTable:
     """A table with one row per id: that of the most recently published message."""
-    return MergeTable(spark, path, CURRENT_POST, _newest_per_id)
+    return MergeTable.of_latest(spark, path, CURRENT_POST, ["id"], _RECENCY)
 
 
 def upsert_current_posts(
@@ -121,11 +160,29 @@ def deduplicate_posts(
 def first_copies(rows: DataFrame, key: str) -> DataFrame:
     """Pass on only the first row of a stream for each key, however far apart the copies come.
 
-    Spark sends all copies of a key to one task. A first pass, salted with the task that read
-    them, spreads a flood of copies and leaves the deciding pass at most one from each.
+    Spark sends all copies of a key to the one task that remembers it. So copies that are read
+    together are dropped on the spot, which leaves of a flood one row in each Arrow batch.
     """
-    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
+def _each_once(source: MessageSource, settings: StreamSettings) -> DataFrame:
+    messages = follow(source, settings)
+    return first_copies(messages, "message_id") if source.redelivers else messages
+
+
+def _published_alongside(messages: DataFrame) -> Column:
+    """A filter, which reaches the scan, for the times and offsets that these messages span."""
+    time, offset = F.unix_micros("published_at"), F.col("topic_offset")
+    bounds = messages.agg(F.min(time), F.max(time), F.min(offset), F.max(offset)).head()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds[:2])
+    in_span = F.col("published_at").between(first, last) | F.isnull("published_at")
+    return in_span & (offset.between(*bounds[2:]) | offset.isNull())
 
 
 def _for_each_checked_batch(

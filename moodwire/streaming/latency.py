@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from moodwire.functions.times import (
     seconds_between,
 )
 from moodwire.operators.latency import LATENCY_SECONDS
+from moodwire.operators.ordered import latest_per_key
 from moodwire.operators.parsing import read_fields
 from moodwire.sources.tables import Sink, Table
 from moodwire.sources.transports import MessageSource
@@ -29,12 +30,32 @@ MATCHED_PAIR = """
 
 ALERT_WINDOW_SECONDS = 5 * MINUTE
 MATCH_SECONDS = 10 * MINUTE
+MATCH_LANES = 4
 
 # The objective allows one slow post in twenty.
 _POSTS_PER_SLOW_POST = 20
 
 
-def latency_alerts(posts: DataFrame, alerts: Table, settings: StreamSettings) -> StreamingQuery:
+class AlertTable(Table):
+    """A log of alerts. A window is written again only when its figures change."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, LATENCY_ALERT)
+
+    def read(self) -> DataFrame:
+        """The alerts that stand: each window's latest figures, if they miss the objective."""
+        return latest_per_key(super().read(), ["window_start"], ["posts"]).where(_is_violated())
+
+    def record(self, changed: DataFrame, load: str) -> None:
+        """Add the changed windows that raise, revise or withdraw an alert."""
+        standing = self.read().select("window_start", F.lit(True).alias("was_raised"))
+        news = changed.join(standing, "window_start", "left")
+        self.append(news.where(_is_violated() | F.col("was_raised")), load)
+
+
+def latency_alerts(
+    posts: DataFrame, alerts: AlertTable, settings: StreamSettings
+) -> StreamingQuery:
     """Keep ``alerts`` at one row for each five minutes of processing that missed the objective.
 
     An alert appears while its window is still open, and goes if later posts redeem the window.
@@ -46,8 +67,7 @@ def latency_alerts(posts: DataFrame, alerts: Table, settings: StreamSettings) ->
         F.count_if(lag_seconds() >= LATENCY_SECONDS).alias("slow_posts"),
         F.max(lag_seconds()).alias("max_lag_s"),
     )
-    violated = windows.where(F.col("slow_posts") * _POSTS_PER_SLOW_POST > F.col("posts"))
-    return for_each_batch(violated, alerts.replace, settings, "complete")
+    return for_each_batch(windows, alerts.record, settings, "update")
 
 
 def end_to_end_latency(
@@ -56,22 +76,28 @@ def end_to_end_latency(
     sink: Sink,
     settings: StreamSettings,
     max_delay: str | None = None,
+    lanes: int = MATCH_LANES,
 ) -> StreamingQuery:
     """Pair each input message with the outputs of the same id published within ten minutes.
 
     By default no pair is ever lost, and so no message leaves the state. A ``max_delay`` such as
     ``"1 hour"`` bounds the state by giving up on messages that are read that much out of order.
+
+    An output is offered to each minute in which its input may lie, so nearly every comparison is a
+    match. The outputs of one id and minute are dealt into ``lanes``, each of which gets a copy of
+    the inputs: more lanes spread a hot id further and cost more state. Keep them across restarts.
     """
-    # Joining on the hour too spreads an id that is sent all day over many tasks, and
-    # compares a message only with those close to it.
-    deadline = F.col("in_at") + F.lit(timedelta(seconds=MATCH_SECONDS))
-    hours = F.sequence(period_number("in_at", HOUR), period_number(deadline, HOUR))
+    reach = F.lit(timedelta(seconds=MATCH_SECONDS))
     sent = _publications(follow(inputs, settings, "in"), "in", max_delay)
+    sent = sent.withColumn("minute", period_number("in_at", MINUTE))
+    sent = sent.withColumn("lane", F.explode(F.lit(list(range(lanes))).cast("array<bigint>")))
     scored = _publications(follow(outputs, settings, "out"), "out", max_delay)
+    minutes = (period_number(time, MINUTE) for time in (F.col("out_at") - reach, "out_at"))
+    scored = scored.withColumn("minute", F.explode(F.sequence(*minutes)))
+    scored = scored.withColumn("lane", F.pmod(F.xxhash64("out_partition", "out_offset"), lanes))
     pairs = (
-        sent.withColumn("hour", F.explode(hours))
-        .join(scored.withColumn("hour", period_number("out_at", HOUR)), ["id", "hour"])
-        .where((F.col("out_at") >= F.col("in_at")) & (F.col("out_at") <= deadline))
+        sent.join(scored, ["id", "minute", "lane"])
+        .where((F.col("out_at") >= F.col("in_at")) & (F.col("out_at") <= F.col("in_at") + reach))
         .withColumn("latency_s", seconds_between("in_at", "out_at"))
         .select("in_partition", "in_offset", "out_partition", "out_offset", "id", "latency_s")
         .withColumn("on_time", F.col("latency_s") < LATENCY_SECONDS)
@@ -79,6 +105,10 @@ def end_to_end_latency(
     return append_stream(pairs, sink, settings)
 
 
+def _is_violated() -> Column:
+    return F.col("slow_posts") * _POSTS_PER_SLOW_POST > F.col("posts")
+
+
 def _publications(messages: DataFrame, side: str, max_delay: str | None) -> DataFrame:
     identified = read_fields(messages, {"id": "STRING"}).where(F.col("id") != "")
     publications = identified.select(

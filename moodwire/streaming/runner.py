@@ -4,7 +4,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,6 +68,34 @@ def append_stream(
     return for_each_batch(rows, lambda batch, load: sink.append(step(batch), load), settings)
 
 
+class StreamGroup:
+    """Several streams that make up one job, each with its sink and a part of the checkpoint."""
+
+    def __init__(self, outputs: Mapping[str, tuple[DataFrame, Sink]], settings: StreamSettings):
+        self.queries: list[StreamingQuery] = []
+        try:
+            for name, (rows, sink) in outputs.items():
+                own = replace(settings, checkpoint=f"{settings.checkpoint}/{name}")
+                self.queries.append(append_stream(rows, sink, own))
+        except BaseException:
+            self.stop()
+            raise
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all streams."""
+        for query in self.queries:
+            query.stop()
+
+
 def for_each_batch(
     rows: DataFrame,
     write: Callable[[DataFrame, str], None],

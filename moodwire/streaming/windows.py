@@ -1,13 +1,11 @@
 """Running figures per window of event time, from a stream of scored posts."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.labels import is_negative
-from moodwire.operators.ordered import latest_per_key
+from moodwire.functions.times import DAY, MICROS
 from moodwire.operators.reports import summarize, with_event_date
 from moodwire.sources.tables import MergeTable, Sink
 from moodwire.streaming.runner import StreamSettings, append_stream, for_each_batch
@@ -27,6 +25,8 @@ MOVING_POLARITY = """
     mean_score DOUBLE
 """
 
+_YEAR_1_TO_1970_MICROS = 1970 * 366 * DAY * MICROS
+
 
 def watermarked_summary(
     posts: DataFrame,
@@ -39,18 +39,26 @@ def watermarked_summary(
 
     Later posts are dropped and closed windows leave the state. Posts dated after their
     processing are ignored, since one wrong clock would otherwise close hours of windows.
-    Spark's watermark starts in 1970, so anything dated earlier is late from the outset.
     """
+    # Spark's watermark starts in 1970, so it follows a time moved on by a whole number of windows.
+    seconds = F.expr(f"INTERVAL '{window}'").cast("interval second").cast("decimal(18, 6)")
+    length = (seconds * MICROS).cast("bigint")
+    shift = F.ceil(_YEAR_1_TO_1970_MICROS / length) * length
+
+    def moved(time: str, by: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + by)
+
     plausible = posts.where(F.col("timestamp") <= F.col("processed_at"))
-    timely = plausible.withWatermark("timestamp", delay)
-    windows = summarize(timely, [F.window("timestamp", window)])
-    return append_stream(_with_bounds(windows).drop("mean_score"), sink, settings)
+    timely = plausible.withColumn("moved", moved("timestamp", shift)).withWatermark("moved", delay)
+    windows = _with_bounds(summarize(timely, [F.window("moved", window)])).drop("mean_score")
+    bounds = {name: moved(name, -shift) for name in ("window_start", "window_end")}
+    return append_stream(windows.withColumns(bounds), sink, settings)
 
 
 def daily_rollup_table(spark: SparkSession, path: str) -> MergeTable:
     """A table with one row per day and platform. The row that counts more posts is the newer."""
-    newest = partial(latest_per_key, keys=["event_date", "platform"], order=["total_records"])
-    return MergeTable(spark, path, DAILY_FIGURES, newest)
+    keys = ["event_date", "platform"]
+    return MergeTable.of_latest(spark, path, DAILY_FIGURES, keys, ["total_records"])
 
 
 def daily_rollup(posts: DataFrame, table: MergeTable, settings: StreamSettings) -> StreamingQuery:
@@ -61,8 +69,8 @@ def daily_rollup(posts: DataFrame, table: MergeTable, settings: StreamSettings)
 
 def sliding_polarity_table(spark: SparkSession, path: str) -> MergeTable:
     """A table with one row per window and platform. The row that counts more is the newer."""
-    newest = partial(latest_per_key, keys=["window_start", "platform"], order=["posts"])
-    return MergeTable(spark, path, MOVING_POLARITY, newest)
+    keys = ["window_start", "platform"]
+    return MergeTable.of_latest(spark, path, MOVING_POLARITY, keys, ["posts"])
 
 
 def sliding_polarity(

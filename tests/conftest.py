@@ -54,6 +54,8 @@ def dataset(tmp_path_factory):
     @cache
     def folder(kind: str) -> str:
         if kind == "sample":
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
             return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
         path = tmp_path_factory.mktemp(kind)
         awkward.write_tables(path, awkward.tables() if kind == "awkward" else {})

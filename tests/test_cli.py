@@ -153,3 +153,17 @@ def test_the_main_job_needs_one_sink(spark, stream, tmp_path):
 def test_an_answer_is_shown(run, line, heading):
     shown = run(f"{line} --rows 1")
     assert heading in shown and "only showing top 1 row" in shown
+
+
+def test_a_connector_and_a_catalog_name_serve_the_same_reports(run, stream):
+    ingest = "ingest --input %raw_messages.parquet"
+    stream(f"{ingest} --connector orc --connector-option path=@external --quarantine @set_aside")
+    stream(f"{ingest} --table @posts --name ingested --quarantine @rejects")
+    sources = ["@posts", "table:ingested", "connector:orc --posts-option path=@external"]
+    reports = [run(f"report distribution --posts {source}") for source in sources]
+    assert len({frozenset(report.splitlines()) for report in reports}) == 1
+    assert "total_records" in run(f"monitor --posts {sources[-1]} --day 2025-06-10")
+
+
+def test_a_load_test_reports_what_it_stored(run):
+    assert re.search(r"\|50 +\|50 +\|0 +\|0 +\|0 ", run("load-test --count 50"))

@@ -3,20 +3,24 @@
 The damaged payloads here are made up for the tests.
 """
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moodwire import schemas
-from moodwire.operators.lexicon import Lexicon
+from moodwire.operators.lexicon import INLINE_TERMS, Lexicon
 from moodwire.operators.scoring import lexicon_scorer
 from moodwire.plans.recovery import FailAfterWrite
 from moodwire.sources.generator import GeneratedTopic
 from moodwire.sources.replay import deliver
-from moodwire.sources.tables import Connector, DayTable, Table
+from moodwire.sources.tables import Connector, DayTable, Table, read_table
 from moodwire.sources.transports import FolderTopic, Subscription, open_transport
 from moodwire.streaming import ingest, latency, scoring, viewers
+from moodwire.streaming.load_run import BATCH_RECORD, run_load
 from moodwire.streaming.runner import StreamSettings
 from tests.awkward import DAY
 from tests.support import at, column, frame, messages, payload, post, posts, rows
@@ -140,14 +144,68 @@ def test_two_checkpoints_can_feed_one_table(topic, scorer, table_of, drain):
     assert table.read().count() == 2
 
 
-def test_a_large_lexicon_scores_a_stream_batch_by_batch(topic, lexicon, table_of, drain):
-    scorer = lexicon_scorer(Lexicon(lexicon.terms, inline_limit=1))
+@pytest.mark.parametrize("through_connector", [False, True])
+def test_a_lexicon_too_large_for_the_plan_scores_a_stream_into_any_sink(
+    spark, topic, lexicon, table_of, drain, tmp_path, through_connector
+):
+    padding = spark.range(INLINE_TERMS).selectExpr("'pad' || id", "'valence'", "1D")
+    scorer, path = lexicon_scorer(Lexicon(lexicon.terms.union(padding))), str(tmp_path / "table")
+    connector, table = Connector("parquet", {"path": path}), table_of(schemas.SCORED_MESSAGE)
+    send(topic, 0, payload(text="good"), payload(text="good"), payload(text="pad49999"), None)
+    for _ in range(2):
+        sink = connector if through_connector else table
+        scoring.score_to_table(topic, scorer, sink, drain).awaitTermination()
+    scores = column(read_table(spark, path, schemas.SCORED_MESSAGE), "sentiment_score")
+    assert scores == [0.0, 0.25, 0.4588, 0.4588]
+
+
+def test_a_restored_file_is_read_however_old_it_is(topic, scorer, table_of, drain, tmp_path):
     table = table_of(schemas.SCORED_MESSAGE)
-    send(topic, 0, payload(text="good"), None)
-    with pytest.raises(ValueError, match="batch by batch"):
-        scoring.score_to_table(topic, scorer, Connector("noop"), drain)
-    scoring.score_to_table(topic, scorer, table, drain).awaitTermination()
-    assert column(table.read(), "sentiment_score") == [0.0, 0.4588]
+    send(topic, 0, payload("new"))
+    messages(payload("restored"), first_offset=1).coalesce(1).write.parquet(f"{tmp_path}/backup")
+    [file] = (tmp_path / "backup").glob("*.parquet")
+    os.utime(file, (0, time.time() - 400 * DAY))
+    settings = replace(drain, drain=False, interval="100 milliseconds")
+    query = scoring.score_to_table(topic, scorer, table, settings)
+    try:
+        query.processAllAvailable()
+        os.link(file, f"{topic.path}/restored.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(table.read(), "id") == ["new", "restored"]
+
+
+def test_a_connector_gets_only_valid_posts_and_a_restart_repeats_nothing(
+    spark, topic, scorer, drain, tmp_path
+):
+    target = Connector("orc", {"path": str(tmp_path / "posts"), "compression": "zlib"})
+    rejects = Connector("parquet", {"path": str(tmp_path / "rejects")})
+
+    def broken(posts):
+        return posts.withColumn("sentiment_score", F.raise_error("recovery drill").cast("double"))
+
+    send(topic, 0, payload("a", user=""), b"junk")
+    fails(ingest.ingest_to_connector(topic, broken, target, rejects, drain))
+    for offset, more in [(2, []), (2, [payload("b"), payload("c", text=None)]), (4, [])]:
+        send(topic, offset, *more)
+        ingest.ingest_to_connector(topic, scorer, target, rejects, drain).awaitTermination()
+    assert target.read(spark).dtypes == posts().dtypes
+    assert rows(target.read(spark), "id", "user") == [("a", ""), ("b", "ann")]
+    assert column(rejects.read(spark), "missing_fields") == ["id,user,text,timestamp", "text"]
+    assert all(file.endswith(".zlib.orc") for file in target.read(spark).inputFiles())
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_a_load_run_stores_every_post_once_and_times_its_batches(spark, scorer, tmp_path, count):
+    numbers = spark.range(2 * count).selectExpr("id DIV 2 AS seq")
+    [run] = run_load(numbers, 7, scorer, str(tmp_path)).collect()
+    assert run[:5] == (count, count, 0, 0, 0)
+    if count:
+        recorded = read_table(spark, f"{tmp_path}/batches", BATCH_RECORD)
+        assert run.batches >= 2 and sum(column(recorded, "messages")) == count
+        assert 0 < run.batches * run.mean_batch_s <= run.elapsed_s
+        assert run.peak_rows_per_s >= count / run.elapsed_s
 
 
 def test_a_repeated_batch_adds_nothing_to_table_or_quarantine(
@@ -237,6 +295,13 @@ def test_posts_seen_are_remembered_across_a_failure(topic, table_of, drain):
     assert table.read().count() == 3
 
 
+def test_a_flood_of_copies_leaves_one_key_in_one_store(topic, table_of, drain):
+    send(topic, 0, *[payload()] * 500)
+    query = ingest.deduplicate_posts(topic, table_of(schemas.POST), drain)
+    query.awaitTermination()
+    assert [store.numRowsUpdated for store in query.lastProgress.stateOperators] == [1]
+
+
 def test_the_dashboards_totals_survive_a_restart(topic, table_of, drain):
     table = table_of(viewers.DASHBOARD_ROW)
     for offset, scores in [(0, [0.5, None]), (2, [1, -0.5])]:
@@ -273,3 +338,21 @@ def test_only_a_greatest_delay_lets_the_match_forget(
         send(scored, second, payload(name))
         latency.end_to_end_latency(topic, scored, table, drain, max_delay).awaitTermination()
     assert table.read().count() == pairs
+
+
+def test_a_hot_id_is_matched_by_several_tasks_and_not_compared_out_of_reach(
+    spark, topic, table_of, drain, tmp_path
+):
+    scored, table = FolderTopic(spark, str(tmp_path / "scored")), table_of(latency.MATCHED_PAIR)
+
+    def flood(target, first, count, second):
+        copies = [(0, first + n, at(second), payload("hot")) for n in range(count)]
+        deliver(frame(copies, schemas.TOPIC_MESSAGE), target.path)
+
+    flood(topic, 0, 4000, 0)
+    flood(scored, 0, 4000, 700)
+    flood(scored, 4000, 20, 5)
+    settings = replace(drain, state_partitions=4)
+    latency.end_to_end_latency(topic, scored, table, settings).awaitTermination()
+    by_task = column(table.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(by_task) == 80_000 and len(by_task) > 1

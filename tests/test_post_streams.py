@@ -59,6 +59,14 @@ def test_a_window_is_written_once_when_it_closes(watch):
     assert rows(closed, "window_start", "total_records") == [(at(0), 2), (at(30), 2)]
 
 
+def test_a_window_before_1970_counts_signs_and_its_last_processing(watch):
+    old = -2_400_000_000
+    scores = [0.01, 0.9, 0.0, -0.01]
+    inside = [post(time=old + n, score=s, processed=old + 50 - n) for n, s in enumerate(scores)]
+    closed = watch("windows", *inside, post(time=old + 40))
+    assert rows(closed) == [(at(old), at(old + 30), 4, 2, 1, at(old + 50))]
+
+
 def test_a_late_post_corrects_its_day(watch):
     watch("rollup", post(score=1.0), post(time=900_000))
     figures = watch("rollup", post(score=-0.5, processed=900_001), post(platform=""))
@@ -98,6 +106,12 @@ def test_an_alert_stands_only_while_its_window_misses_the_objective(watch):
     assert rows(watch("latency", post(time=299))) == []
 
 
+def test_an_alert_is_not_written_again_by_later_batches(spark, watch, tmp_path):
+    for window in range(3):
+        alerts = watch("latency", post(time=-99, processed=300 * window), post(time=9000 + window))
+    assert alerts.count() == spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
 @pytest.mark.parametrize("kind", ["sample", "awkward"])
 def test_closed_windows_count_every_timely_post_and_perhaps_late_ones(spark, dataset, kind):
     stored = rows(stored_posts(spark, dataset(kind)), "processed_at", "timestamp")

@@ -45,8 +45,9 @@ class TestEveryQuery:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_query_without_sql_returns_nothing_for_empty_tables(spark, dataset, name):
-    assert QUERIES[name](spark, dataset("empty")).collect() == []
+def test_query_without_sql_finds_nothing_in_empty_tables(spark, dataset, name):
+    found = QUERIES[name](spark, dataset("empty")).collect()
+    assert [row[0] for row in found] == ([0] if name == "synthetic_load_run" else [])
 
 
 @pytest.mark.parametrize(
