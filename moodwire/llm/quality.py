@@ -29,6 +29,7 @@ _MOST_COPIED_TEXTS = 100_000
 _FULL_WEIGHT = 1 << 16
 _PRIOR_COUNT = 4
 _FALSE_REJECTION_COST = 4
+_NEARLY_AS_GOOD = 0.01
 
 _WORDS_AND_MARKS = byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 _WORD_CHARACTER = byte_classes(rb"[^\x20\x09-\x0D\x80-\xBF]")
@@ -170,7 +171,10 @@ def _count_ngrams(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _best_threshold(judged: DataFrame) -> float:
-    """The cut with the least weighted error; scores are rounded so that few are collected."""
+    """The middle of the cuts with about the least weighted error, so a stray label cannot pull it.
+
+    Scores are rounded, so that the histogram has a few thousand rows at most.
+    """
     weights = (F.when(F.col("trusted") == kind, F.col("weight")) for kind in (True, False))
     histogram = (
         judged.groupBy(F.round("quality_score", 3).alias("score"))
@@ -181,9 +185,11 @@ def _best_threshold(judged: DataFrame) -> float:
     scores, good, bad = (column.to_numpy() for column in histogram.columns)
     if not (good.sum() and bad.sum()):
         return -np.inf
-    cuts = np.append(-np.inf, (scores[:-1] + scores[1:]) / 2)
-    gain = np.cumsum(bad / bad.sum() - _FALSE_REJECTION_COST * good / good.sum())
-    return float(cuts[np.argmax(np.append(0, gain[:-1]))])
+    gains = np.cumsum(bad / bad.sum() - _FALSE_REJECTION_COST * good / good.sum())
+    if gains.max() <= _NEARLY_AS_GOOD:
+        return -np.inf
+    best = np.flatnonzero(gains >= gains.max() - _NEARLY_AS_GOOD)
+    return float(scores[best[0]] + scores[best[-1] + 1]) / 2
 
 
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
