@@ -1,10 +1,11 @@
 """Finding and removing benchmark passages with a suffix automaton of the test items.
 
-The automaton is broadcast and the documents are streamed through it, so the corpus is never
-shuffled. A benchmark too large for one broadcast is dealt into parts, which take one pass each.
+The automaton is broadcast and the documents are streamed through it, without a shuffle. A
+benchmark too large for one broadcast is dealt into parts, whose hits are joined to the documents.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 from math import ceil
 
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from moodwire.functions.expressions import let
 from moodwire.llm.arrays import HashTable, covered, mix, nonzero_runs, owners, ranges
 from moodwire.llm.automaton import SuffixAutomaton
-from moodwire.llm.frames import save, spare_name, text_function
+from moodwire.llm.frames import ROW_KEY, join_by_row, row_key, save, spare_name, text_function
 from moodwire.llm.texts import ALPHANUMERIC, Texts, Words, struct_lists
 
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
-AUTOMATON_BYTES = 4 << 20
+PART_BYTES = 4 << 20
 
 _MATCHES = """
     n_words BIGINT, longest_match BIGINT, item_ids ARRAY<STRING>,
@@ -34,7 +35,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     coverage_percent: float = COVERAGE_PERCENT,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Measure how much of each document is quoted from ``benchmark`` (``item_id``, ``text``).
 
@@ -48,21 +49,13 @@ def find_contamination(
     * ``clean_text``: the text without those spans; null stays null.
 
     Items without words match nothing. An item with a null id hits words but is not listed, and
-    items that share an id are listed once. Each automaton holds about ``automaton_bytes`` of
+    items that share an id are listed once. Each automaton holds about ``part_bytes`` of
     item text, which bounds the broadcast and does not affect the result.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
-    spark, found, more = docs.sparkSession, spare_name(), spare_name()
-    for number, items in enumerate(_parts(benchmark, automaton_bytes)):
-        index = spark.sparkContext.broadcast(ItemIndex(items, window))
-        match = text_function(spark, lambda texts, index=index: index.value.match(texts), _MATCHES)
-        if number == 0:
-            docs = docs.withColumn(found, match("text"))
-        else:
-            docs = save(docs, "contamination").withColumn(more, match("text"))
-            docs = docs.withColumn(found, _combined(F.col(found), F.col(more))).drop(more)
-
+    found = spare_name()
+    docs = _with_matches(docs, (ItemIndex(p, window) for p in _parts(benchmark, part_bytes)), found)
     matches, spans = F.col(found), F.col(found)["spans"]
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     columns = {
@@ -198,6 +191,26 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
 
 
+def _with_matches(docs: DataFrame, indexes: Iterator[ItemIndex], name: str) -> DataFrame:
+    """Match the first index in passing. Each other takes a scan that saves nothing but its hits."""
+    spark = docs.sparkSession
+
+    def matches(index: ItemIndex) -> Column:
+        shared = spark.sparkContext.broadcast(index)
+        return text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)("text")
+
+    matched = docs.withColumn(name, matches(next(indexes)))
+    scans = (docs.select(*row_key(), matches(index).alias("hits")) for index in indexes)
+    further = [save(scan.where("size(hits.spans) > 0"), "benchmark-hits") for scan in scans]
+    if not further:
+        return matched
+    more = spare_name()
+    hits = reduce(DataFrame.union, further).groupBy(*ROW_KEY)
+    matched = join_by_row(matched, hits.agg(F.collect_set("hits").alias("hits")), more)
+    together = F.aggregate(F.col(more)["hits"], F.col(name), _combined)
+    return matched.withColumn(name, F.coalesce(together, name)).drop(more)
+
+
 def _combined(one: Column, other: Column) -> Column:
     """The matches of two parts of the benchmark as one, with spans that touch merged."""
 

@@ -53,6 +53,12 @@ def row_key() -> list[Column]:
     return [rank.alias("doc_rank"), F.xxhash64("text").alias("text_hash")]
 
 
+def join_by_row(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
+    """Add as the struct ``name`` the row of ``results`` with a document's key, or null."""
+    same_row = [key == F.col(name)[field] for key, field in zip(row_key(), ROW_KEY, strict=True)]
+    return docs.join(results.select(F.struct("*").alias(name)), same_row, "left")
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.expressions import let
-from moodwire.llm.frames import ROW_KEY, row_key, save, spare_name
+from moodwire.llm.frames import ROW_KEY, join_by_row, row_key, save, spare_name
 from moodwire.operators.joins import hot_keys, join_skewed
 
 MIN_LINES = 3
@@ -46,15 +46,13 @@ def remove_repeated_lines(
 
     name = spare_name()
     deletions = later.groupBy(*ROW_KEY).agg(numbers.alias("numbers"))
-    deletions = deletions.select(F.struct("*").alias(name))
-    same_row = [key == F.col(name)[field] for key, field in zip(row_key(), ROW_KEY, strict=True)]
     deleted, lines = F.col(name)["numbers"], F.split("text", "\n")
     columns = {
         "text": F.when(deleted.isNull(), F.col("text")).otherwise(_without(lines, deleted)),
         "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
         "n_removed_lines": F.zeroifnull(F.array_size(deleted)).cast("long"),
     }
-    return docs.join(deletions, same_row, "left").withColumns(columns).drop(name)
+    return join_by_row(docs, deletions, name).withColumns(columns).drop(name)
 
 
 def drop_repeated_lines(docs: DataFrame, **limits) -> DataFrame:

@@ -72,8 +72,8 @@ def test_hits_and_items_match_a_plain_search(items, texts, window):
         assert (hit, ids) == plain_hits(text, items, window)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 150])
-def test_odd_rows_with_one_automaton_or_several(automaton_bytes):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 150])
+def test_odd_rows_with_one_automaton_or_several(part_bytes):
     twelve = " ".join(QUESTION.split()[:12])
     docs = [
         *ODD_ROWS,
@@ -85,7 +85,7 @@ def test_odd_rows_with_one_automaton_or_several(automaton_bytes):
     for doc_id, text in docs:
         (hit, ids), words = plain_hits(text, ITEMS, 13), len(alphanumeric_words(text))
         expected.append((doc_id, words, len(hit), ids, bool(hit) and 20 * len(hit) >= words))
-    found = find_contamination(documents(docs), benchmark(), automaton_bytes=automaton_bytes)
+    found = find_contamination(documents(docs), benchmark(), part_bytes=part_bytes)
     assert_same_rows(
         rows(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected
     )
