@@ -5,6 +5,9 @@ hang together. A small group is one tile. A large one is dealt into chunks, each
 given the group's most central member, its pivot. What is then connected to the pivot needs no more
 comparing with itself, and in a flood of near copies that is nearly everything. The stragglers meet
 every chunk in a second step, so that no link is lost.
+
+A group of mostly stragglers, such as a long chain, would make that step quadratic. If its members
+say in which subgroups their partners are, it is taken apart into those instead.
 """
 
 from collections.abc import Iterator
@@ -24,13 +27,17 @@ from moodwire.llm.texts import Texts, byte_sizes, slices
 from moodwire.operators.joins import join_lookup
 from moodwire.workspace import cut_lineage
 
+# Each chunk of stragglers costs a copy of its group. Beyond so many, subgroups cost fewer.
+_MOST_STRAY_CHUNKS = 8
+
 
 def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly what the similar pairs of each group do.
 
     A member has a ``group``, a ``node``, a ``centrality``, a ``sketch`` and a ``load``, the share
     of a chunk that it takes up. Pairs are similar if their sketches allow it and, where members
-    also have a ``text``, if the full shingle sets confirm it.
+    also have a ``text``, if the full shingle sets confirm it. Such members may list
+    ``subgroups``, of which every similar pair has one in common.
     """
     large = members.groupBy("group").agg(
         _chunks(F.col("load")).alias("chunks"), F.max("centrality").alias("centrality")
@@ -52,7 +59,7 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     crowded = members.where("chunks IS NOT NULL").join(links, ["group", "node"], "left")
     crowded = crowded.withColumn("root", F.coalesce("root", "node"))
-    return links.unionByName(_link_tiles(_straggler_tiles(crowded), similarity))
+    return links.unionByName(_straggler_links(crowded, similarity))
 
 
 def _chunks(load: Column) -> Column:
@@ -63,14 +70,26 @@ def _among(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node"), chunks)
 
 
-def _straggler_tiles(members: DataFrame) -> DataFrame:
-    """Chunk stragglers first and the pivot's members after; pair each of the former with all."""
+def _straggler_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     astray = F.col("root") != F.col("pivot")
     sizes = members.groupBy("group").agg(
         _chunks(F.when(astray, F.col("load"))).alias("stray_chunks"),
         _chunks(F.when(~astray, F.col("load"))).alias("core_chunks"),
     )
-    members = join_lookup(members, sizes.where("stray_chunks > 0"), ["group"])
+    sizes = cut_lineage(sizes.where("stray_chunks > 0"))
+    members = join_lookup(members, sizes, ["group"])
+    sprawling = (F.col("stray_chunks") > _MOST_STRAY_CHUNKS) & F.lit("subgroups" in members.columns)
+    links = _link_tiles(_straggler_tiles(members.where(~sprawling), astray), similarity)
+    if sizes.where(sprawling).isEmpty():
+        return links
+    regrouped = members.where(sprawling).select(
+        F.explode("subgroups").alias("group"), "node", "centrality", "sketch", "load", "text"
+    )
+    return links.unionByName(spanning_links(regrouped, similarity))
+
+
+def _straggler_tiles(members: DataFrame, astray: Column) -> DataFrame:
+    """Chunk stragglers first and the pivot's members after; pair each of the former with all."""
     strays, cores = F.col("stray_chunks"), F.col("core_chunks")
     chunk = F.when(astray, _among(strays)).otherwise(strays + _among(cores))
     partners = F.sequence(F.lit(0), F.when(astray, strays + cores).otherwise(strays) - 1)

@@ -66,7 +66,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> D
     buckets = candidates.withColumn("group", F.explode("bands")).drop("bands", "first_row")
     links = spanning_links(buckets.withColumn("load", F.lit(1 / chunk_docs)), similarity)
     neighbours = candidates.join(connected_components(links).toDF("node", "group"), "node")
-    neighbours = neighbours.select("group", "node", "centrality", "sketch", "first_row.*")
+    bands = F.col("bands").alias("subgroups")
+    neighbours = neighbours.select("group", "node", "centrality", "sketch", bands, "first_row.*")
     texts = docs.select(*row_key(), "text").dropDuplicates(ROW_KEY)
     neighbours = neighbours.join(texts, ROW_KEY)
     load = F.greatest(F.lit(1 / chunk_docs), F.octet_length("text") / CHUNK_BYTES)

@@ -1,11 +1,12 @@
 """Near-duplicate detection against a comparison of all pairs."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from moodwire.llm import queries
+from moodwire.llm import linking, queries
 from moodwire.llm.components import connected_components
 from moodwire.llm.minhash import Similarity
 from moodwire.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -61,11 +62,13 @@ def test_sketches_estimate_high_similarities_closely_and_pass_every_true_pair():
         assert (bands[::2] == bands[1::2]).any(axis=1).all()
 
 
-@pytest.mark.parametrize("chunk_docs", [512, 8])
-def test_floods_chains_and_borderline_pairs_match_the_plain_version(chunk_docs):
+@pytest.mark.parametrize("chunk_docs", [512, 4])
+def test_floods_chains_and_borderline_pairs_match_the_plain_version(monkeypatch, chunk_docs):
+    by_subgroup = Mock(wraps=linking.spanning_links)
+    monkeypatch.setattr(linking, "spanning_links", by_subgroup)
     chooser, base = random.Random(1), prose(1, 100)
     texts = [edited(base, chooser.randrange(9), chooser) for _ in range(90)] + [prose(2, 100)]
-    for _ in range(25):
+    for _ in range(45):
         texts.append(edited(texts[-1], 4, chooser))
     # Exactly 80% of the shingles, and just under it.
     texts += [prose(3, 101), prose(3, 81), prose(4, 101), prose(4, 80), "One", "one\n", "two"]
@@ -74,6 +77,7 @@ def test_floods_chains_and_borderline_pairs_match_the_plain_version(chunk_docs):
     table = with_clashes(documents(docs), "kept", "node", "signature")
     found = find_near_duplicates(table, Similarity(shingle_words=2), chunk_docs)
     assert_same_rows(rows(found), list(plain_components(docs, 2)))
+    assert by_subgroup.called == (chunk_docs == 4)
 
 
 def test_one_row_of_each_group_stays_and_texts_are_compared_to_their_ends():
