@@ -423,9 +423,8 @@ def _lane(dated: DataFrame) -> Column:
     """A salt that deals out each day that dominates a write, as today does in a stream."""
     day = utc_date("timestamp").cast("string")
     # The total comes first, and only so many days can have that share of it.
-    busiest = dated.select(day.alias("day")).dropna().groupBy("day").count().rollup("day")
-    busiest = busiest.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "day")
-    counts = dict(busiest.take(1 + int(1 / BUSY_DAY_SHARE)))
+    per_day = dated.select(day.alias("day")).dropna().rollup("day").count()
+    counts = dict(per_day.orderBy(F.desc("count"), "day").take(1 + int(1 / BUSY_DAY_SHARE)))
     busy = BUSY_DAY_SHARE * (counts.pop(None, None) or 0)
     lanes = {
         name: min(_MOST_LANES, count // _ROWS_PER_LANE + 1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.times import (
-    HOUR,
     MINUTE,
     lag_seconds,
     period_number,
