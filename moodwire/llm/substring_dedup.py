@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import covered, nonzero_runs, offsets_of, owners, ranges, run_offsets
+from moodwire.llm.arrays import (
+    covered,
+    nonzero_runs,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    segment_sums,
+)
 from moodwire.llm.frames import LAST_RANK, Batches, map_batches, map_groups, pack, save, unpack
 from moodwire.llm.segments import Segments, anchored_segments, originals
 from moodwire.llm.suffix_array import SuffixSorter
@@ -34,9 +42,10 @@ BLOCK_BYTES = 4 << 20
 HOT_ANCHOR = 4096
 
 _UNIQUE, _SHARED, _HOT = 0, 1, 2
-_BLOCKS_PER_CENSUS_SHARE = 4
+_BLOCKS_PER_CENSUS_SHARE = 2
 _SORT_SHARES_PER_BLOCK = 2
 
+_CODEC = pa.Codec("zstd")
 _TALLY = np.dtype([("anchor", "<u4"), ("count", "<u2")])
 _SEGMENT = np.dtype([("doc_rank", "<i8"), ("start", "<u4"), ("count", "u1")])
 _RUN = np.dtype([("start", "<u4"), ("count", "u1")])
@@ -153,8 +162,10 @@ class _Block:
         sizes, data = sent.counts + self._length - 1, np.frombuffer(self._texts.data, np.uint8)
         text = b"".join(data[ranges(sent.starts[part], sizes[part])] for part in slices(sizes))
         entries = _records(_SEGMENT, sent.doc_ranks, sent.starts, sent.counts)
-        text = binary_parts(text, offsets_of(sizes)[run_offsets(shares)])
-        return _mail(shares, self._number, entries) | {"text": text}
+        by_share = Texts(text, offsets_of(sizes)[run_offsets(shares)])
+        # Spark's own codec gains little on such short scraps of text.
+        packed = [_CODEC.compress(part, asbytes=True) for part in by_share]
+        return _mail(shares, self._number, entries) | {"text": packed}
 
     def without_repeats(self) -> dict:
         """The block's documents, with what is removed from each and what is left."""
@@ -241,10 +252,11 @@ def _find_repeats(batches: Batches, length: int) -> Iterator[dict]:
     # Later copies of a whole segment are answered as they arrive, so that they never pile up.
     for batch in batches:
         packed = Texts.of(batch["entries"])
-        senders = np.repeat(batch["block"].to_numpy(), packed.sizes // _SEGMENT.itemsize)
-        blocks = np.concatenate([blocks, senders])
-        entries = np.concatenate([entries, np.frombuffer(packed.data, _SEGMENT)])
-        text += Texts.of(batch["text"]).data
+        arrived, offsets = np.frombuffer(packed.data, _SEGMENT), packed.offsets // _SEGMENT.itemsize
+        sizes = segment_sums(arrived["count"], offsets) + (length - 1) * np.diff(offsets)
+        blocks = np.concatenate([blocks, np.repeat(batch["block"].to_numpy(), np.diff(offsets))])
+        entries = np.concatenate([entries, arrived])
+        text += b"".join(map(_CODEC.decompress, batch["text"].to_pylist(), sizes))
         segments = held()
         ranks = segments.doc_ranks
         later = ranks > ranks[originals(segments.contents(text, length), ranks)]
