@@ -44,24 +44,26 @@ def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
     is anything but one whole object, ``readable`` is false and every field is null.
     """
 
-    def typed(readable: Column, values: Mapping[str, Column]) -> Column:
+    def typed(readable: Column, values: Column) -> Column:
         def field(key: str) -> Column:
             value = json_number(values[key]) if fields[key] == "DOUBLE" else values[key]
             return F.when(readable, value).alias(key)
 
         return F.struct(readable.alias("readable"), *map(field, fields))
 
-    def second_reading(readable: Column) -> Column:
+    def second_reading(syntax: Column) -> Column:
+        readable = _is_whole(syntax)
         verbatim = F.when(readable, _with_own_digits(json, fields))
-        return let(verbatim, lambda parsed: typed(readable, {key: parsed[key] for key in fields}))
+        return let(verbatim, lambda parsed: typed(readable, parsed))
 
     def checked(parsed: Column) -> Column:
         # One reading does for all but rare payloads: Spark rejects a variant that has a repeated
         # key, and writes a fraction that it reads as a string in a notation of its own.
         strings = (parsed[key] for key, kind in fields.items() if kind == "STRING")
-        doubtful = reduce(or_, (text.rlike(_RESPELT) for text in strings), ~_is_whole(parsed))
-        again = let(_is_whole(_read_object(json, {"_any": "STRING"})), second_reading)
-        return F.when(doubtful, again).otherwise(typed(F.lit(True), {k: parsed[k] for k in fields}))
+        readable, is_nested = _is_whole(parsed), F.substring_index(json, "{", 2) != json
+        doubtful = reduce(or_, map(_may_be_respelt, strings), ~readable & is_nested)
+        again = let(_read_object(json, {"_any": "STRING"}), second_reading)
+        return F.when(doubtful, again).otherwise(typed(readable, parsed))
 
     lenient = {key: "VARIANT" if kind == "DOUBLE" else kind for key, kind in fields.items()}
     return let(_read_object(json, lenient), checked)
@@ -76,6 +78,12 @@ def _is_whole(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_DAMAGE].isNull()
 
 
+def _may_be_respelt(text: Column) -> Column:
+    """Whether a string field may hold a fraction. Two cheap tests spare most texts the pattern."""
+    opens_so = F.ascii(text).isin(*b"-0123456789I[{")
+    return opens_so & (text.contains(".") | text.contains("Infinity")) & text.rlike(_RESPELT)
+
+
 def _with_own_digits(json: Column, fields: Mapping[str, str]) -> Column:
     """Read a sound object with its numbers in quotes, behind a mark that it cannot contain."""
 
@@ -131,12 +139,19 @@ def json_key_types(json: Column) -> Column:
 def epoch_time(value: Column, unit: str = "ms", quoted: bool = True) -> Column:
     """The instant in a variant that holds an epoch, as a number or else as ``quoted`` digits."""
     multiplier, divisor = MILLIS_PER_UNIT[unit]
-    text, number = value.try_cast("string"), json_number(value)
-    usable = number.isNotNull() | (F.lit(quoted) & text.rlike(r"\A\d+\z"))
-    # The digits are cut as text, because a double would round a long fraction up.
-    digits = F.regexp_extract(text, r"\A(\d++(?:\.\d{1,3})?)\d*+\z", 1).try_cast("decimal(22, 3)")
-    millis = F.coalesce(F.floor(digits * multiplier / divisor), number * multiplier / divisor)
-    return from_epoch_millis(F.when(usable, millis))
+
+    def of_number(text: Column, number: Column) -> Column:
+        # The digits are cut as text, because a double would round a long fraction up.
+        digits = F.regexp_extract(text, r"\A(\d++(?:\.\d{1,3})?)\d*+\z", 1)
+        exact = F.floor(digits.try_cast("decimal(22, 3)") * multiplier / divisor)
+        return F.when(number.isNotNull(), F.coalesce(exact, number * multiplier / divisor))
+
+    def millis(text: Column) -> Column:
+        any_number = let(json_number(value), lambda number: of_number(text, number))
+        is_whole = F.lit(quoted) & text.rlike(r"\A\d+\z")
+        return F.when(is_whole, text.cast("double") * multiplier / divisor).otherwise(any_number)
+
+    return let(let(value.try_cast("string"), millis), from_epoch_millis)
 
 
 def creation_time(text: Column) -> Column:

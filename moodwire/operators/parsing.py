@@ -4,6 +4,7 @@ The parsers keep every row and every input column, and add the fields they read.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def read_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``readable`` and a column for each of these keys of the JSON object in ``value``."""
-    return with_fields(messages, parse_json(decode_payload(F.col("value")), fields))
+    return with_fields(messages, _parser(tuple(fields.items())))
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
@@ -96,3 +97,9 @@ def encode_scored_posts(posts: DataFrame) -> DataFrame:
     epoch = F.unix_millis("timestamp").alias("timestamp")
     payload = encode_json(*_STRINGS, epoch, "sentiment_score", "processed_at")
     return posts.select(payload.alias("value"))
+
+
+@cache
+def _parser(fields: tuple[tuple[str, str], ...]) -> Column:
+    """Building this expression takes longer than parsing a small batch, so it is built once."""
+    return parse_json(decode_payload(F.col("value")), dict(fields))

@@ -46,6 +46,8 @@ CURRENT_POST = f"""
     published_at TIMESTAMP NOT NULL, topic_partition BIGINT, topic_offset BIGINT, message_id BIGINT
 """
 
+_FEW_STATE_PARTITIONS = 3
+
 _MESSAGE_KEY = ("source", *PLACE_COLUMNS, "message_id")
 # At equal times "topic" sorts after "queue", and so wins.
 _RECENCY = ("published_at", *_MESSAGE_KEY)
@@ -154,26 +156,29 @@ def deduplicate_posts(
     """
     digest = post_digest().alias("digest")
     posts = valid_posts(follow(source, settings)).select(*POST_COLUMNS, digest)
-    return append_stream(first_copies(posts, "digest").drop("digest"), sink, settings)
+    return append_stream(first_copies(posts, "digest", settings).drop("digest"), sink, settings)
 
 
-def first_copies(rows: DataFrame, key: str) -> DataFrame:
+def first_copies(rows: DataFrame, key: str, settings: StreamSettings) -> DataFrame:
     """Pass on only the first row of a stream for each key, however far apart the copies come.
 
     Spark sends all copies of a key to the one task that remembers it. So copies that are read
-    together are dropped on the spot, which leaves of a flood one row in each Arrow batch.
+    together are dropped on the spot, which leaves of a flood one row in each Arrow batch. With
+    only a few state partitions that is not worth its cost, as a flood cannot unbalance them much.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    if settings.state_partitions is None or settings.state_partitions > _FEW_STATE_PARTITIONS:
+        rows = rows.mapInArrow(thin, rows.schema)
+    return rows.dropDuplicates([key])
 
 
 def _each_once(source: MessageSource, settings: StreamSettings) -> DataFrame:
     messages = follow(source, settings)
-    return first_copies(messages, "message_id") if source.redelivers else messages
+    return first_copies(messages, "message_id", settings) if source.redelivers else messages
 
 
 def _published_alongside(messages: DataFrame) -> Column:

@@ -296,10 +296,12 @@ def test_posts_seen_are_remembered_across_a_failure(topic, table_of, drain):
 
 
 def test_a_flood_of_copies_leaves_one_key_in_one_store(topic, table_of, drain):
-    send(topic, 0, *[payload()] * 500)
-    query = ingest.deduplicate_posts(topic, table_of(schemas.POST), drain)
+    table = table_of(schemas.POST)
+    send(topic, 0, *[payload("flood")] * 500, payload("other"))
+    query = ingest.deduplicate_posts(topic, table, replace(drain, state_partitions=4))
     query.awaitTermination()
-    assert [store.numRowsUpdated for store in query.lastProgress.stateOperators] == [1]
+    assert column(table.read(), "id") == ["flood", "other"]
+    assert [store.numRowsUpdated for store in query.lastProgress.stateOperators] == [2]
 
 
 def test_the_dashboards_totals_survive_a_restart(topic, table_of, drain):
