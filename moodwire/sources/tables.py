@@ -321,12 +321,8 @@ class DayTable:
         replace: bool,
         only_if: Callable[[str], bool] = lambda day: True,
     ) -> list[str]:
-        lane = _lane(rows if dated_like is None else dated_like)
-        # Rebalancing gathers quiet days into one task, and splits any day or lane that is large.
         clustered = (
-            rows.withColumns({"event_date": utc_date("timestamp"), "_lane": lane})
-            .hint("rebalance", "event_date", "_lane")
-            .drop("_lane")
+            _dealt_by_day(rows, rows if dated_like is None else dated_like)
             .withColumn("load", F.lit(load))
             .sortWithinPartitions("event_date", "load", *self._cluster_by)
         )
@@ -419,13 +415,17 @@ class _Versions:
         return self._folder / f"version={number}"
 
 
-def _lane(dated: DataFrame) -> Column:
-    """A salt that deals out each day that dominates a write, as today does in a stream."""
+def _dealt_by_day(rows: DataFrame, dated: DataFrame) -> DataFrame:
+    """Add ``event_date`` and shuffle by it, salting each day that dominates, as today does."""
     day = utc_date("timestamp").cast("string")
     # The total comes first, and only so many days can have that share of it.
     per_day = dated.select(day.alias("day")).dropna().rollup("day").count()
     counts = dict(per_day.orderBy(F.desc("count"), "day").take(1 + int(1 / BUSY_DAY_SHARE)))
     busy = BUSY_DAY_SHARE * (counts.pop(None, None) or 0)
+    rows = rows.withColumn("event_date", utc_date("timestamp"))
+    if max(counts.values(), default=_ROWS_PER_LANE) < _ROWS_PER_LANE:
+        # With only quiet days the work is creating their files, which no size in bytes reflects.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "event_date")
     lanes = {
         name: min(_MOST_LANES, count // _ROWS_PER_LANE + 1)
         for name, count in counts.items()
@@ -433,7 +433,9 @@ def _lane(dated: DataFrame) -> Column:
     }
     # The task's number tells identical rows apart, and is the same when the task is run again.
     scatter = F.xxhash64("timestamp", F.spark_partition_id())
-    return F.pmod(scatter, F.coalesce(dictionary(lanes, "INT")(day), F.lit(1)))
+    lane = F.pmod(scatter, F.coalesce(dictionary(lanes, "INT")(day), F.lit(1)))
+    # Rebalancing gathers quiet days into one task, and splits any day or lane that is large.
+    return rows.withColumn("_lane", lane).hint("rebalance", "event_date", "_lane").drop("_lane")
 
 
 def _carried(load: str) -> str:
