@@ -27,7 +27,7 @@ def _number(flag: str, text: str, default: int):
     return option(flag, f"{text} (default: {default})", type=int, default=default)
 
 
-@COMMANDS.taking(required("--labels", "Parquet files of doc_id and the boolean trusted"))
+@COMMANDS.taking(required("--labels", "Parquet files of doc_id, trusted and optionally toxic"))
 def quality(docs: DataFrame, args: Namespace) -> DataFrame:
     """Keep the documents that pass the base rules and resemble the trusted ones."""
     labels = docs.sparkSession.read.parquet(args.labels)

@@ -1,98 +1,97 @@
-"""Quality filtering by a hashed n-gram log-likelihood ratio (after Xie et al., 2023).
+"""Quality filtering by rules for length and repetition, and by hashed log-likelihood ratios.
 
-Two multinomials over hashed unigrams and bigrams are counted in one pass: one from trusted
-documents and one from the whole corpus. A document's score is its log-likelihood ratio per n-gram.
-The model has a fixed size and is broadcast, so no text is shuffled.
+Two multinomials over hashed n-grams are counted in one pass: one from trusted documents and one
+from the whole corpus. A document's score is its log-likelihood ratio per n-gram. The model has a
+fixed size and is broadcast, so judging shuffles nothing.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import covered, mix, owners, run_heads, segment_sums
-from moodwire.llm.frames import Batches, text_function, tree_summary, with_fields
-from moodwire.llm.texts import NOT_SPACE, Texts, Words, byte_classes, byte_sizes, slices
+from moodwire.llm.frames import text_function, with_fields
+from moodwire.llm.likelihood_ratios import (
+    FULL_WEIGHT,
+    QualityModel,
+    best_threshold,
+    estimate_log_ratios,
+)
+from moodwire.llm.texts import NOT_SPACE, Texts, Words, byte_classes
+from moodwire.operators.joins import join_lookup
 from moodwire.workspace import cut_lineage
 
 BUCKET_BITS = 14
+WORD_BUCKET_BITS = 18
 MAX_LABELS = 200_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _HELD_OUT_ONE_IN = 3
-_MOST_COPIED_TEXTS = 100_000
-# Weights are whole numbers, so that their sums do not depend on the partitioning.
-_FULL_WEIGHT = 1 << 16
-_PRIOR_COUNT = 4
-_FALSE_REJECTION_COST = 4
-_NEARLY_AS_GOOD = 0.01
-
-_WORDS_AND_MARKS = byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
+# Losing a share of the trusted texts is so many times worse than missing that share of the others.
+_COST_AGAINST_JUNK = 4
+_COST_AGAINST_TOXIC = 40
+
 _WORD_CHARACTER = byte_classes(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _SYMBOL = byte_classes(rb"[#*$%&|<>]")
 _IN_LINE = byte_classes(rb"[^\n]")
 _MEASURES = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,
-    n_repeat_words BIGINT, quality_score DOUBLE
+    n_repeat_words BIGINT, quality_score DOUBLE, shunned_score DOUBLE
 """
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """The log-ratio of trusted to raw probability for each bucket, and the least score to keep."""
-
-    log_ratios: np.ndarray
-    threshold: float = -np.inf
-
-    def score(self, texts: Texts) -> np.ndarray:
-        """Each text's mean log-ratio over its n-grams; 0 without any."""
-        text, bucket = _ngrams(texts, len(self.log_ratios))
-        sums = np.bincount(text, self.log_ratios[bucket], len(texts))
-        return sums / np.maximum(np.bincount(text, minlength=len(texts)), 1)
-
-
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     bucket_bits: int = BUCKET_BITS,
+    word_bucket_bits: int = WORD_BUCKET_BITS,
     max_labels: int = MAX_LABELS,
 ) -> QualityModel:
     """Learn what the documents that ``labels`` (``doc_id``, ``trusted``) trusts look like.
 
-    The raw multinomial counts all of ``docs``. The rows of a much-copied text share the weight of
-    one, or a good text would look bad merely for being popular. At most ``max_labels`` labelled ids
-    are used, chosen by hash, which bounds their broadcast. Null labels are ignored, and an id with
-    several labels is trusted if all agree.
+    An optional boolean ``toxic`` marks texts that are unwanted for what they say, however well they
+    are written. They are never trusted, and tell which words the trusted ones shun.
+
+    The raw multinomial counts all of ``docs``. The rows of a copied text share the weight of one,
+    or a good text would look bad merely for being popular. At most ``max_labels`` labelled ids are
+    used, chosen by hash, which bounds their broadcast. Null labels are ignored. An id with several
+    labels is trusted if all agree, and toxic if any says so.
 
-    A third of the trusted texts is held out of the target. The threshold is the cut that best
-    separates them from the distrusted ones, among those that pass the default base rules. If either
-    kind is missing, nothing is known to be bad and the model rejects nothing.
+    A third of the labelled texts is held out of the model. Each threshold is the cut that best
+    separates the trusted ones among them from the distrusted, or from the toxic, of those that pass
+    the default base rules. If either kind is missing, that threshold rejects nothing.
     """
-    labels = labels.select("doc_id", "trusted").dropna()
-    labels = labels.groupBy("doc_id").agg(F.bool_and("trusted").alias("trusted"))
-    labels = cut_lineage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    copies = docs.groupBy("text_hash").count().where("count > 1")
-    copies = cut_lineage(copies.orderBy(F.desc("count"), "text_hash").limit(_MOST_COPIED_TEXTS))
-    docs = docs.join(F.broadcast(labels), "doc_id", "left")
-    docs = docs.join(F.broadcast(copies), "text_hash", "left")
-    held_out = F.pmod("text_hash", F.lit(_HELD_OUT_ONE_IN)) == 0
-    docs = docs.select(
+    copies = docs.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    docs = docs.join(F.broadcast(_chosen_labels(labels, max_labels)), "doc_id", "left")
+    trusted, toxic = F.col("trusted"), F.col("toxic")
+    taught = F.pmod("text_hash", F.lit(_HELD_OUT_ONE_IN)) != 0
+    share = F.floor(FULL_WEIGHT / F.coalesce("copies", F.lit(1)))
+    docs = join_lookup(docs, copies, ["text_hash"], "left").select(
         "text",
-        "trusted",
-        F.coalesce(F.col("trusted") & ~held_out, F.lit(False)).alias("in_target"),
-        F.floor(_FULL_WEIGHT / F.coalesce("count", F.lit(1))).alias("weight"),
+        trusted,
+        toxic,
+        (trusted & taught).eqNullSafe(True).alias("in_target"),
+        (toxic & taught).eqNullSafe(True).alias("witness"),
+        F.greatest(share, F.lit(1)).alias("weight"),
     )
+    model = estimate_log_ratios(docs, 1 << bucket_bits, 1 << word_bucket_bits)
 
-    raw, target = _count_ngrams(docs, 1 << bucket_bits)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    model = QualityModel(np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)))
-    judged = assess_quality(docs.where("trusted IS NOT NULL AND NOT in_target"), model)
-    return replace(model, threshold=_best_threshold(judged.where("NOT base_failed")))
+    judged = assess_quality(docs.where("(trusted IS NOT NULL OR toxic) AND NOT in_target"), model)
+    judged = judged.where("NOT base_failed").select(
+        trusted, toxic, "witness", "weight", "quality_score", "shunned_score"
+    )
+    judged, unseen_toxic = cut_lineage(judged), toxic & ~F.col("witness")
+    return replace(
+        model,
+        threshold=best_threshold(judged, "quality_score", trusted, ~trusted, _COST_AGAINST_JUNK),
+        shunned_threshold=best_threshold(
+            judged, "shunned_score", trusted, unseen_toxic, _COST_AGAINST_TOXIC
+        ),
+    )
 
 
 def assess_quality(
@@ -107,7 +106,8 @@ def assess_quality(
     * ``n_dup_lines``: lines with a word that equal an earlier line of the text;
     * ``n_repeat_words``: words inside three-word windows that the text has twice or more;
     * ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them repeated;
-    * ``quality_score``, and ``kept``: not ``base_failed``, and at the model's threshold or above.
+    * ``quality_score`` and ``shunned_score``: the mean log-ratio of n-grams, and of shunned words;
+    * ``kept``: not ``base_failed``, and with both scores at the model's thresholds or above.
 
     A null or empty text measures 0 throughout, and so fails.
     """
@@ -121,13 +121,14 @@ def assess_quality(
             "n_symbols": segment_sums(texts.classify(_SYMBOL), texts.offsets),
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words),
-            "quality_score": shared.value.score(texts),
+            **shared.value.score(texts),
         }
 
     docs = with_fields(docs, text_function(docs.sparkSession, measure, _MEASURES)("text"))
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     likely = F.col("quality_score") >= float(model.threshold)
+    likely &= F.col("shunned_score") >= float(model.shunned_threshold)
     return docs.withColumns({"base_failed": failed, "kept": ~failed & likely})
 
 
@@ -137,59 +138,15 @@ def filter_quality(docs: DataFrame, model: QualityModel, **rules) -> DataFrame:
     return assessed.where("kept").select("row.*")
 
 
-def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every unigram and bigram of words and runs of punctuation."""
-    tokens = texts.lowered().words(_WORDS_AND_MARKS)
-    text = owners(tokens.counts)
-    paired = text[1:] == text[:-1]
-    bigrams = (mix(tokens.hashes[:-1]) + tokens.hashes[1:])[paired]
-    hashes = np.concatenate([tokens.hashes, bigrams]).view(np.int64)
-    return np.concatenate([text, text[1:][paired]]), hashes & (buckets - 1)
-
-
-def _count_ngrams(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    def count(batches: Batches) -> pa.Table:
-        raw, target = np.zeros((2, buckets), np.int64)
-        for batch in batches:
-            in_target = batch["in_target"].to_numpy(zero_copy_only=False)
-            weights = batch["weight"].to_numpy()
-            for part in slices(byte_sizes(batch["text"])):
-                text, bucket = _ngrams(Texts.of(batch["text"][part]), buckets)
-                np.add.at(raw, bucket, weights[part][text])
-                np.add.at(target, bucket, (weights * in_target)[part][text])
-        return pa.table({"raw": raw, "target": target})
-
-    def add(tables: Iterator[pa.Table]) -> pa.Table:
-        raw, target = np.zeros((2, buckets), np.int64)
-        for table in tables:
-            raw += table["raw"].to_numpy()
-            target += table["target"].to_numpy()
-        return pa.table({"raw": raw, "target": target})
-
-    counts = tree_summary(docs, count, add)
-    return counts["raw"].to_numpy() / _FULL_WEIGHT, counts["target"].to_numpy() / _FULL_WEIGHT
-
-
-def _best_threshold(judged: DataFrame) -> float:
-    """The middle of the cuts with about the least weighted error, so a stray label cannot pull it.
-
-    Scores are rounded, so that the histogram has a few thousand rows at most.
-    """
-    weights = (F.when(F.col("trusted") == kind, F.col("weight")) for kind in (True, False))
-    histogram = (
-        judged.groupBy(F.round("quality_score", 3).alias("score"))
-        .agg(*(F.zeroifnull(F.sum(weight)) for weight in weights))
-        .toArrow()
-        .sort_by("score")
+def _chosen_labels(labels: DataFrame, max_labels: int) -> DataFrame:
+    toxic = F.col("toxic").eqNullSafe(True) if "toxic" in labels.columns else F.lit(False)
+    labels = labels.select("doc_id", "trusted", toxic.alias("toxic"))
+    labels = labels.where("doc_id IS NOT NULL AND (trusted IS NOT NULL OR toxic)")
+    trusted, toxic = F.bool_and("trusted"), F.bool_or("toxic")
+    labels = labels.groupBy("doc_id").agg(
+        F.when(~(trusted & toxic), trusted).alias("trusted"), toxic.alias("toxic")
     )
-    scores, good, bad = (column.to_numpy() for column in histogram.columns)
-    if not (good.sum() and bad.sum()):
-        return -np.inf
-    gains = np.cumsum(bad / bad.sum() - _FALSE_REJECTION_COST * good / good.sum())
-    if gains.max() <= _NEARLY_AS_GOOD:
-        return -np.inf
-    best = np.flatnonzero(gains >= gains.max() - _NEARLY_AS_GOOD)
-    return float(scores[best[0]] + scores[best[-1] + 1]) / 2
+    return cut_lineage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
 
 
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:

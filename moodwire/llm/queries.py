@@ -138,7 +138,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, its likelihood ratio, and whether it is good enough to keep."""
+    """Each document's measures, its likelihood ratios, and whether it is good enough to keep."""
     docs = corpus_table(spark, data_dir)
     model = fit_quality_model(docs, trust_labels(spark, data_dir))
     return assess_quality(docs, model).select(
@@ -151,14 +151,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "quality_score",
+        "shunned_score",
     )
 
 
 def trust_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good documents are trusted and bad ones are not; a good but toxic one is no example."""
-    good = F.col("quality") == 1
-    trusted = F.when(~good | ~F.col("toxic").eqNullSafe(1), good)
-    return corpus_table(spark, data_dir, "labels").select("doc_id", trusted.alias("trusted"))
+    """Good documents are trusted and bad ones are not; a good but toxic one is only toxic."""
+    good, toxic = F.col("quality") == 1, F.col("toxic").eqNullSafe(1)
+    trusted = F.when(~(good & toxic), good)
+    labels = corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", trusted.alias("trusted"), toxic.alias("toxic"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 
 from moodwire.llm.frames import corpus_table
-from moodwire.llm.quality import QualityModel, assess_quality, filter_quality, fit_quality_model
+from moodwire.llm.likelihood_ratios import QualityModel
+from moodwire.llm.quality import assess_quality, filter_quality, fit_quality_model
 from moodwire.llm.queries import trust_labels
 from moodwire.llm.texts import Texts
+from moodwire.operators import joins
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, with_clashes
 from tests.support import assert_same_rows, frame, plan, rows
 
@@ -71,9 +73,34 @@ def test_unlabelled_junk_goes_whatever_its_length_and_a_flood_of_good_copies_sta
     assert rows(kept, "doc_id", "text") == good
 
 
-def test_the_score_is_a_mean_over_ngrams():
-    model = QualityModel(np.full(16, 0.5))
-    assert model.score(Texts.of(["a", prose(1, 999), None])).tolist() == [0.5, 0.5, 0.0]
+def test_well_written_abuse_goes_and_a_much_quoted_unlabelled_passage_stays():
+    # The insults are made up for the test.
+    toxic = [(n, f"grubwit {prose(n, 160, 300)} snarf") for n in range(100, 160)]
+    good = [(n, prose(n, 160, 300)) for n in range(100)]
+    good += [(n, f"{prose(n, 160, 300)} best wishes") for n in range(200, 300)]
+    known = [*((n, True, None) for n in range(80)), *((n, True, True) for n in range(100, 130))]
+    known += [(100, True, False), (130, None, True), (None, None, True), (90, None, None)]
+    docs = with_clashes(documents([*good, *toxic, *ODD_ROWS]), "toxic", "shunned_score")
+    model = fit_quality_model(docs, frame(known, "doc_id BIGINT, trusted BOOLEAN, toxic BOOLEAN"))
+    assert rows(filter_quality(docs, model), "doc_id", "text") == good
+
+
+def test_the_model_is_the_same_when_the_copies_are_too_many_to_broadcast(monkeypatch):
+    docs = documents([*((n, prose(n % 20, 80, 300)) for n in range(70)), *ODD_ROWS])
+    known = labels([(n, n < 10) for n in range(14)])
+    broadcast = fit_quality_model(docs, known)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    shuffled = fit_quality_model(docs.repartition(3), known)
+    assert np.array_equal(shuffled.log_ratios, broadcast.log_ratios)
+    assert shuffled.threshold == broadcast.threshold
+
+
+def test_the_scores_are_means_over_ngrams_and_words():
+    model = QualityModel(np.full(16, 0.5), shunned_log_ratios=np.full(4, -2.0))
+    scores = model.score(Texts.of(["a", prose(1, 999), None]))
+    assert scores["quality_score"].tolist() == [0.5, 0.5, 0.0]
+    assert scores["shunned_score"].tolist() == [-2.0, -2.0, 0.0]
 
 
 def test_without_labels_only_the_base_rules_reject():
