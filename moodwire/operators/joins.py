@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from moodwire.workspace import cut_lineage
 
@@ -17,7 +17,7 @@ _BYTES_PER_FIELD = 16
 def join_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that has one row per key; ``how`` is inner or left.
+    """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner or left.
 
     The table is computed once and measured. It is broadcast if it is small enough, and joined
     by :func:`join_skewed` otherwise.
@@ -32,12 +32,15 @@ def join_skewed(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str = "i
     """Join ``rows`` to a large ``table`` that has one row per key, without a straggler.
 
     Only the table's rows for the :func:`hot_keys` are broadcast. The other rows are shuffled,
-    and none of their keys holds more than one in :data:`HOT_KEYS` of all rows.
+    and none of their keys holds more than one in :data:`HOT_KEYS` of all rows. A null key matches
+    nothing, but can be hot like any other.
     """
-    keys, hot = hot.columns, F.broadcast(hot)
-    hot_entries = F.broadcast(table.join(hot, keys, "semi"))
-    common = rows.join(hot, keys, "semi").join(hot_entries, keys, how)
-    return common.unionByName(rows.join(hot, keys, "anti").join(table, keys, how))
+    keys = hot.columns
+    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot")))
+    is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
+    hot_entries = F.broadcast(table.join(hot, is_hot, "semi"))
+    common = rows.join(hot, is_hot, "semi").join(hot_entries, keys, how)
+    return common.unionByName(rows.join(hot, is_hot, "anti").join(table, keys, how))
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -47,8 +50,17 @@ def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> D
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table, counted and measured, is within :data:`BROADCAST_BYTES`."""
-    varying = [f.name for f in table.schema if isinstance(f.dataType, StringType | BinaryType)]
-    fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
+    """Whether a table without arrays or maps measures :data:`BROADCAST_BYTES` at most."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).head()[0] or 0) <= BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD)
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"cannot measure a column of {kind.simpleString()}")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    return size

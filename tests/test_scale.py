@@ -69,6 +69,24 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(monkeypatch, limit, operator)
     assert_same_rows(rows(joined), [(key, {1: "one", 2: "two"}.get(key)) for key in keys])
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_hot_key_stays_spread_in_a_large_lookup(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(hot_key)
+    asking = spark.range(8000, numPartitions=8).select(key.alias("key"))
+    table = spark.range(100).toDF("key").hint("merge")
+    joined = joins.join_skewed(asking, table, joins.hot_keys(asking, ["key"]), "left")
+    per_task = dict(rows(joined.groupBy(F.spark_partition_id()).count())).values()
+    assert sum(per_task) == 8000 and max(per_task) <= 1000
+
+
+def test_nested_values_count_towards_the_size_of_a_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
+    schema = "key INT, entry STRUCT<name: STRING>"
+    assert joins.fits_broadcast(frame([(1, {"name": "x"}), (2, None)], schema))
+    assert not joins.fits_broadcast(frame([(1, {"name": "x" * 500})], schema))
+
+
 def test_a_busy_day_is_dealt_out_and_a_quiet_day_is_one_file(spark, data, tmp_path):
     one_post = data.table("stored_posts").head().asDict()
     copies = spark.range(90_000, numPartitions=16).withColumns(
