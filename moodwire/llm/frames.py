@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 import moodwire
 from moodwire.llm.texts import Texts, byte_sizes, slices
+from moodwire.operators.joins import hot_keys, join_skewed
 from moodwire.workspace import new_work_folder
 
 LAST_RANK = (1 << 63) - 1
@@ -59,6 +60,13 @@ def join_by_row(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     return docs.join(results.select(F.struct("*").alias(name)), same_row, "left")
 
 
+def repeating(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The rows whose key is not unique, with aggregates of the key; hot keys are not shuffled."""
+    keys = rows.groupBy(key).agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
+    keys = save(keys, f"repeated-{key}s")
+    return join_skewed(rows, keys.drop("copies"), hot_keys(keys, [key], weight="copies"))
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.expressions import let
-from moodwire.llm.frames import ROW_KEY, join_by_row, row_key, save, spare_name
-from moodwire.operators.joins import hot_keys, join_skewed
+from moodwire.llm.frames import ROW_KEY, join_by_row, repeating, row_key, save, spare_name
 
 MIN_LINES = 3
 MIN_BYTES = 200
@@ -39,9 +38,9 @@ def remove_repeated_lines(
     if min(min_lines, min_bytes) < 1:
         raise ValueError("a run must hold at least one line and one byte")
     positions = save(_fingerprint_positions(docs, min_lines, min_bytes), "line-fingerprints")
-    runs = save(_extended(_repeating(positions, "fingerprint"), min_lines), "line-runs")
+    runs = save(_extended(repeating(positions, "fingerprint"), min_lines), "line-runs")
     place = F.struct(*ROW_KEY, "first")
-    later = _repeating(runs, "run", F.min(place).alias("earliest")).where(place > F.col("earliest"))
+    later = repeating(runs, "run", F.min(place).alias("earliest")).where(place > F.col("earliest"))
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
 
     name = spare_name()
@@ -104,13 +103,6 @@ def _selecting_window_end(around: list[Column], first: int, min_bytes: int) -> C
     return end
 
 
-def _repeating(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The rows whose key is not unique, with aggregates of the key; hot keys are not shuffled."""
-    keys = rows.groupBy(key).agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
-    keys = save(keys, f"repeated-{key}s")
-    return join_skewed(rows, keys.drop("copies"), hot_keys(keys, [key], weight="copies"))
-
-
 def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
     """Extend each position left to where its window starts, and right to every end from its own.
 

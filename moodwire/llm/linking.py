@@ -43,7 +43,7 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         _chunks(F.col("load")).alias("chunks"), F.max("centrality").alias("centrality")
     )
     large = cut_lineage(large.where("chunks > 1").toDF("group", "chunks", "greatest"))
-    central = members.select("group", "node", "centrality").join(large, "group")
+    central = join_lookup(members.select("group", "node", "centrality"), large, ["group"])
     pivots = central.where("centrality = greatest").groupBy("group", "chunks")
     members = join_lookup(members, pivots.agg(F.min("node").alias("pivot")), ["group"], "left")
 

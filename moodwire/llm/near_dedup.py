@@ -5,15 +5,19 @@
    Those that may be similar form neighbourhoods.
 3. The texts of each neighbourhood are fetched, and the pairs that its sketches allow are confirmed
    on the full sets. Only confirmed links make up the components.
+
+One set, band or component may hold much of the corpus, so no join shuffles rows by those keys
+unless it has set the commonest ones aside.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.components import connected_components
-from moodwire.llm.frames import ROW_KEY, row_key, save, text_function
+from moodwire.llm.frames import ROW_KEY, repeating, row_key, save, text_function
 from moodwire.llm.linking import spanning_links
 from moodwire.llm.minhash import SIGNATURE, Similarity
+from moodwire.operators.joins import join_lookup
 
 CHUNK_DOCS = 512
 CHUNK_BYTES = 2 << 20
@@ -58,8 +62,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> D
 
     own_key = F.struct(*ROW_KEY)
     sets = signed.where("n_shingles > 0").groupBy("set_digest")
-    sets = sets.agg(F.min(own_key), F.first("bands"), F.first("sketch"))
-    sets = sets.toDF("set_digest", "first_row", "bands", "sketch")
+    sets = sets.agg(F.min(own_key), F.count("*"), F.first("bands"), F.first("sketch"))
+    sets = sets.toDF("set_digest", "first_row", "n_rows", "bands", "sketch")
     sets = save(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     candidates = save(_candidates(sets), "candidates")
@@ -76,17 +80,19 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> D
 
     linked = components.join(sets.select("node", "first_row"), "node")
     leaders = linked.groupBy("component").agg(F.min("first_row").alias("leader"))
-    sets = sets.join(components.join(leaders, "component"), "node", "left")
-    sets = sets.select("set_digest", F.coalesce("leader", "first_row").alias("leader"))
+    sets = sets.join(join_lookup(components, leaders, ["component"]), "node", "left")
+    copied = sets.where("n_rows > 1 OR leader != first_row")
+    copied = copied.select("set_digest", F.coalesce("leader", "first_row").alias("leader"))
     rows = signed.select("doc_id", *ROW_KEY, "n_shingles", "set_digest")
-    return rows.join(sets, "set_digest", "left").withColumn("leader", F.coalesce("leader", own_key))
+    rows = join_lookup(rows, copied, ["set_digest"], "left")
+    return rows.withColumn("leader", F.coalesce("leader", own_key))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets that share a band, with only those ``bands``, and how many they meet there."""
     bands = sets.select("node", F.explode("bands").alias("band"))
-    shared = bands.join(bands.groupBy("band").count().where("count > 1"), "band")
+    shared = repeating(bands, "band", F.count("*").alias("members"))
     shared = shared.groupBy("node").agg(
-        F.collect_list("band").alias("bands"), F.sum("count").alias("centrality")
+        F.collect_list("band").alias("bands"), F.sum("members").alias("centrality")
     )
     return shared.join(sets.select("node", "first_row", "sketch"), "node")

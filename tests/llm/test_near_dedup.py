@@ -11,6 +11,7 @@ from moodwire.llm.components import connected_components
 from moodwire.llm.minhash import Similarity
 from moodwire.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from moodwire.llm.texts import Texts
+from moodwire.operators import joins
 from tests.llm.corpus import (
     ODD_ROWS,
     corpus_sql,
@@ -80,6 +81,17 @@ def test_floods_chains_and_borderline_pairs_match_the_plain_version(monkeypatch,
     assert by_subgroup.called == (chunk_docs == 4)
 
 
+def test_floods_are_found_when_no_table_is_small_enough_to_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    chooser = random.Random(2)
+    texts = [prose(1, 60)] * 30 + [None] * 30 + [prose(n // 2, 60) for n in range(20, 30)]
+    texts += [edited(prose(n % 3 + 2, 100), 1, chooser) for n in range(45)]
+    docs = [*enumerate(texts), *ODD_ROWS]
+    found = find_near_duplicates(documents(docs), Similarity(shingle_words=2), chunk_docs=8)
+    assert_same_rows(rows(found), list(plain_components(docs, 2)))
+
+
 def test_one_row_of_each_group_stays_and_texts_are_compared_to_their_ends():
     long, other = prose(1, 150_000), prose(2, 60)
     docs = [(1, long), (2, f"{long} more"), (3, f"{long} {prose(3, 60_000)}")]
