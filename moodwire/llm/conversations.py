@@ -9,13 +9,15 @@ from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm.chat_template import ChatTemplate
 from moodwire.llm.frames import Batches, map_batches
 from moodwire.llm.texts import byte_sizes, slices
 from moodwire.operators.joins import join_lookup
+from moodwire.operators.ordered import in_even_blocks
+from moodwire.workspace import cut_lineage
 
 PART_TURNS = 256
 
@@ -29,22 +31,22 @@ _DIGESTS = """
 def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, lists of canonical ``turns``.
 
-    Each ``part`` of a conversation covers ``part_turns`` turn numbers, and ``is_whole`` says that
-    it is the only one. Every row becomes a turn, repeated ones too. They are ordered by ``turn``,
-    nulls last, and ties by role and text. A null role or text becomes empty, and rows with a null
-    ``conv_id`` are one conversation.
+    A ``part`` holds at most ``part_turns`` consecutive turns, however they are numbered. Parts
+    ascend with gaps, and ``is_whole`` says that a conversation is short enough to be just one.
+    Every row becomes a turn, repeated ones too. They are ordered by ``turn``, nulls last, and ties
+    by role and text. A null role or text becomes empty, and rows with a null ``conv_id`` are one
+    conversation.
     """
-    turn = F.struct(*(F.nvl(F.col(name), F.lit("")).alias(name) for name in ("role", "text")))
-    rows = rows.select(
-        "conv_id",
-        F.xxhash64("conv_id").alias("key"),
-        F.expr(f"turn DIV {part_turns}").alias("part"),
-        F.struct("turn", turn.alias("said")).alias("entry"),
-    )
-    parts = rows.select("key", "part").distinct().groupBy("key").count()
-    rows = join_lookup(rows, parts.where("count > 1"), ["key"], "left")
-    by_part = rows.groupBy("conv_id", "part", F.isnull("count").alias("is_whole"))
-    return by_part.agg(F.sort_array(F.collect_list("entry"))["said"].alias("turns"))
+    if part_turns < 1:
+        raise ValueError("a part must hold at least one turn")
+    said = F.struct(*(F.nvl(F.col(name), F.lit("")).alias(name) for name in ("role", "text")))
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", said.alias("said"))
+    rows = rows.select("conv_id", F.xxhash64("conv_id").alias("key"), entry.alias("entry"))
+    long = rows.groupBy("key").count().where(F.col("count") > part_turns)
+    rows = join_lookup(rows, long, ["key"], "left")
+    whole = rows.where("count IS NULL").withColumn("part", F.lit(0).cast("long"))
+    divided = _in_parts(rows.where("count IS NOT NULL"), part_turns)
+    return _gathered(whole, is_whole=True).union(_gathered(divided, is_whole=False))
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -62,6 +64,21 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate | None = None)
     return map_batches(parts.where("is_whole").union(in_order), digest, _DIGESTS)
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Sort the rows across tasks, equal ones too, and count off parts within each task."""
+    rows = rows.select("conv_id", "entry", F.spark_partition_id().alias("origin"))
+    blocks = in_even_blocks(cut_lineage(rows), ["conv_id", "entry", "origin"], "block")
+    before = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("entry")) - 1
+    first_part = F.shiftleft(F.col("block").cast("long"), 32)
+    return blocks.withColumn("part", first_part + F.floor(before / part_turns))
+
+
+def _gathered(rows: DataFrame, is_whole: bool) -> DataFrame:
+    turns = F.sort_array(F.collect_list("entry"))["said"]
+    parts = rows.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    return parts.withColumn("is_whole", F.lit(is_whole))
+
+
 def _digest_all(batches: Batches, template: ChatTemplate) -> Iterator[dict]:
     sliced = (batch[some] for batch in batches for some in slices(byte_sizes(batch["formatted"])))
     parts = (part for batch in sliced for part in batch.to_pylist())

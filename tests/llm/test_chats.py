@@ -99,7 +99,8 @@ def test_a_layout_of_ones_own():
 def test_a_hot_conversation_is_formatted_in_parts_and_reads_back_in_order():
     hot = [(1, n, ("user", "assistant")[n % 2], f"é{n}</s>") for n in range(3000)]
     odd = [(2, 0, None, None), *[(2, 1, "user", "a")] * 2, (2, 1, "user", "b"), (2, None, "x", "y")]
-    chats = {1: hot, 2: odd, None: [(None, 0, "assistant", "alone")]}
+    unnumbered = [(3, 7, "user", "first"), *((3, None, "user", f"{n:03}") for n in range(700))]
+    chats = {1: hot, 2: odd, 3: unnumbered, None: [(None, 0, "assistant", "again")] * 900}
     table = frame([row for turns in chats.values() for row in reversed(turns)], TURN_ROWS)
     parts = gather_turns(with_clashes(table, "turns", "part", "count"), part_turns=100)
     assert max(size for (size,) in rows(parts.selectExpr("size(turns)"))) == 100
