@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.expressions import let
 from moodwire.llm.chat_layouts import TURNS
 from moodwire.llm.frames import make_importable, with_fields
 
@@ -44,25 +45,37 @@ class ChatTemplate:
         of_roles = [mark for marks in self.role_marks.values() for mark in marks]
         return [self.begin, *of_roles, *self.other_marks]
 
-    def escape(self, text: str) -> str:
+    def escape(self, text: Column) -> Column:
         """The text with no control string left in it."""
-        return self._control_start.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
+        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
+        doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+        return F.regexp_replace(doubled, "|".join(starts), r"$0\\")
 
     def unescape(self, text: str) -> str:
         """Undo :meth:`escape`."""
         return _ESCAPED.sub(r"\1", text)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The formatted text, and the ranges of code points that hold the trained role's texts."""
-        parts, spans, size = [self.begin], [], len(self.begin)
-        for role, text in turns:
-            opening, closing = self._marks(role)
-            body, start = self.escape(text), size + len(opening)
-            if role == self.trained_role:
-                spans.append((start, start + len(body)))
-            parts += [opening, body, closing]
-            size = start + len(body) + len(closing)
-        return "".join(parts), spans
+    def render(self, turns: Column) -> Column:
+        """A struct of the ``formatted`` text and the ``loss_spans`` of the trained role's texts."""
+        no_spans = F.array().cast("ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
+
+        def so_far(size: Column, spans: Column) -> Column:
+            return F.struct(size.cast("long").alias("size"), spans.alias("spans"))
+
+        def advance(before: Column, turn: Column) -> Column:
+            start = before["size"] + F.length(turn["opening"])
+            end = start + F.length(turn["body"])
+            more = F.array_append(before["spans"], F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(turn["trained"], more).otherwise(before["spans"])
+            return so_far(end + F.length(turn["closing"]), spans)
+
+        def joined(marked: Column) -> Column:
+            texts = F.transform(marked, lambda t: F.concat(t["opening"], t["body"], t["closing"]))
+            formatted = F.concat(F.lit(self.begin), F.array_join(texts, ""))
+            spans = F.aggregate(marked, so_far(F.lit(len(self.begin)), no_spans), advance)["spans"]
+            return F.struct(formatted.alias("formatted"), spans.alias("loss_spans"))
+
+        return let(F.transform(turns, self._marked), joined)
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The turns that :meth:`render` made this text from."""
@@ -79,22 +92,25 @@ class ChatTemplate:
         """All text in the spans (``start``, ``end``), unescaped and with nothing between."""
         return "".join(self.unescape(formatted[s["start"] : s["end"]]) for s in spans or ())
 
-    def _marks(self, role: str) -> tuple[str, str]:
-        if role in self.role_marks:
-            return self.role_marks[role]
-        before_role, before_text, closing = self.other_marks
-        return before_role + self.escape(role) + before_text, closing
+    def _marked(self, turn: Column) -> Column:
+        role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
+        before_role, before_text, closing = map(F.lit, self.other_marks)
+        opening = F.concat(before_role, self.escape(role), before_text)
+        for name, (opens, closes) in self.role_marks.items():
+            opening = F.when(role == name, opens).otherwise(opening)
+            closing = F.when(role == name, closes).otherwise(closing)
+        return F.struct(
+            opening.alias("opening"),
+            self.escape(text).alias("body"),
+            closing.alias("closing"),
+            (role == self.trained_role).alias("trained"),
+        )
 
     @cached_property
     def _control(self) -> re.Pattern:
         longest_first = sorted(self.controls, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
-    @cached_property
-    def _control_start(self) -> re.Pattern:
-        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
-        return re.compile("|".join(starts))
-
 
 def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """From ``turns``, add the ``formatted`` text and its ``loss_spans`` (``start``, ``end``).
@@ -103,17 +119,7 @@ def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> Data
     Null ``turns`` give nulls, no turns give just the opening mark, and a null turn, role or text
     counts as empty.
     """
-    template = template or ChatTemplate()
-
-    def render(turns):
-        if turns is None:
-            return None, None
-        said = [(turn["role"], turn["text"]) if turn else (None, None) for turn in turns]
-        return template.render((role or "", text or "") for role, text in said)
-
-    make_importable(chats.sparkSession)
-    result = "formatted STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    return with_fields(chats, F.udf(render, result, useArrow=True)("turns"))
+    return with_fields(chats, (template or ChatTemplate()).render(F.col("turns")))
 
 
 def read_back(chats: DataFrame, template: ChatTemplate | None = None) -> DataFrame:

@@ -2,20 +2,17 @@
 
 import hashlib
 import json
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
 
 from moodwire.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns
 from moodwire.llm.chat_template import ChatTemplate, format_chats, read_back
 from moodwire.llm.conversations import digest_conversations, gather_turns
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan, rows
 
 TURN_ROWS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [*TEMPLATE.controls, *"<>[]/\\\n🙂 s", "<<", "SYS>>", "INST]"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 
@@ -30,14 +27,24 @@ def said(result, key="id"):
     return {name: found and list(map(tuple, found)) for name, found in turns.items()}
 
 
-@settings(deadline=None, max_examples=500)
-@given(st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]) | TEXTS, TEXTS)))
-def test_no_text_can_forge_a_turn(turns):
-    formatted, spans = TEMPLATE.render(turns)
-    assert TEMPLATE.parse(formatted) == turns
-    masked = [formatted[start:end] for start, end in spans]
-    assert not any(control in text for text in masked for control in TEMPLATE.controls)
-    assert list(map(TEMPLATE.unescape, masked)) == [t for role, t in turns if role == "assistant"]
+def test_no_text_can_forge_a_turn_and_rendering_needs_no_python():
+    chooser = random.Random(1)
+
+    def hostile():
+        return "".join(chooser.choices(FRAGMENTS, k=chooser.randrange(7)))
+
+    def turn():
+        return chooser.choice(["system", "user", "assistant", hostile()]), hostile()
+
+    chats = {number: [turn() for _ in range(number % 9)] for number in range(5000)}
+    rendered = format_chats(frame(chats.items(), f"id BIGINT, turns {TURNS}"))
+    assert "Python" not in plan(rendered)
+    for number, formatted, spans in rows(rendered, "id", "formatted", "loss_spans"):
+        assert TEMPLATE.parse(formatted) == chats[number]
+        masked = [formatted[span["start"] : span["end"]] for span in spans]
+        assert not any(control in text for text in masked for control in TEMPLATE.controls)
+        replies = [text for role, text in chats[number] if role == "assistant"]
+        assert list(map(TEMPLATE.unescape, masked)) == replies
 
 
 def test_every_layout_gives_the_same_turns():
