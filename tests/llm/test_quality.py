@@ -58,6 +58,8 @@ def test_unseen_labels_are_predicted(spark, dataset):
     outcomes = Counter(rows(unseen.where("NOT base_failed"), "trusted", "kept"))
     assert outcomes[True, True] >= 0.95 * (outcomes[True, True] + outcomes[True, False]) > 0
     assert outcomes[False, False] >= 0.8 * (outcomes[False, False] + outcomes[False, True]) > 0
+    # The texts that are neither are well written but toxic.
+    assert outcomes[None, False] > outcomes[None, True]
 
 
 def test_unlabelled_junk_goes_whatever_its_length_and_a_flood_of_good_copies_stays():
