@@ -20,7 +20,7 @@ from moodwire.llm.tokenization import SharedTokenizer
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or unlike the trusted ones."""
+    """Drop texts that are null, too short, repetitive, abusive or unlike the trusted ones."""
     return filter_quality(docs, fit_quality_model(docs, trust_labels(spark, sf_dir)))
 
 
