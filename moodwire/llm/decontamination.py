@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.expressions import let
-from moodwire.llm.arrays import HashTable, covered, mix, nonzero_runs, owners, ranges
+from moodwire.llm.arrays import HashTable, covered, mix, nonzero_runs, owners, ranges, run_heads
 from moodwire.llm.automaton import SuffixAutomaton
 from moodwire.llm.frames import ROW_KEY, join_by_row, row_key, save, spare_name, text_function
 from moodwire.llm.texts import ALPHANUMERIC, Texts, Words, struct_lists
@@ -81,13 +81,17 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
 
 
 class ItemIndex:
-    """The automaton of some test items, with the windows that each of its states stands for."""
+    """The automaton of some test items, with the windows that each of its states stands for.
+
+    Thousands of items may open with the same instructions. Such a window is held once, and its
+    items are looked up once for each text, not for each occurrence.
+    """
 
     def __init__(self, items: pa.Table, window: int):
         words = _words(Texts.of(items["text"]))
         vocabulary, tokens = np.unique(words.hashes, return_inverse=True)
         sequences = [tokens[start:end].tolist() for start, end in pairwise(words.offsets)]
-        self._item_ids = items["item_id"].to_pylist()
+        self._item_ids = items["item_id"].to_numpy(zero_copy_only=False)
         self._vocabulary = HashTable.of(vocabulary)
         self._pairs = HashTable.of(np.unique(mix(words.hashes[:-1]) + words.hashes[1:]))
         self._automaton = SuffixAutomaton(sequences)
@@ -100,21 +104,24 @@ class ItemIndex:
         states, lengths = self._automaton.stream(separated.tolist(), limit=window)
         states, lengths = states[separated >= 0], lengths[separated >= 0]
         windows = np.column_stack([states, lengths, item])[lengths == size[item]]
-        states, self._window_sizes, self._window_items = np.unique(windows.astype("i4"), axis=0).T
+        states, sizes, self._window_items = np.unique(windows.astype("i4"), axis=0).T
+        heads = np.flatnonzero(run_heads(states) | run_heads(sizes))
+        self._first_item = np.append(heads, len(states))
+        states, self._window_sizes = states[heads], sizes[heads]
         self._first_window = np.searchsorted(states, np.arange(len(self._automaton.links) + 1))
         self._window_link = self._links_to_windows()
 
     def match(self, texts: Texts) -> dict:
         """Each text's words, matched items and runs of hit words."""
         words = _words(texts)
-        last, size, item, matched = self._occurrences(words)
-        text = words.text_of(last)
+        last, window, matched = self._occurrences(words)
+        text, size = words.text_of(last), self._window_sizes[window]
 
         longest = np.zeros(len(texts), np.int64)
         np.maximum.at(longest, text, matched)
-        item_ids = [set() for _ in range(len(texts))]
-        for row, number in zip(text.tolist(), item.tolist(), strict=True):
-            item_ids[row].add(self._item_ids[number])
+        order = np.argsort(text)
+        bounds = pairwise(np.searchsorted(text[order], np.arange(len(texts) + 1)).tolist())
+        item_ids = [self._items_of(window[order[a:b]]) if a < b else [] for a, b in bounds]
 
         first, end = nonzero_runs(covered(len(words), last + 1 - size, last + 1), words.offsets)
         text = words.text_of(first)
@@ -128,25 +135,30 @@ class ItemIndex:
         return {
             "n_words": words.counts,
             "longest_match": longest,
-            "item_ids": [sorted(ids - {None}) for ids in item_ids],
+            "item_ids": item_ids,
             "spans": spans,
         }
 
+    def _items_of(self, windows: np.ndarray) -> list[str]:
+        windows = np.unique(windows)
+        first, end = self._first_item[windows], self._first_item[windows + 1]
+        items = np.unique(self._window_items[ranges(first, end - first)])
+        return sorted(set(self._item_ids[items]) - {None})
+
     def _occurrences(self, words: Words) -> np.ndarray:
-        """Of every window found: its last word, size, item, and the longest match ending there."""
+        """Of every window found: its last word, its number, and the longest match ending there."""
         tokens = self._vocabulary.get(words.hashes)
         at, restarts = self._worth_streaming(words, tokens)
         separated = np.insert(tokens[at], np.flatnonzero(restarts), -1)
         states, matched = self._automaton.stream(separated.tolist())
         states, matched = states[separated >= 0], matched[separated >= 0]
 
-        found = [np.zeros((4, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         while len(at):
             counts = self._first_window[states + 1] - self._first_window[states]
             place, window = owners(counts), ranges(self._first_window[states], counts)
-            size, item = self._window_sizes[window], self._window_items[window]
-            fits = size <= matched[place]
-            found.append(np.stack([at[place], size, item, matched[place]])[:, fits])
+            fits = self._window_sizes[window] <= matched[place]
+            found.append(np.stack([at[place], window, matched[place]])[:, fits])
             states = self._window_link[states]
             at, matched, states = at[states > 0], matched[states > 0], states[states > 0]
         return np.concatenate(found, axis=1)

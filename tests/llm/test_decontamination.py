@@ -1,5 +1,7 @@
 """Decontamination against a search for every window."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -72,6 +74,19 @@ def test_hits_and_items_match_a_plain_search(items, texts, window):
         assert (hit, ids) == plain_hits(text, items, window)
 
 
+def test_instructions_that_all_items_share_take_little_memory():
+    instructions, ids = prose(4, 60), [str(number) for number in range(1000)]
+    items = pa.table({"item_id": ids, "text": [f"{instructions} q{number}" for number in ids]})
+    index, texts = ItemIndex(items, 13), Texts.of([f"{instructions} and again " * 3] * 50)
+    tracemalloc.start()
+    try:
+        found, peak = index.match(texts), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["item_ids"] == [sorted(ids)] * 50
+    assert peak < 16 << 20
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 150])
 def test_odd_rows_with_one_automaton_or_several(part_bytes):
     twelve = " ".join(QUESTION.split()[:12])
