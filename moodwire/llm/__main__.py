@@ -20,7 +20,7 @@ from moodwire.session import build_session
 COMMANDS = Commands()
 
 _PATHS = required("--input", "Parquet files of documents") | required("--output", "a new folder")
-_TOKENIZER = option("--tokenizer", "a tokenizers JSON file (default: from TOKENIZER_DIR)")
+_TOKENIZER = option("--tokenizer", "a .json or .model tokenizer (default: from TOKENIZER_DIR)")
 
 
 def _number(flag: str, text: str, default: int):

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodwire.llm.arrays import HashTable, segment_sums
+from moodwire.llm.arrays import HashTable, offsets_of, ranges, segment_sums
 from moodwire.llm.frames import Batches, text_function, tree_summary, with_fields
-from moodwire.llm.texts import Texts, binary_parts, byte_sizes, slices
+from moodwire.llm.texts import Texts, Words, binary_parts, byte_sizes, slices
 from moodwire.llm.tokenization import SharedTokenizer
 
 TABLE_ENTRIES = 1 << 16
+LONGEST_ENTRY_BYTES = 64
 
 _TALLY = pa.schema({"pretoken": pa.binary(), "count": pa.int64()})
 _TALLY_SLACK = 8
@@ -28,9 +29,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, the length of the whole text's encoding.
 
-    No special token is added, one that is spelt out in a text counts as one, and a null or empty
-    text has none. ``frequent`` is a table from :func:`frequent_lengths` for the same tokenizer.
-    It only affects speed, so it can be reused across corpora; by default ``docs`` are profiled.
+    No special token is added, one that is spelt out in a text is read as its library does by
+    default, and a null or empty text has none. ``frequent`` is a table from
+    :func:`frequent_lengths` for the same tokenizer. It only affects speed, so it can be reused
+    across corpora; by default ``docs`` are profiled.
     """
     spark = docs.sparkSession
     table = spark.sparkContext.broadcast(frequent or frequent_lengths(docs, tokenizer))
@@ -49,16 +51,18 @@ def count_tokens(
 def frequent_lengths(
     docs: DataFrame, tokenizer: SharedTokenizer, entries: int = TABLE_ENTRIES
 ) -> HashTable:
-    """The token counts of about the ``entries`` most frequent pre-tokens, in 24 bytes each."""
+    """The token counts of about the ``entries`` most frequent pre-tokens, in 24 bytes each.
+
+    Those over :data:`LONGEST_ENTRY_BYTES` are left to the workers' caches, so that a task's tally
+    is bounded in bytes even where a whole text is one pre-token.
+    """
     leaders = partial(_most_frequent, entries=entries)
 
     def tallies(batches: Batches) -> Iterator[pa.Table]:
         for batch in batches:
             for part in slices(byte_sizes(batch["text"])):
                 texts = Texts.of(batch["text"][part])
-                edges = np.append(tokenizer.encoder().pretokens(texts).starts, len(texts.data))
-                counts = binary_parts(texts.data, edges).value_counts()
-                yield pa.table(counts.flatten(), schema=_TALLY)
+                yield _tally(texts, tokenizer.encoder().pretokens(texts))
 
     tally = tree_summary(docs.select("text"), lambda batches: leaders(tallies(batches)), leaders)
     texts = Texts.of(tally["pretoken"])
@@ -67,6 +71,18 @@ def frequent_lengths(
     return HashTable.of(pretokens.hashes, lengths)
 
 
+def _tally(texts: Texts, pretokens: Words) -> pa.Table:
+    """The distinct pre-tokens that are short enough for the table, and how often each occurs."""
+    sizes = pretokens.ends - pretokens.starts
+    short = np.flatnonzero(sizes <= LONGEST_ENTRY_BYTES)
+    numbers = pa.array(pretokens.hashes[short]).dictionary_encode().indices.to_numpy()
+    counts = np.bincount(numbers)
+    example = np.empty_like(counts)
+    example[numbers] = short
+    data = np.frombuffer(texts.data, np.uint8)[ranges(pretokens.starts[example], sizes[example])]
+    return pa.table([binary_parts(data, offsets_of(sizes[example])), counts], schema=_TALLY)
+
+
 def _most_frequent(tallies: Iterable[pa.Table], entries: int) -> pa.Table:
     """Add tallies up in bounded memory, forgetting all but the leaders from time to time."""
 

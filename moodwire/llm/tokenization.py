@@ -1,39 +1,40 @@
 """Tokenizing by pre-token, so that the tokenizer library sees each distinct word only once."""
 
 import hashlib
-import json
 import os
-import re
 from array import array
-from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from moodwire.llm.arrays import HashTable, offsets_of, ranges
 from moodwire.llm.texts import Texts, Words
+from moodwire.llm.vocabularies import JsonVocabulary, PieceVocabulary, Vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHE_ENTRIES = 1 << 21
+VOCABULARIES = {".json": JsonVocabulary, ".model": PieceVocabulary}
 
 _IDS_PER_ENTRY = 6
 _WORDS_PER_CALL = 4096
-_SPACE, _LETTER, _NUMBER, _OTHER = 1, 2, 3, 4
 
 _encoder_of_worker: dict[bytes, "Encoder"] = {}
 
 
 class SharedTokenizer:
-    """A ``tokenizers`` JSON file, sent to the executors so that they need no copy of it.
+    """A tokenizer file, sent to the executors so that they need no copy of it.
 
-    The path defaults to :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
+    It is a ``.json`` file of ``tokenizers`` or a ``.model`` of SentencePiece. The path defaults to
+    :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        with open(path, "rb") as file:
-            definition = file.read()
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        if file.suffix not in VOCABULARIES:
+            raise ValueError(f"a tokenizer file ends in {' or '.join(VOCABULARIES)}: {file}")
+        definition = file.read_bytes()
+        self._vocabulary = VOCABULARIES[file.suffix]
         self._digest = hashlib.sha256(definition).digest()
         self._definition = spark.sparkContext.broadcast(definition)
 
@@ -43,41 +44,20 @@ class SharedTokenizer:
             # Spark already runs one worker for each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             _encoder_of_worker.clear()
-            _encoder_of_worker[self._digest] = Encoder(self._definition.value.decode())
+            _encoder_of_worker[self._digest] = Encoder(self._vocabulary(self._definition.value))
         return _encoder_of_worker[self._digest]
 
 
 class Encoder:
-    """Gives the library's ids, without added special tokens, through a cache of bounded size.
+    """Gives the library's ids, without added special tokens, through a cache of bounded size."""
 
-    Texts are split for byte-level tokenizers with the standard pattern and no normaliser. For any
-    other tokenizer a whole text is one pre-token, which is as exact but slower.
-    """
-
-    def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._splits = _is_plain_byte_level(settings)
-        added = sorted((t["content"].encode() for t in settings["added_tokens"]), key=len)
-        self._added_token = re.compile(b"|".join(map(re.escape, reversed(added))) or rb"(?!)")
-        self._kind_of_character = np.zeros(1 << 21, np.uint8)
-        self._cache_entries = cache_entries
+    def __init__(self, vocabulary: Vocabulary, cache_entries: int = CACHE_ENTRIES):
+        self._vocabulary, self._cache_entries = vocabulary, cache_entries
         self._empty_cache(cache_entries)
 
     def pretokens(self, texts: Texts) -> Words:
-        """Cut texts, leaving no gaps, at places that no token can cross."""
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        cuts[texts.offsets] = True
-        if self._splits:
-            added = [found.span() for found in self._added_tokens(texts)]
-            cuts[[edge for span in added for edge in span]] = True
-            cuts |= self._pattern_cuts(texts, cuts)
-            for start, end in added:
-                cuts[start + 1 : end] = False
-        edges = np.flatnonzero(cuts)
-        return texts.spans(edges[:-1], edges[1:])
+        """Cut texts at places that no token can cross."""
+        return self._vocabulary.pretokens(texts)
 
     def lengths(self, texts: Texts, pretokens: Words, chosen: np.ndarray) -> np.ndarray:
         """The number of tokens in each chosen pre-token."""
@@ -111,70 +91,9 @@ class Encoder:
         spans = zip(starts.tolist(), ends.tolist(), strict=True)
         words = [data[start:end].decode(errors="replace") for start, end in spans]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                self._ids.fromlist(encoding.ids)
+            for ids in self._vocabulary.encode(words[first : first + _WORDS_PER_CALL]):
+                self._ids.extend(ids)
                 self._offsets.append(len(self._ids))
 
     def _empty_cache(self, capacity: int) -> None:
         self._entries, self._offsets, self._ids = HashTable(capacity), array("q", [0]), array("I")
-
-    def _added_tokens(self, texts: Texts):
-        if self._added_token.search(texts.data):
-            for start, end in zip(texts.offsets[:-1], texts.offsets[1:], strict=True):
-                yield from self._added_token.finditer(texts.data, start, end)
-
-    def _pattern_cuts(self, texts: Texts, borders: np.ndarray) -> np.ndarray:
-        """Where the byte-level pattern ends a pre-token; contractions are left to the library."""
-        data = np.frombuffer(texts.data, np.uint8)
-        kinds = self._kinds(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (kinds[1:] != kinds[:-1]) & ~borders[1:-1]
-        # The last white-space character before a word leaves its run, and a blank joins the word.
-        last_space = np.flatnonzero(cuts[1:] & (kinds == _SPACE))
-        cuts[1:] &= (data != ord(" ")) & (data != ord("'"))
-        while (inside := data[last_space] >> 6 == 2).any():
-            last_space -= inside
-        cuts[last_space] = True
-        return cuts
-
-    def _kinds(self, texts: Texts) -> np.ndarray:
-        """For every byte, whether its character is white space, a letter, a number or other."""
-        kinds = texts.classify(self._kind_of_byte).copy()
-        data = np.frombuffer(texts.data + bytes(3), np.uint8)
-        leads = np.flatnonzero(data >= 0xC0)
-        sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
-        points = data[leads] & (0x7F >> sizes)
-        for step in (1, 2, 3):
-            points = np.where(step < sizes, points << 6 | data[leads + step] & 0x3F, points)
-        for point in np.unique(points[self._kind_of_character[points] == 0]).tolist():
-            self._kind_of_character[point] = self._probe(point)
-        places = np.minimum(ranges(leads, sizes), len(kinds) - 1)
-        kinds[places] = np.repeat(self._kind_of_character[points], sizes)
-        return kinds
-
-    @cached_property
-    def _kind_of_byte(self) -> bytes:
-        return bytes(self._probe(byte) if byte < 0x80 else _OTHER for byte in range(256))
-
-    def _probe(self, point: int) -> int:
-        """Ask the library for a character's kind, since its Unicode tables are not Python's."""
-        if point > 0x10FFFF or 0xD800 <= point <= 0xDFFF:
-            return _OTHER
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        samples = {"a": _LETTER, "1": _NUMBER, ".": _OTHER}
-        joined = (kind for sample, kind in samples.items() if len(split(sample + chr(point))) == 1)
-        return next(joined, _SPACE)
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    added = settings["added_tokens"]
-    return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-        and len({token["normalized"] for token in added}) <= 1
-    )

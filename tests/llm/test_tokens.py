@@ -1,29 +1,86 @@
 """Token ids and counts against the tokenizer library on whole texts."""
 
+import json
 from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from tokenizers import Tokenizer
 
 from moodwire.llm import queries
 from moodwire.llm.frames import corpus_table
 from moodwire.llm.texts import Texts
-from moodwire.llm.token_counts import count_tokens, frequent_lengths
+from moodwire.llm.token_counts import LONGEST_ENTRY_BYTES, count_tokens, frequent_lengths
 from moodwire.llm.tokenization import DEFAULT_TOKENIZER, Encoder, SharedTokenizer
+from moodwire.llm.vocabularies import JsonVocabulary, PieceVocabulary
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows, plan, rows
 
+WORDS, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
+STRIP = {"type": "Strip", "strip_left": True, "strip_right": True}
+
 FRAGMENTS = [
     *"  \n\n\t\r''.!a1é日🙂² \u0085 　́\x1c\x00",
     *["s", "ll", "re", "the", "20", "<|endoftext|>", "<|", "endoftext|>"],
+    *["\u2581", "\x0b", "</s>", "Σ", "İ"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=12)
 
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_dir):
-    return Encoder((tokenizer_dir / DEFAULT_TOKENIZER).read_text(), cache_entries=200)
+    vocabulary = JsonVocabulary((tokenizer_dir / DEFAULT_TOKENIZER).read_bytes())
+    return Encoder(vocabulary, cache_entries=200)
+
+
+def json_variant(name: str, **changes):
+    def build(folder):
+        definition = json.dumps(json.loads((folder / name).read_bytes()) | changes)
+        library = Tokenizer.from_str(definition)
+        vocabulary = JsonVocabulary(definition.encode())
+        return vocabulary, lambda text: library.encode(text, add_special_tokens=False).ids
+
+    return build
+
+
+def piece_variant(**normalizer):
+    def build(folder):
+        model = sentencepiece_model_pb2.ModelProto.FromString((folder / PIECES).read_bytes())
+        model.normalizer_spec.MergeFrom(sentencepiece_model_pb2.NormalizerSpec(**normalizer))
+        definition = model.SerializeToString()
+        return PieceVocabulary(definition), SentencePieceProcessor(model_proto=definition).encode
+
+    return build
+
+
+# Each with the number of pre-tokens that it makes of three plain words.
+OTHER_KINDS = {
+    "words": (json_variant(WORDS), 3),
+    "spaced words": (json_variant(WORDS, pre_tokenizer={"type": "WhitespaceSplit"}), 3),
+    "stripped bytes": (json_variant(DEFAULT_TOKENIZER, normalizer=STRIP), 1),
+    "pieces": (piece_variant(), 3),
+    "pieces without a leading blank": (piece_variant(add_dummy_prefix=False), 1),
+    "pieces of tidied text": (piece_variant(remove_extra_whitespaces=True), 1),
+}
+
+
+@pytest.fixture(scope="module", params=OTHER_KINDS)
+def other_kind(request, tokenizer_dir):
+    build, parts = OTHER_KINDS[request.param]
+    vocabulary, whole_text_ids = build(tokenizer_dir)
+    return Encoder(vocabulary, cache_entries=200), whole_text_ids, parts
+
+
+@settings(deadline=None, max_examples=400)
+@given(texts=st.lists(st.none() | TEXTS, max_size=6))
+def test_other_tokenizers_are_cut_only_where_that_is_exact(other_kind, texts):
+    encoder, whole_text_ids, parts = other_kind
+    assert len(encoder.pretokens(Texts.of(["three plain words"]))) == parts
+    ids, offsets = encoder.encode(Texts.of(texts))
+    expected = [whole_text_ids(text or "") for text in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected
 
 
 @settings(deadline=None, max_examples=1500)
@@ -56,8 +113,30 @@ def test_the_table_holds_the_most_frequent_pretokens(tokenizer, encoder, library
     assert found.tolist() == [len(library_ids(" zxqv")), 1, -1]
 
 
+def test_long_pretokens_stay_out_of_the_table_however_frequent(tokenizer, encoder):
+    fitting, long = "a" * LONGEST_ENTRY_BYTES, "a" * (LONGEST_ENTRY_BYTES + 1)
+    table = frequent_lengths(documents([(1, fitting), *[(2, long)] * 5]), tokenizer)
+    found = table.get(encoder.pretokens(Texts.of([fitting, long])).hashes)
+    assert (found > 0).tolist() == [True, False]
+
+
+def test_counts_by_a_sentencepiece_model(spark, dataset, tokenizer_dir):
+    path = str(tokenizer_dir / PIECES)
+    docs = [*ODD_ROWS, *rows(corpus_table(spark, dataset("sample")), "doc_id", "text")]
+    library = SentencePieceProcessor(model_file=path)
+    assert_same_rows(
+        rows(count_tokens(documents(docs), SharedTokenizer(spark, path)), "doc_id", "n_tokens"),
+        [(doc_id, len(library.encode(text or ""))) for doc_id, text in docs],
+    )
+
+
+def test_a_file_of_an_unknown_kind_is_refused(spark, tokenizer_dir):
+    with pytest.raises(ValueError, match="ends in .json or .model"):
+        SharedTokenizer(spark, str(tokenizer_dir / "byte_bpe_50k.tiktoken"))
+
+
 def test_another_kind_of_tokenizer_counts_whole_texts(spark, tokenizer_dir):
-    lowering = SharedTokenizer(spark, str(tokenizer_dir / "word_bpe_49k.json"))
+    lowering = SharedTokenizer(spark, str(tokenizer_dir / WORDS))
     counted = count_tokens(documents([(1, "A  PHOTO\nof a cat"), (2, "  ")]), lowering)
     assert rows(counted, "doc_id", "n_tokens") == [(1, 5), (2, 0)]
 
