@@ -2,9 +2,9 @@
 
 The automaton is broadcast and the documents are streamed through it, without a shuffle. A
 benchmark too large for one broadcast is dealt into parts, whose hits are joined to the documents.
+The corpus is then read twice, however many parts there are.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 from math import ceil
@@ -19,6 +19,7 @@ from moodwire.llm.arrays import HashTable, covered, mix, nonzero_runs, owners, r
 from moodwire.llm.automaton import SuffixAutomaton
 from moodwire.llm.frames import ROW_KEY, join_by_row, row_key, save, spare_name, text_function
 from moodwire.llm.texts import ALPHANUMERIC, Texts, Words, struct_lists
+from moodwire.llm.window_screen import WindowScreen
 
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
@@ -55,7 +56,7 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window must hold at least one word")
     found = spare_name()
-    docs = _with_matches(docs, (ItemIndex(p, window) for p in _parts(benchmark, part_bytes)), found)
+    docs = _with_matches(docs, _Benchmark(benchmark, window, part_bytes), found)
     matches, spans = F.col(found), F.col(found)["spans"]
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     columns = {
@@ -194,28 +195,46 @@ def _words(texts: Texts) -> Words:
     return texts.lowered().words(ALPHANUMERIC)
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items, dealt by hash into at least one table of about ``part_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).head()[0]
-    count = ceil((size or 1) / part_bytes)
-    for part in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+class _Benchmark:
+    """The items, dealt by hash into ``parts`` of about ``part_bytes``, and at least one."""
 
+    def __init__(self, items: DataFrame, window: int, part_bytes: int):
+        self._spark, self._window = items.sparkSession, window
+        self._items = items.select(F.col("item_id").cast("string"), "text").distinct()
+        size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))
+        self._bytes = self._items.agg(size).head()[0] or 1
+        self.parts = ceil(self._bytes / part_bytes)
 
-def _with_matches(docs: DataFrame, indexes: Iterator[ItemIndex], name: str) -> DataFrame:
-    """Match the first index in passing. Each other takes a scan that saves nothing but its hits."""
-    spark = docs.sparkSession
+    def matches(self, part: int) -> Column:
+        """What the automaton of one part finds in ``text``."""
+        index = self._spark.sparkContext.broadcast(ItemIndex(self._part(part), self._window))
+        return text_function(self._spark, lambda texts: index.value.match(texts), _MATCHES)("text")
 
-    def matches(index: ItemIndex) -> Column:
-        shared = spark.sparkContext.broadcast(index)
-        return text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)("text")
+    def may_match(self, parts: range) -> Column:
+        """True for every ``text`` that one of these parts matches, and for few others."""
+        screen = WindowScreen(self._window, self._bytes)
+        for part in parts:
+            screen.add(_words(Texts.of(self._part(part)["text"])))
+        shared = self._spark.sparkContext.broadcast(screen)
 
-    matched = docs.withColumn(name, matches(next(indexes)))
-    scans = (docs.select(*row_key(), matches(index).alias("hits")) for index in indexes)
-    further = [save(scan.where("size(hits.spans) > 0"), "benchmark-hits") for scan in scans]
-    if not further:
+        def sift(texts: Texts) -> dict:
+            return {"passed": shared.value.passes(_words(texts))}
+
+        return text_function(self._spark, sift, "passed BOOLEAN")("text")["passed"]
+
+    def _part(self, number: int) -> pa.Table:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.parts))
+        return self._items.where(part == number).toArrow()
+
+
+def _with_matches(docs: DataFrame, benchmark: _Benchmark, name: str) -> DataFrame:
+    """Match the first part in passing, and any others against just the texts that they may hit."""
+    matched, others = docs.withColumn(name, benchmark.matches(0)), range(1, benchmark.parts)
+    if not others:
         return matched
+    suspects = save(docs.select(*row_key(), "text").where(benchmark.may_match(others)), "suspects")
+    scans = (suspects.select(*ROW_KEY, benchmark.matches(part).alias("hits")) for part in others)
+    further = [save(scan.where("size(hits.spans) > 0"), "benchmark-hits") for scan in scans]
     more = spare_name()
     hits = reduce(DataFrame.union, further).groupBy(*ROW_KEY)
     matched = join_by_row(matched, hits.agg(F.collect_set("hits").alias("hits")), more)

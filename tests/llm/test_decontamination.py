@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from moodwire.llm import queries
 from moodwire.llm.automaton import SuffixAutomaton
 from moodwire.llm.decontamination import ItemIndex, decontaminate, find_contamination
-from moodwire.llm.texts import Texts
+from moodwire.llm.texts import ALPHANUMERIC, Texts
+from moodwire.llm.window_screen import WindowScreen
 from tests.llm.corpus import (
     ODD_ROWS,
     alphanumeric_words,
@@ -74,6 +75,26 @@ def test_hits_and_items_match_a_plain_search(items, texts, window):
         assert (hit, ids) == plain_hits(text, items, window)
 
 
+def screened(texts, items, window, size):
+    screen = WindowScreen(window, size)
+    screen.add(Texts.of(items).words(ALPHANUMERIC))
+    return screen.passes(Texts.of(texts).words(ALPHANUMERIC)).tolist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, SEQUENCES, st.integers(1, 5), st.sampled_from([1, 64, 4096]))
+def test_a_screen_of_any_size_passes_every_text_with_a_hit(items, texts, window, size):
+    items, texts = ([" ".join(map(str, words)) for words in some] for some in (items, texts))
+    for text, passed in zip(texts, screened(texts, items, window, size), strict=True):
+        assert passed or not plain_hits(text, list(enumerate(items)), window)[0]
+
+
+def test_the_screen_holds_clean_texts_back():
+    items = [prose(seed, 5 + seed % 40, 50) for seed in range(2000)]
+    texts = [*(prose(seed, 1000, 5000) for seed in range(5000, 5300)), f"a {items[20]} b"]
+    assert screened(texts, items, 13, len("".join(items))) == [False] * 300 + [True]
+
+
 def test_instructions_that_all_items_share_take_little_memory():
     instructions, ids = prose(4, 60), [str(number) for number in range(1000)]
     items = pa.table({"item_id": ids, "text": [f"{instructions} q{number}" for number in ids]})
