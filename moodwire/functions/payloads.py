@@ -43,6 +43,21 @@ def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
     from other values. A value that does not fit is null and leaves the others intact. If ``json``
     is anything but one whole object, ``readable`` is false and every field is null.
     """
+    return let(first_reading(json, fields), lambda parsed: final_reading(json, parsed, fields))
+
+
+def first_reading(json: Column, fields: Mapping[str, str]) -> Column:
+    """The first half of :func:`parse_json`: the object as Spark reads it."""
+    lenient = {key: "VARIANT" if kind == "DOUBLE" else kind for key, kind in fields.items()}
+    return _read_object(json, lenient)
+
+
+def final_reading(json: Column, parsed: Column, fields: Mapping[str, str]) -> Column:
+    """The second half of :func:`parse_json`, given the :func:`first_reading` as ``parsed``.
+
+    One reading does for all but rare payloads: Spark rejects a variant that has a repeated key, and
+    writes a fraction that it reads as a string in a notation of its own.
+    """
 
     def typed(readable: Column, values: Column) -> Column:
         def field(key: str) -> Column:
@@ -54,19 +69,13 @@ def parse_json(json: Column, fields: Mapping[str, str]) -> Column:
     def second_reading(syntax: Column) -> Column:
         readable = _is_whole(syntax)
         verbatim = F.when(readable, _with_own_digits(json, fields))
-        return let(verbatim, lambda parsed: typed(readable, parsed))
+        return let(verbatim, lambda values: typed(readable, values))
 
-    def checked(parsed: Column) -> Column:
-        # One reading does for all but rare payloads: Spark rejects a variant that has a repeated
-        # key, and writes a fraction that it reads as a string in a notation of its own.
-        strings = (parsed[key] for key, kind in fields.items() if kind == "STRING")
-        readable, is_nested = _is_whole(parsed), F.substring_index(json, "{", 2) != json
-        doubtful = reduce(or_, map(_may_be_respelt, strings), ~readable & is_nested)
-        again = let(_read_object(json, {"_any": "STRING"}), second_reading)
-        return F.when(doubtful, again).otherwise(typed(readable, parsed))
-
-    lenient = {key: "VARIANT" if kind == "DOUBLE" else kind for key, kind in fields.items()}
-    return let(_read_object(json, lenient), checked)
+    strings = (parsed[key] for key, kind in fields.items() if kind == "STRING")
+    readable, is_nested = _is_whole(parsed), F.substring_index(json, "{", 2) != json
+    doubtful = reduce(or_, map(_may_be_respelt, strings), ~readable & is_nested)
+    again = let(_read_object(json, {"_any": "STRING"}), second_reading)
+    return F.when(doubtful, again).otherwise(typed(readable, parsed))
 
 
 def _read_object(json: Column, fields: Mapping[str, str]) -> Column:

@@ -14,7 +14,8 @@ from moodwire.functions.payloads import (
     decode_payload,
     encode_json,
     epoch_time,
-    parse_json,
+    final_reading,
+    first_reading,
     zoned_time,
 )
 
@@ -40,8 +41,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def read_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``readable`` and a column for each of these keys of the JSON object in ``value``."""
-    return with_fields(messages, _parser(tuple(fields.items())))
+    """Add ``readable`` and a column for each of these keys of the JSON object in ``value``.
+
+    Each step is a projection of its own, which Spark compiles; within the generator that spreads
+    the fields, it would be interpreted.
+    """
+    for name, step in _parsing_steps(tuple(fields.items())).items():
+        messages = messages.withColumn(name, step)
+    return with_fields(messages.drop("_json", "_parsed"), F.col("_fields")).drop("_fields")
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
@@ -100,6 +107,10 @@ def encode_scored_posts(posts: DataFrame) -> DataFrame:
 
 
 @cache
-def _parser(fields: tuple[tuple[str, str], ...]) -> Column:
-    """Building this expression takes longer than parsing a small batch, so it is built once."""
-    return parse_json(decode_payload(F.col("value")), dict(fields))
+def _parsing_steps(fields: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    """Building these takes longer than parsing a small batch, so they are built once."""
+    return {
+        "_json": decode_payload(F.col("value")),
+        "_parsed": first_reading(F.col("_json"), dict(fields)),
+        "_fields": final_reading(F.col("_json"), F.col("_parsed"), dict(fields)),
+    }
