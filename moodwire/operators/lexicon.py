@@ -7,14 +7,12 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodwire.functions.expressions import dictionary
 from moodwire.functions.text import strip_space
-from moodwire.operators.joins import fits_broadcast
 from moodwire.schemas import LEXICON_LINE, LEXICON_TERM
 from moodwire.sources.tables import Table
 
@@ -97,14 +95,6 @@ def _with_known_terms(rows: DataFrame, words: Column, terms: DataFrame) -> DataF
     return regrouped.select("row.*", F.struct(*map(of_kind, KINDS)).alias("_terms"))
 
 
-def broadcast_valences(terms: DataFrame) -> Broadcast[dict[str, float]]:
-    """A lexicon's valences for a scorer written in Python, which must hold them in memory."""
-    valences = terms.where(F.col("kind") == "valence").select("term", "weight")
-    if not fits_broadcast(valences):
-        raise ValueError("the lexicon is too large for a Python scorer; use the lexicon scorer")
-    return terms.sparkSession.sparkContext.broadcast(dict(valences.collect()))
-
-
 def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line`` of a hand-edited file, or of each part in a folder."""
     content = F.regexp_replace("value", r"\A\x{FEFF}|\n\z", "")

@@ -1,9 +1,10 @@
 """Scorers. Each takes rows with a text and adds, or replaces, ``sentiment_score``."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from moodwire.functions.full_rules import full_compound_score, words_and_emotico
 from moodwire.functions.labels import is_negative, is_positive
 from moodwire.functions.rules import compound_score
 from moodwire.functions.text import lower_each, sentences, words
+from moodwire.operators.joins import fits_broadcast
 from moodwire.operators.lexicon import Lexicon
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -39,23 +41,76 @@ def custom_scorer(make_scorer: Callable[[], TextScorer], text_col: str = "text")
     batch. A null text, an error from the function, or a null or NaN result scores 0 for that
     row alone. An error from ``make_scorer`` itself fails the job.
     """
+    make_batch_scorer = _by_batch(make_scorer)
+
+    @F.arrow_udf("double")
+    def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(make_batch_scorer(), batches)
+
+    # Keeps Spark from calling the scorer a second time for a filter on its result.
+    once_per_row = score_batches.asNondeterministic()
+    return lambda rows: rows.withColumn("sentiment_score", once_per_row(text_col))
+
+
+def custom_lexicon_scorer(
+    make_scorer: Callable[[Mapping[str, float]], TextScorer],
+    looks_up: Callable[[str], Iterable[str]],
+    terms: DataFrame,
+    text_col: str = "text",
+) -> Scorer:
+    """As :func:`custom_scorer`, for a function that needs the valences of a lexicon of any size.
+
+    ``make_scorer`` is given the valences, all of them if they are small enough to broadcast.
+    Otherwise they are joined to the words that ``looks_up`` lists for each text, and it is called
+    for each Arrow batch with just those. An error from ``looks_up`` lists no words.
+    """
+    valences = terms.where(F.col("kind") == "valence").select("term", "kind", "weight")
+    if fits_broadcast(valences):
+        shared = terms.sparkSession.sparkContext.broadcast(dict(valences.drop("kind").collect()))
+        return custom_scorer(lambda: make_scorer(shared.value), text_col)
+    lexicon, make_batch_scorer = Lexicon(valences, inline_limit=0), _by_batch(make_scorer)
+
+    @F.udf("array<string>", useArrow=True)
+    def words_of(text):
+        try:
+            return [] if text is None else sorted(set(looks_up(text)))
+        except Exception:
+            return []
+
+    @F.arrow_udf("double")
+    def score_batch(texts: pa.Array, asked: pa.Array, weights: pa.Array) -> pa.Array:
+        pairs = zip(asked.flatten().to_pylist(), weights.flatten().to_pylist(), strict=True)
+        return make_batch_scorer({term: found for term, found in pairs if found is not None})(texts)
+
+    def score(rows: DataFrame) -> DataFrame:
+        asked = F.col("_asked")
+        weights = F.transform(asked, lambda word: lexicon.weight_of("valence", word))
+        rows = rows.withColumn("_asked", words_of(text_col))
+        rows = lexicon.with_columns(rows, asked, {"_weights": weights})
+        scores = score_batch.asNondeterministic()(text_col, asked, "_weights")
+        return rows.withColumn("sentiment_score", scores).drop("_asked", "_weights")
+
+    return score
+
+
+def _by_batch(make_scorer: Callable[..., TextScorer]) -> Callable[..., Callable]:
+    """Like ``make_scorer``, but its scorers take an Arrow array and give 0 where they fail.
+
+    The functions are nested so that they travel with the task, which then needs no library.
+    """
 
     def score_or_zero(score_text: TextScorer, text: str | None) -> float:
         try:
-            score = float(score_text(text)) if isinstance(text, str) else 0.0
+            score = 0.0 if text is None else float(score_text(text))
         except Exception:
             return 0.0
         return 0.0 if math.isnan(score) else score
 
-    @F.pandas_udf("double")
-    def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score_text = make_scorer()
-        for texts in batches:
-            yield pd.Series([score_or_zero(score_text, text) for text in texts], dtype="float64")
+    def make(*arguments) -> Callable[[pa.Array], pa.Array]:
+        score = partial(score_or_zero, make_scorer(*arguments))
+        return lambda texts: pa.array(map(score, texts.to_pylist()), pa.float64())
 
-    # Keeps Spark from calling the scorer a second time for a filter on its result.
-    once_per_row = score_batches.asNondeterministic()
-    return lambda rows: rows.withColumn("sentiment_score", once_per_row(text_col))
+    return make
 
 
 def score_sentiment(rows: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:

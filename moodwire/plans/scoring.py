@@ -1,9 +1,11 @@
 """Queries that score texts and look after the lexicon."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import lexicon_reports, maintenance, scoring
-from moodwire.operators.lexicon import Lexicon, broadcast_valences, update_lexicon
+from moodwire.operators.lexicon import Lexicon, update_lexicon
 from moodwire.operators.parsing import parse_posts
 from moodwire.plans import sql
 from moodwire.plans.run import Run
@@ -37,15 +39,21 @@ def score_with_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     The function weighs positive against negative words, and divides by zero without either.
     """
     data = Dataset(spark, data_dir)
-    valences = broadcast_valences(data.table("sentiment_lexicon"))
 
-    def word_balance(text: str) -> float:
-        weights = [valences.value.get(piece, 0) for piece in text.lower().split(" ")]
-        positive, negative = sum(w > 0 for w in weights), sum(w < 0 for w in weights)
-        return (positive - negative) / (positive + negative)
+    def pieces(text: str) -> list[str]:
+        return text.lower().split(" ")
+
+    def word_balance(valences: Mapping[str, float]) -> scoring.TextScorer:
+        def score(text: str) -> float:
+            weights = [valences.get(piece, 0) for piece in pieces(text)]
+            positive, negative = sum(w > 0 for w in weights), sum(w < 0 for w in weights)
+            return (positive - negative) / (positive + negative)
+
+        return score
 
+    scorer = scoring.custom_lexicon_scorer(word_balance, pieces, data.table("sentiment_lexicon"))
     posts = parse_posts(data.spread_table("raw_messages")).select(*PLACE_COLUMNS, "text")
-    return scoring.score_with(posts, lambda: word_balance).drop("text")
+    return scorer(posts).drop("text")
 
 
 SCORE_WITH_CUSTOM_SCORER_SQL = f"""

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from moodwire.functions.full_rules import words_and_emoticons
 from moodwire.functions.labels import feed_line, sentiment_label
 from moodwire.functions.text import hashtags, text_preview, tokens
-from moodwire.operators import scoring
+from moodwire.operators import joins, scoring
 from moodwire.operators.lexicon import REJECTED_LINE, Lexicon, read_lexicon_file, update_lexicon
 from moodwire.operators.lexicon_reports import sentiment_drivers
 from moodwire.plans.scoring import score_with_full_rules
+from moodwire.schemas import LEXICON_TERM
 from moodwire.sources.datasets import Dataset
 from moodwire.sources.english import english_terms
 from moodwire.sources.tables import Table
@@ -139,6 +140,21 @@ def test_a_custom_scorer_fails_for_one_row_only():
     assert scores == dict.fromkeys(cases, 0.0) | {"fine": 0.25}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_custom_scorer_takes_a_lexicon_of_any_size(monkeypatch, broadcast_bytes):
+    def later_words(text):
+        return text[text.index(" ") :].split()
+
+    def make_scorer(valences):
+        return lambda text: sum(valences[word] for word in later_words(text))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    terms = [("good", "valence", 2.0), ("bad", "valence", -0.5), ("very", "booster", 0.3)]
+    scorer = scoring.custom_lexicon_scorer(make_scorer, later_words, frame(terms, LEXICON_TERM))
+    cases = {"so good good": 4.0, "so good bad": 1.5, "so very good": 0.0, "good": 0.0, None: 0.0}
+    assert_same_rows(rows(scorer(texts([*cases] * 2))), [*cases.items()] * 2)
+
+
 def test_a_custom_scorer_that_cannot_be_built_fails_the_job():
     def make_scorer():
         raise FileNotFoundError("no model")
