@@ -25,7 +25,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, and documents that consisted of nothing else."""
+    """Delete runs and common lines that came before, and documents that held nothing else."""
     return _recounted(drop_repeated_lines(docs))
 
 

@@ -37,10 +37,13 @@ def quality(docs: DataFrame, args: Namespace) -> DataFrame:
 @COMMANDS.taking(
     _number("--min-lines", "the lines that make a run", line_dedup.MIN_LINES)
     | _number("--min-bytes", "or the bytes that do", line_dedup.MIN_BYTES)
+    | _number("--min-docs", "the documents that make a single line common", line_dedup.MIN_DOCS)
 )
 def dedup_lines(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Delete runs of lines that came before."""
-    return line_dedup.drop_repeated_lines(docs, min_lines=args.min_lines, min_bytes=args.min_bytes)
+    """Delete runs of lines, and common lines, that came before."""
+    return line_dedup.drop_repeated_lines(
+        docs, min_lines=args.min_lines, min_bytes=args.min_bytes, min_docs=args.min_docs
+    )
 
 
 @COMMANDS.taking(_number("--min-bytes", "the shortest repeat", substring_dedup.MIN_BYTES))

@@ -4,6 +4,9 @@ A window starts at every line and is just long enough to count as a run. Its sma
 selected as a fingerprint, so two equal runs always share one, at the same place. The positions of
 fingerprints that occur more than once are extended in both directions, and positions are grouped by
 what they extend to. That finds the earliest copy of every run without pairing positions up.
+
+Boilerplate is often a single short line, which fills no window. So the documents that hold each
+line are also counted, exactly, and a line that many of them hold is deleted on its own.
 """
 
 from functools import reduce
@@ -17,14 +20,19 @@ from moodwire.llm.frames import ROW_KEY, join_by_row, repeating, row_key, save,
 
 MIN_LINES = 3
 MIN_BYTES = 200
+MIN_DOCS = 5
 
 _PADDING = " \t\r\x0b\x0c"
+_SPAN = [*ROW_KEY, "first", "last"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_bytes: int = MIN_BYTES,
+    min_docs: int = MIN_DOCS,
 ) -> DataFrame:
-    """Delete from ``text`` every run of lines that also starts earlier in the corpus.
+    """Delete from ``text`` every run of lines, and every common line, that came earlier.
 
     A run has ``min_lines`` lines or more, or fewer with ``min_bytes`` between them. Lines are
     compared without surrounding white space. Blank lines are not counted, and go only from inside a
@@ -32,15 +40,20 @@ def remove_repeated_lines(
     Earlier means higher up in the same text, or in one with a smaller ``doc_id``; texts of one id
     are ordered by hash. Rows with the same id and text do not count against each other.
 
+    A line of any length is common if ``min_docs`` documents or more hold it, and only its first
+    copy stays. A rarer line outside any repeated run is taken for a chance repeat, and stays.
+
     Adds ``n_lines`` and ``n_removed_lines``. A null text has no lines and stays null, and a text
     that loses all its lines becomes empty.
     """
     if min(min_lines, min_bytes) < 1:
         raise ValueError("a run must hold at least one line and one byte")
-    positions = save(_fingerprint_positions(docs, min_lines, min_bytes), "line-fingerprints")
-    runs = save(_extended(repeating(positions, "fingerprint"), min_lines), "line-runs")
-    place = F.struct(*ROW_KEY, "first")
-    later = repeating(runs, "run", F.min(place).alias("earliest")).where(place > F.col("earliest"))
+    if min_docs < 1:
+        raise ValueError("a common line must be in at least one document")
+    positions = save(_line_positions(docs, min_lines, min_bytes), "line-fingerprints")
+    matched = repeating(positions.where("selected"), "fingerprint")
+    runs = save(_extended(matched, min_lines), "line-runs")
+    later = _later_copies(runs, "run").select(*_SPAN).union(_later_common(positions, min_docs))
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
 
     name = spare_name()
@@ -62,8 +75,23 @@ def drop_repeated_lines(docs: DataFrame, **limits) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _fingerprint_positions(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """The selected lines, each with the lines around it and the windows that selected it."""
+def _later_copies(spans: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """All spans of each key but the earliest, with aggregates of the key."""
+    place = F.struct(*ROW_KEY, "first")
+    copies = repeating(spans, key, F.min(place).alias("earliest"), *aggregates)
+    return copies.where(place > F.col("earliest"))
+
+
+def _later_common(positions: DataFrame, min_docs: int) -> DataFrame:
+    """The later copies of the lines that ``min_docs`` documents hold, as spans of one line."""
+    ends = (F.col("number").alias(name) for name in ("first", "last"))
+    lines = positions.select(*ROW_KEY, *ends, F.col("fingerprint").alias("line"))
+    later = _later_copies(lines, "line", F.count_distinct(*ROW_KEY).alias("documents"))
+    return later.where(F.col("documents") >= min_docs).select(*_SPAN)
+
+
+def _line_positions(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Every line that is not blank, with the lines around it and any windows that selected it."""
     reach = min_lines - 1
 
     def entry(line: Column, number: Column) -> Column:
@@ -80,9 +108,11 @@ def _fingerprint_positions(docs: DataFrame, min_lines: int, min_bytes: int) -> D
     rows = rows.select(*ROW_KEY, F.explode_outer("lines").alias("around"))
     around = [F.col("around")[at] for at in range(2 * reach + 1)]
     ends = [_selecting_window_end(around, first, min_bytes) for first in range(min_lines)]
-    return rows.where(F.coalesce(*ends).isNotNull()).select(
+    return rows.where("around IS NOT NULL").select(
         *ROW_KEY,
         around[reach]["hash"].alias("fingerprint"),
+        around[reach]["number"].alias("number"),
+        F.coalesce(*ends).isNotNull().alias("selected"),
         F.col("around.hash").alias("hashes"),
         F.col("around.number").alias("numbers"),
         F.array(*ends).alias("window_ends"),

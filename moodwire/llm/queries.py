@@ -106,7 +106,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that came before, and how many lines it lost."""
+    """Each document without the runs and common lines that came before, and how many it lost."""
     cut = remove_repeated_lines(corpus_table(spark, data_dir))
     return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -1,6 +1,7 @@
 """Line deduplication against a walk over every run of every length."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,8 +10,10 @@ from tests.llm.corpus import ODD_ROWS, documents, rank, with_clashes
 from tests.support import assert_same_rows, rows
 
 
-def plain_removal(docs, min_lines, min_bytes):
-    seen, results = set(), {}
+def plain_removal(docs, min_lines, min_bytes, min_docs):
+    seen, seen_lines, holders, results = set(), set(), Counter(), {}
+    for _, text in set(docs):
+        holders.update({line.strip(" \t\r") for line in (text or "").split("\n")})
     for doc_id, text in sorted(set(docs), key=lambda row: rank(row[0])):
         lines = [] if text is None else text.split("\n")
         filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
@@ -22,21 +25,28 @@ def plain_removal(docs, min_lines, min_bytes):
                 if counts and run in seen:
                     removed |= set(range(filled[first][0], filled[last][0] + 1))
                 seen.add(run)
+        for at, line in filled:
+            if line in seen_lines and holders[line] >= min_docs:
+                removed.add(at)
+            seen_lines.add(line)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in removed)
         results[doc_id, text] = (doc_id, text and rest, len(lines), len(removed))
     return [results[row] for row in docs]
 
 
-@pytest.mark.parametrize("min_lines, min_bytes", [(3, 200), (4, 9), (1, 200)])
-def test_random_lines_match_the_plain_version(min_lines, min_bytes):
-    chooser = random.Random(min_lines)
+# No line is in 1,000 documents, so those cases show the runs alone; some lines are in 55.
+@pytest.mark.parametrize(
+    "limits", [(3, 200, 1000), (4, 9, 1000), (1, 200, 1000), (3, 200, 5), (4, 9, 55), (3, 200, 1)]
+)
+def test_random_lines_match_the_plain_version(limits):
+    chooser = random.Random(limits[0])
     lines = ["a", "b", "c", " c\r", "dd", "éé", "a long line", "f", "", " "]
     texts = ["\n".join(chooser.choices(lines, k=chooser.randrange(14))) for _ in range(120)]
     docs = [*enumerate(texts), (7, texts[7]), *ODD_ROWS]
-    cut = remove_repeated_lines(with_clashes(documents(docs), "n_lines"), min_lines, min_bytes)
+    cut = remove_repeated_lines(with_clashes(documents(docs), "n_lines"), *limits)
     assert_same_rows(
         rows(cut, "doc_id", "text", "n_lines", "n_removed_lines"),
-        plain_removal(docs, min_lines, min_bytes),
+        plain_removal(docs, *limits),
     )
 
 
@@ -58,5 +68,19 @@ def test_later_runs_go_whole_and_emptied_documents_are_dropped():
     assert_same_rows(rows(kept, "doc_id", "text"), expected)
 
 
+def test_a_lone_line_that_many_documents_hold_stays_only_where_it_came_first():
+    docs = [(n, f"start {n}\n footer\nend {n}\nfooter") for n in range(5)]
+    kept = drop_repeated_lines(documents([(None, "footer"), *reversed(docs)]))
+    rest = [(n, f"start {n}\nend {n}") for n in range(1, 5)]
+    assert_same_rows(rows(kept), [(0, "start 0\n footer\nend 0"), *rest])
+
+
+def test_a_line_is_common_by_its_documents_and_not_by_its_copies():
+    docs = [(n, f"rare\nown {n}\nrare\nmore {n}\ncommon") for n in range(4)]
+    cut = remove_repeated_lines(documents([*docs, docs[0], (4, "common")]))
+    expected = [(0, 0), (0, 0), (1, 1), (2, 1), (3, 1), (4, 1)]
+    assert_same_rows(rows(cut, "doc_id", "n_removed_lines"), expected)
+
+
 def test_an_empty_table():
     assert rows(remove_repeated_lines(documents([]))) == []
