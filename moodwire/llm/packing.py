@@ -1,7 +1,7 @@
 """Packing documents into full training windows with a controlled mixture of sources.
 
 Each source is a queue of documents in a seeded random order, and a deficit round-robin schedule
-fills the windows from the queues. A first pass counts the tokens in each hash range of each queue.
+fills the windows from the queues. A first pass counts the tokens in each hash range of each source.
 With those offsets, every range is tokenized and cut on its own, so a source of any size is spread
 over all tasks and texts are shuffled once.
 """
@@ -20,11 +20,14 @@ from moodwire.llm.frames import Batches, map_batches, text_function
 from moodwire.llm.round_robin import Schedule
 from moodwire.llm.texts import Texts, binary_parts, byte_sizes, slices
 from moodwire.llm.tokenization import SharedTokenizer
+from moodwire.operators.ordered import total, with_preceding
 from moodwire.workspace import cut_lineage
 
 WINDOW_TOKENS = 1024
 MAX_QUEUES = 64
 
+_SOURCE_BLOCKS = 4096
+_HEADER = ["tokens_before", "source_start", "source_end"]
 _PIECES = """
     doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT,
     sequence_id BIGINT, offset BIGINT, ids BINARY
@@ -50,10 +53,12 @@ def pack_documents(
     little-endian 32-bit integers. Other columns are ignored, and partitioning has no effect.
 
     Each window holds the sources in proportion to ``weights`` until one runs dry; sources that are
-    not named, and the null source, come after that. By default the ``max_queues`` largest sources
-    are weighted by their tokens and the others share one more queue, so that every window has the
-    mixture of the corpus. A larger ``windows_per_round`` meets the mixture over that many windows
-    together, and so cuts longer pieces.
+    not named, and the null source, come after that, in proportion to their tokens. By default all
+    sources are weighted by their tokens, so that every window has the mixture of the corpus. Those
+    beyond the ``max_queues`` largest share one more queue, whose turns are dealt among them by
+    their tokens, so each keeps its own share however many there are. A larger
+    ``windows_per_round`` meets the mixture over that many windows together, and so cuts longer
+    pieces.
     """
     if min(window, windows_per_round) < 1 or any(w <= 0 for w in (weights or {}).values()):
         raise ValueError("window sizes and weights must be positive")
@@ -65,21 +70,21 @@ def pack_documents(
 
     tokens = cut_lineage(_tokens_by_range(docs, tokenizer))
     sources = sorted(weights) if weights else _largest_sources(tokens, max_queues)
-    queue = _queue_number(sources)
-    tokens = tokens.groupBy(queue.alias("queue"), "range").agg(F.sum("tokens").alias("tokens"))
+    block = F.pmod(F.xxhash64("source"), F.lit(_SOURCE_BLOCKS))
+    seats = {"queue": _queue_number(sources), "block": block}
+    tokens = tokens.withColumns(seats)
     found = dict(tokens.groupBy("queue").sum("tokens").collect())
     totals = [found.get(number, 0) for number in range(len(sources) + 1)]
     rates = [0, *(weights[source] for source in sources)] if weights else totals
     schedule = Schedule(totals, rates, window * windows_per_round)
 
-    through = F.sum("tokens").over(Window.partitionBy("queue").orderBy("range"))
-    headers = tokens.select("queue", "range", (through - F.col("tokens")).alias("tokens_before"))
-    queued = docs.withColumn("queue", queue).unionByName(headers, allowMissingColumns=True)
+    queued = docs.withColumns(seats).unionByName(_headers(tokens), allowMissingColumns=True)
     queued = queued.repartition("queue", "range").sortWithinPartitions(
-        "queue", "range", F.asc_nulls_first("place"), "doc_id", "source"
+        "queue", "block", "source", "range", F.asc_nulls_first("place"), "doc_id"
     )
     cut = partial(_cut, tokenizer=tokenizer, schedule=schedule, window=window, end_id=end_id)
-    return map_batches(queued.drop("range", "place"), partial(_cut_ranges, cut=cut), _PIECES)
+    queued = queued.drop("block", "range", "place")
+    return map_batches(queued, partial(_cut_ranges, cut=cut), _PIECES)
 
 
 def assemble_sequences(
@@ -118,36 +123,55 @@ def _queue_number(sources: list[str]) -> Column:
     return F.zeroifnull(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")))
 
 
+def _headers(tokens: DataFrame) -> DataFrame:
+    """Where in its queue each range of a source begins, and the span of that whole source."""
+    placed = with_preceding(
+        tokens, ["queue"], "block", ["source", "range"], tokens_before=total("tokens")
+    )
+    source, before = Window.partitionBy("queue", "block", "source"), F.col("tokens_before")
+    start, end = F.min(before).over(source), F.max(before + F.col("tokens")).over(source)
+    return placed.withColumns({"source_start": start, "source_end": end}).drop("tokens")
+
+
 def _cut_ranges(batches: Batches, cut) -> Iterator[dict]:
     """Follow sorted ranges, each led by a header row that says where in its queue it begins."""
-    position = 0
+    current = np.zeros(len(_HEADER), np.int64)
     for batch in batches:
-        is_header = batch["tokens_before"].is_valid().to_numpy(zero_copy_only=False)
-        for start, end in pairwise(run_offsets(is_header).tolist()):
-            if is_header[start]:
-                position = batch["tokens_before"][end - 1].as_py()
-                continue
-            docs = batch[start:end]
-            for part in slices(byte_sizes(docs["text"])):
-                pieces = cut(docs[part], position)
-                position += int(pieces["length"].sum())
-                yield pieces
+        for start, end in pairwise(run_offsets(batch["queue"].to_numpy()).tolist()):
+            queue = batch[start:end]
+            for rows in (queue[part] for part in slices(byte_sizes(queue["text"]))):
+                is_doc = rows["tokens_before"].is_null().to_numpy(zero_copy_only=False)
+                found = np.column_stack([rows[name].drop_null().to_numpy() for name in _HEADER])
+                headers = np.vstack([current, found])
+                if is_doc.any():
+                    leader = np.cumsum(~is_doc)[is_doc]
+                    groups = run_offsets(leader)
+                    pieces, position = cut(rows.filter(is_doc), groups, headers[np.unique(leader)])
+                    headers[leader[-1], 0] = position
+                    yield pieces
+                current = headers[-1]
 
 
 def _cut(
     docs: pa.RecordBatch,
-    position: int,
+    groups: np.ndarray,
+    headers: np.ndarray,
     tokenizer: SharedTokenizer,
     schedule: Schedule,
     window: int,
     end_id: int,
-) -> dict:
-    """The pieces of documents that follow each other in one queue from ``position`` on."""
+) -> tuple[dict, int]:
+    """The pieces of documents of one queue, and the place in it where the last one ends.
+
+    The documents between two neighbouring ``groups`` follow each other from their header on.
+    """
     ids, offsets = tokenizer.encoder().encode(Texts.of(docs["text"]))
     ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    turns, targets = schedule.turns(docs["queue"][0].as_py(), position, position + len(ids))
-    turns -= position
+    positions, *span = headers.T
+    ends = positions + np.diff(offsets[groups])
+    turns, targets = schedule.turns(docs["queue"][0].as_py(), positions, ends, tuple(span))
+    turns -= (positions - offsets[groups[:-1]])[np.searchsorted(positions, turns, "right") - 1]
     crossed = (targets + np.diff(turns, append=len(ids)) - 1) // window - targets // window
     borders = window * ranges(targets // window + 1, crossed) + (turns - targets)[owners(crossed)]
 
@@ -156,7 +180,7 @@ def _cut(
     doc = np.searchsorted(offsets, starts, "right") - 1
     turn = np.searchsorted(turns, starts, "right") - 1
     sequence, offset = np.divmod(targets[turn] + starts - turns[turn], window)
-    return {
+    pieces = {
         "doc_id": docs["doc_id"].take(doc),
         "source": docs["source"].take(doc),
         "start": starts - offsets[doc],
@@ -166,3 +190,4 @@ def _cut(
         "offset": offset,
         "ids": binary_parts(ids.astype("<u4"), 4 * edges),
     }
+    return pieces, int(ends[-1])

@@ -8,17 +8,21 @@ after it could not fill the room.
 Credits simply add up, so what a queue has taken after any round, and hence its deficit, follows
 from the round's number. A task can therefore join the schedule anywhere, with exactly the deficits
 that one sequential pass would have there.
+
+Any number of sources can share a queue, each owning a span of its places. The queue's tokens are
+dealt in turn to the two halves of its places, and within each half likewise. So every span is
+served at its own rate, with a deficit of under one token per halving, and needs to know nothing of
+the other spans.
 """
 
 from collections.abc import Sequence
 from math import inf
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 SHARE_BITS = 30
 
-_FAN_OUT = 32
-
 
 class Schedule:
     """Serves queue ``i`` its ``totals[i]`` tokens at a rate in proportion to ``weights[i]``.
@@ -39,17 +43,41 @@ class Schedule:
             waiting = sum(weights[later] for later in self.order[turn:])
             self.shares[queue] = round(weights[queue] / (waiting or 1) * (1 << SHARE_BITS))
 
-    def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the queue's tokens from ``start`` up to ``end`` go.
-
-        For each turn that takes some of them, returns the first one's place in the queue and its
-        place in the output of all rounds.
+    def turns(
+        self,
+        queue: int,
+        start: ArrayLike,
+        end: ArrayLike,
+        span: tuple[ArrayLike, ArrayLike] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where the queue's tokens from ``start`` up to ``end`` go; arrays give several stretches.
+
+        A stretch lies in the ``span`` of its source, by default the whole queue. For each turn that
+        takes some of its tokens, returns the first one's place in the queue and its place in the
+        output of all rounds.
         """
-        rounds = self._rounds_serving(queue, start, end)
-        taken, ahead = self._taken(queue, rounds)
-        lead = self._taken(queue, rounds + 1)[1] - ahead
-        first = np.maximum(taken, start)
-        return first, rounds * self.room + lead + first - taken
+        bounds = np.atleast_1d(start, end, *(span or (0, self.totals[queue])))
+        first, last, low, high = np.broadcast_arrays(*bounds)
+        rounds = np.zeros(len(first), np.int64)
+        # Narrow all rounds down by halves, since a small source sits most of them out.
+        for level in reversed(range(max(sum(self.totals) // self.room, 1).bit_length())):
+            middle = np.clip(self._reached(queue, rounds + (1 << level), low, high)[0], first, last)
+            edges = np.column_stack([first, middle, last])
+            served, half = np.nonzero(np.diff(edges))
+            first, last = edges[served, half], edges[served, half + 1]
+            rounds, low, high = rounds[served] + (half << level), low[served], high[served]
+        reached, ahead = self._reached(queue, rounds, low, high)
+        lead = self._reached(queue, rounds + 1, low, high)[1] - ahead
+        return first, rounds * self.room + lead + first - reached
+
+    def _reached(
+        self, queue: int, rounds: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The place that a span has reached in so many rounds, and the tokens taken ahead of it."""
+        distinct, index = np.unique(rounds, return_inverse=True)
+        taken, ahead = (tokens[index] for tokens in self._taken(queue, distinct))
+        below, through = (_dealt_below(taken, place, self.totals[queue]) for place in (low, high))
+        return low + through - below, ahead + below
 
     def _taken(self, queue: int, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens taken in so many rounds by the queue, and by all queues ahead of it."""
@@ -65,14 +93,13 @@ class Schedule:
             room = room - taken
         raise KeyError(queue)
 
-    def _rounds_serving(self, queue: int, start: int, end: int) -> np.ndarray:
-        """Narrow all rounds down in steps, since a small queue sits most of them out."""
-        rounds, step = np.zeros(1, np.int64), _FAN_OUT
-        while step * self.room < sum(self.totals):
-            step *= _FAN_OUT
-        while step > 1:
-            step //= _FAN_OUT
-            grid = rounds[:, None] + step * np.arange(_FAN_OUT + 1)
-            taken = np.clip(self._taken(queue, grid)[0], start, end)
-            rounds = grid[:, :-1][taken[:, 1:] > taken[:, :-1]]
-        return rounds
+
+def _dealt_below(dealt: np.ndarray, place: np.ndarray, size: ArrayLike) -> np.ndarray:
+    """How many of the first ``dealt`` tokens of a queue of ``size`` places go below ``place``."""
+    below = 0
+    while np.any((place > 0) & (place < size)):
+        lower_size, lower_dealt = (size + 1) >> 1, (dealt + 1) >> 1
+        upper = (place >= lower_size).astype(np.int64)
+        below, place = below + upper * lower_dealt, place - upper * lower_size
+        size, dealt = lower_size - (upper & size), lower_dealt - (upper & dealt)
+    return below + (place > 0) * dealt

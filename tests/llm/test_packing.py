@@ -58,6 +58,21 @@ def test_any_stretch_is_placed_as_by_one_sequential_pass(queues, room):
             assert places.tolist() == np.flatnonzero(output == queue)[start:].tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 200), min_size=1, max_size=9), st.integers(1, 40))
+def test_spans_of_a_queue_fill_its_turns_in_order_and_at_their_own_rates(sizes, room):
+    edges, size = np.cumsum([0, *sizes]), sum(sizes)
+    schedule = Schedule([size, 70], [1, 2], room)
+    slots = np.flatnonzero(np.array(sequential(schedule)) == 0)
+    first, targets = schedule.turns(0, edges[:-1], edges[1:], (edges[:-1], edges[1:]))
+    places = np.arange(size) + np.repeat(targets - first, np.diff([*first, size]))
+    assert sorted(places) == slots.tolist()
+    ends = np.arange(0, size + 70, room)
+    for own in np.split(places, edges[1:-1]):
+        deficits = np.searchsorted(slots, ends) * len(own) / size - np.searchsorted(own, ends)
+        assert (np.diff(own) > 0).all() and abs(deficits).max() < size.bit_length()
+
+
 def test_a_tiny_source_is_spread_over_trillions_of_tokens():
     totals = [3, 30 * 10**12]
     first, targets = Schedule(totals, [1, 10**6], 1024).turns(0, 0, 3)
@@ -92,6 +107,33 @@ def test_by_default_every_window_has_the_mixture_of_the_corpus(tokenizer):
         assert all(abs(window[s] - 100 * n / corpus.total()) < 2 for s, n in corpus.items())
 
 
+def test_sources_that_share_a_queue_each_keep_their_share(spark, tokenizer, library_ids):
+    names = [*(f"site {n}" for n in range(99)), None]
+    docs = [(n, prose(n, 60 + n % 7), names[n % 100]) for n in range(300)]
+    pieces = pack_documents(sourced(docs), tokenizer).toArrow()
+    windows, so_far = mixtures(pieces), Counter()
+    corpus = sum(windows, Counter())
+    for window in windows:
+        so_far += window
+        part = so_far.total() / corpus.total()
+        assert max(abs(so_far[source] - part * n) for source, n in corpus.items()) < 8
+
+    packed = defaultdict(list)
+    for doc_id, _, ids in rows(pieces, "doc_id", "start", "ids"):
+        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert packed == {doc_id: [*library_ids(text), 0] for doc_id, text, _ in docs}
+
+    sizes = ["spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch"]
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name in before:
+            spark.conf.set(name, "3")
+        assert rows(pack_documents(sourced(docs[::-1]), tokenizer).toArrow()) == rows(pieces)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_weights_hold_until_a_source_runs_dry_and_unnamed_sources_come_last(tokenizer):
     pieces = pack_documents(sourced(DOCS), tokenizer, {"web": 1, "code": 3}, window=100)
     windows = mixtures(pieces)
