@@ -12,6 +12,8 @@ from moodwire.functions.expressions import let
 from moodwire.llm.chat_layouts import TURNS
 from moodwire.llm.frames import make_importable, with_fields
 
+CONTINUES = "continues_chat"
+
 _ROLE_MARKS = {
     "system": ("<<SYS>>", "<</SYS>>"),
     "user": ("[INST]", "[/INST]"),
@@ -55,8 +57,12 @@ class ChatTemplate:
         """Undo :meth:`escape`."""
         return _ESCAPED.sub(r"\1", text)
 
-    def render(self, turns: Column) -> Column:
-        """A struct of the ``formatted`` text and the ``loss_spans`` of the trained role's texts."""
+    def render(self, turns: Column, continues: Column | bool = False) -> Column:
+        """A struct of the ``formatted`` text and the ``loss_spans`` of the trained role's texts.
+
+        A text that ``continues`` an earlier one has no ``begin`` mark.
+        """
+        begin = F.when(F.lit(continues), "").otherwise(self.begin)
         no_spans = F.array().cast("ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
 
         def so_far(size: Column, spans: Column) -> Column:
@@ -71,8 +77,8 @@ class ChatTemplate:
 
         def joined(marked: Column) -> Column:
             texts = F.transform(marked, lambda t: F.concat(t["opening"], t["body"], t["closing"]))
-            formatted = F.concat(F.lit(self.begin), F.array_join(texts, ""))
-            spans = F.aggregate(marked, so_far(F.lit(len(self.begin)), no_spans), advance)["spans"]
+            formatted = F.concat(begin, F.array_join(texts, ""))
+            spans = F.aggregate(marked, so_far(F.length(begin), no_spans), advance)["spans"]
             return F.struct(formatted.alias("formatted"), spans.alias("loss_spans"))
 
         return let(F.transform(turns, self._marked), joined)
@@ -117,9 +123,11 @@ def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> Data
 
     The spans are ranges of code points from 0, one for each assistant text, without its marks.
     Null ``turns`` give nulls, no turns give just the opening mark, and a null turn, role or text
-    counts as empty.
+    counts as empty. A row with a true ``continues_chat`` is a later part of a conversation: it gets
+    no opening mark, and its spans count from its own start.
     """
-    return with_fields(chats, (template or ChatTemplate()).render(F.col("turns")))
+    continues = F.col(CONTINUES) if CONTINUES in chats.columns else False
+    return with_fields(chats, (template or ChatTemplate()).render(F.col("turns"), continues))
 
 
 def read_back(chats: DataFrame, template: ChatTemplate | None = None) -> DataFrame:

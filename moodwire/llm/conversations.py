@@ -9,14 +9,14 @@ from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.chat_template import ChatTemplate
+from moodwire.llm.chat_template import CONTINUES, ChatTemplate
 from moodwire.llm.frames import Batches, map_batches
 from moodwire.llm.texts import byte_sizes, slices
 from moodwire.operators.joins import join_lookup
-from moodwire.operators.ordered import in_even_blocks
+from moodwire.operators.ordered import in_even_blocks, total, with_preceding
 from moodwire.workspace import cut_lineage
 
 PART_TURNS = 256
@@ -31,8 +31,10 @@ _DIGESTS = """
 def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, lists of canonical ``turns``.
 
-    A ``part`` holds at most ``part_turns`` consecutive turns, however they are numbered. Parts
-    ascend with gaps, and ``is_whole`` says that a conversation is short enough to be just one.
+    A ``part`` holds ``part_turns`` consecutive turns, however they are numbered, and the last one
+    the rest. Parts count from 0, and ``is_whole`` says that a conversation is just one. Every later
+    part has ``continues_chat``, so the formatted parts join up to the text of the whole.
+
     Every row becomes a turn, repeated ones too. They are ordered by ``turn``, nulls last, and ties
     by role and text. A null role or text becomes empty, and rows with a null ``conv_id`` are one
     conversation.
@@ -65,18 +67,19 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate | None = None)
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Sort the rows across tasks, equal ones too, and count off parts within each task."""
+    """Sort the rows across tasks, equal ones too, and count off parts along each conversation."""
     rows = rows.select("conv_id", "entry", F.spark_partition_id().alias("origin"))
     blocks = in_even_blocks(cut_lineage(rows), ["conv_id", "entry", "origin"], "block")
-    before = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("entry")) - 1
-    first_part = F.shiftleft(F.col("block").cast("long"), 32)
-    return blocks.withColumn("part", first_part + F.floor(before / part_turns))
+    # Inside a struct, a null id is a key like any other.
+    blocks = blocks.withColumn("chat", F.struct("conv_id"))
+    counted = with_preceding(blocks, ["chat"], "block", ["entry"], before=total(F.lit(1)))
+    return counted.withColumn("part", F.floor(F.col("before") / part_turns))
 
 
 def _gathered(rows: DataFrame, is_whole: bool) -> DataFrame:
     turns = F.sort_array(F.collect_list("entry"))["said"]
     parts = rows.groupBy("conv_id", "part").agg(turns.alias("turns"))
-    return parts.withColumn("is_whole", F.lit(is_whole))
+    return parts.withColumns({"is_whole": F.lit(is_whole), CONTINUES: F.col("part") > 0})
 
 
 def _digest_all(batches: Batches, template: ChatTemplate) -> Iterator[dict]:

@@ -112,13 +112,22 @@ def test_a_hot_conversation_is_formatted_in_parts_and_reads_back_in_order():
     parts = gather_turns(with_clashes(table, "turns", "part", "count"), part_turns=100)
     assert max(size for (size,) in rows(parts.selectExpr("size(turns)"))) == 100
 
+    unsplit = [(conv_id, [turn[2:] for turn in turns]) for conv_id, turns in chats.items()]
+    whole = format_chats(frame(unsplit, f"conv_id BIGINT, turns {TURNS}"))
+    texts = dict(rows(whole, "conv_id", "formatted"))
+    pieces = rows(format_chats(parts), "conv_id", "part", "formatted")
+
     expected = []
     for conv_id, turns in chats.items():
         lines = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
-        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
-    found = digest_conversations(format_chats(parts)).drop("formatted_chars")
+        chars = len(texts[conv_id])
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1], chars))
+        own = {part: text for owner, part, text in pieces if owner == conv_id}
+        assert "".join(own[part] for part in sorted(own)).encode() == texts[conv_id].encode()
+        assert sorted(own) == [first // 100 for first in range(0, len(turns), 100)]
+    found = digest_conversations(format_chats(parts))
     assert_same_rows(rows(found), expected)
 
 
