@@ -3,13 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import UTC, date, datetime
+from pathlib import Path
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 
 from moodwire.functions.labels import LABELS
 from moodwire.models import term_weights
+from moodwire.models.allocation import fit_topics
 from moodwire.models.classifier import SentimentModel
 from moodwire.models.evaluation import usable
 from moodwire.models.propagation import propagate_term_polarity
@@ -21,6 +27,7 @@ from moodwire.operators.lexicon import check_lines, read_lexicon_file, write_lex
 from moodwire.plans import learning
 from moodwire.schemas import LABELED_POST
 from moodwire.sources.datasets import Dataset, stored_posts
+from moodwire.workspace import cut_lineage
 from tests import awkward, plain
 from tests.awkward import DAY
 from tests.support import assert_same_rows, at, column, frame, post, posts, rows
@@ -184,6 +191,41 @@ def test_no_complaint_lacks_a_topic_however_large_the_vocabulary(spark):
     assert None not in dict(found) and sum(count for _, count in found) == 75_000
 
 
+def test_learning_topics_does_not_shuffle_the_complaints_in_every_pass(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    roots = [Path(folder) for folder in folders]
+    earlier = {file for root in roots for file in root.glob("*/shuffle_*.data")}
+    text = "concat_ws(' ', 'a' || id % 40, 'b' || id DIV 40 % 40, 'c' || id DIV 1600) AS text"
+    stored = spark.range(40_000).selectExpr(text, "-1D AS sentiment_score")
+    found = complaint_topics(stored)
+    shuffled = 0
+    for file in {file for root in roots for file in root.glob("*/shuffle_*.data")} - earlier:
+        with suppress(FileNotFoundError):
+            shuffled += file.stat().st_size
+    # Ten topic counts of eight bytes in each of twenty passes would be 1,600 bytes a post.
+    assert shuffled < 400 * 40_000
+    assert sum(column(found, "posts")) == 40_000
+
+
+def test_topics_are_those_that_mllib_learns_from_the_same_seed(spark):
+    rng = random.Random(5)
+    # The long texts fill several blocks of one partition.
+    sizes = [*((0, 4000) for _ in range(25)), *((n % 7, rng.randint(1, 9)) for n in range(200))]
+    made = [(key, [f"w{rng.randrange(9000)}" for _ in range(size)]) for key, size in sizes]
+    texts = frame(made, "key INT, words ARRAY<STRING>").repartition(11, "key")
+    hasher = HashingTF(numFeatures=1 << 14, inputCol="words", outputCol="features")
+    texts = hasher.transform(cut_lineage(texts))
+    lda = LDA(k=3, optimizer="em", maxIter=20, docConcentration=[1.1], topicConcentration=1.001)
+    models = fit_topics(texts, 1 << 14, topics=3, seed=-4), lda.setSeed(-4).fit(texts).toLocal()
+    counts = [model.topicsMatrix().toArray() for model in models]
+    np.testing.assert_allclose(*counts, rtol=1e-9)
+    mixtures = [
+        [row[0].toArray() for row in model.transform(texts).select("topicDistribution").collect()]
+        for model in models
+    ]
+    np.testing.assert_allclose(*mixtures, rtol=1e-9)
+
+
 def test_topics_account_for_every_awkward_complaint(spark, dataset):
     stored = stored_posts(spark, dataset("awkward"))
     scores = [score for score in column(stored, "sentiment_score") if score < -0.05]
