@@ -34,6 +34,8 @@ MATCH_LANES = 4
 # The objective allows one slow post in twenty.
 _POSTS_PER_SLOW_POST = 20
 
+_LANE_KEY = ["id", "minute", "lane"]
+
 
 class AlertTable(Table):
     """A log of alerts. A window is written again only when its figures change."""
@@ -82,20 +84,24 @@ def end_to_end_latency(
     By default no pair is ever lost, and so no message leaves the state. A ``max_delay`` such as
     ``"1 hour"`` bounds the state by giving up on messages that are read that much out of order.
 
-    An output is offered to each minute in which its input may lie, so nearly every comparison is a
-    match. The outputs of one id and minute are dealt into ``lanes``, each of which gets a copy of
-    the inputs: more lanes spread a hot id further and cost more state. Keep them across restarts.
+    The outputs of one id and minute are dealt into ``lanes``, and an input is copied only to the
+    lanes in its reach that hold an output. So an ordinary input is copied once, while a hot id is
+    spread over many tasks in which nearly every comparison is a match. More lanes spread it
+    further and cost it more state. Keep them across restarts.
     """
     reach = F.lit(timedelta(seconds=MATCH_SECONDS))
     sent = _publications(follow(inputs, settings, "in"), "in", max_delay)
-    sent = sent.withColumn("minute", period_number("in_at", MINUTE))
-    sent = sent.withColumn("lane", F.explode(F.lit(list(range(lanes))).cast("array<bigint>")))
-    scored = _publications(follow(outputs, settings, "out"), "out", max_delay)
-    minutes = (period_number(time, MINUTE) for time in (F.col("out_at") - reach, "out_at"))
-    scored = scored.withColumn("minute", F.explode(F.sequence(*minutes)))
-    scored = scored.withColumn("lane", F.pmod(F.xxhash64("out_partition", "out_offset"), lanes))
+    # A lane must be remembered until its minute is over, or it would get its inputs twice.
+    out_delay = max_delay and f"{max_delay} 1 minute"
+    scored = _in_lanes(_publications(follow(outputs, settings, "out"), "out", out_delay), lanes)
+    # The join would add this filter to its own branch alone, and so read the outputs twice.
+    scored = scored.where("out_at IS NOT NULL AND minute IS NOT NULL AND lane IS NOT NULL")
+    distinct = scored.dropDuplicatesWithinWatermark if max_delay else scored.dropDuplicates
+    one_per_lane = distinct(_LANE_KEY).drop("minute", "lane")
+    copies = _in_lanes(_roughly_in_reach(sent, one_per_lane), lanes)
     pairs = (
-        sent.join(scored, ["id", "minute", "lane"])
+        copies.select(*sent.columns, "minute", "lane")
+        .join(scored, _LANE_KEY)
         .where((F.col("out_at") >= F.col("in_at")) & (F.col("out_at") <= F.col("in_at") + reach))
         .withColumn("latency_s", seconds_between("in_at", "out_at"))
         .select("in_partition", "in_offset", "out_partition", "out_offset", "id", "latency_s")
@@ -117,3 +123,23 @@ def _publications(messages: DataFrame, side: str, max_delay: str | None) -> Data
         F.col("published_at").alias(f"{side}_at"),
     )
     return publications.withWatermark(f"{side}_at", max_delay) if max_delay else publications
+
+
+def _in_lanes(outputs: DataFrame, lanes: int) -> DataFrame:
+    lane = F.pmod(F.xxhash64("out_partition", "out_offset"), lanes)
+    return outputs.withColumns({"minute": period_number("out_at", MINUTE), "lane": lane})
+
+
+def _roughly_in_reach(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Pair each input with the outputs of its id whose minute lies at least partly in its reach."""
+    reach, minute = (F.lit(timedelta(seconds=seconds)) for seconds in (MATCH_SECONDS, MINUTE))
+    period = period_number("out_at", MATCH_SECONDS)
+    outputs = outputs.withColumn("period", F.explode(F.array(period - 1, period)))
+    minutes_apart = period_number("out_at", MINUTE) - period_number("in_at", MINUTE)
+    return (
+        inputs.withColumn("period", period_number("in_at", MATCH_SECONDS))
+        .join(outputs, ["id", "period"])
+        .where(minutes_apart.between(0, MATCH_SECONDS // MINUTE))
+        # Only bounds on the times themselves tell Spark when the state may forget a row.
+        .where(F.col("out_at").between(F.col("in_at") - minute, F.col("in_at") + reach + minute))
+    )

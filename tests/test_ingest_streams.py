@@ -4,6 +4,7 @@ The damaged payloads here are made up for the tests.
 """
 
 import os
+import random
 import time
 from dataclasses import replace
 
@@ -23,7 +24,7 @@ from moodwire.streaming import ingest, latency, scoring, viewers
 from moodwire.streaming.load_run import BATCH_RECORD, run_load
 from moodwire.streaming.runner import StreamSettings
 from tests.awkward import DAY
-from tests.support import at, column, frame, messages, payload, post, posts, rows
+from tests.support import assert_same_rows, at, column, frame, messages, payload, post, posts, rows
 
 
 @pytest.fixture
@@ -358,3 +359,62 @@ def test_a_hot_id_is_matched_by_several_tasks_and_not_compared_out_of_reach(
     latency.end_to_end_latency(topic, scored, table, settings).awaitTermination()
     by_task = column(table.read().groupBy(F.input_file_name()).count(), "count")
     assert sum(by_task) == 80_000 and len(by_task) > 1
+
+
+def test_an_ordinary_input_is_copied_only_to_the_lane_of_its_output(
+    spark, topic, table_of, drain, tmp_path
+):
+    scored, table = FolderTopic(spark, str(tmp_path / "scored")), table_of(latency.MATCHED_PAIR)
+    values = [payload(f"post-{number}") for number in range(100)]
+    send(topic, 0, *values)
+    send(scored, 5, *values)
+    query = latency.end_to_end_latency(topic, scored, table, drain)
+    query.awaitTermination()
+    assert column(table.read(), "latency_s") == [5.0] * 100
+    assert [source.numInputRows for source in query.lastProgress.sources] == [100, 100]
+    assert sum(store.numRowsUpdated for store in query.lastProgress.stateOperators) == 600
+
+
+def test_repeated_and_odd_messages_give_every_pair_in_any_order_of_arrival(
+    spark, topic, table_of, drain, tmp_path
+):
+    scored, table = FolderTopic(spark, str(tmp_path / "scored")), table_of(latency.MATCHED_PAIR)
+    rng = random.Random(7)
+    edges = [0, 0.000001, 59.999999, 60, 599.999999, 600, 600.000001, 659.999999, 660, 1200]
+    times = [None, *(at(epoch + second) for epoch in (0, -2_400_000_000) for second in edges)]
+    names = {payload(name): name for name in ("a", "A", "", None)} | {b"{": None, None: None}
+    values = [*names, *[payload("a")] * 6]
+    inputs, outputs = [], []
+    for _ in range(3):
+        for target, log in [(topic, inputs), (scored, outputs)]:
+            places = [(0, len(log) + number) for number in range(40)] + [(None, None)] * 5
+            batch = [(*place, rng.choice(times), rng.choice(values)) for place in places]
+            batch += batch[:5]
+            deliver(frame(batch, schemas.TOPIC_MESSAGE), target.path)
+            log += batch
+        latency.end_to_end_latency(topic, scored, table, drain).awaitTermination()
+    expected = [
+        (in_offset, out_offset, names[value], seconds)
+        for _, in_offset, in_at, value in inputs
+        for _, out_offset, out_at, other in outputs
+        if names[value] and value == other and in_at and out_at
+        if 0 <= (seconds := (out_at - in_at).total_seconds()) <= 600
+    ]
+    assert_same_rows(rows(table.read(), "in_offset", "out_offset", "id", "latency_s"), expected)
+
+
+def test_a_short_greatest_delay_doubles_no_pair_and_frees_all_state(
+    spark, topic, table_of, drain, tmp_path
+):
+    scored, table = FolderTopic(spark, str(tmp_path / "scored")), table_of(latency.MATCHED_PAIR)
+    entries = []
+    for second, name in [(0, "a"), (30, "b"), (55, "a"), (DAY, "c")]:
+        send(topic, second, payload(name))
+        send(scored, second + 1, payload(name))
+        query = latency.end_to_end_latency(topic, scored, table, drain, "1 second")
+        query.awaitTermination()
+        stores = [store for progress in query.recentProgress for store in progress.stateOperators]
+        entries.append(sum(store.numRowsUpdated - store.numRowsRemoved for store in stores))
+    pairs = rows(table.read(), "in_offset", "out_offset")
+    assert pairs == [(0, 1), (0, 56), (30, 31), (55, 56), (DAY, DAY + 1)]
+    assert sum(entries) == entries[0]
