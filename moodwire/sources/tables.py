upsert_from_both_transports: rewrite the table in one pass

Symptom: Once the table passed 16 MB, 570,000 messages caused 3,947,510 rows to be read in 34 stages.
Evidence: A batch was written as a load and then rewritten at once; that rewrite scanned the load twice and the stored rows twice and broadcast the load's keys, 1.7 million rows in all.
Fix: Decide from the loads already stored whether a rewrite is due, and then fold the stored rows and the batch in a single pass, as small tables do. That pass also shuffles the rows that did not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 707 s, shuffle 1.65 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.32 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2952 -> 2527 s, shuffle 19.16 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 31.42 -> 19.98 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 800 -> 680 s, shuffle 1.65 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -125,7 +125,7 @@ class MergeTable(Table):
     the same result however its input was folded before, and fold only rows with equal ``keys``.
     """
 
-    # What rewriting may cost per load: a fixed amount, or a multiple of the load's own size.
+    # What rewriting may cost per load: a fixed amount, or a multiple of a pending load's size.
     REWRITE_BYTES = 16 << 20
     REWRITE_FACTOR = 2
 
@@ -139,6 +139,7 @@ class MergeTable(Table):
     ):
         super().__init__(spark, path, schema)
         self._merge, self._key = merge, F.xxhash64(*keys).alias("_key")
+        self._bulk: Folder | None = None
 
     @classmethod
     def of_latest(
@@ -151,7 +152,7 @@ class MergeTable(Table):
         """The current rows. Only the keys that have pending changes are folded."""
         if self.load_count() <= 1:
             return super().read()
-        *pending, bulk = sorted(self._versions.loads().values(), key=Folder.size)
+        *pending, bulk = self._loads_by_size()
         changes, stored = self._read(pending), self._read([bulk])
         stored = self._marked(stored, changes)
         touched, settled = (
@@ -168,16 +169,32 @@ class MergeTable(Table):
 
         A small table is rewritten at once. A large one only receives the changes, and is
         rewritten when enough loads share the cost, so that over time a batch costs what it holds.
+        A rewrite folds the stored rows and the changes in one pass, so it reads each of them once.
         """
-        changes, load = changes.select(*self.schema.names), _load_name(load)
-        current = self._versions.current()
-        cost_per_load = current.size() / max(1, self.load_count())
-        if cost_per_load < self.REWRITE_BYTES:
-            self.replace(self._merge(super().read().unionByName(changes)), load)
+        changes = changes.select(*self.schema.names)
+        if not self._is_rewrite_due():
+            self.append(self._merge(changes), load)
             return
-        self.append(self._merge(changes), load)
-        if cost_per_load < self.REWRITE_FACTOR * (current / f"load={load}").size():
-            self.replace(self.read())
+        loads = self._loads_by_size()
+        stored = self._read(loads[-1:])
+        # Scanned together with the bulk, these would be packed into larger tasks.
+        if pending := loads[:-1]:
+            stored = stored.unionByName(self._read(pending))
+        self.replace(self._merge(stored.unionByName(changes)), load)
+
+    def _loads_by_size(self) -> list[Folder]:
+        return sorted(self._versions.loads().values(), key=Folder.size)
+
+    def _is_rewrite_due(self) -> bool:
+        current, loads = self._versions.current(), self.load_count()
+        size, allowance = current.size(), self.REWRITE_BYTES
+        if loads > 1:
+            # Sought once per version, since one may gather thousands of loads.
+            if not self._bulk or self._bulk.parent().path != current.path:
+                self._bulk = self._loads_by_size()[-1]
+            mean_pending = (size - self._bulk.size()) / (loads - 1)
+            allowance = max(allowance, self.REWRITE_FACTOR * mean_pending)
+        return size / max(1, loads) < allowance
 
     def _marked(self, stored: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(self._key).distinct().withColumn("_hit", F.lit(True))

@@ -240,6 +240,40 @@ def test_a_large_merge_table_takes_changes_and_is_rewritten_only_now_and_then(sp
     assert loads[:2] == [2, 3] and 1 in loads
 
 
+def test_rewriting_a_large_merge_table_reads_each_stored_row_once(spark, tmp_path, monkeypatch):
+    schema = "key INT, version INT"
+    table = MergeTable.of_latest(spark, str(tmp_path), schema, ["key"], ["version"])
+    table.REWRITE_BYTES = 1
+    write, plans = table._write, []
+
+    def record(written, *arguments, **options):
+        plans.append(plan(written))
+        write(written, *arguments, **options)
+
+    monkeypatch.setattr(table, "_write", record)
+    for number in range(3):
+        table.upsert(frame([(500 * number + key, number) for key in range(1000)], schema))
+    assert len(plans) == 3 and not any("Join" in shown for shown in plans)
+    assert plans[-1].count("FileScan") == 2 and plans[-1].count("Exchange") == 1
+    assert table.load_count() == 1 and table.read().count() == 2000
+
+
+def test_odd_rows_and_repeated_loads_fold_alike_when_appended_or_rewritten(spark, tmp_path):
+    schema, newest, loads = "key STRING, version INT, text STRING", {}, set()
+    for number, version in enumerate([None, 3, 1, 4, 2]):
+        text = None if number % 2 else "text"
+        batch = [(key, version, text) for key in (None, "", "a", "a", f"new-{number}")]
+        for row in batch:
+            newest[row[0]] = max(newest.get(row[0], row), row, key=lambda one: one[1] or 0)
+        for load, changes in [("full", batch), ("full", batch), ("empty", [])]:
+            table = MergeTable.of_latest(spark, str(tmp_path), schema, ["key"], ["version"])
+            table.REWRITE_BYTES = 1
+            table.upsert(frame(changes, schema), f"{load}-{number}")
+            loads.add(table.load_count())
+            assert set(rows(table.read())) == set(newest.values())
+    assert loads == {1, 2} and table.read().count() == len(newest)
+
+
 def test_a_job_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
     Table(spark, str(tmp_path), STORED_POST).replace(three_days())
     table = Table(spark, str(tmp_path), STORED_POST)
