@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.labels import is_negative
 from moodwire.operators.authors import (
     STREAK_LENGTH,
     STREAK_ORDER,
@@ -53,7 +54,8 @@ def streak_alerts(posts: DataFrame, alerts: Appendable, settings: StreamSettings
 
     def write(fresh: DataFrame, load: str) -> None:
         with cached(fresh):
-            earlier = recent.read_matching(fresh)
+            # Only a negative post raises an alert, so no other author's past is needed.
+            earlier = recent.read_matching(fresh.where(is_negative()))
             marked = fresh.withColumn("is_fresh", F.lit(True))
             streaks = negative_streaks(marked.unionByName(earlier, allowMissingColumns=True))
             # Alerts go first: until they are published, a repeat must find the same earlier posts.

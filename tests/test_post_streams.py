@@ -15,7 +15,7 @@ from moodwire.sources.datasets import stored_posts
 from moodwire.sources.replay import deliver
 from moodwire.sources.transports import stream_files
 from moodwire.streaming import authors, latency, runner, windows
-from tests.support import START, assert_same_rows, at, post, posts, rows
+from tests.support import START, assert_same_rows, at, column, post, posts, rows
 
 
 @pytest.fixture(params=["unbroken", "every batch repeated"])
@@ -100,6 +100,30 @@ def test_a_streak_carries_across_batches_and_is_raised_once(watch):
     assert feed(4, ("g", -0.5), ("h", -0.5), ("i", -0.5)) == [("c", "a"), ("h", "f")]
 
 
+def test_earlier_posts_are_fetched_only_for_authors_who_complain(watch, monkeypatch):
+    find, searched = authors.negative_streaks, []
+
+    def recording(candidates):
+        searched.append(column(candidates, "id"))
+        return find(candidates)
+
+    monkeypatch.setattr(authors, "negative_streaks", recording)
+    watch("streaks", post("a1", "ann", score=-0.5), post("b1", "bob", score=-0.5))
+    watch("streaks", post("a2", "ann", time=1, score=-0.5), post("b2", "bob", time=1, score=0.5))
+    assert set(searched[-1]) == {"a1", "a2", "b2"}
+
+
+def test_a_batch_without_complaints_breaks_streaks_only_by_new_scored_posts(watch):
+    between = {"ann": ("c", 0.5), "bob": ("c", None), "cy": ("c", float("nan")), "": ("a", 0.5)}
+    users = [*between, "silent", None]
+    watch("streaks", *(post(name, user, score=-0.5) for user in users for name in (None, "a", "a")))
+    calm = [post(name, user, time=1, score=score) for user, (name, score) in between.items()]
+    watch("streaks", *calm)
+    alerts = watch("streaks", *(post("d", user, time=2, score=-0.5) for user in users))
+    expected = [(user, "d", None) for user in ("", "bob", "silent")]
+    assert rows(alerts, "user", "id", "first_id") == expected
+
+
 def test_an_alert_stands_only_while_its_window_misses_the_objective(watch):
     assert rows(watch("latency", post(time=-30, processed=0))) == [(at(0), 1, 1, 30)]
     assert rows(watch("latency", *[post(time=1)] * 18)) == [(at(0), 19, 1, 30)]

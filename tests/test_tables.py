@@ -274,6 +274,12 @@ def test_odd_rows_and_repeated_loads_fold_alike_when_appended_or_rewritten(spark
     assert loads == {1, 2} and table.read().count() == len(newest)
 
 
+def test_a_lookup_in_an_empty_merge_table_does_not_read_the_wanted_rows(spark, tmp_path):
+    table = MergeTable.of_latest(spark, str(tmp_path), "key INT, version INT", ["key"], ["version"])
+    unreadable = spark.range(1).select(F.raise_error("was read").cast("int").alias("key"))
+    assert rows(table.read_matching(unreadable), "key", "version") == []
+
+
 def test_a_job_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
     Table(spark, str(tmp_path), STORED_POST).replace(three_days())
     table = Table(spark, str(tmp_path), STORED_POST)
